@@ -1,0 +1,14 @@
+"""The texts that live traffic is compared with."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from intentloop.sources.formats import read_data_file
+from intentloop.sources.tables import read_table
+
+
+def drift_reference(spark: SparkSession, source: str, path: str | None = None) -> DataFrame:
+    """The CSV or Parquet data set at `path`, or else the source's golden training texts."""
+    if path:
+        return read_data_file(spark, path)
+    return read_table(spark, source, "golden_texts").where(F.col("split") == "train")

@@ -1,0 +1,73 @@
+"""Small operations on paths, on any file system that Spark can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def unique_name() -> str:
+    """A folder or file name that no other attempt will choose."""
+    return uuid.uuid4().hex
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file at the path."""
+    system, location = _resolve(spark, path)
+    return system.isFile(location)
+
+
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file, or a folder with more than the leftovers of a failed write."""
+    system, visible = _resolve(spark, f"{path}/[!_.]*")
+    return is_file(spark, path) or bool(system.globStatus(visible))
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, sorted."""
+    system, location = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that readers see either whole or not at all."""
+    system, location = _resolve(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    _, pending = _resolve(spark, f"{path.rpartition('/')[0]}/_{unique_name()}")
+    stream = system.create(pending, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not system.rename(pending, location):
+        raise OSError(f"could not create {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder under `parent` that is removed when the application ends."""
+    path = f"{parent}/{unique_name()}"
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path

@@ -1,0 +1,36 @@
+"""Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from intentloop.sources import files
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session on one machine may go without setting it."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="intentloop-"))
+    return context.getCheckpointDir()
+
+
+def store_or_new(spark: SparkSession, store: str | None) -> str:
+    """Where a job writes: the given store, or a new, empty one in the shared folder."""
+    return store.rstrip("/") if store else f"{shared_folder(spark)}/stores/{files.unique_name()}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a table in the shared folder and read it back.
+
+    The table outlives any executor, has a known size and can be read column by column. It is
+    removed when the application ends.
+    """
+    spark = rows.sparkSession
+    path = files.temporary_folder(spark, f"{shared_folder(spark)}/intermediate")
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

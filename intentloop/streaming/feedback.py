@@ -1,0 +1,213 @@
+"""Streams that put corrections to use as they arrive."""
+
+from collections.abc import Callable
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from intentloop.functions.records import or_unknown, true_label
+from intentloop.functions.text import has_content
+from intentloop.functions.times import add_hours, utc_date, week_start
+from intentloop.operators import feedback
+from intentloop.operators.examples import labelled
+from intentloop.operators.joins import match
+from intentloop.operators.ordering import last_per_key
+from intentloop.sources.batches import AppendTable, KeyedTable
+from intentloop.sources.scratch import store_or_new
+from intentloop.sources.tables import read_table, stream_table
+from intentloop.streaming.runner import report_updater, run
+
+# A correction belongs to a request from one hour before it, to allow for clock skew, until seven
+# days after it.
+EARLIEST_CORRECTION_HOURS = -1
+LATEST_CORRECTION_HOURS = 7 * 24
+
+_ARRIVAL = "is_request boolean, request_id string, at timestamp, text string, label string, dt date"
+_EXAMPLE = (
+    "request_id string, logged_at timestamp, ingested_at timestamp, text string, category string, "
+    "is_misclassified boolean, sample_weight double"
+)
+_SERVED_VERSION = ["model_name", "model_version"]
+_PAIR_COUNTS = "model_name string, model_version string, dt date, n_pairs bigint, n_correct bigint"
+
+
+def stream_feedback_join(
+    spark: SparkSession,
+    source: str,
+    store: str | None = None,
+    until: Callable[[], bool] | None = None,
+) -> DataFrame:
+    """Match predictions with corrections as either arrives, and return the weighted examples.
+
+    No match may be lost to arrival order, so a stream-stream join could never expire its state.
+    Arrivals are kept in a table instead, and each batch is joined with the dates of that table
+    within its reach. A match is emitted by the batch that brings the later of its two rows.
+    """
+    store = store_or_new(spark, store)
+    arrivals = AppendTable(spark, f"{store}/data/feedback/arrivals", _ARRIVAL)
+    examples = AppendTable(spark, f"{store}/data/feedback/examples", _EXAMPLE)
+
+    def add_matches(batch: DataFrame, number: int) -> None:
+        new = arrivals.write(batch, number)
+        matches = _timely_matches(new, new)
+        if number > 0:
+            earlier = _within_reach(arrivals.read(before=number), new)
+            matches = matches.union(_timely_matches(new, earlier))
+            matches = matches.union(_timely_matches(earlier, new))
+        examples.write(matches, number)
+
+    run(_arrivals(spark, source).writeStream.foreachBatch(add_matches), store, "feedback", until)
+    return examples.read()
+
+
+def stream_live_accuracy(
+    spark: SparkSession,
+    source: str,
+    store: str | None = None,
+    until: Callable[[], bool] | None = None,
+) -> DataFrame:
+    """Keep each model version's daily and running accuracy current as corrections arrive.
+
+    Corrections are matched with the stored inference log and count on the day they were ingested.
+    """
+    store = store_or_new(spark, store)
+    day = [*_SERVED_VERSION, "dt"]
+    counts = AppendTable(spark, f"{store}/monitoring/live_accuracy/counts", _PAIR_COUNTS)
+    report = KeyedTable(
+        spark,
+        f"{store}/monitoring/live_accuracy/report",
+        f"{_PAIR_COUNTS}, accuracy double, running_accuracy double",
+        day,
+    )
+    sums = [F.sum(name).alias(name) for name in ("n_pairs", "n_correct")]
+
+    def accuracies(all_counts: DataFrame, changed: DataFrame) -> DataFrame:
+        so_far = Window.partitionBy(*_SERVED_VERSION).orderBy("dt")
+        days = all_counts.join(changed, _SERVED_VERSION, "left_semi").groupBy(*day).agg(*sums)
+        return days.withColumns(
+            {
+                "accuracy": F.col("n_correct") / F.col("n_pairs"),
+                "running_accuracy": F.sum("n_correct").over(so_far) / F.sum("n_pairs").over(so_far),
+            }
+        )
+
+    def add_pairs(batch: DataFrame, number: int) -> None:
+        log = read_table(spark, source, "inference_log").select(
+            "request_id",
+            "model_name",
+            or_unknown("model_version").alias("model_version"),
+            "predicted_category",
+        )
+        pairs = feedback.counted_pairs(log, batch, ["dt"])
+        right = F.col("predicted_category").eqNullSafe(F.col("true_category")).cast("int")
+        added = pairs.withColumn("n_correct", F.col("n_pairs") * right).groupBy(*day).agg(*sums)
+        report_updater(counts, report, accuracies)(added, number)
+
+    corrections = stream_table(spark, source, "corrections")
+    labels = corrections.select(
+        "request_id", true_label(corrections).alias("category"), utc_date("ingested_at").alias("dt")
+    )
+    run(labels.writeStream.foreachBatch(add_pairs), store, "live_accuracy", until)
+    return report.read()
+
+
+def stream_training_set_upsert(
+    spark: SparkSession,
+    source: str,
+    store: str | None = None,
+    until: Callable[[], bool] | None = None,
+) -> DataFrame:
+    """Keep a table of one label per text current, starting from the golden rows, and return it.
+
+    The newest correction of a text wins, whatever the order of arrival. A batch writes only its
+    own texts; the table is not rebuilt.
+    """
+    store = store_or_new(spark, store)
+    newest = ["updated_at", "category"]
+    table = KeyedTable(
+        spark,
+        f"{store}/data/current_training_set",
+        "text string, category string, source string, updated_at timestamp",
+        key=["text"],
+        order=newest,
+    )
+    if table.is_new():
+        golden = labelled(read_table(spark, source, "golden_texts")).where(has_content("text"))
+        start = last_per_key(golden.select("text", "category", "row_id"), ["text"], ["row_id"])
+        table.write(start.select("text", "category", F.lit("golden").alias("source")), 0)
+
+    def upsert(batch: DataFrame, number: int) -> None:
+        table.write(last_per_key(batch, ["text"], newest), number + 1)
+
+    corrections = stream_table(spark, source, "corrections")
+    changes = corrections.where(has_content("text")).select(
+        "text",
+        true_label(corrections).alias("category"),
+        F.lit("feedback").alias("source"),
+        F.col("ingested_at").alias("updated_at"),
+    )
+    run(labelled(changes).writeStream.foreachBatch(upsert), store, "current_training_set", until)
+    return table.read()
+
+
+def _arrivals(spark: SparkSession, source: str) -> DataFrame:
+    """Usable requests and labelled corrections as one stream."""
+    requests = feedback.usable(stream_table(spark, source, "inference_log")).select(
+        F.lit(True).alias("is_request"),
+        "request_id",
+        F.col("logged_at").alias("at"),
+        F.col("input_text").alias("text"),
+        F.col("predicted_category").alias("label"),
+    )
+    labels = feedback.labels(stream_table(spark, source, "corrections"), ["ingested_at"]).select(
+        F.lit(False).alias("is_request"),
+        "request_id",
+        F.col("ingested_at").alias("at"),
+        F.col("true_category").alias("label"),
+    )
+    return requests.unionByName(labels, allowMissingColumns=True).withColumn("dt", utc_date("at"))
+
+
+def _within_reach(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """The earlier arrivals close enough in time to match a new one; other files are skipped."""
+    first, last = new.agg(F.min("dt"), F.max("dt")).first()
+    if first is None:
+        return new
+    reach = timedelta(days=1, hours=LATEST_CORRECTION_HOURS)
+    return earlier.where(F.col("dt").between(first - reach, last + reach))
+
+
+def _timely_matches(with_requests: DataFrame, with_labels: DataFrame) -> DataFrame:
+    """Examples from the requests of one set of arrivals and the corrections of another.
+
+    The request's week is part of the join key, so that a much-used id is compared only with those
+    of its own rows that are near in time.
+    """
+    requests = with_requests.where("is_request").select(
+        "request_id",
+        week_start("at").alias("week"),
+        F.col("at").alias("logged_at"),
+        "text",
+        F.col("label").alias("predicted_category"),
+    )
+    earliest = add_hours("ingested_at", -LATEST_CORRECTION_HOURS)
+    latest = add_hours("ingested_at", -EARLIEST_CORRECTION_HOURS)
+    weeks = F.sequence(week_start(earliest), week_start(latest), F.expr("interval 7 days"))
+    labels = (
+        with_labels.where("not is_request")
+        .select("request_id", F.col("at").alias("ingested_at"), F.col("label").alias("true_category"))
+        .withColumn("week", F.explode(weeks))
+    )
+    timely = match(requests, labels, ["request_id", "week"]).where(
+        F.col("logged_at").between(earliest, latest)
+    )
+    return feedback.with_weights(timely).select(
+        "request_id",
+        "logged_at",
+        "ingested_at",
+        "text",
+        F.col("true_category").alias("category"),
+        "is_misclassified",
+        "sample_weight",
+    )

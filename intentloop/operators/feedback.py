@@ -6,7 +6,7 @@ both sides, and every combination counts.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from intentloop.functions.records import random_draw, true_label
@@ -44,14 +44,17 @@ def counted_pairs(log: DataFrame, corrections: DataFrame, keep: Sequence[str] =
     return lookup(_with_id(log), agreeing.agg(F.count("*").alias("n_pairs")), ["request_id"])
 
 
+def is_correct() -> Column:
+    """Whether a pair's prediction equals its label; a null prediction is wrong."""
+    return F.col("predicted_category").eqNullSafe(F.col("true_category"))
+
+
 def with_weights(matched: DataFrame) -> DataFrame:
-    """Add `is_misclassified` and `sample_weight`. A null prediction is a mistake.
+    """Add `is_misclassified` and `sample_weight`.
 
     A log that records no predictions at all has no known mistakes.
     """
-    wrong = F.lit(False)
-    if "predicted_category" in matched.columns:
-        wrong = ~F.col("predicted_category").eqNullSafe(F.col("true_category"))
+    wrong = ~is_correct() if "predicted_category" in matched.columns else F.lit(False)
     weight = F.when(wrong, MISTAKE_WEIGHT).otherwise(NORMAL_WEIGHT)
     return matched.withColumns({"is_misclassified": wrong, "sample_weight": weight})
 

@@ -3,6 +3,8 @@
 Adaptive execution splits a skewed join only if neither side is aggregated right before it, which
 is the usual case here. These joins find the hot keys in a sample and salt just those. The sample
 affects only how the work is spread, never the result. Nothing is forced to be broadcast.
+
+The salt reads all of a row's columns, so select only those that are needed before joining.
 """
 
 import math
@@ -10,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from intentloop.operators.sizing import estimated_bytes, is_small, shuffle_partitions
 from intentloop.settings import SEED
@@ -17,8 +20,10 @@ from intentloop.sources.scratch import materialize
 
 _SAMPLE_BYTES = 4 << 20
 
-# A hot key is cut into pieces of a quarter of a task's fair share, so that they spread evenly.
-_LANES_PER_TASK = 4
+# A key is hot above a quarter of a task's fair share of the rows. Its lanes are hashed to tasks, so
+# they are made much finer than that in order to spread evenly.
+_HOT_KEYS_PER_TASK = 4
+_LANES_PER_TASK = 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -64,17 +69,18 @@ def report_grid(groups: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """The hash of each key that is too frequent for one lane, with the lanes it needs.
+    """The hash of each hot key, with the number of lanes that it needs.
 
-    Such a key holds more than 1/lanes of the rows, so there are fewer of them than lanes.
+    A hot key holds more than a fixed share of the rows, which bounds how many there can be.
     """
-    lanes = _LANES_PER_TASK * shuffle_partitions(rows)
+    tasks = shuffle_partitions(rows)
+    most, lanes = _HOT_KEYS_PER_TASK * tasks, _LANES_PER_TASK * tasks
     keys = rows.select(*on)
     sample = keys.sample(min(1.0, _SAMPLE_BYTES / max(estimated_bytes(keys), 1)), SEED)
     counts = sample.select(F.xxhash64(*on).alias("key")).rollup("key").count()
-    frequent = dict(counts.orderBy(F.desc("count")).limit(lanes + 1).collect())
+    frequent = dict(counts.orderBy(F.desc("count")).limit(most + 1).collect())
     total = frequent.pop(None, 0)
-    return {key: math.ceil(n * lanes / total) for key, n in frequent.items() if n * lanes > total}
+    return {key: math.ceil(n * lanes / total) for key, n in frequent.items() if n * most > total}
 
 
 def _lanes(rows: DataFrame, on: Sequence[str]) -> Column:
@@ -90,9 +96,11 @@ def _lanes(rows: DataFrame, on: Sequence[str]) -> Column:
 def _salt(
     spread: DataFrame, copied: DataFrame, lanes: Column, name: str
 ) -> tuple[DataFrame, DataFrame]:
-    # The input partition picks the lane. That separates exact copies, which a hash of the row
-    # would not, and is the same when a lost task is run again, which a random number would not be.
+    # A row's values and its input partition pick the lane. The latter separates even exact copies.
+    # Both are the same when a lost task is run again, which a random number would not be.
+    values = [field.name for field in spread.schema if isinstance(field.dataType, AtomicType)]
+    lane = F.when(lanes > 1, F.pmod(F.hash(F.spark_partition_id(), *values), lanes)).otherwise(0)
     return (
-        spread.withColumn(name, F.spark_partition_id() % lanes),
+        spread.withColumn(name, lane),
         copied.withColumn(name, F.explode(F.sequence(F.lit(0), lanes - 1))),
     )

@@ -9,16 +9,11 @@ from intentloop.settings import SEED
 from intentloop.sources.files import unique_name
 from intentloop.sources.formats import read_csv, read_label_list, write_csv
 from intentloop.sources.scratch import store_or_new
-from intentloop.sources.tables import read_table, read_tables
+from intentloop.sources.tables import log_and_corrections, read_table
 
 REQUESTS_TO_LABEL = 200
 
 
-def log_and_corrections(spark: SparkSession, source: str) -> list[DataFrame]:
-    """The two tables that feedback is made of."""
-    return read_tables(spark, source, "inference_log", "corrections")
-
-
 def audit_label_usage(spark: SparkSession, source: str, label_list: str | None = None) -> DataFrame:
     """Every label in use against the known ones: unlisted, unused and never trained labels.
 
@@ -34,14 +29,10 @@ def audit_label_usage(spark: SparkSession, source: str, label_list: str | None =
 
 def export_request_history(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Export each labelled request with its prediction and correctness as CSV; read it back."""
-    history = feedback.pairs(*log_and_corrections(spark, source)).select(
-        "request_id",
-        "logged_at",
-        F.col("input_text").alias("text"),
-        "predicted_category",
-        "true_category",
-        F.col("predicted_category").eqNullSafe(F.col("true_category")).alias("is_correct"),
-    )
+    log, corrections = log_and_corrections(spark, source)
+    text = F.col("input_text").alias("text")
+    requests = log.select("request_id", "logged_at", text, "predicted_category")
+    history = feedback.pairs(requests, corrections).withColumn("is_correct", feedback.is_correct())
     path = f"{store_or_new(spark, store)}/exports/request_history/{unique_name()}"
     write_csv(history, path)
     return read_csv(spark, path, history.schema.toDDL())
@@ -73,12 +64,9 @@ def feedback_coverage_daily(spark: SparkSession, source: str) -> DataFrame:
 def split_feedback_per_model(spark: SparkSession, source: str, seed: int = SEED) -> DataFrame:
     """Each served model's feedback split 80/20: by class where there is enough, else at random."""
     log, corrections = log_and_corrections(spark, source)
-    corrected = feedback.pairs(feedback.usable(log), corrections).select(
-        "model_name",
-        "request_id",
-        F.col("input_text").alias("text"),
-        F.col("true_category").alias("category"),
-    )
+    text, category = F.col("input_text").alias("text"), F.col("true_category").alias("category")
+    requests = feedback.usable(log).select("model_name", "request_id", text)
+    corrected = feedback.pairs(requests, corrections).select(*requests.columns, category)
     return split_with_fallback(corrected, "model_name", seed)
 
 

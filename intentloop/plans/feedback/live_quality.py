@@ -10,9 +10,8 @@ from intentloop.functions.records import or_unknown
 from intentloop.functions.times import utc_date
 from intentloop.operators import feedback, registry, scoring
 from intentloop.operators.ordering import first_per_group
-from intentloop.plans.feedback.labels import log_and_corrections
 from intentloop.settings import QUALITY_GATE
-from intentloop.sources.tables import read_tables
+from intentloop.sources.tables import log_and_corrections, read_tables
 
 MISTAKES_TO_SHOW = 5
 TEXT_START_LENGTH = 50
@@ -65,7 +64,8 @@ def daily_live_quality(spark: SparkSession, source: str, gate: float = QUALITY_G
 def first_mistakes(spark: SparkSession, source: str, count: int = MISTAKES_TO_SHOW) -> DataFrame:
     """The earliest mistakes of each model version, with the start of their texts."""
     order = ["logged_at", "request_id", "true_category", "predicted_category", "text_start"]
-    mistakes = _pairs(spark, source).where(F.col("predicted_category") != F.col("true_category"))
+    pairs = _pairs(spark, source, [*_SERVED_VERSION, "logged_at", "text_start"])
+    mistakes = pairs.where(F.col("predicted_category") != F.col("true_category"))
     # A row stands for several equal pairs, each of which takes a position of its own.
     copies = F.explode(F.sequence(F.lit(1), F.least("n_pairs", F.lit(count))))
     earliest = first_per_group(mistakes.withColumn("copy", copies), _SERVED_VERSION, order, count)
@@ -97,7 +97,7 @@ def offline_vs_live_quality(spark: SparkSession, source: str) -> DataFrame:
     return both.select("model_name", "version", "stage", F.col("n").alias("n_pairs"), *scores)
 
 
-def _pairs(spark: SparkSession, source: str) -> DataFrame:
+def _pairs(spark: SparkSession, source: str, columns: list[str]) -> DataFrame:
     log, corrections = log_and_corrections(spark, source)
     derived = {
         "model_version": or_unknown("model_version"),
@@ -105,9 +105,11 @@ def _pairs(spark: SparkSession, source: str) -> DataFrame:
         "dt": utc_date("logged_at"),
         "text_start": F.coalesce(F.substring("input_text", 1, TEXT_START_LENGTH), F.lit("")),
     }
-    return feedback.counted_pairs(log.withColumns(derived), corrections)
+    requests = log.withColumns(derived).select("request_id", "predicted_category", *columns)
+    return feedback.counted_pairs(requests, corrections)
 
 
 def _confusion(spark: SparkSession, source: str, group: list[str]) -> DataFrame:
     truth, prediction = F.col("true_category"), F.col("predicted_category")
-    return scoring.confusion(_pairs(spark, source), group, truth, prediction, F.col("n_pairs"))
+    pairs = _pairs(spark, source, group)
+    return scoring.confusion(pairs, group, truth, prediction, F.col("n_pairs"))

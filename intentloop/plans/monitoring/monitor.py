@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from intentloop.functions.times import as_utc, instant
 from intentloop.operators import capture, drift, quality
 from intentloop.plans.monitoring.captures import ENDPOINT
-from intentloop.plans.monitoring.reference import drift_reference
 from intentloop.settings import LOOKBACK_HOURS, RUN_TIME, UNKNOWN
 from intentloop.sources.formats import CSV_OPTIONS, JSON_OPTIONS, partition_writer
 from intentloop.sources.scratch import materialize, store_or_new
-from intentloop.sources.tables import read_table
+from intentloop.sources.tables import drift_reference, read_table
 
 _OPTIONS = {"csv": CSV_OPTIONS, "json": JSON_OPTIONS, "parquet": {}}
 

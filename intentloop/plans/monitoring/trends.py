@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from intentloop.operators import drift, examples, feedback, traffic
-from intentloop.plans.monitoring.reference import drift_reference
 from intentloop.settings import QUALITY_GATE, WINDOW_DAYS
-from intentloop.sources.tables import read_table, read_tables
+from intentloop.sources.tables import drift_reference, read_table, read_tables
 
 
 def drift_ks_daily(spark: SparkSession, source: str, reference: str | None = None) -> DataFrame:
@@ -60,7 +59,8 @@ def feedback_loop_decision(
     """Per model and week, what drift and live accuracy call for: labels, classes or retraining."""
     log, corrections = read_tables(spark, source, "inference_log", "corrections")
     weekly = traffic.weekly_drift(log, drift_reference(spark, source, reference))
-    pairs = feedback.counted_pairs(traffic.with_periods(log), corrections)
+    columns = ["request_id", "predicted_category", *traffic.MODEL_WEEK]
+    pairs = feedback.counted_pairs(traffic.with_periods(log).select(*columns), corrections)
     return traffic.loop_decisions(weekly, pairs, min_accuracy)
 
 

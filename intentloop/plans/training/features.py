@@ -5,13 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from intentloop.model.features import Vocabulary
 from intentloop.model.training import BASELINE, WIDE
 from intentloop.operators import traffic, vocabulary
-from intentloop.operators.examples import labelled
-from intentloop.sources.tables import read_table
-
-
-def golden_split(spark: SparkSession, source: str, split: str) -> DataFrame:
-    """The labelled golden rows of one split."""
-    return labelled(read_table(spark, source, "golden_texts"), split).drop("split")
+from intentloop.sources.tables import golden_split, read_table
 
 
 def vocabulary_with_idf(

@@ -11,7 +11,13 @@ from pyspark.sql.types import StructType
 # Spark's default pattern would cut times to milliseconds.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
-_QUOTED_CSV = {"header": "true", "multiLine": "true", "escape": '"'}
+# Quotes are escaped by doubling them, and no other character is special inside quotes.
+_QUOTED_CSV = {
+    "header": "true",
+    "multiLine": "true",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+}
 
 # A fixed line separator keeps carriage returns inside texts from being rewritten.
 CSV_OPTIONS = {

@@ -7,11 +7,13 @@ from raw files as `intentloop.sources.raw` describes.
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from intentloop import schemas
 from intentloop.functions.records import true_label
+from intentloop.operators.examples import labelled
 from intentloop.sources import files, raw
-from intentloop.sources.formats import no_rows
+from intentloop.sources.formats import no_rows, read_data_file
 from intentloop.sources.tracking import Tracker
 
 logger = logging.getLogger(__name__)
@@ -39,6 +41,23 @@ def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame
     return [read_table(spark, source, name) for name in names]
 
 
+def golden_split(spark: SparkSession, source: str, split: str) -> DataFrame:
+    """The labelled golden rows of one split."""
+    return labelled(read_table(spark, source, "golden_texts"), split).drop("split")
+
+
+def drift_reference(spark: SparkSession, source: str, path: str | None = None) -> DataFrame:
+    """What traffic is compared with: CSV or Parquet at `path`, else the golden training texts."""
+    if path:
+        return read_data_file(spark, path)
+    return read_table(spark, source, "golden_texts").where(F.col("split") == "train")
+
+
+def log_and_corrections(spark: SparkSession, source: str) -> list[DataFrame]:
+    """The two tables that feedback is made of."""
+    return read_tables(spark, source, "inference_log", "corrections")
+
+
 def read_optional_feedback(spark: SparkSession, source: str) -> list[DataFrame]:
     """The inference log and the corrections, either of which may not exist yet.
 

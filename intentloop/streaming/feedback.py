@@ -100,7 +100,7 @@ def stream_live_accuracy(
             "predicted_category",
         )
         pairs = feedback.counted_pairs(log, batch, ["dt"])
-        right = F.col("predicted_category").eqNullSafe(F.col("true_category")).cast("int")
+        right = feedback.is_correct().cast("int")
         added = pairs.withColumn("n_correct", F.col("n_pairs") * right).groupBy(*day).agg(*sums)
         report_updater(counts, report, accuracies)(added, number)
 

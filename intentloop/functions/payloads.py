@@ -1,8 +1,13 @@
 """Strict decoding of JSON and base64 payloads. Broken input gives null, never an error."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Listed one by one: Java matches such a class from a bit set, many times faster than ranges.
+_BASE64_SYMBOLS = f"{string.ascii_letters}{string.digits}+/="
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -61,9 +66,6 @@ def decode_base64(data: Column) -> Column:
 
     Characters outside the alphabet are ignored and invalid bytes become U+FFFD.
     """
-
-    def decode(symbols: Column) -> Column:
-        decoded = F.try_to_binary(symbols, F.lit("base64")).cast("string")
-        return F.when(F.octet_length(symbols) % 4 == 0, F.make_valid_utf8(decoded))
-
-    return F.transform(F.array(F.regexp_replace(data, "[^A-Za-z0-9+/=]+", "")), decode)[0]
+    symbols = F.regexp_replace(data, f"[^{_BASE64_SYMBOLS}]", "")
+    decoded = F.try_to_binary(symbols, F.lit("base64")).cast("string")
+    return F.when(F.octet_length(symbols) % 4 == 0, F.make_valid_utf8(decoded))

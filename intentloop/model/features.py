@@ -74,4 +74,5 @@ class Vocabulary:
                 )
 
         schema = f"{examples.select(key).schema.toDDL()}, term string, term_count long, weight double"
-        return examples.select(key, terms("text").alias("terms")).mapInArrow(long_form, schema)
+        documents = examples.select(key, F.concat_ws(" ", terms("text")).alias("terms"))
+        return documents.mapInArrow(long_form, schema)

@@ -12,9 +12,13 @@ _ENTRIES_PER_BAND = 2048
 
 
 def tfidf(documents: pa.Array, vocabulary: pa.Array, idf: np.ndarray) -> tuple:
-    """Unit-length TF-IDF vectors of lists of terms, as (document, term, count, weight) arrays."""
-    ids = pc.index_in(pc.list_flatten(documents), value_set=vocabulary).fill_null(-1).to_numpy()
-    owners = np.repeat(np.arange(len(documents)), pc.list_value_length(documents).to_numpy())
+    """Unit-length TF-IDF vectors, as arrays of document, term, count and weight.
+
+    A document is its terms joined by spaces, which is cheaper to transfer than a list of them.
+    """
+    terms = pc.split_pattern(documents, " ")
+    ids = pc.index_in(terms.flatten(), value_set=vocabulary).fill_null(-1).to_numpy()
+    owners = pc.list_parent_indices(terms).to_numpy()
     width = max(len(vocabulary), 1)
     cells, counts = np.unique((owners * width + ids)[ids >= 0], return_counts=True)
     rows, columns = np.divmod(cells, width)
@@ -50,17 +54,23 @@ def class_scores(by_document: list, n_documents: int, parameters: np.ndarray) ->
     return scores
 
 
-def add_gradient(block: dict, parameters: np.ndarray, gradient: np.ndarray) -> float:
-    """Add the gradient of a block's weighted log loss to `gradient` and return that loss."""
+def add_derivatives(block: dict, parameters: np.ndarray, sums: np.ndarray) -> float:
+    """Add the gradient of a block's weighted log loss to `sums[0]` and return that loss.
+
+    If there is a `sums[1]`, the model's uncertainty p(1 - p) is added up there in the same way.
+    """
     labels, weights = block["labels"], block["weights"]
     own_label = np.arange(len(labels)), labels
     scores = class_scores(block["by_document"], len(labels), parameters)
     scores -= scores.max(axis=1, keepdims=True)
     own_score = scores[own_label]
-    residuals = np.exp(scores, out=scores)
-    totals = residuals.sum(axis=1)
-    residuals *= (weights / totals)[:, None]
-    residuals[own_label] -= weights
-    add_product(block["by_term"], residuals, gradient)
-    gradient[-1] += residuals.sum(axis=0)
-    return float(np.sum(weights * (np.log(totals) - own_score), dtype=np.float64))
+    odds = np.exp(scores, out=scores)
+    totals = odds.sum(axis=1, keepdims=True)
+    amounts = [odds * (weights[:, None] / totals)]
+    if len(sums) > 1:
+        amounts.append(amounts[0] * (1 - odds / totals))
+    amounts[0][own_label] -= weights
+    for per_document, per_term in zip(amounts, sums):
+        add_product(block["by_term"], per_document, per_term)
+        per_term[-1] += per_document.sum(axis=0)
+    return float(np.sum(weights * (np.log(totals[:, 0]) - own_score), dtype=np.float64))

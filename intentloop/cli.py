@@ -62,10 +62,14 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        command = commands.add_parser(
+            name, help=description.split("\n")[0], description=description
+        )
         for parameter in inspect.signature(job).parameters.values():
             _add_argument(command, parameter)
-        command.add_argument("--result", help="save the result here as Parquet, instead of showing it")
+        command.add_argument(
+            "--result", help="save the result here as Parquet, instead of showing it"
+        )
     return parser
 
 
@@ -75,7 +79,9 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     if parameter.name == "until":
         command.add_argument("--live", action="store_true", help="keep running until terminated")
     elif parameter.name == "run_time":
-        command.add_argument(flag, type=_PARSERS[kind], default=datetime.now(UTC), help="default: now")
+        command.add_argument(
+            flag, type=_PARSERS[kind], default=datetime.now(UTC), help="default: now"
+        )
     elif kind in _PARSERS and parameter.default is parameter.empty:
         command.add_argument(parameter.name, type=_PARSERS[kind])
     elif kind in _PARSERS:

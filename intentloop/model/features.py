@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from intentloop.functions.text import terms
 from intentloop.model import kernels
+from intentloop.operators.sizing import on_all_cores
 from intentloop.operators.vocabulary import frequent_terms, sorted_terms
 
 # Executors then need only NumPy and Arrow, not a copy of this library.
@@ -29,7 +30,8 @@ class Vocabulary:
     @classmethod
     def fit(cls, examples: DataFrame, size: int) -> "Vocabulary":
         """The `size` most frequent terms in the column `text`."""
-        documents = examples.select(sorted_terms("text").alias("terms"), F.lit(1).alias("copies"))
+        columns = {"terms": sorted_terms("text"), "copies": F.lit(1)}
+        documents = on_all_cores(examples).withColumns(columns)
         return cls.of_documents(documents, examples.count(), size)
 
     @classmethod
@@ -73,6 +75,7 @@ class Vocabulary:
                     names=[key, "term", "term_count", "weight"],
                 )
 
-        schema = f"{examples.select(key).schema.toDDL()}, term string, term_count long, weight double"
-        documents = examples.select(key, F.concat_ws(" ", terms("text")).alias("terms"))
-        return documents.mapInArrow(long_form, schema)
+        key_type = examples.schema[key].dataType.simpleString()
+        schema = f"{key} {key_type}, term string, term_count bigint, weight double"
+        joined = F.concat_ws(" ", terms("text")).alias("terms")
+        return on_all_cores(examples).select(key, joined).mapInArrow(long_form, schema)

@@ -54,23 +54,51 @@ def class_scores(by_document: list, n_documents: int, parameters: np.ndarray) ->
     return scores
 
 
-def add_derivatives(block: dict, parameters: np.ndarray, sums: np.ndarray) -> float:
-    """Add the gradient of a block's weighted log loss to `sums[0]` and return that loss.
+def training_block(features: tuple, labels: np.ndarray, weights: np.ndarray, n_terms: int) -> dict:
+    """`tfidf` features laid out for repeated passes, over only the terms that occur in them."""
+    rows, columns, _, values = features
+    terms, columns = np.unique(columns, return_inverse=True)
+    return {
+        "parameter_rows": np.append(terms, n_terms),
+        "by_document": banded(rows, columns, values),
+        "by_term": banded(columns, rows, values),
+        "labels": labels,
+        "weights": weights.astype(np.float32),
+    }
 
-    If there is a `sums[1]`, the model's uncertainty p(1 - p) is added up there in the same way.
+
+def derivatives(block: dict, parameters: np.ndarray, with_uncertainty: bool) -> tuple:
+    """A block's weighted log loss, the parameter rows it depends on, and sums for those rows.
+
+    `sums[:, 0]` is the gradient. `sums[:, 1]`, if asked for, adds up p(1 - p) in the same way.
     """
-    labels, weights = block["labels"], block["weights"]
+    labels, weights, rows = block["labels"], block["weights"], block["parameter_rows"]
     own_label = np.arange(len(labels)), labels
-    scores = class_scores(block["by_document"], len(labels), parameters)
+    scores = class_scores(block["by_document"], len(labels), parameters[rows])
     scores -= scores.max(axis=1, keepdims=True)
     own_score = scores[own_label]
     odds = np.exp(scores, out=scores)
-    totals = odds.sum(axis=1, keepdims=True)
-    amounts = [odds * (weights[:, None] / totals)]
-    if len(sums) > 1:
-        amounts.append(amounts[0] * (1 - odds / totals))
-    amounts[0][own_label] -= weights
-    for per_document, per_term in zip(amounts, sums):
-        add_product(block["by_term"], per_document, per_term)
-        per_term[-1] += per_document.sum(axis=0)
-    return float(np.sum(weights * (np.log(totals[:, 0]) - own_score), dtype=np.float64))
+    totals = odds.sum(axis=1)
+    loss = float(np.sum(weights * (np.log(totals) - own_score), dtype=np.float64))
+
+    complement = 1 - odds / totals[:, None] if with_uncertainty else None
+    residuals = np.multiply(odds, (weights / totals)[:, None], out=odds)
+    amounts = [residuals, residuals * complement] if with_uncertainty else [residuals]
+    residuals[own_label] -= weights
+    sums = np.zeros((len(rows), len(amounts), parameters.shape[1]), np.float32)
+    for index, per_document in enumerate(amounts):
+        add_product(block["by_term"], per_document, sums[:, index])
+        sums[-1, index] = per_document.sum(axis=0)
+    return loss, rows, sums
+
+
+def merge(left: tuple, right: tuple) -> tuple:
+    """The sum of two results of `derivatives`; it may reuse the memory of `left`."""
+    (loss, rows, sums), (more_loss, more_rows, more_sums) = left, right
+    all_rows = np.union1d(rows, more_rows)
+    if len(all_rows) > len(rows):
+        widened = np.zeros((len(all_rows), *sums.shape[1:]), np.float32)
+        widened[np.searchsorted(all_rows, rows)] = sums
+        sums = widened
+    sums[np.searchsorted(all_rows, more_rows)] += more_sums
+    return loss + more_loss, all_rows, sums

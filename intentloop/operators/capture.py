@@ -9,6 +9,7 @@ from intentloop.functions.payloads import as_text, decode_base64, only_string, p
 from intentloop.functions.text import non_empty, strip
 from intentloop.functions.times import as_utc
 from intentloop.operators.rows import computed_once
+from intentloop.operators.sizing import on_all_cores
 from intentloop.settings import UNKNOWN
 
 # The current layout nests the two nodes and the times; the older one has them at top level.
@@ -29,15 +30,15 @@ def decode_lines(lines: DataFrame, unknown_label: str = UNKNOWN) -> DataFrame:
     All lines stay. The decoded columns mean nothing where `is_record` is false.
     """
     record = F.col("record")
-    nodes = computed_once(lines, record=parse_object(F.col("raw_line"), _RECORD_FIELDS))
-    nodes = nodes.withColumns({"input": _node("endpointInput"), "output": _node("endpointOutput")})
-    decoded = nodes.withColumns(
-        {"request": _payload(F.col("input")), "response": _payload(F.col("output"))}
-    ).withColumns(
-        {
-            "first_input": _first_element(F.col("request"), "inputs"),
-            "first_prediction": _first_element(F.col("response"), "predictions"),
-        }
+    elements = {
+        "first_input": _first_element(F.col("request"), "inputs"),
+        "first_prediction": _first_element(F.col("response"), "predictions"),
+    }
+    decoded = (
+        computed_once(on_all_cores(lines), record=parse_object(F.col("raw_line"), _RECORD_FIELDS))
+        .withColumns({"input": _node("endpointInput"), "output": _node("endpointOutput")})
+        .withColumns({"request": _payload(F.col("input")), "response": _payload(F.col("output"))})
+        .withColumns(elements)
     )
     event_time = F.coalesce(
         non_empty(as_text(record["eventMetadata"], "$.inferenceTime")),

@@ -14,16 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from intentloop.operators.sizing import estimated_bytes, is_small, shuffle_partitions
+from intentloop.operators.sizing import estimated_bytes, is_small, settled, shuffle_partitions
 from intentloop.settings import SEED
-from intentloop.sources.scratch import materialize
 
 _SAMPLE_BYTES = 4 << 20
 
 # A key is hot above a quarter of a task's fair share of the rows. Its lanes are hashed to tasks, so
 # they are made much finer than that in order to spread evenly.
 _HOT_KEYS_PER_TASK = 4
-_LANES_PER_TASK = 16
+_LANES_PER_TASK = 64
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -43,12 +42,12 @@ def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "i
     The optimizer cannot tell how much an aggregation shrinks its input, and would shuffle `rows`
     before finding out. So the summary is computed first and judged by its real size.
     """
-    return lookup(rows, summary if is_small(summary) else materialize(summary), on, how)
+    return lookup(rows, settled(summary), on, how)
 
 
 def match(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join in which a key may be hot on either side, or on both."""
-    if is_small(left) and is_small(right):
+    if is_small(left) or is_small(right):
         return left.join(right, list(on))
     left_lanes, right_lanes = _lanes(left, on), _lanes(right, on)
     left, right = _salt(left, right, left_lanes, "_left_lane")
@@ -80,7 +79,8 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     counts = sample.select(F.xxhash64(*on).alias("key")).rollup("key").count()
     frequent = dict(counts.orderBy(F.desc("count")).limit(most + 1).collect())
     total = frequent.pop(None, 0)
-    return {key: math.ceil(n * lanes / total) for key, n in frequent.items() if n * most > total}
+    hot = {key: n for key, n in frequent.items() if n * most > total}
+    return {key: min(n, math.ceil(n * lanes / total)) for key, n in hot.items()}
 
 
 def _lanes(rows: DataFrame, on: Sequence[str]) -> Column:

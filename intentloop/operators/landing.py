@@ -12,6 +12,7 @@ from intentloop.functions.records import or_unknown
 from intentloop.functions.text import has_content, non_empty
 from intentloop.functions.times import parse_iso
 from intentloop.operators.rows import computed_once
+from intentloop.operators.sizing import on_all_cores
 
 LOGS_FOLDER = "data/raw/logs"
 LOG_KINDS = ("inference", "corrections")
@@ -71,7 +72,8 @@ def good_records(parsed: DataFrame) -> DataFrame:
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file: what its path says, whether it is loaded, and what kinds of lines it holds."""
     is_record = parse_object(F.col("raw_line"), "request_id string").isNotNull()
-    counts = lines.groupBy("file_path").agg(
+    per_file = on_all_cores(lines).groupBy("file_path")
+    counts = per_file.agg(
         F.count("*").alias("n_lines"),
         F.sum(is_record.cast("int")).alias("record_lines"),
         F.sum((~has_content("raw_line")).cast("int")).alias("blank_lines"),
@@ -92,7 +94,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
 
 def _parsed(lines: DataFrame, kind: str, fields: str) -> DataFrame:
-    wanted = lines.where(_is_log_file(kind) & has_content("raw_line"))
+    wanted = on_all_cores(lines.where(_is_log_file(kind) & has_content("raw_line")))
     parsed = computed_once(wanted, record=parse_object(F.col("raw_line"), fields))
     return parsed.withColumn("problem", F.when(F.isnull("record"), "not_an_object"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from intentloop.functions.payloads import as_text, is_json, only_string, parse_object, part
 from intentloop.operators.rows import computed_once
+from intentloop.operators.sizing import on_all_cores
 from intentloop.settings import UNKNOWN
 
 DETAIL_LENGTH = 300
@@ -16,7 +17,7 @@ _REQUIRED_ITEM_FIELDS = ("request_id", "text", "category")
 
 def with_ticket_text(calls: DataFrame) -> DataFrame:
     """Add `input_text`, null unless the body is a JSON object with a string `text`."""
-    parsed = computed_once(calls, ticket=parse_object(F.col("body"), "text variant"))
+    parsed = computed_once(on_all_cores(calls), ticket=parse_object(F.col("body"), "text variant"))
     return parsed.withColumn("input_text", only_string(F.col("ticket.text"))).drop("ticket")
 
 
@@ -61,7 +62,7 @@ def judge_posts(posts: DataFrame) -> DataFrame:
         .otherwise("accepted")
     )
     return (
-        computed_once(posts, items=items)
+        computed_once(on_all_cores(posts), items=items)
         .withColumn("item_count", F.array_size("items"))
         .withColumn("bad_items", F.col("item_count") - F.array_size(F.array_compact("items")))
         .withColumn("status", status)

@@ -2,6 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from intentloop.sources.scratch import materialize
+
+# Compressed input that is worth a task of its own when every row is costly to process.
+_BYTES_PER_BUSY_TASK = 128 << 10
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate. It runs no job and errs upwards after joins and filters."""
@@ -13,6 +18,28 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def settled(rows: DataFrame) -> DataFrame:
+    """Rows that are cheap to read repeatedly and whose size is known: small, or written out."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many tasks a shuffle feeds in this session."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def on_all_cores(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Deal rows out over the cores ahead of costly work, if they come from too few files for that.
+
+    Input that is large enough to occupy every core is never shuffled. A stream has no size, so it
+    is judged by what is already `stored` in its source, if that is given.
+    """
+    stored = rows if stored is None else stored
+    if stored.isStreaming:
+        return rows
+    spark, size = rows.sparkSession, estimated_bytes(stored)
+    cores = spark.sparkContext.defaultParallelism
+    if size >= cores * spark._jconf.filesMaxPartitionBytes():
+        return rows
+    tasks = min(cores, size // _BYTES_PER_BUSY_TASK)
+    return rows.repartition(tasks) if 0 < len(stored._jdf.inputFiles()) * 2 <= tasks else rows

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intentloop.functions.text import terms
+from intentloop.operators.sizing import on_all_cores
 
 
 def sorted_terms(text: Column | str) -> Column:
@@ -36,7 +37,8 @@ def coverage(
     # Terms hold only letters, numbers and underscores, so they are safe to quote. Written as SQL,
     # the list reaches Spark in one call, where it becomes a hash set.
     listed = ", ".join(f"'{term}'" for term in vocabulary) or "''"
-    counted = rows.withColumn("terms", terms(text)).select(
+    tokenised = on_all_cores(rows).withColumn("terms", terms(text))
+    counted = tokenised.select(
         *group,
         F.size("terms").alias("all_terms"),
         F.expr(f"size(filter(terms, term -> term IN ({listed})))").alias("known_terms"),

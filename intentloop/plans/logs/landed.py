@@ -1,12 +1,15 @@
 """From landed JSON-lines files to typed tables, and upkeep of the stored inference log."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intentloop import schemas
 from intentloop.functions.text import text_length
-from intentloop.functions.times import utc_date
+from intentloop.functions.times import instant, utc_date
 from intentloop.operators import landing
+from intentloop.settings import RUN_TIME
 from intentloop.sources.dated import DatedTable
 from intentloop.sources.files import unique_name
 from intentloop.sources.scratch import store_or_new
@@ -30,7 +33,9 @@ def audit_log_files(spark: SparkSession, source: str) -> DataFrame:
     return landing.audit_files(read_table(spark, source, "landing_lines"))
 
 
-def merge_landed_logs(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
+def merge_landed_logs(
+    spark: SparkSession, source: str, store: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Add the landed predictions that the stored log lacks; return the counts per date and model.
 
     An empty store starts from the source's inference log. Dates without new records are not
@@ -46,7 +51,7 @@ def merge_landed_logs(spark: SparkSession, source: str, store: str | None = None
         before = log.read()
     parsed = landing.parse_inference(read_table(spark, source, "landing_lines", optional=True))
     incoming = _load(landing.requiring(parsed, "logged_at", "model_name"), store, "inference")
-    log.insert_missing(_dated(incoming))
+    log.insert_missing(_dated(incoming), flushed_at=instant(run_time))
 
     rows_before, rows_after = F.count_if(~F.col("is_after")), F.count_if("is_after")
     return (

@@ -10,5 +10,6 @@ SELECT *, coalesce(
            json_type(item, '$.request_id') = 'VARCHAR'
            AND json_type(item, '$.text') = 'VARCHAR'
            AND json_type(item, '$.category') = 'VARCHAR'
-           AND coalesce(json_type(item, '$.model_version'), 'VARCHAR') = 'VARCHAR', false) AS is_valid
+           AND coalesce(json_type(item, '$.model_version'), 'VARCHAR') = 'VARCHAR',
+           false) AS is_valid
 FROM items

@@ -1,7 +1,8 @@
 -- Each sample's drift from the training lengths.
 -- The including query defines samples(sample, text_len).
 WITH measured AS (
-    SELECT sample, sum(reference_rows)::BIGINT AS n_reference, sum(current_rows)::BIGINT AS n_current,
+    SELECT sample, sum(reference_rows)::BIGINT AS n_reference,
+           sum(current_rows)::BIGINT AS n_current,
            max(abs(reference_cdf - current_cdf)) AS ks_statistic,
            sum(abs(reference_cdf - current_cdf) * width) AS distance,
            ks_statistic * sqrt(n_reference * n_current / (n_reference + n_current)) AS x

@@ -1,8 +1,9 @@
 WITH samples AS (
     SELECT struct_pack(model_name, week_start) AS sample, text_len FROM {{weekly_requests}}
 ), live AS (
-    SELECT struct_pack(model_name, week_start := date_trunc('week', timezone('UTC', logged_at))::DATE)
-               AS sample,
+    SELECT struct_pack(
+               model_name, week_start := date_trunc('week', timezone('UTC', logged_at))::DATE
+           ) AS sample,
            count(*) AS n, avg((NOT is_misclassified)::INTEGER) AS accuracy
     FROM {{labelled_pairs}}
     GROUP BY 1

@@ -1,10 +1,10 @@
 """The offline monitor: input quality and drift of each endpoint's recent traffic, without labels.
 
-Every output lies under `<store>/monitoring/<name>/endpoint=…/version=…/run=…`. Runs add up, and
-repeating one replaces only its own folders.
+Every output lies under `<store>/monitoring/<name>/endpoint=…/version=…/run=…`. A run is named by
+its time and a unique suffix, so it only ever adds folders.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,8 @@ from intentloop.functions.times import as_utc, instant
 from intentloop.operators import capture, drift, quality
 from intentloop.plans.monitoring.captures import ENDPOINT
 from intentloop.settings import LOOKBACK_HOURS, RUN_TIME, UNKNOWN
-from intentloop.sources.formats import CSV_OPTIONS, JSON_OPTIONS, partition_writer
+from intentloop.sources.files import unique_name
+from intentloop.sources.formats import CSV_OPTIONS, JSON_OPTIONS
 from intentloop.sources.scratch import materialize, store_or_new
 from intentloop.sources.tables import drift_reference, read_table
 
@@ -36,7 +37,7 @@ def offline_monitor_report(
     Writes the decoded records (`snapshots`, CSV), the drift statistics and tests (`drift`, JSON),
     the metrics with a line for each predicted class (`metrics`, JSON) and `metric_points`.
     """
-    outputs = _Outputs(spark, store_or_new(spark, store), model_version, run_time)
+    outputs = _Outputs(store_or_new(spark, store), model_version, run_time)
     expected = drift.reference_histogram(drift_reference(spark, source, reference))
     lines = read_table(spark, source, "capture_lines")
     current = capture.current_records(lines, run_time, lookback_hours, unknown_label)
@@ -71,7 +72,7 @@ def monitor_metric_points(
     lookback_hours: int = LOOKBACK_HOURS,
 ) -> DataFrame:
     """Publish and return only the monitor's metric points, the long form that dashboards read."""
-    outputs = _Outputs(spark, store_or_new(spark, store), model_version, run_time)
+    outputs = _Outputs(store_or_new(spark, store), model_version, run_time)
     expected = drift.reference_histogram(drift_reference(spark, source, reference))
     lines = read_table(spark, source, "capture_lines")
     current = capture.current_records(lines, run_time, lookback_hours)
@@ -96,33 +97,31 @@ def _drift_tests(records: DataFrame, expected: DataFrame) -> DataFrame:
     return drift.verdicts(drift.compare(lengths, expected, ENDPOINT))
 
 
-@dataclass(frozen=True)
 class _Outputs:
     """The outputs of one run of the monitor."""
 
-    spark: SparkSession
-    store: str
-    model_version: str
-    run_time: datetime
+    def __init__(self, store: str, model_version: str, run_time: datetime):
+        self.store = store
+        self.model_version = model_version
+        self.run_time = run_time
+        self.run = f"{as_utc(run_time):%Y%m%d-%H%M%S}-{unique_name()[:8]}"
 
     def write(
-        self, name: str, file_format: str, rows: DataFrame, omit: list[str] | None = None
+        self, name: str, file_format: str, rows: DataFrame, omit: Sequence[str] = ()
     ) -> DataFrame:
-        """File the rows by endpoint, model version and run time, and return them as written."""
+        """File the rows by endpoint, model version and run, and return them as written."""
         path, options = f"{self.store}/monitoring/{name}", _OPTIONS[file_format]
-        stamp = as_utc(self.run_time).strftime("%Y%m%d-%H%M%S")
         folders = {
             "endpoint": F.col("endpoint_name"),
             "version": F.lit(self.model_version),
-            "run": F.lit(stamp),
+            "run": F.lit(self.run),
         }
-        filed = rows.withColumns(folders).drop(*omit or [])
-        partition_writer(filed, *folders).save(path, file_format, **options)
-        written = self.spark.read.load(path, file_format, filed.schema, **options)
-        this_run = (F.col("version") == self.model_version) & (F.col("run") == stamp)
-        return written.where(this_run).drop(*folders)
+        filed = rows.withColumns(folders).drop(*omit)
+        filed.write.save(path, file_format, "append", list(folders), **options)
+        written = rows.sparkSession.read.load(path, file_format, filed.schema, **options)
+        return written.where(F.col("run") == self.run).drop(*folders)
 
     def write_points(self, points: DataFrame) -> DataFrame:
-        """Add the run's points to the table of metrics."""
+        """Append the run's points to the table of metrics."""
         measured = points.withColumn("measured_at", instant(self.run_time))
         return self.write("metric_points", "parquet", measured)

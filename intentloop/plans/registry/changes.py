@@ -41,13 +41,10 @@ def register_passing_runs(
 def promote_challengers(
     spark: SparkSession, source: str, store: str | None = None, margin: float = 0.0
 ) -> DataFrame:
-    """Let each model's newest version challenge its champion; return old and new stages.
-
-    All changes are one batch, so a promotion and the archiving it causes appear together.
-    """
+    """Let each model's newest version challenge its champion; return old and new stages."""
     tracker = tracker_with_history(spark, source, store_or_new(spark, store))
     before = tracker.versions.read()
-    changed = tracker.versions.write(promotion.promotion_changes(before, tracker.runs.read(), margin))
+    changed = tracker.promote(before, margin)
     key = ["model_name", "version"]
     merged = before.alias("old").join(changed.alias("new"), key, "left")
     return merged.select(

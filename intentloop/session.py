@@ -9,10 +9,18 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The legacy timestamp encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The jobs generate more classes than the default cache holds, and they compile faster without
+    # a class loader per session, which only a server with many users needs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LOCAL_JVM_OPTIONS = (
+    "-Xms3g -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+)
+
 
 def cluster_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session on whichever master `spark-submit` was given."""
@@ -26,6 +34,7 @@ def local_session(cores: int = 8, settings: dict[str, str] | None = None) -> Spa
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
         "spark.driver.host": "127.0.0.1",
         "spark.driver.bindAddress": "127.0.0.1",
         "spark.ui.showConsoleProgress": "false",

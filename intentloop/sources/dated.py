@@ -1,10 +1,10 @@
 """Parquet tables with one folder per UTC date."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intentloop.sources import files
-from intentloop.sources.formats import no_rows, partition_writer
+from intentloop.sources.formats import no_rows
 
 
 class DatedTable:
@@ -26,15 +26,17 @@ class DatedTable:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def replace_dates(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the dates they cover."""
-        partition_writer(_gathered_by_date(rows), "dt").parquet(self.path)
+        """Make `rows` the whole content of the dates they cover; other dates stay."""
+        writer = _gathered_by_date(rows).write.partitionBy("dt").mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-    def insert_missing(self, rows: DataFrame) -> None:
+    def insert_missing(self, rows: DataFrame, **stamps: Column) -> None:
         """Add each distinct row once, unless a stored row equals it in all of its columns.
 
         Only the dates of `rows` are read and no stored file is touched, so repeating the call
         after a failure is safe. One aggregation over both sides replaces a null-safe anti join;
         it collapses copies before the shuffle, however many there are. `rows` is read twice.
+        `stamps` are further columns for the inserted rows and take no part in the comparison.
         """
         tagged = rows.withColumn("stored", F.lit(False))
         if not self.is_empty():
@@ -42,7 +44,7 @@ class DatedTable:
             stored = self.read().where(F.col("dt").isin(dates)).select(*rows.columns)
             tagged = tagged.unionByName(stored.withColumn("stored", F.lit(True)))
         distinct = tagged.groupBy(*rows.columns).agg(F.max("stored").alias("stored"))
-        missing = distinct.where(~F.col("stored")).drop("stored")
+        missing = distinct.where(~F.col("stored")).drop("stored").withColumns(stamps)
         _gathered_by_date(missing).write.partitionBy("dt").mode("append").parquet(self.path)
 
 

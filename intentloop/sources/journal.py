@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from intentloop.sources import files
 from intentloop.sources.formats import JSON_OPTIONS, no_rows
 
+FOLDER = "data/journals"
 PREDICTIONS, SCORED_TICKETS, CORRECTIONS = "predictions", "scored_tickets", "corrections"
 
 
@@ -18,7 +19,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, store: str, name: str):
         self.spark = spark
-        self.path = f"{store}/data/journals/{name}"
+        self.path = f"{store}/{FOLDER}/{name}"
 
     def writer(self, rows: DataFrame, date: Column) -> DataStreamWriter:
         """A sink for a stream in which the rejected rows have a `reason`."""
@@ -26,10 +27,6 @@ class Journal:
         writer = rows.withColumns({"status": status, "dt": date}).writeStream.format("json")
         return writer.options(path=self.path, **JSON_OPTIONS).partitionBy("status", "dt")
 
-    def exists(self) -> bool:
-        """Whether a stream has ever been started on this log."""
-        return files.exists(self.spark, self.path)
-
     def read(self, schema: str, status: str = "accepted") -> DataFrame:
         """The columns of `schema` for the accepted rows, or for the rejected ones."""
         nothing = no_rows(self.spark, schema)

@@ -7,12 +7,8 @@
     data/captured/<endpoint>/**                   capture_lines
     data/console/**/<job>                         console_lines
     data/**                                       store_objects
-
-A reader returns None if the store has nothing of its kind.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +16,25 @@ from intentloop import schemas
 from intentloop.operators import landing
 from intentloop.operators.listings import CAPTURE_FOLDER
 from intentloop.sources import files, journal
-from intentloop.sources.formats import read_label_list
+from intentloop.sources.formats import no_rows, read_label_list
 from intentloop.sources.golden import GOLDEN_FOLDER, read_golden
 
+LABEL_LIST = "data/raw/labels.json"
+CONSOLE_FOLDER = "data/console"
+
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame | None:
+def derive_table(spark: SparkSession, store: str, name: str) -> DataFrame | None:
+    """The table of that name, or None if the store has no files to derive it from."""
+    reader, *places = _READERS.get(name, (None,))
+    if any(files.exists(spark, f"{store}/{place}") for place in places):
+        return reader(spark, store)
+    return None
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file below a folder. A filter on `modified_at` skips whole files."""
     if not files.exists(spark, folder):
-        return None
+        return no_rows(spark, "object_uri string, modified_at timestamp, raw_line string")
     return spark.read.text(folder, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("object_uri"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
@@ -43,64 +50,48 @@ def _line_id() -> Column:
     return F.monotonically_increasing_id().alias("line_id")
 
 
-def _union(parts: list[DataFrame]) -> DataFrame | None:
-    return reduce(DataFrame.unionByName, parts) if parts else None
-
+def _intent_labels(spark: SparkSession, store: str) -> DataFrame:
+    return read_label_list(spark, f"{store}/{LABEL_LIST}")
 
-def _golden_texts(spark: SparkSession, store: str) -> DataFrame | None:
-    return read_golden(spark, store) if files.exists(spark, f"{store}/{GOLDEN_FOLDER}") else None
 
-
-def _intent_labels(spark: SparkSession, store: str) -> DataFrame | None:
-    path = f"{store}/data/raw/labels.json"
-    return read_label_list(spark, path) if files.exists(spark, path) else None
-
-
-def _landing_lines(spark: SparkSession, store: str, kind: str = "") -> DataFrame | None:
+def _landing_lines(spark: SparkSession, store: str, kind: str = "") -> DataFrame:
     lines = _lines(spark, f"{store}/{landing.LOGS_FOLDER}/{kind}")
     path = F.concat(F.lit(f"{landing.LOGS_FOLDER}/"), _below(landing.LOGS_FOLDER))
-    return lines and lines.select(_line_id(), path.alias("file_path"), "raw_line")
+    return lines.select(_line_id(), path.alias("file_path"), "raw_line")
 
 
-def _inference_log(spark: SparkSession, store: str) -> DataFrame | None:
-    streamed = [journal.Journal(spark, store, name) for name in (journal.PREDICTIONS, journal.SCORED_TICKETS)]
-    parts = [log.read(schemas.PREDICTION) for log in streamed if log.exists()]
-    if lines := _landing_lines(spark, store, "inference"):
-        parsed = landing.requiring(landing.parse_inference(lines), "logged_at", "model_name")
-        parts.append(landing.good_records(parsed))
-    log = _union(parts)
-    return log and log.withColumn("flushed_at", F.col("logged_at"))
+def _inference_log(spark: SparkSession, store: str) -> DataFrame:
+    parsed = landing.parse_inference(_landing_lines(spark, store, "inference"))
+    log = landing.good_records(landing.requiring(parsed, "logged_at", "model_name"))
+    for name in (journal.PREDICTIONS, journal.SCORED_TICKETS):
+        log = log.unionByName(journal.Journal(spark, store, name).read(schemas.PREDICTION))
+    return log.withColumn("flushed_at", F.col("logged_at"))
 
 
-def _corrections(spark: SparkSession, store: str) -> DataFrame | None:
+def _corrections(spark: SparkSession, store: str) -> DataFrame:
+    parsed = landing.parse_corrections(_landing_lines(spark, store, "corrections"))
+    landed = landing.good_records(parsed).withColumnRenamed("true_category", "category")
+    if landed.isEmpty() and not parsed.where(F.col("problem") == "no_true_category").isEmpty():
+        raise ValueError("the corrections have neither corrected_category nor category")
     streamed = journal.Journal(spark, store, journal.CORRECTIONS)
-    parts = [streamed.read(schemas.TABLES["corrections"])] if streamed.exists() else []
-    if lines := _landing_lines(spark, store, "corrections"):
-        parsed = landing.parse_corrections(lines)
-        records = landing.good_records(parsed).withColumnRenamed("true_category", "category")
-        if records.isEmpty() and not parsed.where("problem = 'no_true_category'").isEmpty():
-            raise ValueError("the corrections have neither corrected_category nor category")
-        parts.append(records.withColumn("corrected_category", F.lit(None).cast("string")))
-    return _union(parts)
-
-
-def _capture_lines(spark: SparkSession, store: str) -> DataFrame | None:
-    lines = _lines(spark, f"{store}/{CAPTURE_FOLDER}")
+    return streamed.read(schemas.TABLES["corrections"]).unionByName(
+        landed, allowMissingColumns=True
+    )
+
+
+def _capture_lines(spark: SparkSession, store: str) -> DataFrame:
     # A running number would stop filters on the file time from reaching the file listing.
     line_id = F.xxhash64("object_uri", "raw_line").alias("line_id")
     endpoint = F.substring_index(_below(CAPTURE_FOLDER), "/", 1).alias("endpoint_name")
-    return lines and lines.select(line_id, endpoint, "*")
+    return _lines(spark, f"{store}/{CAPTURE_FOLDER}").select(line_id, endpoint, "*")
 
 
-def _console_lines(spark: SparkSession, store: str) -> DataFrame | None:
-    lines = _lines(spark, f"{store}/data/console")
+def _console_lines(spark: SparkSession, store: str) -> DataFrame:
     job = F.substring_index("object_uri", "/", -1).alias("job_name")
-    return lines and lines.select(_line_id(), job, "raw_line")
+    return _lines(spark, f"{store}/{CONSOLE_FOLDER}").select(_line_id(), job, "raw_line")
 
 
-def _store_objects(spark: SparkSession, store: str) -> DataFrame | None:
-    if not files.exists(spark, f"{store}/data"):
-        return None
+def _store_objects(spark: SparkSession, store: str) -> DataFrame:
     listing = spark.read.load(f"{store}/data", format="binaryFile", recursiveFileLookup=True)
     return listing.select(
         F.regexp_replace("path", "^s3[an]:", "s3:").alias("object_uri"),
@@ -109,13 +100,14 @@ def _store_objects(spark: SparkSession, store: str) -> DataFrame | None:
     )
 
 
-READERS = {
-    "golden_texts": _golden_texts,
-    "intent_labels": _intent_labels,
-    "landing_lines": _landing_lines,
-    "inference_log": _inference_log,
-    "corrections": _corrections,
-    "capture_lines": _capture_lines,
-    "console_lines": _console_lines,
-    "store_objects": _store_objects,
+# Each table's reader, and the places of which at least one must exist.
+_READERS = {
+    "golden_texts": (read_golden, GOLDEN_FOLDER),
+    "intent_labels": (_intent_labels, LABEL_LIST),
+    "landing_lines": (_landing_lines, landing.LOGS_FOLDER),
+    "inference_log": (_inference_log, landing.LOGS_FOLDER, journal.FOLDER),
+    "corrections": (_corrections, landing.LOGS_FOLDER, journal.FOLDER),
+    "capture_lines": (_capture_lines, CAPTURE_FOLDER),
+    "console_lines": (_console_lines, CONSOLE_FOLDER),
+    "store_objects": (_store_objects, "data"),
 }

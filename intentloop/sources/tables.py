@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from intentloop import schemas
 from intentloop.functions.records import true_label
 from intentloop.operators.examples import labelled
+from intentloop.operators.sizing import on_all_cores
 from intentloop.sources import files, raw
 from intentloop.sources.formats import no_rows, read_data_file
 from intentloop.sources.tracking import Tracker
@@ -24,7 +25,7 @@ def read_table(spark: SparkSession, source: str, name: str, optional: bool = Fal
     path = f"{source}/{name}.parquet"
     if files.exists(spark, path):
         return spark.read.schema(schemas.TABLES[name]).parquet(path)
-    if name in raw.READERS and (derived := raw.READERS[name](spark, source)):
+    if (derived := raw.derive_table(spark, source, name)) is not None:
         return derived
     tracker = Tracker(spark, source)
     tracked = {"tracking_runs": tracker.runs, "model_versions": tracker.versions}
@@ -80,6 +81,11 @@ def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.readStream.schema(schemas.TABLES[name]).parquet(path)
 
 
+def stream_payloads(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """`stream_table` for rows that are costly to parse: a few files are dealt over all cores."""
+    return on_all_cores(stream_table(spark, source, name), read_table(spark, source, name))
+
+
 def tracker_with_history(spark: SparkSession, source: str, store: str) -> Tracker:
     """The store's tracker; a new one starts as a copy of the source's runs and registry."""
     tracker = Tracker(spark, store)

@@ -3,10 +3,11 @@
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from intentloop import schemas
+from intentloop.operators.promotion import promotion_changes
 from intentloop.operators.registry import UNSTAGED
 from intentloop.sources.batches import KeyedTable
 from intentloop.sources.files import unique_name
@@ -32,7 +33,9 @@ class Tracker:
     def __init__(self, spark: SparkSession, store: str):
         self.spark = spark
         self.root = f"{store}/tracking"
-        self.runs = KeyedTable(spark, f"{self.root}/runs", schemas.TABLES["tracking_runs"], ["run_id"])
+        self.runs = KeyedTable(
+            spark, f"{self.root}/runs", schemas.TABLES["tracking_runs"], ["run_id"]
+        )
         self.versions = KeyedTable(
             spark,
             f"{self.root}/versions",
@@ -82,6 +85,14 @@ class Tracker:
         self.versions.write(local_rows(self.spark, [entry], self.versions.schema))
         return entry["version"]
 
+    def promote(self, entries: DataFrame, margin: float) -> DataFrame:
+        """Let the challengers among whole models' `entries` meet their champions.
+
+        The changed rows are written as one batch and returned, so a promotion and the archiving
+        that it causes appear together.
+        """
+        return self.versions.write(promotion_changes(entries, self.runs.read(), margin))
+
 
 def _as_strings(entries: dict[str, object]) -> dict[str, str]:
     return {name: str(value) for name, value in entries.items() if value is not None}

@@ -196,7 +196,9 @@ def _timely_matches(with_requests: DataFrame, with_labels: DataFrame) -> DataFra
     weeks = F.sequence(week_start(earliest), week_start(latest), F.expr("interval 7 days"))
     labels = (
         with_labels.where("not is_request")
-        .select("request_id", F.col("at").alias("ingested_at"), F.col("label").alias("true_category"))
+        .select(
+            "request_id", F.col("at").alias("ingested_at"), F.col("label").alias("true_category")
+        )
         .withColumn("week", F.explode(weeks))
     )
     timely = match(requests, labels, ["request_id", "week"]).where(

@@ -15,7 +15,7 @@ from intentloop.operators import requests
 from intentloop.sources import journal
 from intentloop.sources.dated import DatedTable
 from intentloop.sources.scratch import store_or_new
-from intentloop.sources.tables import stream_table
+from intentloop.sources.tables import stream_payloads, stream_table
 from intentloop.streaming.runner import run
 
 # Logged as the model version when an endpoint, not a registered version, gave the answer.
@@ -34,7 +34,7 @@ def stream_prediction_log(
     """
     store = store_or_new(spark, store)
     given_id = non_empty(F.col("header_id"))
-    entries = requests.judge_calls(stream_table(spark, source, "predict_calls")).select(
+    entries = requests.judge_calls(stream_payloads(spark, source, "predict_calls")).select(
         "call_id",
         F.coalesce(given_id, F.expr("uuid()")).alias("request_id"),
         given_id.isNull().alias("id_generated"),
@@ -65,7 +65,7 @@ def stream_ingest_corrections(
     A post that is malformed, empty or holds a single invalid item is set aside whole.
     """
     store = store_or_new(spark, store)
-    entries = requests.post_items(stream_table(spark, source, "correction_posts"))
+    entries = requests.post_items(stream_payloads(spark, source, "correction_posts"))
     log = journal.Journal(spark, store, journal.CORRECTIONS)
     run(log.writer(entries, utc_date("ingested_at")), store, journal.CORRECTIONS, until)
     return log.read(

@@ -17,7 +17,7 @@ from intentloop.settings import LOOKBACK_HOURS
 from intentloop.sources.batches import KeyedTable
 from intentloop.sources.formats import no_rows
 from intentloop.sources.scratch import materialize, store_or_new
-from intentloop.sources.tables import drift_reference, stream_table
+from intentloop.sources.tables import drift_reference, stream_payloads, stream_table
 from intentloop.streaming.runner import report_updater, run
 
 DRIFT_WINDOW_HOURS = 6
@@ -68,7 +68,7 @@ def stream_capture_class_share(
     day = ["endpoint_name", "dt"]
     key = [*day, "pred_label"]
     happened_at = F.coalesce(parse_iso(F.col("event_time")), "modified_at")
-    records = capture.records(stream_table(spark, source, "capture_lines"))
+    records = capture.records(stream_payloads(spark, source, "capture_lines"))
     counts = (
         records.withColumn("happened_at", happened_at)
         .withColumn("dt", utc_date("happened_at"))
@@ -93,7 +93,7 @@ def stream_length_drift(
     """Keep each endpoint's text-length drift current, per six hours of file time."""
     window = ["endpoint_name", "window_start"]
     expected = materialize(drift.reference_histogram(drift_reference(spark, source, reference)))
-    records = capture.records(stream_table(spark, source, "capture_lines"))
+    records = capture.records(stream_payloads(spark, source, "capture_lines"))
     records = records.withColumn("window_start", floor_hours("modified_at", DRIFT_WINDOW_HOURS))
 
     def distances(all_counts: DataFrame, changed: DataFrame) -> DataFrame:

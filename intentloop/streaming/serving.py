@@ -14,7 +14,7 @@ from intentloop.plans.training.trainers import register_golden_model
 from intentloop.settings import MODEL_NAME, RUN_TIME
 from intentloop.sources import journal
 from intentloop.sources.scratch import store_or_new
-from intentloop.sources.tables import read_table, stream_table
+from intentloop.sources.tables import read_table, stream_payloads
 from intentloop.sources.tracking import Tracker
 from intentloop.streaming.runner import run
 
@@ -36,7 +36,7 @@ def serve_newest_model(
     if serving is None:
         raise LookupError(f"{store} has no registered version of {model_name}")
     model = Classifier.load(spark, tracker.artifact(serving.run_id, "model"))
-    tickets = requests.with_ticket_text(stream_table(spark, source, "predict_calls"))
+    tickets = requests.with_ticket_text(stream_payloads(spark, source, "predict_calls"))
     invalid = F.isnull("input_text")
     entries = model.transform(tickets, "input_text").select(
         "call_id",

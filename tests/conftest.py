@@ -60,7 +60,9 @@ def rough(spark, tiny, tmp_path_factory) -> str:
         rows = table.to_pylist()
         hot = rows[0] | {"request_id": "shared-id"}
         for row in rows:
-            row |= {column: hot[column] for column in SKEWED.get(name, []) if chance.random() < 1 / 3}
+            row |= {
+                column: hot[column] for column in SKEWED.get(name, []) if chance.random() < 1 / 3
+            }
             row |= {column: None for column in NULLABLE.get(name, []) if chance.random() < 0.05}
         if name in ("inference_log", "corrections"):
             rows += chance.choices(rows, k=len(rows) // 10)

@@ -19,7 +19,9 @@ class ExactModel:
         counts = Counter(word for document in documents for word in document)
         holders = Counter(word for document in documents for word in set(document))
         self.terms = sorted(counts, key=lambda word: (-counts[word], word))[: recipe.max_features]
-        self.idf = np.array([np.log((1 + len(rows)) / (1 + holders[word])) + 1 for word in self.terms])
+        self.idf = np.array(
+            [np.log((1 + len(rows)) / (1 + holders[word])) + 1 for word in self.terms]
+        )
 
         sizes = Counter(row["category"] for row in rows)
         self.labels = sorted(sizes)

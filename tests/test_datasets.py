@@ -141,7 +141,9 @@ def test_feedback_is_split_by_the_method_that_fits_each_model(spark, sample):
     split = labels.split_feedback_per_model(spark, sample)
     assert_as_defined(split.drop("split"), sample, "feedback_with_split_method")
     rows = rows_of(split)
-    assert_a_fifth_is_test([row for row in rows if row["method"] != "random"], "model_name", "category")
+    assert_a_fifth_is_test(
+        [row for row in rows if row["method"] != "random"], "model_name", "category"
+    )
     at_random = [row for row in rows if row["method"] == "random"]
     sizes = Counter(row["model_name"] for row in at_random)
     tested = Counter(row["model_name"] for row in at_random if row["split"] == "test")
@@ -157,4 +159,4 @@ def test_requests_to_label_are_a_repeatable_sample_of_the_pool(spark, rough):
     assert len(members(drawn)) == len(drawn) and members(drawn) < members(pool)
     wanted = {row["model_name"]: min(row["pool_size"], 40) for row in pool}
     assert Counter(row["model_name"] for row in drawn) == wanted
-    assert members(rows_of(labels.sample_requests_to_label(spark, rough, size=40))) == members(drawn)
+    assert_same_rows(rows_of(labels.sample_requests_to_label(spark, rough, size=40)), drawn)

@@ -16,7 +16,9 @@ from tests.support import at, rows_of
 
 def evaluate(spark, function, values, data_type="string"):
     frame = local_rows(spark, [{"value": value} for value in values], f"value {data_type}")
-    return [row["result"] for row in rows_of(frame.select(function(F.col("value")).alias("result")))]
+    return [
+        row["result"] for row in rows_of(frame.select(function(F.col("value")).alias("result")))
+    ]
 
 
 def check(spark, function, expected, data_type="string"):
@@ -24,8 +26,8 @@ def check(spark, function, expected, data_type="string"):
 
 
 def test_strip_and_blankness_cover_unicode_white_space(spark):
-    check(spark, text.strip, {"\t a  b \n": "a  b", " 　": "", "": "", None: None})
-    check(spark, text.has_content, {"\t\n \x85": False, "": False, " x": True, None: None})
+    check(spark, text.strip, {"\t a  b\u00a0\n": "a  b", "\u2003\u3000": "", "": "", None: None})
+    check(spark, text.has_content, {"\t\n\u00a0\x85": False, "": False, " x": True, None: None})
 
 
 def test_length_counts_code_points(spark):
@@ -43,7 +45,7 @@ def test_terms(spark):
 
 
 def test_truthy_flags(spark):
-    truthy = dict.fromkeys([" Yes ", "TRUE", "1", "y", " t\n"], True)
+    truthy = dict.fromkeys([" Yes ", "TRUE", "1", "y", "\u00a0t\n"], True)
     check(spark, text.is_truthy, truthy | dict.fromkeys(["no", "", "yes!", "10", None], False))
 
 
@@ -133,7 +135,9 @@ def test_only_exactly_one_json_object_is_parsed(spark):
 
 
 def test_base64(spark):
-    expected = {"YWJj": "abc", "YW%J j": "abc", "/0E=": "�A", "": "", "YWJ": None, "Y===": None}
+    expected = {
+        "YWJj": "abc", "YW%J j": "abc", "/0E=": "\ufffdA", "": "", "YWJ": None, "Y===": None
+    }
     check(spark, payloads.decode_base64, expected)
 
 

@@ -36,17 +36,21 @@ def test_capture_layouts_and_payloads(spark, source):
         ({"endpointInput": hi, "eventTime": "third"}, ("third", " hi ", "unknown")),
         (nested({"mode": "INPUT"}, endpointInput=hi), ("", "", "unknown")),
         (nested({"data": None}, {"data": 5}, endpointInput=hi), ("", "", "unknown")),
-        (nested({"data": " plain "}, {"data": " \n"}), ("", "plain", "unknown")),
+        (nested({"data": " plain\u00a0"}, {"data": " \n"}), ("", "plain", "unknown")),
         (nested(node({"inputs": []}), node(["x"])), ("", '{"inputs": []}', '["x"]')),
         (nested(node({"inputs": [5]}), node({"predictions": [""]})), ("", "5", "")),
         (nested(node({"inputs": [None]}), node({"predictions": [None]})), ("", "", "unknown")),
-        (nested(node(b"\xffA"), {"data": "YW%Jj", "encoding": "Base64"}), ("", "�A", "abc")),
+        (nested(node(b"\xffA"), {"data": "YW%Jj", "encoding": "Base64"}), ("", "\ufffdA", "abc")),
         (nested({"data": "YWJ", "encoding": "BASE64"}), ("", "", "unknown")),
         ({"captureData": 5, "eventMetadata": []}, ("", "", "unknown")),
     ]
     lines = [json.dumps(record) for record, _ in cases] + ["", "[{}]", "null", '{"captureData": {']
-    land(source, "capture_lines", [{"line_id": i, "raw_line": line} for i, line in enumerate(lines)])
-    decoded = results(capture_flatten(spark, str(source)), "line_id", "event_time", "text", "pred_label")
+    land(
+        source, "capture_lines", [{"line_id": i, "raw_line": line} for i, line in enumerate(lines)]
+    )
+    decoded = results(
+        capture_flatten(spark, str(source)), "line_id", "event_time", "text", "pred_label"
+    )
     assert decoded == dict(enumerate(expected for _, expected in cases))
 
 
@@ -66,7 +70,9 @@ def test_reasons_for_failed_calls(spark, source):
     ]
     calls = [{"call_id": i, "body": case[0], "response": case[1]} for i, case in enumerate(cases)]
     land(source, "predict_calls", calls)
-    failed = results(services.failed_predict_calls(spark, str(source)), "call_id", "reason", "detail")
+    failed = results(
+        services.failed_predict_calls(spark, str(source)), "call_id", "reason", "detail"
+    )
     assert failed == {i: case[2] for i, case in enumerate(cases) if case[2]}
 
 
@@ -84,12 +90,16 @@ def test_verdicts_on_posts(spark, source):
     posts = [{"post_id": i, "body": json.dumps(body)} for i, (body, _) in enumerate(cases)]
     land(source, "correction_posts", posts)
     verdicts = services.validate_correction_posts(spark, str(source))
-    assert results(verdicts, *verdicts.columns) == dict(enumerate(expected for _, expected in cases))
+    assert results(verdicts, *verdicts.columns) == dict(
+        enumerate(expected for _, expected in cases)
+    )
 
 
 def test_only_a_strictly_later_post_replaces_a_label(spark, source, store):
     stored_at = {"older": at("2025-06-01"), "tied": NOON, "newer": at("2025-07-01")}
-    stored = [{"request_id": name, "category": "a", "ingested_at": t} for name, t in stored_at.items()]
+    stored = [
+        {"request_id": name, "category": "a", "ingested_at": t} for name, t in stored_at.items()
+    ]
     items = [{"request_id": name, "text": "", "category": "z"} for name in (*stored_at, "fresh")]
     land(source, "corrections", stored)
     land(source, "correction_posts", [{"received_at": NOON, "body": json.dumps({"items": items})}])
@@ -125,7 +135,9 @@ def test_merge_inserts_only_what_is_new_and_quarantines_the_rest(spark, source,
     files = set(Path(store).glob("data/inference_log/dt=*/*.parquet"))
     assert merge() == [(1, 0, 1), (3, 0, 3)]
     assert set(Path(store).glob("data/inference_log/dt=*/*.parquet")) == files
-    quarantine = spark.read.parquet(f"{store}/data/loaded/inference").where("status = 'quarantined'")
+    quarantine = spark.read.parquet(
+        f"{store}/data/loaded/inference"
+    ).where("status = 'quarantined'")
     assert {row.problem for row in quarantine.collect()} == {"no_logged_at", "not_an_object"}
 
 

@@ -86,4 +86,5 @@ def test_gradients_from_many_tasks_add_up_to_the_same_model(spark, monkeypatch):
     alone = fit(examples(spark, TICKETS), WIDE)
     monkeypatch.setattr(training, "_FEWEST_TEXTS_PER_TASK", 1)
     monkeypatch.setattr(training, "_PARTIALS_PER_MERGE", 2)
-    assert fit(examples(spark, TICKETS), WIDE).parameters == pytest.approx(alone.parameters, abs=1e-3)
+    shared_out = fit(examples(spark, TICKETS), WIDE)
+    assert shared_out.parameters == pytest.approx(alone.parameters, abs=1e-3)

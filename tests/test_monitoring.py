@@ -20,7 +20,9 @@ def captured(text, written="2025-06-30", endpoint="shop"):
 def compare(spark, reference, samples):
     def histogram(groups, *key):
         rows = [{"name": name, "length": int(n)} for name in groups for n in groups[name]]
-        return drift.histogram(local_rows(spark, rows, "name string, length int"), key, F.col("length"))
+        return drift.histogram(
+            local_rows(spark, rows, "name string, length int"), key, F.col("length")
+        )
 
     return drift.compare(histogram(samples, "name"), histogram({"": reference}), ["name"])
 
@@ -38,11 +40,14 @@ def test_drift_equals_a_direct_computation(spark, reference):
     measured = {row["name"]: row for row in rows_of(compare(spark, reference, samples))}
     for name, lengths in samples.items():
         axis = np.arange(max(lengths.max(), reference.max()) + 1)
-        shares = [np.searchsorted(np.sort(side), axis, "right") / len(side) for side in (reference, lengths)]
+        shares = [
+            np.searchsorted(np.sort(side), axis, "right") / len(side)
+            for side in (reference, lengths)
+        ]
         gaps = np.abs(shares[0] - shares[1])
         expected = (gaps.max(), gaps.sum(), gaps.sum() / max(reference.std(), 0.001))
-        row = measured[name]
-        assert (row["ks_statistic"], row["distance"], row["normed_distance"]) == pytest.approx(expected)
+        found = [measured[name][key] for key in ("ks_statistic", "distance", "normed_distance")]
+        assert found == pytest.approx(expected)
     assert (measured["same"]["distance"], measured["same"]["p_value"]) == (0, 1)
     assert measured["shifted"]["distance"] == pytest.approx(5)
     assert measured["beyond"]["ks_statistic"] == 1
@@ -89,22 +94,29 @@ def test_monitor_without_recent_traffic(spark, source):
 
 
 def test_monitor_files_its_outputs_by_endpoint_version_and_run(spark, source, store, tmp_path):
-    land(source, "capture_lines", [captured(""), captured("four"), captured("fives", endpoint="007")])
+    land(
+        source, "capture_lines", [captured(""), captured("four"), captured("fives", endpoint="007")]
+    )
     reference = tmp_path / "lengths.csv"
     reference.write_text("text_len\n3.7\nx\n")
 
     def run(time):
         options = {"run_time": at(time), "lookback_hours": 48, "unknown_label": "?"}
-        return monitor.offline_monitor_report(spark, str(source), store, str(reference), "v3", **options)
+        return monitor.offline_monitor_report(
+            spark, str(source), store, str(reference), "v3", **options
+        )
 
     run("2025-06-30 12:00")
-    run("2025-07-01")
     report = {row["endpoint_name"]: row for row in rows_of(run("2025-07-01"))}
-    assert [report["shop"][name] for name in ("n", "empty_text_ratio", "unknown_ratio")] == [2, 0.5, 1]
-    assert (report["shop"]["short_text_ratio"], report["007"]["short_text_ratio"]) == (1, 0)
+    shop = report["shop"]
+    assert (shop["n"], shop["empty_text_ratio"], shop["unknown_ratio"]) == (2, 0.5, 1)
+    assert (shop["short_text_ratio"], report["007"]["short_text_ratio"]) == (1, 0)
 
     def output(name):
-        return f"{store}/monitoring/{name}/endpoint=007/version=v3/run=20250701-000000"
+        [folder] = Path(store).glob(
+            f"monitoring/{name}/endpoint=007/version=v3/run=20250701-000000-*"
+        )
+        return str(folder)
 
     header = next(Path(output("snapshots")).glob("*.csv")).read_text().splitlines()[0]
     assert header.replace('"', "") == "event_time,text,text_len,pred_label"

@@ -85,7 +85,8 @@ def test_search_by_name_stops_at_the_newest_runs(spark, source):
 
 def test_registration_tags_runs_and_happens_once(spark, source, store):
     scores = {"at-gate": 0.8, "below": 0.799, "undefined": math.nan, "known": 0.9}
-    land(source, "tracking_runs", [run(name, metrics={"f1_weighted": f1}) for name, f1 in scores.items()])
+    runs = [run(name, metrics={"f1_weighted": f1}) for name, f1 in scores.items()]
+    land(source, "tracking_runs", runs)
     land(source, "model_versions", [version("team", 9, run_id="known")])
     first = changes.register_passing_runs(spark, str(source), store)
     assert dict(first.select("run_id", "version").collect()) == {"at-gate": 10, "below": None}
@@ -101,7 +102,10 @@ def test_registration_tags_runs_and_happens_once(spark, source, store):
 
 @pytest.mark.parametrize(
     "margin, stages",
-    [(0.0, ["Archived", "Archived", "Production"]), (0.01, ["Production", "Production", "Staging"])],
+    [
+        (0.0, ["Archived", "Archived", "Production"]),
+        (0.01, ["Production", "Production", "Staging"]),
+    ],
 )
 def test_an_equal_challenger_wins_unless_there_is_a_margin(spark, source, store, margin, stages):
     land(source, "tracking_runs", [run("r", metrics={"f1_macro": 0.7})])
@@ -131,7 +135,9 @@ def test_replay_of_histories_longer_than_a_stretch(spark):
             promoted = champion is None or score >= champion["champion_f1"] + 0.015
             if promoted:
                 champion = {"champion_version": number, "champion_f1": score}
-            entry = {"model_name": model, "version": number, "f1_macro": score, "promoted": promoted}
+            entry = {
+                "model_name": model, "version": number, "f1_macro": score, "promoted": promoted
+            }
             expected.append(entry | champion)
     scores = local_rows(spark, expected, "model_name string, version bigint, f1_macro double")
     assert_same_rows(rows_of(promotion.replay(scores, 0.015, stretch=20)), expected)

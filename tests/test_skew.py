@@ -23,7 +23,9 @@ def skewed(spark, rows, partitions=16):
 
 
 def rows_per_task(frame):
-    return Counter(row["task"] for row in rows_of(frame.select(F.spark_partition_id().alias("task"))))
+    return Counter(
+        row["task"] for row in rows_of(frame.select(F.spark_partition_id().alias("task")))
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -50,7 +52,9 @@ def test_exact_copies_of_a_hot_row_reach_every_task(spark):
 
 def test_a_hot_key_from_a_single_file_is_spread_evenly(spark):
     with configured(spark, UNCOALESCED):
-        load = rows_per_task(joins.lookup(skewed(spark, 8000, 1), skewed(spark, 1), ["key"], "left"))
+        load = rows_per_task(
+            joins.lookup(skewed(spark, 8000, 1), skewed(spark, 1), ["key"], "left")
+        )
     assert max(load.values()) <= 1.5 * 8000 / 4
 
 
@@ -73,7 +77,9 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
 
 
 def test_many_copies_are_made_by_several_tasks(spark):
-    counts = spark.range(1, 4, numPartitions=1).withColumn("times", F.col("id") * 10 + F.col("id") - 1)
+    counts = spark.range(1, 4, numPartitions=1).withColumn(
+        "times", F.col("id") * 10 + F.col("id") - 1
+    )
     copies = repeated(counts, "times", per_task=10)
     expected = [{"id": i, "copy_no": n} for i in (1, 2, 3) for n in range(1, 11 * i)]
     assert_same_rows(rows_of(copies), expected)
@@ -91,6 +97,8 @@ def test_split_is_exact_per_class_and_independent_of_layout(spark):
     tested = Counter(row["category"] for row in split if row["split"] == "test")
     assert tested == {"three": 1, "five": 1, "odd": 20, "large": 4000}
     assert_same_rows(rows_of(split_distinct_texts(examples.repartition(7))), split)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"}):
+        assert_same_rows(rows_of(split_distinct_texts(examples)), split)
 
     early = sum(row["i"] <= 10_000 for row in split if row["split"] == "test" and row["n"] > 99)
     assert 1850 < early < 2150

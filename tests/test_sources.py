@@ -22,7 +22,9 @@ from intentloop.sources.formats import local_rows, no_rows
 from intentloop.sources.tables import read_table
 from tests.support import assert_same_rows, at, rows_of
 
-AWKWARD_TEXTS = ['say "hi", then', "a\\", '\\"', "a\nb", "a\r\nb", "\r", " pad\t", "NA", "null", "#x", '"']
+AWKWARD_TEXTS = [
+    'say "hi", then', "a\\", '\\"', "a\nb", "a\r\nb", "\r", " pad\t", "NA", "null", "#x", '"'
+]
 
 
 def csv_round_trip(spark, texts):
@@ -34,7 +36,7 @@ def csv_round_trip(spark, texts):
 
 
 def test_csv_keeps_awkward_texts_and_microseconds(spark, as_on_a_cluster):
-    csv_round_trip(spark, [*AWKWARD_TEXTS, '""', "text", "﻿x", "x" * 20_000, "", None])
+    csv_round_trip(spark, [*AWKWARD_TEXTS, '""', "text", "\ufeffx", "x" * 20_000, "", None])
 
 
 @settings(max_examples=5, deadline=None, database=None)
@@ -79,7 +81,9 @@ def test_dates_are_replaced_or_extended_independently(spark, store):
     first, second = date(2025, 1, 1), date(2025, 1, 2)
 
     def rows(*entries):
-        return local_rows(spark, [{"value": value, "dt": dt} for value, dt in entries], table.schema)
+        return local_rows(
+            spark, [{"value": value, "dt": dt} for value, dt in entries], table.schema
+        )
 
     table.replace_dates(rows(("a", first), ("a", first), ("b", second)))
     table.replace_dates(rows((None, second)))
@@ -119,7 +123,9 @@ def raw_store(spark, tmp_path):
     request = {"timestamp": "2025-06-30T10:00:00", "model_name": "m", "predicted_category": "a"}
     captured = json.dumps({"endpointInput": {"data": "hello"}, "endpointOutput": {"data": "a"}})
     contents = {
-        "raw/historical/train.csv": 'category,note,text\r\na,x,"two\nlines, ""quoted"""\r\nb,y,hi\r\n',
+        "raw/historical/train.csv": (
+            'category,note,text\r\na,x,"two\nlines, ""quoted"""\r\nb,y,hi\r\n'
+        ),
         "raw/historical/test.csv": "text,category\nbye,b\n",
         "raw/labels.json": '[\n"a",\n"B?"\n]',
         "raw/logs/inference/2025-06-30/deep/1.jsonl": (
@@ -143,9 +149,11 @@ def raw_store(spark, tmp_path):
 
 def test_raw_files_have_the_declared_schemas(spark, raw_store):
     for name in set(schemas.TABLES) - {"correction_posts", "predict_calls"}:
-        table = read_table(spark, raw_store, name, optional=name in ("tracking_runs", "model_versions"))
+        table = read_table(
+            spark, raw_store, name, optional=name in ("tracking_runs", "model_versions")
+        )
         assert sorted(table.dtypes) == sorted(no_rows(spark, schemas.TABLES[name]).dtypes)
-    assert [row[0] for row in read_table(spark, raw_store, "intent_labels").collect()] == ["a", "B?"]
+    assert read_table(spark, raw_store, "intent_labels").collect() == [("a",), ("B?",)]
     with pytest.raises(FileNotFoundError):
         read_table(spark, raw_store, "predict_calls")
 
@@ -159,7 +167,7 @@ def test_jobs_run_on_raw_files(spark, raw_store):
         ('two\nlines, "quoted"', "a", 1.0),
     ]
     audit = audit_log_files(spark, raw_store).where("folder_date is not null").first()
-    assert (audit.is_read, audit.record_lines, audit.blank_lines, audit.bad_lines) == (True, 1, 1, 1)
+    assert audit.is_read and (audit.record_lines, audit.blank_lines, audit.bad_lines) == (1, 1, 1)
     assert extract_job_metrics(spark, raw_store).first().final_value == 0.2
     report = offline_monitor_report(spark, raw_store).first()
     assert (report.endpoint_name, report.n, report.text_length_mean) == ("shop", 1, 5.0)

@@ -57,13 +57,17 @@ def in_instalments(spark, job, rough, source, store, streamed, at_rest=()):
         (monitoring.stream_length_drift, ["capture_lines"], ["golden_texts"]),
     ],
 )
-def test_batching_order_and_restarts_do_not_matter(spark, rough, source, store, job, streamed, at_rest):
+def test_batching_order_and_restarts_do_not_matter(
+    spark, rough, source, store, job, streamed, at_rest
+):
     result = in_instalments(spark, job, rough, source, store, streamed, at_rest)
     assert_as_defined(result, rough, job.__name__)
 
 
 def test_every_call_is_logged_or_set_aside_once(spark, rough, source, store):
-    log = in_instalments(spark, intake.stream_prediction_log, rough, source, store, ["predict_calls"])
+    log = in_instalments(
+        spark, intake.stream_prediction_log, rough, source, store, ["predict_calls"]
+    )
     assert_as_defined(log.drop("request_id"), rough, "successful_calls")
     made_up = [uuid.UUID(row["request_id"]) for row in rows_of(log) if row["id_generated"]]
     assert len(set(made_up)) == len(made_up) > 0
@@ -97,7 +101,9 @@ def test_a_live_stream_flushes_at_shutdown(spark, source, store):
 def test_streamed_logs_become_training_data(spark, source):
     post = {"items": [{"request_id": "r", "text": "", "category": "b"}]}
     land(source, "predict_calls", [CALL])
-    land(source, "correction_posts", [{"post_id": 1, "received_at": NOON, "body": json.dumps(post)}])
+    land(
+        source, "correction_posts", [{"post_id": 1, "received_at": NOON, "body": json.dumps(post)}]
+    )
     land(source, "golden_texts", [{"row_id": 1, "split": "train"}, {"row_id": 2, "split": "test"}])
     intake.stream_prediction_log(spark, str(source), str(source))
     intake.stream_ingest_corrections(spark, str(source), str(source))
@@ -114,7 +120,9 @@ def test_a_correction_matches_within_its_time_range_only(spark, source):
     }
     request = {"request_id": "r", "input_text": "help", "logged_at": at("2025-06-02 00:30")}
     land(source, "inference_log", [request])
-    labels = [{"request_id": "r", "category": name, "ingested_at": at(t)} for name, t in times.items()]
+    labels = [
+        {"request_id": "r", "category": name, "ingested_at": at(t)} for name, t in times.items()
+    ]
     land(source, "corrections", labels)
     examples = rows_of(feedback.stream_feedback_join(spark, str(source)))
     assert sorted(row["category"] for row in examples) == ["earliest", "latest"]
@@ -127,7 +135,9 @@ def test_serving_needs_a_registered_model(spark, tiny, store):
 
 def ticket_texts(source):
     calls = defined_rows(source, "parsed_calls")
-    return sorted((row["call_id"], row["input_text"]) for row in calls if row["input_text"] is not None)
+    return sorted(
+        (row["call_id"], row["input_text"]) for row in calls if row["input_text"] is not None
+    )
 
 
 def test_streamed_scores_equal_batch_scores(spark, rough, source, store):
@@ -146,5 +156,7 @@ def test_a_rollout_scores_each_call_once_with_the_version_of_its_time(spark, tin
     log = serving.stream_model_rollout(spark, tiny)
     assert sorted(log.select("call_id", "input_text").collect()) == ticket_texts(tiny)
     received = {row["call_id"]: row["received_at"] for row in defined_rows(tiny, "parsed_calls")}
-    served = {(received[row["call_id"]] < at("2025-06-30"), row["model_version"]) for row in rows_of(log)}
+    served = {
+        (received[row["call_id"]] < at("2025-06-30"), row["model_version"]) for row in rows_of(log)
+    }
     assert served == {(True, "1"), (False, "2")}

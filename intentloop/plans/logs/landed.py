@@ -51,7 +51,7 @@ def merge_landed_logs(
         before = log.read()
     parsed = landing.parse_inference(read_table(spark, source, "landing_lines", optional=True))
     incoming = _load(landing.requiring(parsed, "logged_at", "model_name"), store, "inference")
-    log.insert_missing(_dated(incoming), flushed_at=instant(run_time))
+    log.insert_missing(_dated(incoming), "logged_at", flushed_at=instant(run_time))
 
     rows_before, rows_after = F.count_if(~F.col("is_after")), F.count_if("is_after")
     return (

@@ -14,8 +14,8 @@ from intentloop.functions.times import as_utc, instant
 from intentloop.operators import capture, drift, quality
 from intentloop.plans.monitoring.captures import ENDPOINT
 from intentloop.settings import LOOKBACK_HOURS, RUN_TIME, UNKNOWN
-from intentloop.sources.files import unique_name
-from intentloop.sources.formats import CSV_OPTIONS, JSON_OPTIONS
+from intentloop.sources import files
+from intentloop.sources.formats import CSV_OPTIONS, JSON_OPTIONS, no_rows
 from intentloop.sources.scratch import materialize, store_or_new
 from intentloop.sources.tables import drift_reference, read_table
 
@@ -104,7 +104,7 @@ class _Outputs:
         self.store = store
         self.model_version = model_version
         self.run_time = run_time
-        self.run = f"{as_utc(run_time):%Y%m%d-%H%M%S}-{unique_name()[:8]}"
+        self.run = f"{as_utc(run_time):%Y%m%d-%H%M%S}-{files.unique_name()[:8]}"
 
     def write(
         self, name: str, file_format: str, rows: DataFrame, omit: Sequence[str] = ()
@@ -118,8 +118,11 @@ class _Outputs:
         }
         filed = rows.withColumns(folders).drop(*omit)
         filed.write.save(path, file_format, "append", list(folders), **options)
-        written = rows.sparkSession.read.load(path, file_format, filed.schema, **options)
-        return written.where(F.col("run") == self.run).drop(*folders)
+        spark, schema = rows.sparkSession, filed.drop(*folders).schema.toDDL()
+        own_folders = f"{path}/*/*/run={self.run}"
+        if not files.matching(spark, own_folders):
+            return no_rows(spark, schema)
+        return spark.read.load(own_folders, file_format, schema, **options)
 
     def write_points(self, points: DataFrame) -> DataFrame:
         """Append the run's points to the table of metrics."""

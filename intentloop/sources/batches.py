@@ -57,7 +57,7 @@ class AppendTable:
 
     def _write(self, rows: DataFrame, first: int, last: int) -> _Folder:
         path = f"{self.path}/{first:010d}-{last:010d}-{files.unique_name()}"
-        rows.write.parquet(path)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         return _Folder(first, last, path)
 
     def _read(self, folders: Sequence[_Folder]) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from intentloop.operators.sizing import is_small
 from intentloop.sources import files
 from intentloop.sources.formats import no_rows
 
@@ -30,23 +31,29 @@ class DatedTable:
         writer = _gathered_by_date(rows).write.partitionBy("dt").mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-    def insert_missing(self, rows: DataFrame, **stamps: Column) -> None:
+    def insert_missing(self, rows: DataFrame, time: str, **stamps: Column) -> None:
         """Add each distinct row once, unless a stored row equals it in all of its columns.
 
-        Only the dates of `rows` are read and no stored file is touched, so repeating the call
-        after a failure is safe. One aggregation over both sides replaces a null-safe anti join;
-        it collapses copies before the shuffle, however many there are. `rows` is read twice.
-        `stamps` are further columns for the inserted rows and take no part in the comparison.
+        No stored file is touched, so repeating the call after a failure is safe. One aggregation
+        over both sides replaces a null-safe anti join; it collapses copies before the shuffle,
+        however many there are. `time` is the column that `dt` derives from. `stamps` are further
+        columns for the inserted rows and take no part in the comparison.
         """
         tagged = rows.withColumn("stored", F.lit(False))
         if not self.is_empty():
-            dates = [row.dt for row in rows.select("dt").distinct().collect()]
-            stored = self.read().where(F.col("dt").isin(dates)).select(*rows.columns)
+            stored = self._contemporaries(rows, time).select(*rows.columns)
             tagged = tagged.unionByName(stored.withColumn("stored", F.lit(True)))
         distinct = tagged.groupBy(*rows.columns).agg(F.max("stored").alias("stored"))
         missing = distinct.where(~F.col("stored")).drop("stored").withColumns(stamps)
         _gathered_by_date(missing).write.partitionBy("dt").mode("append").parquet(self.path)
 
+    def _contemporaries(self, rows: DataFrame, time: str) -> DataFrame:
+        """The stored rows of the same dates as `rows`; if those are few, of the same times."""
+        times = rows.select("dt", time)
+        dates = [row.dt for row in times.select("dt").distinct().collect()]
+        stored = self.read().where(F.col("dt").isin(dates))
+        return stored.join(times, time, "left_semi") if is_small(times) else stored
+
 
 def _gathered_by_date(rows: DataFrame) -> DataFrame:
     # Unlike `repartition`, rebalancing splits a date that is too large for one task.

@@ -19,6 +19,9 @@ from intentloop.sources.tracking import Tracker
 
 logger = logging.getLogger(__name__)
 
+# A stream works off a larger backlog in several batches, so that a failure does not undo it all.
+_BYTES_PER_BATCH = 1 << 40
+
 
 def read_table(spark: SparkSession, source: str, name: str, optional: bool = False) -> DataFrame:
     """A table with its declared schema. A missing one is an error, or empty if `optional`."""
@@ -78,7 +81,8 @@ def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     if files.is_file(spark, path):
         # The file source refuses a single file, but takes a pattern that matches only that file.
         path = f"{source}/{{{name}.parquet}}"
-    return spark.readStream.schema(schemas.TABLES[name]).parquet(path)
+    reader = spark.readStream.schema(schemas.TABLES[name])
+    return reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH).parquet(path)
 
 
 def stream_payloads(spark: SparkSession, source: str, name: str) -> DataFrame:

@@ -16,7 +16,7 @@ from intentloop.operators.ordering import last_per_key
 from intentloop.sources.batches import AppendTable, KeyedTable
 from intentloop.sources.scratch import store_or_new
 from intentloop.sources.tables import read_table, stream_table
-from intentloop.streaming.runner import report_updater, run
+from intentloop.streaming.runner import run
 
 # A correction belongs to a request from one hour before it, to allow for clock skew, until seven
 # days after it.
@@ -29,7 +29,11 @@ _EXAMPLE = (
     "is_misclassified boolean, sample_weight double"
 )
 _SERVED_VERSION = ["model_name", "model_version"]
-_PAIR_COUNTS = "model_name string, model_version string, dt date, n_pairs bigint, n_correct bigint"
+_SERVED_DAY = [*_SERVED_VERSION, "dt"]
+_ACCURACY = (
+    "model_name string, model_version string, dt date, n_pairs bigint, n_correct bigint, "
+    "accuracy double, running_accuracy double"
+)
 
 
 def stream_feedback_join(
@@ -72,25 +76,7 @@ def stream_live_accuracy(
     Corrections are matched with the stored inference log and count on the day they were ingested.
     """
     store = store_or_new(spark, store)
-    day = [*_SERVED_VERSION, "dt"]
-    counts = AppendTable(spark, f"{store}/monitoring/live_accuracy/counts", _PAIR_COUNTS)
-    report = KeyedTable(
-        spark,
-        f"{store}/monitoring/live_accuracy/report",
-        f"{_PAIR_COUNTS}, accuracy double, running_accuracy double",
-        day,
-    )
-    sums = [F.sum(name).alias(name) for name in ("n_pairs", "n_correct")]
-
-    def accuracies(all_counts: DataFrame, changed: DataFrame) -> DataFrame:
-        so_far = Window.partitionBy(*_SERVED_VERSION).orderBy("dt")
-        days = all_counts.join(changed, _SERVED_VERSION, "left_semi").groupBy(*day).agg(*sums)
-        return days.withColumns(
-            {
-                "accuracy": F.col("n_correct") / F.col("n_pairs"),
-                "running_accuracy": F.sum("n_correct").over(so_far) / F.sum("n_pairs").over(so_far),
-            }
-        )
+    report = KeyedTable(spark, f"{store}/monitoring/live_accuracy", _ACCURACY, _SERVED_DAY)
 
     def add_pairs(batch: DataFrame, number: int) -> None:
         log = read_table(spark, source, "inference_log").select(
@@ -100,9 +86,7 @@ def stream_live_accuracy(
             "predicted_category",
         )
         pairs = feedback.counted_pairs(log, batch, ["dt"])
-        right = feedback.is_correct().cast("int")
-        added = pairs.withColumn("n_correct", F.col("n_pairs") * right).groupBy(*day).agg(*sums)
-        report_updater(counts, report, accuracies)(added, number)
+        report.write(_updated_accuracy(report.read(before=number), pairs), number)
 
     corrections = stream_table(spark, source, "corrections")
     labels = corrections.select(
@@ -151,6 +135,29 @@ def stream_training_set_upsert(
     return table.read()
 
 
+def _updated_accuracy(report: DataFrame, new_pairs: DataFrame) -> DataFrame:
+    """The report rows that new pairs change: their own days, and the version's later ones."""
+    added = new_pairs.select(
+        *_SERVED_DAY,
+        "n_pairs",
+        (F.col("n_pairs") * feedback.is_correct().cast("int")).alias("n_correct"),
+        F.lit(True).alias("changed"),
+    )
+    pairs, correct, changed = F.sum("n_pairs"), F.sum("n_correct"), F.max("changed")
+    days = (
+        report.unionByName(added, allowMissingColumns=True)
+        .groupBy(*_SERVED_DAY)
+        .agg(pairs.alias("n_pairs"), correct.alias("n_correct"), changed.alias("changed"))
+    )
+    so_far = Window.partitionBy(*_SERVED_VERSION).orderBy("dt")
+    derived = {
+        "accuracy": F.col("n_correct") / F.col("n_pairs"),
+        "running_accuracy": correct.over(so_far) / pairs.over(so_far),
+        "changed": changed.over(so_far),
+    }
+    return days.withColumns(derived).where("changed").drop("changed")
+
+
 def _arrivals(spark: SparkSession, source: str) -> DataFrame:
     """Usable requests and labelled corrections as one stream."""
     requests = feedback.usable(stream_table(spark, source, "inference_log")).select(

@@ -89,7 +89,7 @@ def stream_drop_replays(
     clean = DatedTable(spark, f"{store}/data/clean_log", f"{schemas.PREDICTION}, dt date")
 
     def add_new(batch: DataFrame, _: int) -> None:
-        clean.insert_missing(batch.withColumn("dt", utc_date("logged_at")))
+        clean.insert_missing(batch.withColumn("dt", utc_date("logged_at")), "logged_at")
 
     predictions = stream_table(spark, source, "inference_log").select(*schemas.PREDICTION_COLUMNS)
     run(predictions.writeStream.foreachBatch(add_new), store, "clean_log", until)

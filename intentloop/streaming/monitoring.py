@@ -1,7 +1,8 @@
 """Streams that keep monitoring tables current.
 
 Each holds only counts as state, never rows, so the state grows with time and not with traffic.
-That makes it affordable to go without a watermark and count every late row.
+That makes it affordable to count every late row, which is the default. With `max_late_days`, a
+watermark expires the state of older periods, and rows that arrive later than that may be ignored.
 """
 
 from collections.abc import Callable
@@ -18,7 +19,7 @@ from intentloop.sources.batches import KeyedTable
 from intentloop.sources.formats import no_rows
 from intentloop.sources.scratch import materialize, store_or_new
 from intentloop.sources.tables import drift_reference, stream_payloads, stream_table
-from intentloop.streaming.runner import report_updater, run
+from intentloop.streaming.runner import run
 
 DRIFT_WINDOW_HOURS = 6
 
@@ -27,6 +28,7 @@ def stream_quality_windows(
     spark: SparkSession,
     source: str,
     store: str | None = None,
+    max_late_days: int | None = None,
     until: Callable[[], bool] | None = None,
 ) -> DataFrame:
     """Keep each model's label-free quality current over 24-hour windows that start every hour.
@@ -51,7 +53,7 @@ def stream_quality_windows(
         affected = in_windows(all_hours).join(in_windows(changed), window, "left_semi")
         return quality.with_ratios(affected.groupBy(*window).agg(*quality.summed_tallies()))
 
-    counts = log.groupBy(*hour).agg(*quality.tallies())
+    counts = _expiring(log, "hour", max_late_days).groupBy(*hour).agg(*quality.tallies())
     return _keep_current("quality_windows", counts, hour, ratios, window, store, until)
 
 
@@ -59,28 +61,31 @@ def stream_capture_class_share(
     spark: SparkSession,
     source: str,
     store: str | None = None,
+    max_late_days: int | None = None,
     until: Callable[[], bool] | None = None,
 ) -> DataFrame:
     """Keep each endpoint's daily shares of predicted classes current as capture files land.
 
     A record counts on the day of its event, or of its file if it has no valid time.
     """
-    day = ["endpoint_name", "dt"]
-    key = [*day, "pred_label"]
+    day = ["endpoint_name", "day_start"]
+    key, report_key = [*day, "pred_label"], ["endpoint_name", "dt", "pred_label"]
     happened_at = F.coalesce(parse_iso(F.col("event_time")), "modified_at")
     records = capture.records(stream_payloads(spark, source, "capture_lines"))
     counts = (
         records.withColumn("happened_at", happened_at)
-        .withColumn("dt", utc_date("happened_at"))
+        .withColumn("day_start", floor_hours("happened_at", 24))
+        .transform(_expiring, "day_start", max_late_days)
         .groupBy(*key)
         .agg(F.count("*").alias("n"))
     )
 
     def shares(all_counts: DataFrame, changed: DataFrame) -> DataFrame:
         affected = all_counts.join(changed.select(*day).distinct(), day, "left_semi")
-        return quality.with_shares(affected, day)
+        dated = quality.with_shares(affected, day).withColumn("dt", utc_date("day_start"))
+        return dated.select(*report_key, "n", "share")
 
-    return _keep_current("class_shares", counts, key, shares, key, store, until)
+    return _keep_current("class_shares", counts, key, shares, report_key, store, until)
 
 
 def stream_length_drift(
@@ -88,6 +93,7 @@ def stream_length_drift(
     source: str,
     store: str | None = None,
     reference: str | None = None,
+    max_late_days: int | None = None,
     until: Callable[[], bool] | None = None,
 ) -> DataFrame:
     """Keep each endpoint's text-length drift current, per six hours of file time."""
@@ -102,11 +108,19 @@ def stream_length_drift(
             *window, "n_current", "normed_distance", drift.distance_drifted().alias("drifted")
         )
 
-    counts = drift.histogram(records, window, F.col("text_len"))
+    timely = _expiring(records, "window_start", max_late_days)
+    counts = drift.histogram(timely, window, F.col("text_len"))
     key = [*window, "text_len"]
     return _keep_current("length_drift", counts, key, distances, window, store, until)
 
 
+def _expiring(rows: DataFrame, period_start: str, max_late_days: int | None) -> DataFrame:
+    if max_late_days is None:
+        return rows
+    # A period is known by its start and lasts up to a day.
+    return rows.withWatermark(period_start, f"{max_late_days + 1} days")
+
+
 def _keep_current(
     name: str,
     counts: DataFrame,
@@ -116,7 +130,11 @@ def _keep_current(
     store: str | None,
     until: Callable[[], bool] | None,
 ) -> DataFrame:
-    """Run a streaming aggregation into a table of counts and a report derived from it."""
+    """Run a streaming aggregation into a table of counts and a report derived from it.
+
+    `derive` gets all counts and the changed ones, and gives the report rows to refresh. Both writes
+    carry the batch's number, so a batch that is run again after a failure counts once.
+    """
     spark = counts.sparkSession
     store = store_or_new(spark, store)
     folder = f"{store}/monitoring/{name}"
@@ -124,6 +142,10 @@ def _keep_current(
     nothing = no_rows(spark, stored.schema)
     report_schema = derive(nothing, nothing).schema.toDDL()
     report = KeyedTable(spark, f"{folder}/report", report_schema, report_key)
-    update = report_updater(stored, report, derive)
+
+    def update(batch: DataFrame, number: int) -> None:
+        changed = stored.write(batch, number)
+        report.write(derive(stored.read(), changed), number)
+
     run(counts.writeStream.outputMode("update").foreachBatch(update), store, name, until)
     return report.read()

@@ -3,11 +3,8 @@
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from intentloop.sources.batches import AppendTable, KeyedTable
-
 logger = logging.getLogger(__name__)
 
 FLUSH_INTERVAL = "60 seconds"
@@ -28,19 +25,3 @@ def run(writer: DataStreamWriter, store: str, name: str, until: Callable[[], boo
         finally:
             query.stop()
     writer.trigger(availableNow=True).start().awaitTermination()
-
-
-def report_updater(
-    counts: AppendTable, report: KeyedTable, derive: Callable[[DataFrame, DataFrame], DataFrame]
-) -> Callable[[DataFrame, int], None]:
-    """A batch sink that stores changed counts and then refreshes the report rows they affect.
-
-    `derive` gets all counts and the changed ones. Both writes carry the batch's number, so a batch
-    that is run again after a failure counts once.
-    """
-
-    def update(batch: DataFrame, number: int) -> None:
-        changed = counts.write(batch, number)
-        report.write(derive(counts.read(), changed), number)
-
-    return update

@@ -77,7 +77,10 @@ def test_degenerate_examples_predict_the_most_common_class(spark, store, rows):
 def test_unusable_examples_are_refused(spark, monkeypatch):
     with pytest.raises(ValueError, match="no labelled examples"):
         fit(examples(spark, [("text", None)]), BASELINE)
-    monkeypatch.setattr(training, "MAX_COEFFICIENTS", 2 * BASELINE.max_features)
+    monkeypatch.setattr(training, "MAX_COEFFICIENTS", 10)
+    with pytest.raises(ValueError, match="too many for 3 classes"):
+        fit(examples(spark, TICKETS), BASELINE)
+    monkeypatch.setattr(training, "MAX_CLASSES", 2)
     with pytest.raises(ValueError, match="over 2 classes"):
         fit(examples(spark, TICKETS), BASELINE)
 
@@ -88,3 +91,22 @@ def test_gradients_from_many_tasks_add_up_to_the_same_model(spark, monkeypatch):
     monkeypatch.setattr(training, "_PARTIALS_PER_MERGE", 2)
     shared_out = fit(examples(spark, TICKETS), WIDE)
     assert shared_out.parameters == pytest.approx(alone.parameters, abs=1e-3)
+
+
+def test_training_survives_losing_its_cached_blocks_and_shuffle_files(spark, monkeypatch):
+    undisturbed = fit(examples(spark, TICKETS), WIDE)
+    environment, solve = spark._jsc.sc().env(), training.minimize
+
+    def solve_with_a_loss(objective, *arguments):
+        def unlucky(point):
+            if objective.passes == 2:
+                for cached in spark._jsc.getPersistentRDDs():
+                    environment.blockManager().master().removeRdd(cached, True)
+                executor = environment.executorId()
+                environment.mapOutputTracker().removeOutputsOnExecutor(executor)
+            return objective(point)
+
+        return solve(unlucky, *arguments)
+
+    monkeypatch.setattr(training, "minimize", solve_with_a_loss)
+    assert np.array_equal(fit(examples(spark, TICKETS), WIDE).parameters, undisturbed.parameters)

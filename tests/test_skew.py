@@ -58,6 +58,16 @@ def test_a_hot_key_from_a_single_file_is_spread_evenly(spark):
     assert max(load.values()) <= 1.5 * 8000 / 4
 
 
+def test_a_rerun_task_sends_each_row_where_it_went_before(spark):
+    def destinations(order):
+        rows = skewed(spark, 2000).sortWithinPartitions(order)
+        joined = joins.lookup(rows, skewed(spark, 1), ["key"])
+        return rows_of(joined.select(rows["id"], F.spark_partition_id().alias("task")))
+
+    with configured(spark, UNCOALESCED):
+        assert_same_rows(destinations(F.asc("id")), destinations(F.desc("id")))
+
+
 def test_an_empty_side_has_no_hot_keys(spark):
     assert joins.hot_keys(skewed(spark, 0), ["key"]) == {}
 

@@ -1,6 +1,5 @@
 import json
 import os
-from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -77,18 +76,17 @@ def test_folding_changes_nothing_but_the_number_of_folders(spark, store):
 
 
 def test_dates_are_replaced_or_extended_independently(spark, store):
-    table = DatedTable(spark, store, "value string, dt date")
-    first, second = date(2025, 1, 1), date(2025, 1, 2)
+    table = DatedTable(spark, store, "value string, time timestamp, dt date")
+    first, second = at("2025-01-01"), at("2025-01-02")
 
     def rows(*entries):
-        return local_rows(
-            spark, [{"value": value, "dt": dt} for value, dt in entries], table.schema
-        )
+        named = [{"value": value, "time": time, "dt": time.date()} for value, time in entries]
+        return local_rows(spark, named, table.schema)
 
     table.replace_dates(rows(("a", first), ("a", first), ("b", second)))
     table.replace_dates(rows((None, second)))
-    table.insert_missing(rows((None, second), ("a", second), ("a", second)))
-    table.insert_missing(rows())
+    table.insert_missing(rows((None, second), ("a", second), ("a", second)), "time")
+    table.insert_missing(rows(), "time")
     expected = rows(("a", first), ("a", first), (None, second), ("a", second))
     assert_same_rows(rows_of(table.read()), rows_of(expected))
 

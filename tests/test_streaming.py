@@ -128,6 +128,26 @@ def test_a_correction_matches_within_its_time_range_only(spark, source):
     assert sorted(row["category"] for row in examples) == ["earliest", "latest"]
 
 
+@pytest.mark.parametrize(
+    "job, table, count",
+    [
+        (monitoring.stream_quality_windows, "inference_log", "n"),
+        (monitoring.stream_capture_class_share, "capture_lines", "n"),
+        (monitoring.stream_length_drift, "capture_lines", "n_current"),
+    ],
+)
+def test_a_lateness_limit_closes_old_periods(spark, source, store, job, table, count):
+    def record(day):
+        names = {"model_name": "m", "endpoint_name": "m", "raw_line": "{}"}
+        return names | {"logged_at": at(day), "modified_at": at(day)}
+
+    land(source, "golden_texts", [{"row_id": 1, "split": "train", "text": "x"}])
+    for days in (["2025-06-30"], ["2025-06-28", "2025-06-28", *["2025-06-01"] * 3]):
+        land(source, table, [record(day) for day in days])
+        report = job(spark, str(source), store, max_late_days=2)
+    assert {row[count] for row in rows_of(report)} == {1, 2}
+
+
 def test_serving_needs_a_registered_model(spark, tiny, store):
     with pytest.raises(LookupError):
         serving.serve_newest_model(spark, tiny, store)

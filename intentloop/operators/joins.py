@@ -1,27 +1,21 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution splits a skewed join only if neither side is aggregated right before it, which
-is the usual case here. These joins find the hot keys in a sample and salt just those. The sample
-affects only how the work is spread, never the result. Nothing is forced to be broadcast.
+Adaptive execution cannot split a skewed join if a side is aggregated right before it, and it goes
+by compressed size, which hides masses of copies. These joins salt the hot keys themselves. Nothing
+is forced to be broadcast: a small side is left to Spark, which goes by the same size check.
 
 The salt reads all of a row's columns, so select only those that are needed before joining.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
-from intentloop.operators.sizing import estimated_bytes, is_small, settled, shuffle_partitions
-from intentloop.settings import SEED
+from intentloop.operators.salting import every_lane, lanes_per_key, own_lane
+from intentloop.operators.sizing import is_small, settled, shuffle_partitions
 
-_SAMPLE_BYTES = 4 << 20
-
-# A key is hot above a quarter of a task's fair share of the rows. Its lanes are hashed to tasks, so
-# they are made much finer than that in order to spread evenly.
-_HOT_KEYS_PER_TASK = 4
+# Lanes are hashed to tasks, so it takes many of them to spread evenly.
 _LANES_PER_TASK = 64
 
 
@@ -61,46 +55,17 @@ def report_grid(groups: DataFrame, entries: DataFrame) -> DataFrame:
     Both inputs are aggregates and every row made here is a row of the report. The entries are
     dealt into lanes, so neither side has to fit into one task.
     """
-    lanes = shuffle_partitions(groups)
-    dealt = entries.withColumn("_lane", F.pmod(F.hash(*entries.columns), F.lit(lanes)))
-    asking = groups.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    return asking.join(dealt, "_lane").drop("_lane")
-
-
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """The hash of each hot key, with the number of lanes that it needs.
-
-    A hot key holds more than a fixed share of the rows, which bounds how many there can be.
-    """
-    tasks = shuffle_partitions(rows)
-    most, lanes = _HOT_KEYS_PER_TASK * tasks, _LANES_PER_TASK * tasks
-    keys = rows.select(*on)
-    sample = keys.sample(min(1.0, _SAMPLE_BYTES / max(estimated_bytes(keys), 1)), SEED)
-    counts = sample.select(F.xxhash64(*on).alias("key")).rollup("key").count()
-    frequent = dict(counts.orderBy(F.desc("count")).limit(most + 1).collect())
-    total = frequent.pop(None, 0)
-    hot = {key: n for key, n in frequent.items() if n * most > total}
-    return {key: min(n, math.ceil(n * lanes / total)) for key, n in hot.items()}
+    lanes = F.lit(shuffle_partitions(groups))
+    groups = groups.withColumn("_lane", every_lane(lanes))
+    return groups.join(entries.withColumn("_lane", own_lane(entries, lanes)), "_lane").drop("_lane")
 
 
 def _lanes(rows: DataFrame, on: Sequence[str]) -> Column:
-    """An expression that gives the number of lanes for a row's key."""
-    hot = hot_keys(rows, on)
-    if not hot:
-        return F.lit(1)
-    key = F.xxhash64(*on)
-    lanes_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    return F.when(key.isin(*hot), lanes_by_key[key]).otherwise(1)
+    return lanes_per_key(rows, on, _LANES_PER_TASK * shuffle_partitions(rows))
 
 
 def _salt(
     spread: DataFrame, copied: DataFrame, lanes: Column, name: str
 ) -> tuple[DataFrame, DataFrame]:
-    # A row's values and its input partition pick the lane. The latter separates even exact copies.
-    # Both are the same when a lost task is run again, which a random number would not be.
-    values = [field.name for field in spread.schema if isinstance(field.dataType, AtomicType)]
-    lane = F.when(lanes > 1, F.pmod(F.hash(F.spark_partition_id(), *values), lanes)).otherwise(0)
-    return (
-        spread.withColumn(name, lane),
-        copied.withColumn(name, F.explode(F.sequence(F.lit(0), lanes - 1))),
-    )
+    dealt = spread.withColumn(name, own_lane(spread, lanes))
+    return dealt, copied.withColumn(name, every_lane(lanes))

@@ -12,10 +12,14 @@ from intentloop.sources.scratch import materialize
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's row that is greatest in `order`, nulls lowest.
 
-    As an aggregation it sends one row per key and task through the shuffle.
+    As an aggregation it sends one row per key and task through the shuffle. Where the order
+    covers all other columns, it is carried once instead of alongside them.
     """
     values = [name for name in rows.columns if name not in key]
-    last = F.max_by(F.struct(*values), F.struct(*order))
+    if set(values) <= {name for name in order if isinstance(name, str)}:
+        last = F.max(F.struct(*order))
+    else:
+        last = F.max_by(F.struct(*values), F.struct(*order))
     return rows.groupBy(*key).agg(last.alias("_last")).select(*key, "_last.*").select(*rows.columns)
 
 

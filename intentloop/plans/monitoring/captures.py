@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from intentloop.functions.records import random_draw
 from intentloop.functions.times import floor_hours, instant, utc_date
 from intentloop.operators import capture, drift, listings, quality
+from intentloop.operators.sizing import settled
 from intentloop.settings import LOOKBACK_HOURS, RUN_TIME, SEED
 from intentloop.sources.dated import DatedTable
 from intentloop.sources.scratch import materialize, store_or_new
@@ -95,7 +96,7 @@ def backfill_monitor_metrics(
     )
     path = f"{store_or_new(spark, store)}/monitoring/history"
     history = DatedTable(spark, path, metrics.schema.toDDL())
-    history.replace_dates(metrics)
+    history.replace_dates(settled(metrics))
     return history.read().select(*metrics.columns)
 
 

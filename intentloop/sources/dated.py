@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intentloop.operators.sizing import is_small
+from intentloop.operators.salting import lanes_per_key, own_lane
+from intentloop.operators.sizing import estimated_bytes, is_small, shuffle_partitions
 from intentloop.sources import files
 from intentloop.sources.formats import no_rows
 
+_SMALLEST_FILE_BYTES = 8 << 20
+
 
 class DatedTable:
     """A table partitioned by the date column `dt`, written as few large files per date."""
@@ -27,8 +30,17 @@ class DatedTable:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def replace_dates(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the dates they cover; other dates stay."""
-        writer = _gathered_by_date(rows).write.partitionBy("dt").mode("overwrite")
+        """Make `rows` the whole content of the dates they cover; other dates stay.
+
+        Rebalancing merges small dates and splits large ones, but goes by compressed size. A hot
+        date is salted as well, because one full of copies has many rows in few bytes.
+        """
+        most_files = min(
+            2 * shuffle_partitions(rows), estimated_bytes(rows) // _SMALLEST_FILE_BYTES
+        )
+        dealt = rows.withColumn("_lane", own_lane(rows, lanes_per_key(rows, ["dt"], most_files)))
+        gathered = dealt.hint("rebalance", "dt", "_lane").drop("_lane")
+        writer = gathered.write.partitionBy("dt").mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def insert_missing(self, rows: DataFrame, time: str, **stamps: Column) -> None:
@@ -45,7 +57,7 @@ class DatedTable:
             tagged = tagged.unionByName(stored.withColumn("stored", F.lit(True)))
         distinct = tagged.groupBy(*rows.columns).agg(F.max("stored").alias("stored"))
         missing = distinct.where(~F.col("stored")).drop("stored").withColumns(stamps)
-        _gathered_by_date(missing).write.partitionBy("dt").mode("append").parquet(self.path)
+        missing.hint("rebalance", "dt").write.partitionBy("dt").mode("append").parquet(self.path)
 
     def _contemporaries(self, rows: DataFrame, time: str) -> DataFrame:
         """The stored rows of the same dates as `rows`; if those are few, of the same times."""
@@ -53,8 +65,3 @@ class DatedTable:
         dates = [row.dt for row in times.select("dt").distinct().collect()]
         stored = self.read().where(F.col("dt").isin(dates))
         return stored.join(times, time, "left_semi") if is_small(times) else stored
-
-
-def _gathered_by_date(rows: DataFrame) -> DataFrame:
-    # Unlike `repartition`, rebalancing splits a date that is too large for one task.
-    return rows.hint("rebalance", "dt")

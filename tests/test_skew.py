@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from intentloop.operators import joins, ordering
+from intentloop.operators import joins, ordering, salting
 from intentloop.operators.rows import repeated
 from intentloop.operators.splitting import split_distinct_texts, split_with_fallback
 from tests.support import assert_same_rows, configured, rows_of
@@ -69,7 +69,7 @@ def test_a_rerun_task_sends_each_row_where_it_went_before(spark):
 
 
 def test_an_empty_side_has_no_hot_keys(spark):
-    assert joins.hot_keys(skewed(spark, 0), ["key"]) == {}
+    assert salting.hot_keys(skewed(spark, 0), ["key"], lanes=8) == {}
 
 
 def test_running_total_over_ranges_equals_one_window(spark):

@@ -5,8 +5,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _hadoop(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -36,7 +40,13 @@ def holds_data(spark: SparkSession, path: str) -> bool:
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     system, location = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+    statuses = system.globStatus(location)
+    if not statuses:
+        return []
+    # Joined in the JVM, any number of paths come over in one call.
+    paths = _hadoop(spark, "fs.FileUtil").stat2Paths(statuses)
+    joined = getattr(spark._jvm, "scala.collection.mutable.ArraySeq").make(paths).mkString("\n")
+    return sorted(joined.split("\n"))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of where data is kept."""
+"""Transformations from DataFrames to DataFrames. They know nothing of sources and stores."""

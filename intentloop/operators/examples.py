@@ -14,6 +14,7 @@ from intentloop.operators.joins import attach, lookup
 from intentloop.operators.ordering import last_per_key
 from intentloop.operators.splitting import split_with_fallback
 from intentloop.schemas import check_examples
+from intentloop.settings import UNKNOWN
 
 
 def recent(log: DataFrame, run_time: datetime, days: int) -> DataFrame:
@@ -135,8 +136,13 @@ def with_class_weights(examples: DataFrame) -> DataFrame:
 
 
 def profile(examples: DataFrame) -> DataFrame:
-    """The make-up of a training set by source and weight."""
-    total_weight = check_examples(examples).agg(F.sum("sample_weight")).scalar()
+    """The make-up of a training set by source and weight. Absent columns take their defaults."""
+    defaults = {
+        "source": UNKNOWN, "is_misclassified": False, "sample_weight": feedback.NORMAL_WEIGHT
+    }
+    absent = defaults.keys() - check_examples(examples).columns
+    examples = examples.withColumns({name: F.lit(defaults[name]) for name in absent})
+    total_weight = examples.agg(F.sum("sample_weight")).scalar()
     groups = examples.groupBy("source", "is_misclassified", "sample_weight").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("category").alias("n_classes"),

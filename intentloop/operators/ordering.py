@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from intentloop.operators.sizing import is_small, shuffle_partitions
-from intentloop.sources.scratch import materialize
+from intentloop.scratch import materialize
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -16,7 +16,7 @@ from intentloop.operators.registry import (
     highest_in_stage,
     with_scores,
 )
-from intentloop.sources.scratch import materialize
+from intentloop.scratch import materialize
 
 
 def beats(score: Column, champion_score: Column, margin: float) -> Column:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from intentloop.sources.scratch import materialize
+from intentloop.scratch import materialize
 
 # Compressed input that is worth a task of its own when every row is costly to process.
 _BYTES_PER_BUSY_TASK = 128 << 10
@@ -42,4 +42,6 @@ def on_all_cores(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     if size >= cores * spark._jconf.filesMaxPartitionBytes():
         return rows
     tasks = min(cores, size // _BYTES_PER_BUSY_TASK)
-    return rows.repartition(tasks) if 0 < len(stored._jdf.inputFiles()) * 2 <= tasks else rows
+    if not 0 < len(stored._jdf.inputFiles()) * 2 <= tasks:
+        return rows
+    return rows.repartition(cores if rows.isStreaming else tasks)

@@ -1,16 +1,20 @@
 """The supply of labels: what there is, what gets lost, and what to label next."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from intentloop.files import unique_name
 from intentloop.operators import examples, feedback
 from intentloop.operators.splitting import split_with_fallback
+from intentloop.scratch import store_or_new
 from intentloop.settings import SEED
-from intentloop.sources.files import unique_name
 from intentloop.sources.formats import read_csv, read_label_list, write_csv
-from intentloop.sources.scratch import store_or_new
 from intentloop.sources.tables import log_and_corrections, read_table
 
+logger = logging.getLogger(__name__)
+
 REQUESTS_TO_LABEL = 200
 
 
@@ -35,6 +39,7 @@ def export_request_history(spark: SparkSession, source: str, store: str | None =
     history = feedback.pairs(requests, corrections).withColumn("is_correct", feedback.is_correct())
     path = f"{store_or_new(spark, store)}/exports/request_history/{unique_name()}"
     write_csv(history, path)
+    logger.info("exported the request history to %s", path)
     return read_csv(spark, path, history.schema.toDDL())
 
 

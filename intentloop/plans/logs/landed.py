@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intentloop import schemas
+from intentloop.files import unique_name
 from intentloop.functions.text import text_length
 from intentloop.functions.times import instant, utc_date
 from intentloop.operators import landing
+from intentloop.scratch import store_or_new
 from intentloop.settings import RUN_TIME
 from intentloop.sources.dated import DatedTable
-from intentloop.sources.files import unique_name
-from intentloop.sources.scratch import store_or_new
 from intentloop.sources.tables import read_table
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intentloop.operators import feedback, requests
+from intentloop.scratch import store_or_new
 from intentloop.sources.batches import KeyedTable
-from intentloop.sources.scratch import store_or_new
 from intentloop.sources.tables import read_table
 
 

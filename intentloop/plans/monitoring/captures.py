@@ -9,9 +9,9 @@ from intentloop.functions.records import random_draw
 from intentloop.functions.times import floor_hours, instant, utc_date
 from intentloop.operators import capture, drift, listings, quality
 from intentloop.operators.sizing import settled
+from intentloop.scratch import materialize, store_or_new
 from intentloop.settings import LOOKBACK_HOURS, RUN_TIME, SEED
 from intentloop.sources.dated import DatedTable
-from intentloop.sources.scratch import materialize, store_or_new
 from intentloop.sources.tables import drift_reference, read_table
 
 SAMPLE_RATE = 0.2

@@ -10,13 +10,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from intentloop import files
 from intentloop.functions.times import as_utc, instant
 from intentloop.operators import capture, drift, quality
 from intentloop.plans.monitoring.captures import ENDPOINT
+from intentloop.scratch import materialize, store_or_new
 from intentloop.settings import LOOKBACK_HOURS, RUN_TIME, UNKNOWN
-from intentloop.sources import files
 from intentloop.sources.formats import CSV_OPTIONS, JSON_OPTIONS, no_rows
-from intentloop.sources.scratch import materialize, store_or_new
 from intentloop.sources.tables import drift_reference, read_table
 
 _OPTIONS = {"csv": CSV_OPTIONS, "json": JSON_OPTIONS, "parquet": {}}

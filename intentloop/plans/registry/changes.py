@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from intentloop.functions.times import instant
 from intentloop.operators import promotion, registry
+from intentloop.scratch import materialize, store_or_new
 from intentloop.settings import QUALITY_GATE, RUN_TIME
 from intentloop.sources.batches import AppendTable
-from intentloop.sources.scratch import materialize, store_or_new
 from intentloop.sources.tables import read_tables, tracker_with_history
 
 logger = logging.getLogger(__name__)

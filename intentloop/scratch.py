@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from intentloop.sources import files
+from intentloop import files
 
 
 def shared_folder(spark: SparkSession) -> str:

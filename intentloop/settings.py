@@ -21,6 +21,3 @@ MODEL_NAME = "frontline"
 # The instant that time windows are measured from when a caller names none. No window reads the
 # clock, so results can be reproduced; the command line passes the current time.
 RUN_TIME = datetime(2025, 7, 1, tzinfo=UTC)
-
-# The data version that training and evaluation share when a caller names none.
-DATA_VERSION = "intent-prep-2025-07-01-00-00-00-abc123"

@@ -12,8 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from intentloop import files
 from intentloop.operators.ordering import last_per_key
-from intentloop.sources import files
 from intentloop.sources.formats import no_rows
 
 
@@ -71,14 +71,14 @@ class AppendTable:
 
     def _folders(self, before: int | None = None) -> list[_Folder]:
         """The fewest complete folders that hold each batch once, newest first."""
-        complete = []
-        for marker in files.matching(self.spark, f"{self.path}/*-*-*/_SUCCESS"):
-            path = marker.rpartition("/")[0]
+        found = []
+        for path in files.matching(self.spark, f"{self.path}/[0-9]*-*-*"):
             first, last, _ = path.rpartition("/")[2].split("-")
-            complete.append(_Folder(int(first), int(last), path))
+            found.append(_Folder(int(first), int(last), path))
         chosen = []
-        for folder in sorted(complete, key=lambda folder: (-folder.last, folder.first)):
-            if before is None or folder.last < before:
+        for folder in sorted(found, key=lambda folder: (-folder.last, folder.first)):
+            is_needed = before is None or folder.last < before
+            if is_needed and files.exists(self.spark, f"{folder.path}/_SUCCESS"):
                 chosen.append(folder)
                 before = folder.first
         return chosen

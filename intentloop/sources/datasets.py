@@ -15,14 +15,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from intentloop import files
 from intentloop.functions.times import as_utc
-from intentloop.sources import files
+from intentloop.operators.listings import VERSION_PREFIX
 
 logger = logging.getLogger(__name__)
 
 LATEST = "latest"
 SPLITS = ("train", "test")
-SOURCES = ("golden", "feedback", "log")
+SOURCES = ("golden", "feedback", "log", "other")
 
 
 @dataclass(frozen=True)
@@ -44,6 +45,11 @@ def version_name(run_time: datetime) -> str:
     return as_utc(run_time).strftime("%Y-%m-%d_%H-%M-%S")
 
 
+def keyed_version_name(run_time: datetime, suffix: str = "abc123") -> str:
+    """A version name that ends in a data key, by which the run that trained on it can be found."""
+    return f"{VERSION_PREFIX}{as_utc(run_time):%Y-%m-%d-%H-%M-%S}-{suffix}"
+
+
 class DatasetStore:
     """The data sets under `<store>/data/processed`."""
 
@@ -114,20 +120,23 @@ class DatasetStore:
 
     def _write(self, name: str, examples: DataFrame) -> DatasetVersion:
         folder = f"runs/{name}/{files.unique_name()}"
-        counted = Observation()
+        origin = F.lit("other")
+        if "source" in examples.columns:
+            origin = F.when(F.col("source").isin(*SOURCES), F.col("source")).otherwise(origin)
         counts = [
-            F.count_if((F.col("split") == split) & (F.col("source") == source)).alias(
-                f"{split}_{source}"
-            )
+            F.count_if((F.col("split") == split) & (origin == source)).alias(f"{split}_{source}")
             for split in SPLITS
             for source in SOURCES
         ]
+        # The rows are counted while they are written.
+        counted = Observation()
         writer = examples.observe(counted, *counts).write.partitionBy("split")
         writer.parquet(f"{self.root}/{folder}")
-        seen = counted.get
-        row_counts = {
-            split: {source: seen[f"{split}_{source}"] for source in SOURCES} for split in SPLITS
-        }
+        row_counts = {split: {} for split in SPLITS}
+        for key, n in counted.get.items():
+            if n:
+                split, source = key.split("_")
+                row_counts[split][source] = n
         return DatasetVersion(name, folder, examples.schema.toDDL(), row_counts)
 
     def _entries(self, name_pattern: str) -> list[str]:

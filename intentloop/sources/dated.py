@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from intentloop import files
 from intentloop.operators.salting import lanes_per_key, own_lane
 from intentloop.operators.sizing import estimated_bytes, is_small, shuffle_partitions
-from intentloop.sources import files
 from intentloop.sources.formats import no_rows
 
 _SMALLEST_FILE_BYTES = 8 << 20

@@ -6,8 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intentloop import schemas
-from intentloop.sources import files
+from intentloop import files, schemas
 from intentloop.sources.datasets import SPLITS
 from intentloop.sources.formats import no_rows, read_csv, read_data_file, write_csv
 
@@ -54,9 +53,9 @@ def require_splits(golden: DataFrame) -> DataFrame:
 
 
 def _read_split(spark: SparkSession, path: str, split: str) -> DataFrame:
-    if files.exists(spark, f"{path}/_SUCCESS"):
+    if not files.is_file(spark, path):
         return read_csv(spark, path, _STORED)
-    # A file put there by hand is read by its header. Its rows are numbered in file order, with
-    # even numbers for one split and odd ones for the other.
+    # A single file was put there by hand and is read by its header. Its rows are numbered in file
+    # order, with even numbers for one split and odd ones for the other.
     row_id = F.monotonically_increasing_id() * len(SPLITS) + SPLITS.index(split)
     return read_data_file(spark, path).select(row_id.alias("row_id"), "text", "category")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from intentloop.sources import files
+from intentloop import files
 from intentloop.sources.formats import JSON_OPTIONS, no_rows
 
 FOLDER = "data/journals"

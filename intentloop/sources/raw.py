@@ -12,10 +12,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intentloop import schemas
+from intentloop import files, schemas
 from intentloop.operators import landing
 from intentloop.operators.listings import CAPTURE_FOLDER
-from intentloop.sources import files, journal
+from intentloop.sources import journal
 from intentloop.sources.formats import no_rows, read_label_list
 from intentloop.sources.golden import GOLDEN_FOLDER, read_golden
 

@@ -9,17 +9,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intentloop import schemas
+from intentloop import files, schemas
 from intentloop.functions.records import true_label
 from intentloop.operators.examples import labelled
 from intentloop.operators.sizing import on_all_cores
-from intentloop.sources import files, raw
+from intentloop.sources import raw
 from intentloop.sources.formats import no_rows, read_data_file
 from intentloop.sources.tracking import Tracker
 
 logger = logging.getLogger(__name__)
 
-# A stream works off a larger backlog in several batches, so that a failure does not undo it all.
+# A larger backlog of payloads is worked off in parts, so that a failure does not undo it all.
 _BYTES_PER_BATCH = 1 << 40
 
 
@@ -73,7 +73,7 @@ def read_optional_feedback(spark: SparkSession, source: str) -> list[DataFrame]:
     return [read_table(spark, source, name, True) for name in ("inference_log", "corrections")]
 
 
-def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, source: str, name: str, **options: object) -> DataFrame:
     """A Parquet table as a stream of its files, present and future, with its declared schema."""
     path = f"{source}/{name}.parquet"
     if not files.exists(spark, path):
@@ -81,13 +81,13 @@ def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     if files.is_file(spark, path):
         # The file source refuses a single file, but takes a pattern that matches only that file.
         path = f"{source}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    return reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH).parquet(path)
+    return spark.readStream.schema(schemas.TABLES[name]).options(**options).parquet(path)
 
 
 def stream_payloads(spark: SparkSession, source: str, name: str) -> DataFrame:
     """`stream_table` for rows that are costly to parse: a few files are dealt over all cores."""
-    return on_all_cores(stream_table(spark, source, name), read_table(spark, source, name))
+    payloads = stream_table(spark, source, name, maxBytesPerTrigger=_BYTES_PER_BATCH)
+    return on_all_cores(payloads, read_table(spark, source, name))
 
 
 def tracker_with_history(spark: SparkSession, source: str, store: str) -> Tracker:

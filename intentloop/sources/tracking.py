@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from intentloop import schemas
+from intentloop.files import unique_name
 from intentloop.operators.promotion import promotion_changes
 from intentloop.operators.registry import UNSTAGED
 from intentloop.sources.batches import KeyedTable
-from intentloop.sources.files import unique_name
 from intentloop.sources.formats import local_rows
 
 

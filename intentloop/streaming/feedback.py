@@ -13,8 +13,8 @@ from intentloop.operators import feedback
 from intentloop.operators.examples import labelled
 from intentloop.operators.joins import match
 from intentloop.operators.ordering import last_per_key
+from intentloop.scratch import store_or_new
 from intentloop.sources.batches import AppendTable, KeyedTable
-from intentloop.sources.scratch import store_or_new
 from intentloop.sources.tables import read_table, stream_table
 from intentloop.streaming.runner import run
 

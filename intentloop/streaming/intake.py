@@ -12,9 +12,9 @@ from intentloop import schemas
 from intentloop.functions.text import non_empty
 from intentloop.functions.times import utc_date
 from intentloop.operators import requests
+from intentloop.scratch import store_or_new
 from intentloop.sources import journal
 from intentloop.sources.dated import DatedTable
-from intentloop.sources.scratch import store_or_new
 from intentloop.sources.tables import stream_payloads, stream_table
 from intentloop.streaming.runner import run
 

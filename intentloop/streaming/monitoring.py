@@ -14,10 +14,10 @@ from intentloop.functions.records import or_unknown
 from intentloop.functions.text import text_length
 from intentloop.functions.times import add_hours, floor_hours, parse_iso, utc_date
 from intentloop.operators import capture, drift, quality
+from intentloop.scratch import materialize, store_or_new
 from intentloop.settings import LOOKBACK_HOURS
 from intentloop.sources.batches import KeyedTable
 from intentloop.sources.formats import no_rows
-from intentloop.sources.scratch import materialize, store_or_new
 from intentloop.sources.tables import drift_reference, stream_payloads, stream_table
 from intentloop.streaming.runner import run
 

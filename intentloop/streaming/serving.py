@@ -11,9 +11,9 @@ from intentloop.model.classifier import Classifier
 from intentloop.model.training import BALANCED, BASELINE
 from intentloop.operators import requests
 from intentloop.plans.training.trainers import register_golden_model
+from intentloop.scratch import store_or_new
 from intentloop.settings import MODEL_NAME, RUN_TIME
 from intentloop.sources import journal
-from intentloop.sources.scratch import store_or_new
 from intentloop.sources.tables import read_table, stream_payloads
 from intentloop.sources.tracking import Tracker
 from intentloop.streaming.runner import run

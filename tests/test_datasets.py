@@ -89,9 +89,14 @@ def test_daily_refresh_recovers_from_an_interruption(spark, tiny, store):
 
 
 def test_daily_refresh_gives_up_after_one_retry(spark, source, store, caplog):
-    with pytest.raises(FileNotFoundError):
-        daily.refresh_dataset(spark, str(source), store, retry_delay=0)
+    def always_fail(_):
+        raise InterruptedError
+
+    land(source, "golden_texts", GOLDEN)
+    with pytest.raises(InterruptedError):
+        daily.refresh_dataset(spark, str(source), store, retry_delay=0, before_publish=always_fail)
     assert caplog.text.count("retrying") == 1
+    assert DatasetStore(spark, store).find() is None
 
 
 def test_build_adds_split_and_weighted_feedback(spark, rough, store, as_on_a_cluster):

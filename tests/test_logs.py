@@ -135,9 +135,8 @@ def test_merge_inserts_only_what_is_new_and_quarantines_the_rest(spark, source,
     files = set(Path(store).glob("data/inference_log/dt=*/*.parquet"))
     assert merge() == [(1, 0, 1), (3, 0, 3)]
     assert set(Path(store).glob("data/inference_log/dt=*/*.parquet")) == files
-    quarantine = spark.read.parquet(
-        f"{store}/data/loaded/inference"
-    ).where("status = 'quarantined'")
+    loads = spark.read.parquet(f"{store}/data/loaded/inference")
+    quarantine = loads.where("status = 'quarantined'")
     assert {row.problem for row in quarantine.collect()} == {"no_logged_at", "not_an_object"}
 
 

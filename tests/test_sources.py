@@ -8,12 +8,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from intentloop import schemas
+from intentloop import schemas, scratch
 from intentloop.plans.datasets.builds import build_training_set
 from intentloop.plans.logs.consoles import extract_job_metrics
 from intentloop.plans.logs.landed import audit_log_files
 from intentloop.plans.monitoring.monitor import offline_monitor_report
-from intentloop.sources import formats, scratch
+from intentloop.sources import formats
 from intentloop.sources.batches import AppendTable, KeyedTable
 from intentloop.sources.datasets import DatasetStore
 from intentloop.sources.dated import DatedTable

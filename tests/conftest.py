@@ -8,7 +8,7 @@ import pytest
 
 from intentloop import schemas
 from intentloop.session import local_session
-from tests.support import configured, land
+from tests.support import AS_ON_A_CLUSTER, configured, land
 
 # The columns that may be null.
 NULLABLE = {
@@ -74,12 +74,7 @@ def rough(spark, tiny, tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Nothing counts as small, so every operator takes its plan for large data; nor is it UTC."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.session.timeZone": "America/St_Johns",
-    }
-    with configured(spark, settings):
+    with configured(spark, AS_ON_A_CLUSTER):
         yield
 
 

@@ -15,6 +15,12 @@ from pyspark.sql.types import StructType
 from intentloop import schemas
 from intentloop.definitions import sql_definition
 
+# Nothing counts as small, so every operator takes its plan for large data; nor is the zone UTC.
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
+
 
 def at(text: str) -> datetime:
     """A UTC instant from its ISO form."""

@@ -1,23 +1,49 @@
 """Every job that has a SQL definition returns exactly what the definition says."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from intentloop.cli import jobs
 from intentloop.definitions import has_definition
-from tests.support import assert_as_defined
+from tests.support import AS_ON_A_CLUSTER, assert_same_rows, configured, defined_rows, rows_of
 
 DEFINED = {name: job for name, job in jobs().items() if has_definition(name)}
 
 
+def run_selected_jobs(request, spark, source) -> dict[str, Future]:
+    """Each selected job's rows and plan. On small data jobs mostly wait, so several run at once."""
+
+    def run(name):
+        result = DEFINED[name](spark, source)
+        return rows_of(result), result._jdf.queryExecution().executedPlan().toString()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample):
+    return run_selected_jobs(request, spark, sample)
+
+
+@pytest.fixture(scope="module")
+def on_rough(request, spark, rough):
+    with configured(spark, AS_ON_A_CLUSTER):
+        return run_selected_jobs(request, spark, rough)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, sample, name):
-    assert_as_defined(DEFINED[name](spark, sample), sample, name)
+def test_on_sample_tables(on_sample, sample, name):
+    rows, _ = on_sample[name].result()
+    assert_same_rows(rows, defined_rows(sample, name))
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_large_data_plan_on_rough_tables(spark, rough, as_on_a_cluster, name):
-    result = DEFINED[name](spark, rough)
-    assert_as_defined(result, rough, name)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+def test_large_data_plan_on_rough_tables(on_rough, rough, name):
+    rows, plan = on_rough[name].result()
+    assert_same_rows(rows, defined_rows(rough, name))
     assert "Broadcast" not in plan
     assert "CartesianProduct" not in plan

@@ -4,9 +4,10 @@ import pytest
 from intentloop.model import training
 from intentloop.model.classifier import Classifier
 from intentloop.model.training import BALANCED, BASELINE, WIDE, fit, fit_each
+from intentloop.plans.training.features import vocabulary_with_idf
 from intentloop.sources.formats import local_rows
 from tests.exact_model import ExactModel, scores
-from tests.support import rows_of, run_sql
+from tests.support import assert_as_defined, configured, rows_of, run_sql
 
 EXAMPLES = "text string, category string, sample_weight int"
 
@@ -49,6 +50,11 @@ def test_a_few_rows_are_learnt_with_and_without_weights(spark, columns):
     assert predictions(fit(tickets, WIDE), tickets) == [category for _, category, _ in TICKETS]
 
 
+def test_vocabulary_is_the_same_with_many_shuffle_partitions(spark, tiny):
+    with configured(spark, {"spark.sql.shuffle.partitions": "70"}):
+        assert_as_defined(vocabulary_with_idf(spark, tiny), tiny, "vocabulary_with_idf")
+
+
 def test_training_is_repeatable_and_saving_is_exact(spark, store):
     model = fit(examples(spark, TICKETS), BASELINE)
     fit(examples(spark, TICKETS[::-1]).repartition(3), BASELINE).save(spark, store)

@@ -1,5 +1,8 @@
 """A Spark session tuned for the jobs. Their results do not depend on any of these settings."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -42,3 +45,16 @@ def local_session(cores: int = 8, settings: dict[str, str] | None = None) -> Spa
         "spark.ui.showConsoleProgress": "false",
     }
     return cluster_session(local | (settings or {}))
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a `with` block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

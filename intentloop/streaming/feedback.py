@@ -61,7 +61,8 @@ def stream_feedback_join(
             matches = matches.union(_timely_matches(earlier, new))
         examples.write(matches, number)
 
-    run(_arrivals(spark, source).writeStream.foreachBatch(add_matches), store, "feedback", until)
+    writer = _arrivals(spark, source).writeStream.foreachBatch(add_matches)
+    run(spark, writer, store, "feedback", until)
     return examples.read()
 
 
@@ -92,7 +93,7 @@ def stream_live_accuracy(
     labels = corrections.select(
         "request_id", true_label(corrections).alias("category"), utc_date("ingested_at").alias("dt")
     )
-    run(labels.writeStream.foreachBatch(add_pairs), store, "live_accuracy", until)
+    run(spark, labels.writeStream.foreachBatch(add_pairs), store, "live_accuracy", until)
     return report.read()
 
 
@@ -131,7 +132,8 @@ def stream_training_set_upsert(
         F.lit("feedback").alias("source"),
         F.col("ingested_at").alias("updated_at"),
     )
-    run(labelled(changes).writeStream.foreachBatch(upsert), store, "current_training_set", until)
+    writer = labelled(changes).writeStream.foreachBatch(upsert)
+    run(spark, writer, store, "current_training_set", until)
     return table.read()
 
 

@@ -47,7 +47,7 @@ def stream_prediction_log(
         "detail",
     )
     log = journal.Journal(spark, store, journal.PREDICTIONS)
-    run(log.writer(entries, utc_date("logged_at")), store, journal.PREDICTIONS, until)
+    run(spark, log.writer(entries, utc_date("logged_at")), store, journal.PREDICTIONS, until)
     return log.read(
         "call_id bigint, request_id string, id_generated boolean, logged_at timestamp, dt date, "
         "model_name string, model_version string, input_text string, predicted_category string"
@@ -67,7 +67,7 @@ def stream_ingest_corrections(
     store = store_or_new(spark, store)
     entries = requests.post_items(stream_payloads(spark, source, "correction_posts"))
     log = journal.Journal(spark, store, journal.CORRECTIONS)
-    run(log.writer(entries, utc_date("ingested_at")), store, journal.CORRECTIONS, until)
+    run(spark, log.writer(entries, utc_date("ingested_at")), store, journal.CORRECTIONS, until)
     return log.read(
         "post_id bigint, item_no int, request_id string, text string, category string, "
         "model_version string, ingested_at timestamp, dt date"
@@ -92,5 +92,5 @@ def stream_drop_replays(
         clean.insert_missing(batch.withColumn("dt", utc_date("logged_at")), "logged_at")
 
     predictions = stream_table(spark, source, "inference_log").select(*schemas.PREDICTION_COLUMNS)
-    run(predictions.writeStream.foreachBatch(add_new), store, "clean_log", until)
+    run(spark, predictions.writeStream.foreachBatch(add_new), store, "clean_log", until)
     return clean.read().drop("dt")

@@ -14,6 +14,7 @@ from intentloop.functions.records import or_unknown
 from intentloop.functions.text import text_length
 from intentloop.functions.times import add_hours, floor_hours, parse_iso, utc_date
 from intentloop.operators import capture, drift, quality
+from intentloop.operators.sizing import shuffle_partitions
 from intentloop.scratch import materialize, store_or_new
 from intentloop.settings import LOOKBACK_HOURS
 from intentloop.sources.batches import KeyedTable
@@ -23,6 +24,9 @@ from intentloop.streaming.runner import run
 
 DRIFT_WINDOW_HOURS = 6
 
+# Every state partition writes files for every batch, and counts need only a few.
+_MOST_STATE_PARTITIONS = 16
+
 
 def stream_quality_windows(
     spark: SparkSession,
@@ -147,5 +151,8 @@ def _keep_current(
         changed = stored.write(batch, number)
         report.write(derive(stored.read(), changed), number)
 
-    run(counts.writeStream.outputMode("update").foreachBatch(update), store, name, until)
+    writer = counts.writeStream.outputMode("update").foreachBatch(update)
+    # A stream keeps the number of state partitions that it first started with.
+    partitions = min(shuffle_partitions(counts), _MOST_STATE_PARTITIONS)
+    run(spark, writer, store, name, until, {"spark.sql.shuffle.partitions": str(partitions)})
     return report.read()

@@ -1,27 +1,45 @@
 """Running a stream from its checkpoint, either up to the present or continuously."""
 
 import logging
+import threading
 from collections.abc import Callable
 
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from intentloop.session import configured
 
 logger = logging.getLogger(__name__)
 
 FLUSH_INTERVAL = "60 seconds"
 
+_STARTING = threading.Lock()
+
 
-def run(writer: DataStreamWriter, store: str, name: str, until: Callable[[], bool] | None) -> None:
+def run(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    store: str,
+    name: str,
+    until: Callable[[], bool] | None,
+    settings: dict[str, str] | None = None,
+) -> None:
     """Process what has arrived since the stream of that name last ran in the store.
 
     With `until`, the stream first runs live, flushing once a minute, for as long as `until()` is
     false. Whatever arrived after the last of those flushes is written before returning.
+    `settings` apply to this stream only, which takes a copy of the session's when it starts.
     """
-    writer = writer.option("checkpointLocation", f"{store}/checkpoints/{name}")
+
+    def start(**trigger: object) -> StreamingQuery:
+        with _STARTING, configured(spark, settings or {}):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{store}/checkpoints/{name}")
+
     if until:
-        query = writer.trigger(processingTime=FLUSH_INTERVAL).start()
+        query = start(processingTime=FLUSH_INTERVAL)
         try:
             while not until() and not query.awaitTermination(1):
                 logger.debug("%s: %s", name, query.status["message"])
         finally:
             query.stop()
-    writer.trigger(availableNow=True).start().awaitTermination()
+    start(availableNow=True).awaitTermination()

@@ -50,7 +50,7 @@ def serve_newest_model(
         F.when(invalid, F.col("body")).alias("body"),
     )
     log = journal.Journal(spark, store, journal.SCORED_TICKETS)
-    run(log.writer(entries, utc_date("logged_at")), store, journal.SCORED_TICKETS, until)
+    run(spark, log.writer(entries, utc_date("logged_at")), store, journal.SCORED_TICKETS, until)
     return log.read(
         "call_id bigint, request_id string, logged_at timestamp, dt date, model_version string, "
         "input_text string, predicted_category string"

@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from intentloop import schemas
-from intentloop.session import local_session
-from tests.support import AS_ON_A_CLUSTER, configured, land
+from intentloop.session import configured, local_session
+from tests.support import AS_ON_A_CLUSTER, land
 
 # The columns that may be null.
 NULLABLE = {

@@ -6,7 +6,8 @@ import pytest
 
 from intentloop.cli import jobs
 from intentloop.definitions import has_definition
-from tests.support import AS_ON_A_CLUSTER, assert_same_rows, configured, defined_rows, rows_of
+from intentloop.session import configured
+from tests.support import AS_ON_A_CLUSTER, assert_same_rows, defined_rows, rows_of
 
 DEFINED = {name: job for name, job in jobs().items() if has_definition(name)}
 

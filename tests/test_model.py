@@ -5,9 +5,10 @@ from intentloop.model import training
 from intentloop.model.classifier import Classifier
 from intentloop.model.training import BALANCED, BASELINE, WIDE, fit, fit_each
 from intentloop.plans.training.features import vocabulary_with_idf
+from intentloop.session import configured
 from intentloop.sources.formats import local_rows
 from tests.exact_model import ExactModel, scores
-from tests.support import assert_as_defined, configured, rows_of, run_sql
+from tests.support import assert_as_defined, rows_of, run_sql
 
 EXAMPLES = "text string, category string, sample_weight int"
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from intentloop.operators import joins, ordering, salting
 from intentloop.operators.rows import repeated
 from intentloop.operators.splitting import split_distinct_texts, split_with_fallback
-from tests.support import assert_same_rows, configured, rows_of
+from intentloop.session import configured
+from tests.support import assert_same_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 

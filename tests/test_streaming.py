@@ -3,6 +3,7 @@
 import json
 import threading
 import uuid
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from intentloop.model.classifier import Classifier
 from intentloop.plans.datasets.builds import build_training_set
 from intentloop.sources import journal
 from intentloop.sources.tracking import Tracker
-from intentloop.streaming import feedback, intake, monitoring, serving
+from intentloop.streaming import corrections, intake, matching, monitoring, serving
 from tests.support import assert_as_defined, at, defined_rows, land, rows_of
 
 NOON = at("2025-06-30 12:00")
@@ -49,9 +50,9 @@ def in_instalments(spark, job, rough, source, store, streamed, at_rest=()):
     [
         (intake.stream_ingest_corrections, ["correction_posts"], []),
         (intake.stream_drop_replays, ["inference_log"], []),
-        (feedback.stream_feedback_join, ["inference_log", "corrections"], []),
-        (feedback.stream_live_accuracy, ["corrections"], ["inference_log"]),
-        (feedback.stream_training_set_upsert, ["corrections"], ["golden_texts"]),
+        (matching.stream_feedback_join, ["inference_log", "corrections"], []),
+        (corrections.stream_live_accuracy, ["corrections"], ["inference_log"]),
+        (corrections.stream_training_set_upsert, ["corrections"], ["golden_texts"]),
         (monitoring.stream_quality_windows, ["inference_log"], []),
         (monitoring.stream_capture_class_share, ["capture_lines"], []),
         (monitoring.stream_length_drift, ["capture_lines"], ["golden_texts"]),
@@ -111,7 +112,24 @@ def test_streamed_logs_become_training_data(spark, source):
     assert (example.text, example.category, example.sample_weight) == ("café", "b", 2.0)
 
 
-def test_a_correction_matches_within_its_time_range_only(spark, source):
+def test_the_stateful_join_loses_nothing_that_arrives_in_time(spark, rough, source, store):
+    job = partial(matching.stream_timely_feedback, max_late_days=365, busy_ids=["shared-id"])
+    result = in_instalments(spark, job, rough, source, store, ["inference_log", "corrections"])
+    assert_as_defined(result, rough, "stream_feedback_join")
+
+
+def test_the_stateful_join_forgets_old_requests(spark, source, store):
+    for day in ("2025-03-01", "2025-06-01"):
+        request, time = {"request_id": day}, at(day)
+        land(source, "inference_log", [request | {"input_text": "help", "logged_at": time}])
+        land(source, "corrections", [request | {"category": "a", "ingested_at": time}])
+    assert matching.stream_timely_feedback(spark, str(source), store).count() == 2
+    state = spark.read.load(f"{store}/checkpoints/timely_feedback", "statestore", joinSide="left")
+    assert state.select("value.request_id").collect() == [("2025-06-01",)]
+
+
+@pytest.mark.parametrize("job", [matching.stream_feedback_join, matching.stream_timely_feedback])
+def test_a_correction_matches_within_its_time_range_only(spark, source, store, job):
     times = {
         "too early": "2025-06-01 23:29:59.999999",
         "earliest": "2025-06-01 23:30",
@@ -124,7 +142,7 @@ def test_a_correction_matches_within_its_time_range_only(spark, source):
         {"request_id": "r", "category": name, "ingested_at": at(t)} for name, t in times.items()
     ]
     land(source, "corrections", labels)
-    examples = rows_of(feedback.stream_feedback_join(spark, str(source)))
+    examples = rows_of(job(spark, str(source), store))
     assert sorted(row["category"] for row in examples) == ["earliest", "latest"]
 
 

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +13,6 @@ from intentloop.model import kernels
 from intentloop.operators.sizing import on_all_cores
 from intentloop.operators.vocabulary import frequent_terms, sorted_terms
 
-# Executors then need only NumPy and Arrow, not a copy of this library.
-cloudpickle.register_pickle_by_value(kernels)
-
 
 @dataclass(frozen=True)
 class Vocabulary:

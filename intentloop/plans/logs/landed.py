@@ -82,9 +82,9 @@ def compact_inference_log(spark: SparkSession, source: str, store: str | None =
 
 
 def stored_log(spark: SparkSession, store: str) -> DatedTable:
-    """The store's inference log, with one folder per request date."""
+    """The store's inference log by request date. Other jobs read it from `<store>/tables`."""
     schema = f"{schemas.TABLES['inference_log']}, dt date"
-    return DatedTable(spark, f"{store}/data/inference_log", schema)
+    return DatedTable(spark, f"{store}/tables/inference_log.parquet", schema)
 
 
 def _dated(predictions: DataFrame) -> DataFrame:

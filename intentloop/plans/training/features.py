@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from intentloop.model.features import Vocabulary
-from intentloop.model.training import BASELINE, WIDE
+from intentloop.model.recipes import BASELINE, WIDE
 from intentloop.operators import traffic, vocabulary
 from intentloop.sources.tables import golden_split, read_table
 

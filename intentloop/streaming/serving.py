@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from intentloop.functions.times import instant, utc_date
 from intentloop.model.classifier import Classifier
-from intentloop.model.training import BALANCED, BASELINE
+from intentloop.model.recipes import BALANCED, BASELINE
 from intentloop.operators import requests
 from intentloop.plans.training.trainers import register_golden_model
 from intentloop.scratch import store_or_new

@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 
-from intentloop.model.training import Recipe
+from intentloop.model.recipes import Recipe
 
 
 def words(text: str | None) -> list[str]:

@@ -6,9 +6,11 @@ from pathlib import Path
 
 import pytest
 
+from intentloop.operators.examples import recent
 from intentloop.plans.feedback.labels import audit_label_usage
 from intentloop.plans.logs import consoles, landed, services
 from intentloop.plans.monitoring.captures import capture_flatten
+from intentloop.sources.tables import read_table
 from tests.support import assert_same_rows, at, defined_rows, land, rows_of
 
 NOON = at("2025-06-30 12:00")
@@ -132,9 +134,9 @@ def test_merge_inserts_only_what_is_new_and_quarantines_the_rest(spark, source,
         return sorted(results(counts, "dt", "rows_before", "rows_inserted", "rows_after").values())
 
     assert merge() == [(1, 0, 1), (2, 1, 3)]
-    files = set(Path(store).glob("data/inference_log/dt=*/*.parquet"))
+    files = set(Path(store).glob("tables/inference_log.parquet/dt=*/*.parquet"))
     assert merge() == [(1, 0, 1), (3, 0, 3)]
-    assert set(Path(store).glob("data/inference_log/dt=*/*.parquet")) == files
+    assert set(Path(store).glob("tables/inference_log.parquet/dt=*/*.parquet")) == files
     loads = spark.read.parquet(f"{store}/data/loaded/inference")
     quarantine = loads.where("status = 'quarantined'")
     assert {row.problem for row in quarantine.collect()} == {"no_logged_at", "not_an_object"}
@@ -147,7 +149,16 @@ def test_compaction_can_be_repeated(spark, source, store):
     for _ in range(2):
         day = landed.compact_inference_log(spark, str(source), store).first()
         assert (day.n_rows, day.source_batches, day.moved_rows, day.text_chars) == (3, 3, 3, 3)
-    assert len(list(Path(store).glob("data/inference_log/dt=2025-06-30/*.parquet"))) == 1
+    assert len(list(Path(store).glob("tables/inference_log.parquet/dt=2025-06-30/*.parquet"))) == 1
+
+
+def test_a_time_window_skips_the_older_dates_of_a_compacted_log(spark, source, store):
+    land(source, "inference_log", [{"logged_at": time} for time in (NOON, at("2025-01-01"))])
+    landed.compact_inference_log(spark, str(source), store)
+    [old_file] = Path(store).glob("tables/*/dt=2025-01-01/*.parquet")
+    old_file.write_text("unreadable")
+    log = read_table(spark, f"{store}/tables", "inference_log")
+    assert [row["logged_at"] for row in rows_of(recent(log, NOON, days=90))] == [NOON]
 
 
 def test_console_lines(spark, source):

@@ -3,7 +3,8 @@ import pytest
 
 from intentloop.model import training
 from intentloop.model.classifier import Classifier
-from intentloop.model.training import BALANCED, BASELINE, WIDE, fit, fit_each
+from intentloop.model.recipes import BALANCED, BASELINE, WIDE
+from intentloop.model.training import fit, fit_each
 from intentloop.plans.training.features import vocabulary_with_idf
 from intentloop.session import configured
 from intentloop.sources.formats import local_rows
@@ -95,7 +96,7 @@ def test_unusable_examples_are_refused(spark, monkeypatch):
 def test_gradients_from_many_tasks_add_up_to_the_same_model(spark, monkeypatch):
     alone = fit(examples(spark, TICKETS), WIDE)
     monkeypatch.setattr(training, "_FEWEST_TEXTS_PER_TASK", 1)
-    monkeypatch.setattr(training, "_PARTIALS_PER_MERGE", 2)
+    monkeypatch.setattr("intentloop.model.objective._PARTIALS_PER_MERGE", 2)
     shared_out = fit(examples(spark, TICKETS), WIDE)
     assert shared_out.parameters == pytest.approx(alone.parameters, abs=1e-3)
 

@@ -61,6 +61,16 @@ def only_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", as_text(value))
 
 
+def first_as_written(first: Column, text: Column, field: str) -> Column:
+    """`as_text` for `first`, the first element of the list `field` in the JSON object `text`.
+
+    A variant sorts keys and turns 1.0 into 1, so the rare non-string is read from the text again.
+    """
+    is_value = first.isNotNull() & ~F.is_variant_null(first)
+    written = F.get_json_object(text, f"$.{field}[0]")
+    return F.coalesce(only_string(first), F.when(is_value, written))
+
+
 def decode_base64(data: Column) -> Column:
     """Base64 as UTF-8 text; null if the length or padding is wrong.
 

@@ -5,7 +5,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from intentloop.functions.payloads import as_text, decode_base64, only_string, parse_object, part
+from intentloop.functions.payloads import (
+    as_text,
+    decode_base64,
+    first_as_written,
+    only_string,
+    parse_object,
+    part,
+)
 from intentloop.functions.text import non_empty, strip
 from intentloop.functions.times import as_utc
 from intentloop.operators.rows import computed_once
@@ -31,8 +38,8 @@ def decode_lines(lines: DataFrame, unknown_label: str = UNKNOWN) -> DataFrame:
     """
     record = F.col("record")
     elements = {
-        "first_input": _first_element(F.col("request"), "inputs"),
-        "first_prediction": _first_element(F.col("response"), "predictions"),
+        "first_of_inputs": _first_element(F.col("request"), "inputs"),
+        "first_of_predictions": _first_element(F.col("response"), "predictions"),
     }
     decoded = (
         computed_once(on_all_cores(lines), record=parse_object(F.col("raw_line"), _RECORD_FIELDS))
@@ -50,8 +57,8 @@ def decode_lines(lines: DataFrame, unknown_label: str = UNKNOWN) -> DataFrame:
         *lines.drop("raw_line").columns,
         record.isNotNull().alias("is_record"),
         event_time.alias("event_time"),
-        _content("first_input", "request", "").alias("text"),
-        _content("first_prediction", "response", unknown_label).alias("pred_label"),
+        _content(F.col("request"), "inputs", "").alias("text"),
+        _content(F.col("response"), "predictions", unknown_label).alias("pred_label"),
     ).withColumn("text_len", F.length("text"))
 
 
@@ -86,7 +93,9 @@ def _first_element(payload: Column, field: str) -> Column:
     return part(parse_object(payload, f"{field} variant")[field], "$[0]")
 
 
-def _content(element: str, payload: str, default: str) -> Column:
+def _content(payload: Column, field: str, default: str) -> Column:
     """The list's first element if there is one, else the stripped payload, else the default."""
-    found = F.when(F.isnull(element), non_empty(strip(payload))).otherwise(as_text(F.col(element)))
+    first = F.col(f"first_of_{field}")
+    listed = first_as_written(first, payload, field)
+    found = F.when(first.isNull(), non_empty(strip(payload))).otherwise(listed)
     return F.coalesce(found, F.lit(default))

@@ -6,7 +6,7 @@ Everything here works row by row, so it applies to tables and to streams alike.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from intentloop.functions.payloads import as_text, is_json, only_string, parse_object, part
+from intentloop.functions.payloads import first_as_written, is_json, only_string, parse_object, part
 from intentloop.operators.rows import computed_once
 from intentloop.operators.sizing import on_all_cores
 from intentloop.settings import UNKNOWN
@@ -30,9 +30,11 @@ def judge_calls(calls: DataFrame) -> DataFrame:
             F.col("response"), "predictions variant, category string, prediction string"
         ),
     )
-    label = F.coalesce(
-        as_text(reply["predictions"], "$[0]"), reply["category"], reply["prediction"]
+    listed = first_as_written(part(reply["predictions"], "$[0]"), F.col("response"), "predictions")
+    answered = parsed.withColumn(
+        "predicted_category", F.coalesce(listed, reply["category"], reply["prediction"])
     )
+    label = F.col("predicted_category")
     reason = (
         F.when(F.isnull("input_text"), "bad_request")
         .when(label.isNotNull(), None)
@@ -40,12 +42,8 @@ def judge_calls(calls: DataFrame) -> DataFrame:
         .otherwise("non_json_response")
     )
     culprit = F.when(F.isnull("input_text"), F.col("body")).when(label.isNull(), F.col("response"))
-    verdict = {
-        "predicted_category": label,
-        "reason": reason,
-        "detail": F.substring(culprit, 1, DETAIL_LENGTH),
-    }
-    return parsed.withColumns(verdict).drop("reply")
+    verdict = {"reason": reason, "detail": F.substring(culprit, 1, DETAIL_LENGTH)}
+    return answered.withColumns(verdict).drop("reply")
 
 
 def judge_posts(posts: DataFrame) -> DataFrame:

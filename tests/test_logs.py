@@ -41,6 +41,8 @@ def test_capture_layouts_and_payloads(spark, source):
         (nested({"data": " plain\u00a0"}, {"data": " \n"}), ("", "plain", "unknown")),
         (nested(node({"inputs": []}), node(["x"])), ("", '{"inputs": []}', '["x"]')),
         (nested(node({"inputs": [5]}), node({"predictions": [""]})), ("", "5", "")),
+        (nested(node({"inputs": [1.0]}), node({"predictions": [True]})), ("", "1.0", "true")),
+        (nested(node({"inputs": [{"b": 1, "a": 2}]})), ("", '{"b":1,"a":2}', "unknown")),
         (nested(node({"inputs": [None]}), node({"predictions": [None]})), ("", "", "unknown")),
         (nested(node(b"\xffA"), {"data": "YW%Jj", "encoding": "Base64"}), ("", "\ufffdA", "abc")),
         (nested({"data": "YWJ", "encoding": "BASE64"}), ("", "", "unknown")),

@@ -78,6 +78,14 @@ def test_every_call_is_logged_or_set_aside_once(spark, rough, source, store):
     assert_as_defined(rejects, rough, "failed_predict_calls")
 
 
+def test_a_label_that_is_no_string_is_logged_as_its_json_text(spark, source):
+    labels = ["22", "1.0", "false", "[]", '{"b":1,"a":2}']
+    replies = [f'{{"predictions": [{label}]}}' for label in labels]
+    land(source, "predict_calls", [CALL | {"response": reply} for reply in replies])
+    log = rows_of(intake.stream_prediction_log(spark, str(source)))
+    assert sorted(row["predicted_category"] for row in log) == sorted(labels)
+
+
 def test_an_empty_batch_writes_no_file(spark, source, store):
     land(source, "predict_calls", [])
     assert intake.stream_prediction_log(spark, str(source), store).isEmpty()

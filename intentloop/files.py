@@ -64,6 +64,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not taken yet."""
+    (system, location), (_, new_location) = _resolve(spark, path), _resolve(spark, new_path)
+    if system.exists(new_location) or not system.rename(location, new_location):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     system, location = _resolve(spark, path)

@@ -43,9 +43,10 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def flattened(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The values of a column of number lists, and their offsets."""
-    return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+def flattened(lists: pa.Array, missing: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a column of number lists, and their offsets; a null list is empty."""
+    offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    return lists.flatten().fill_null(missing).to_numpy(), offsets
 
 
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:

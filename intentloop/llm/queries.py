@@ -5,15 +5,29 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intentloop.llm.corpus import read_corpus_table, tokenizer_path
+from intentloop.llm.corpus import read_corpus_table, texts_on_all_cores, tokenizer_path
+from intentloop.llm.decontamination.leaks import find_leaks
 from intentloop.llm.jaccard.join import similar_groups
+from intentloop.llm.licences.scan import fit_licence_scanner, scan_licences
+from intentloop.llm.pieces.coding import PieceCodec
+from intentloop.llm.quality.classifier import (
+    ACCEPTED_SCORE,
+    fit_quality,
+    is_held_out,
+    judge_quality,
+)
+from intentloop.llm.secrets.forest import Forest, fit_forest
+from intentloop.llm.secrets.scan import find_secrets
+from intentloop.llm.secrets.starter import starter_findings
 from intentloop.llm.sharding import assign_shards
 from intentloop.llm.token_counts import Vocabulary, count_tokens
 from intentloop.llm.warc.records import read_records, write_records
 from intentloop.llm.warc.revisits import deduplicate, page_captures, resolve_revisits
+from intentloop.operators.sizing import on_all_cores
 from intentloop.scratch import store_or_new
 
 COUNTING_VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 512
 SHARDS = 8
 
@@ -27,9 +41,7 @@ def archive_pages(spark: SparkSession, source: str, store: str | None = None) ->
     captures = page_captures(read_corpus_table(spark, source, "pages"), datetime.now(UTC))
     write_records(deduplicate(captures), folder)
     records = resolve_revisits(read_records(spark, folder, content=False))
-    return records.select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
-    )
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def document_token_counts(
@@ -42,6 +54,23 @@ def document_token_counts(
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's quality, as learned from the `labels` that are not held out."""
+    docs = _documents(spark, source)
+    network = fit_quality(docs, read_corpus_table(spark, source, "labels"))
+    verdict = judge_quality(F.col("text"), network).alias("verdict")
+    judged = texts_on_all_cores(docs).select("doc_id", verdict)
+    return judged.select(
+        "doc_id",
+        is_held_out(F.col("doc_id")).alias("held_out"),
+        "verdict.score",
+        (F.col("verdict.score") >= ACCEPTED_SCORE).cast("int").alias("predicted"),
+        "verdict.n_passages",
+        "verdict.key_passage",
+        "verdict.key_attention",
+    )
+
+
 def shard_documents(spark: SparkSession, source: str, shards: int = SHARDS) -> DataFrame:
     """Each document's place in shards of equal row counts and equal mixture of sources.
 
@@ -60,10 +89,33 @@ def shard_documents(spark: SparkSession, source: str, shards: int = SHARDS) -> D
     )
 
 
+def document_licences(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's licence families, with the paragraphs that state them."""
+    docs = _documents(spark, source)
+    return scan_licences(docs, fit_licence_scanner(docs))
+
+
+def document_secrets(spark: SparkSession, source: str) -> DataFrame:
+    """Where the documents hold secrets, by a forest that is trained on the starter findings."""
+    forest = Forest.of(fit_forest(starter_findings(spark)))
+    return find_secrets(on_all_cores(_documents(spark, source)), forest)
+
+
+def document_pieces(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document as SentencePiece ids, checked for parity and decoded again."""
+    codec = PieceCodec(spark, tokenizer_path(PIECE_MODEL, tokenizers))
+    return codec.encode(_documents(spark, source))
+
+
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     """Each document's group under links of Jaccard similarity 0.75 on five-word shingles."""
     return similar_groups(_documents(spark, source))
 
 
+def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
+    """The documents that give away an item of `benchmark`, with the item and the evidence."""
+    return find_leaks(_documents(spark, source), read_corpus_table(spark, source, "benchmark"))
+
+
 def _documents(spark: SparkSession, source: str) -> DataFrame:
     return read_corpus_table(spark, source, "documents")

@@ -7,8 +7,7 @@ appended to, and a run that fails adds nothing.
 import hashlib
 import json
 import os
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -22,16 +21,13 @@ from pyspark.sql import functions as F
 from intentloop import files
 from intentloop.llm.arrays import small_batches
 from intentloop.llm.corpus import id_and_text
+from intentloop.llm.words import parts_between_words
 from intentloop.operators.joins import lookup
 from intentloop.scratch import materialize
 from intentloop.sources.formats import no_rows
 
 _COUNTS = "digest binary, n_tokens long"
 
-# An encoding takes a hundred times the memory of its text, so long texts are counted in parts.
-PART_CHARS = 1 << 17
-_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -63,7 +59,7 @@ class Vocabulary:
         tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        parts = _parts if _starts_anew_at_spaces(tokenizer) else lambda text: [text]
+        parts = parts_between_words if _starts_anew_at_spaces(tokenizer) else lambda text: [text]
         return lambda text: sum(
             len(tokenizer.encode_batch_fast([part], add_special_tokens=False)[0])
             for part in parts(text)
@@ -127,11 +123,3 @@ def _starts_anew_at_spaces(tokenizer: tokenizers.Tokenizer) -> bool:
     added = tokenizer.get_added_tokens_decoder().values()
     takes_spaces = any(" " in token.content or token.rstrip for token in added)
     return splitter["type"] == "ByteLevel" and splitter["use_regex"] and not takes_spaces
-
-
-def _parts(text: str) -> Iterator[str]:
-    start = 0
-    while space := _BETWEEN_WORDS.search(text, start + PART_CHARS):
-        yield text[start : space.start()]
-        start = space.start()
-    yield text[start:]

@@ -43,11 +43,10 @@ def run_sql(source: str | Path, query: str) -> list[dict]:
     """Run a query in DuckDB over the tables of a source."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in schemas.TABLES:
-            path = Path(source, f"{name}.parquet")
-            if path.exists():
+        for path in Path(source).glob("*.parquet"):
+            if path.stem in query:
                 pattern = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM '{pattern}'")
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{pattern}'")
         return connection.sql(query).to_arrow_table().to_pylist()
 
 

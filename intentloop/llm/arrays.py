@@ -23,10 +23,12 @@ def slices(sizes: np.ndarray, budget: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold about `SLICE_BYTES` of the given column."""
+def small_batches(
+    batches: Iterable[pa.RecordBatch], by: str = "text", budget: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold about `budget` bytes of the given column."""
     for batch in batches:
-        for rows in slices(byte_lengths(batch[by])):
+        for rows in slices(byte_lengths(batch[by]), budget):
             yield batch[rows]
 
 
@@ -43,6 +45,12 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def as_texts(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The reverse of `utf8`, as binary values and without a copy."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def flattened(lists: pa.Array, missing: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """The values of a column of number lists, and their offsets; a null list is empty."""
     offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from intentloop.llm.arrays import byte_lengths, offsets_of, owners, slices, utf8
+from intentloop.llm.arrays import as_texts, byte_lengths, offsets_of, owners, slices, utf8
 from intentloop.llm.corpus import sample_texts, texts_on_all_cores
 from intentloop.llm.licences import notices
 from intentloop.llm.licences.classifier import (
@@ -127,9 +127,7 @@ def cut_paragraphs(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     last = data[np.maximum(inner - 2 - (data[inner - 2] == ord("\r")), 0)]
     wrapped = (lengths[:-1] >= _WRAPPED_BYTES) & ~np.isin(last, _SENTENCE_ENDS) & (lengths[1:] > 4)
     cuts = np.union1d(inner[~wrapped], offsets)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-    paragraphs = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
-    return paragraphs, np.searchsorted(cuts, offsets)
+    return as_texts(data, cuts).view(pa.large_string()), np.searchsorted(cuts, offsets)
 
 
 def _word_pairs(texts: pa.Array) -> list[set[int]]:

@@ -2,14 +2,17 @@
 
 import re
 
+import numpy as np
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 from intentloop.llm.pieces.model_file import (
     BPE,
+    BYTE,
     CONTROL,
     NORMAL,
     UNIGRAM,
     UNKNOWN,
+    UNUSED,
     USER_DEFINED,
     PieceModel,
 )
@@ -17,6 +20,9 @@ from intentloop.llm.pieces.model_file import (
 # The metaspace, which stands for a space inside pieces.
 MARKER = "▁"
 
+# Byte pieces must keep their names, so a text that spells one out is split there.
+_INSIDE_A_BYTE_NAME = r"(?<=<)0(?=x[0-9A-F]{2}>)"
+
 
 def build_tokenizer(model: PieceModel) -> Tokenizer:
     """A tokenizer with the model's ids. The names of control pieces are ordinary text to it."""
@@ -26,29 +32,41 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
     tokenizer = Tokenizer(_unigram(model) if model.algorithm == UNIGRAM else _bpe(model, symbols))
     tokenizer.normalizer = _normaliser(model)
     tokenizer.decoder = _decoder(model)
-    if symbols:
-        longest_first = "|".join(map(re.escape, sorted(symbols, key=len, reverse=True)))
-        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(longest_first), "isolated")
+    apart = [re.escape(symbol) for symbol in sorted(symbols, key=len, reverse=True)]
+    if model.algorithm == UNIGRAM and model.byte_fallback:
+        apart.append(_INSIDE_A_BYTE_NAME)
+    if apart:
+        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex("|".join(apart)), "isolated")
     return tokenizer
 
 
-def restarts_at_spaces(model: PieceModel) -> bool:
-    """Whether what follows a space between two words is encoded as if it were a text of its own."""
+def piece_widths(model: PieceModel) -> np.ndarray | None:
+    """The bytes of text behind each id; None if the model changes texts or a piece spans words."""
+    keeps_all = model.byte_fallback and not (model.character_map or model.remove_extra_whitespaces)
     spans_words = any(MARKER in piece.text.lstrip(MARKER) for piece in model.pieces)
-    return model.add_dummy_prefix and model.escape_whitespaces and not spans_words
+    if spans_words or not (keeps_all and model.add_dummy_prefix and model.escape_whitespaces):
+        return None
+    spelled = ["?" if kind == BYTE else text.replace(MARKER, " ") for text, _, kind in model.pieces]
+    return np.array([len(text.encode()) for text in spelled], np.int16)
+
+
+def silent_ids(model: PieceModel) -> list[int]:
+    """The ids that decode to nothing, such as those that begin and end a sequence."""
+    return [number for number, piece in enumerate(model.pieces) if piece.kind == CONTROL]
 
 
 def _unknown_id(model: PieceModel) -> int:
     return next(number for number, piece in enumerate(model.pieces) if piece.kind == UNKNOWN)
 
 
+def _names(model: PieceModel) -> list[str]:
+    """What each id is called. Normalised text has no spaces, so it never matches a name with one."""
+    hidden = {UNKNOWN: model.unknown_surface, CONTROL: " {}", UNUSED: " {}"}
+    return [hidden.get(kind, "{}").replace("{}", text) for text, _, kind in model.pieces]
+
+
 def _unigram(model: PieceModel) -> models.Unigram:
-    """Pieces that no text may match score worse than spelling their names letter by letter."""
-    worst = min(piece.score for piece in model.pieces) - 10
-    scores = [
-        (text, score if kind in (NORMAL, USER_DEFINED) else worst * (len(text) + 1))
-        for text, score, kind in model.pieces
-    ]
+    scores = [(name, piece.score) for name, piece in zip(_names(model), model.pieces)]
     return models.Unigram(scores, _unknown_id(model), model.byte_fallback)
 
 
@@ -58,7 +76,7 @@ def _bpe(model: PieceModel, symbols: list[str]) -> models.BPE:
     Among equal scores the leftmost pair must win, as in a run of spaces. Ranking longer left parts
     first has that effect, because the piece that began to grow first is the longest.
     """
-    ids = {piece.text: number for number, piece in enumerate(model.pieces)}
+    ids = {name: number for number, name in enumerate(_names(model))}
     ranked = sorted(
         (-score, -cut, text[:cut], text[cut:])
         for text, score, kind in model.pieces
@@ -68,7 +86,7 @@ def _bpe(model: PieceModel, symbols: list[str]) -> models.BPE:
     return models.BPE(
         ids,
         [(left, right) for _, _, left, right in ranked],
-        unk_token=model.pieces[_unknown_id(model)].text,
+        unk_token=model.unknown_surface,
         fuse_unk=True,
         byte_fallback=model.byte_fallback,
         ignore_merges=bool(symbols),
@@ -88,14 +106,7 @@ def _normaliser(model: PieceModel) -> normalizers.Normalizer:
 
 def _decoder(model: PieceModel) -> decoders.Decoder:
     steps = [decoders.ByteFallback(), decoders.Fuse(), decoders.Replace(MARKER, " ")]
-    if not model.byte_fallback:
-        unknown = model.pieces[_unknown_id(model)].text
-        steps[0] = decoders.Replace(unknown, model.unknown_surface)
     if model.add_dummy_prefix or model.remove_extra_whitespaces:
-        steps.insert(2, decoders.Replace(Regex(rf"\A{MARKER}"), ""))
+        leading = rf"\A{MARKER}+" if model.remove_extra_whitespaces else rf"\A{MARKER}"
+        steps.insert(2, decoders.Replace(Regex(leading), ""))
     return decoders.Sequence(steps)
-
-
-def silent_ids(model: PieceModel) -> list[int]:
-    """The ids that decode to nothing, such as those that begin and end a sequence."""
-    return [number for number, piece in enumerate(model.pieces) if piece.kind == CONTROL]

@@ -14,9 +14,9 @@ from tokenizers import Tokenizer
 
 from intentloop.llm.arrays import as_lists, flattened, row_sums, slices, small_batches
 from intentloop.llm.corpus import texts_on_all_cores
-from intentloop.llm.pieces.backend import build_tokenizer, restarts_at_spaces, silent_ids
+from intentloop.llm.parts import BATCH_BYTES, Encoder, Parts, encoder_of
+from intentloop.llm.pieces.backend import MARKER, build_tokenizer, piece_widths, silent_ids
 from intentloop.llm.pieces.model_file import PieceModel
-from intentloop.llm.words import parts_between_words
 
 _IDS = pa.list_(pa.int32())
 
@@ -36,27 +36,23 @@ class PieceCodec:
     def encode(self, docs: DataFrame, verify: bool = True) -> DataFrame:
         """Per row: `doc_id`, the `ids` of its whole text with none added, and `n_tokens`.
 
-        With `verify`, `parity` says for every text whether the sentencepiece library gives the
-        same ids, and `round_trip` whether it decodes ours to the text. They do not if the model
-        normalises the text, or if the text holds the metaspace itself. Otherwise both are null.
+        `parity` says whether the sentencepiece library gives the same ids for every part of the
+        text. `round_trip` says whether it decodes them to the text, as it does unless the model
+        normalises the text or the text holds the metaspace itself. Without `verify` both are null.
         A null or empty text has no ids, and `doc_id` may be null or repeat.
         """
         original, rebuilt, threads = self.original, self.rebuilt, self.threads
-        can_cut = restarts_at_spaces(self.model)
+        widths = piece_widths(self.model)
 
         def encode(batches):
-            tokenizer = library = None
-            for batch in small_batches(batches):
-                if tokenizer is None:
-                    tokenizer = _loaded(rebuilt.value, threads)
+            ours = library = None
+            for batch in small_batches(batches, budget=BATCH_BYTES):
+                if ours is None:
+                    ours = encoder_of(_loaded(rebuilt.value, threads))
                     library = SentencePieceProcessor(model_proto=original.value, num_threads=1)
-                texts = batch["text"].to_pylist()
-                ids = _encoded(tokenizer, texts, can_cut)
-                parity = round_trip = pa.nulls(len(texts), pa.bool_())
-                if verify:
-                    parity = [library.encode(text) == own for text, own in zip(texts, ids)]
-                    round_trip = [(library.decode(o) if o else "") == t for t, o in zip(texts, ids)]
-                ids = pa.array(ids, _IDS)
+                texts = batch["text"].cast(pa.string())
+                ids, parity = _encoded(texts, widths, ours, library.encode if verify else None)
+                round_trip = _round_trips(ids, texts, library) if verify else parity
                 counts = ids.value_lengths().cast(pa.int64())
                 names = ["doc_id", "ids", "n_tokens", "parity", "round_trip"]
                 yield pa.record_batch([batch["doc_id"], ids, counts, parity, round_trip], names)
@@ -90,12 +86,30 @@ def _loaded(definition: str, threads: int) -> Tokenizer:
     return Tokenizer.from_str(definition)
 
 
-def _encoded(tokenizer: Tokenizer, texts: list[str], can_cut: bool) -> list[list[int]]:
-    """Long texts go in parts, each later one without the space that the dummy prefix restores."""
-    parts = [list(parts_between_words(text)) if can_cut else [text] for text in texts]
-    firsts = tokenizer.encode_batch_fast([own[0] for own in parts], add_special_tokens=False)
-    ids = [encoding.ids for encoding in firsts]
-    for own, so_far in zip(parts, ids):
-        for part in own[1:]:
-            so_far += tokenizer.encode_batch_fast([part[1:]], add_special_tokens=False)[0].ids
-    return ids
+def _encoded(
+    texts: pa.Array, widths: np.ndarray | None, ours: Encoder, theirs: Encoder | None
+) -> tuple[pa.Array, pa.Array]:
+    """Each text's ids, and whether the second encoder agrees on all of its parts."""
+    skipped = 0
+    if widths is not None:
+        # With the dummy prefix written out, all parts begin with a space that the encoders restore.
+        spaced = pc.binary_join_element_wise("", pc.replace_substring(texts, MARKER, " "), " ")
+        texts, skipped = pc.if_else(pc.equal(texts, ""), texts, spaced), 1
+    parts = Parts(texts, widths)
+
+    def by(encode: Encoder) -> pa.Array:
+        return parts.encoded(lambda runs: encode([run[skipped:] for run in runs]))
+
+    ids = by(ours)
+    if not theirs:
+        return parts.joined(ids), pa.nulls(len(texts), pa.bool_())
+    differs = np.zeros(len(ids), bool)
+    if ids != (expected := by(theirs)):
+        differs[:] = [one != other for one, other in zip(ids, expected)]
+    return parts.joined(ids), pa.array(row_sums(differs[parts.order], parts.offsets) == 0)
+
+
+def _round_trips(ids: pa.Array, texts: pa.Array, library: SentencePieceProcessor) -> list[bool]:
+    values, offsets = flattened(ids)
+    lists = (own.tolist() for own in np.split(values, offsets[1:-1]))
+    return [(library.decode(own) or "") == text.as_py() for own, text in zip(lists, texts)]

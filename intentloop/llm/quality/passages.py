@@ -5,7 +5,7 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from intentloop.llm.arrays import offsets_of, owners, ranges, run_offsets, utf8
+from intentloop.llm.arrays import as_texts, offsets_of, owners, ranges, run_offsets, utf8
 from intentloop.llm.words import ngram_hashes, spaced_words
 
 PASSAGE_BYTES = 256
@@ -31,8 +31,7 @@ def cut_passages(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     counts = np.maximum(1, -(-sizes // PASSAGE_BYTES))
     text = owners(bags := offsets_of(counts))
     cuts = np.append(offsets[text] + ranges(0, counts) * sizes[text] // counts[text], len(data))
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(text), buffers), bags
+    return as_texts(data, cuts), bags
 
 
 def describe(passages: pa.Array) -> np.ndarray:

@@ -8,15 +8,18 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from itertools import count
 from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from intentloop import files
+from intentloop.functions.times import as_utc
 from intentloop.llm.arrays import SLICE_BYTES, small_batches
 
 # The WARC header field behind each column. The page id is an extension field.
@@ -44,18 +47,31 @@ _END_OF_HTTP_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
 _UNFIT_FOR_A_HEADER = re.compile(r"[\x00-\x20\x7f]")
 
 
+def warc_date(moment: datetime) -> str:
+    """A time as the header fields give it."""
+    return f"{as_utc(moment):%Y-%m-%dT%H:%M:%SZ}"
+
+
 def write_records(records: DataFrame, path: str, level: int = 1) -> None:
     """Write one `.warc.gz` file per partition into a new folder, each record a gzip member.
 
     The rows have the columns that `read_records` gives. A null value leaves its header field out,
     and spaces and control characters in one are percent-encoded.
     """
+    written_at = warc_date(datetime.now(UTC))
+
+    def as_lines(texts: list[bytes]) -> pa.RecordBatch:
+        return pa.record_batch({"line": [_member_as_line(text, level) for text in texts]})
 
     def members(batches):
-        for number, batch in enumerate(small_batches(batches, "payload")):
-            rows = batch.to_pylist()
-            texts = [_warcinfo(path, rows[0])] * (number == 0) + [_record(row) for row in rows]
-            yield pa.record_batch({"line": [_member_as_line(text, level) for text in texts]})
+        partition = TaskContext.get().partitionId()
+        opening = [_warcinfo(f"{path}/{partition}", written_at)]
+        for batch in small_batches(batches, "payload"):
+            yield as_lines(opening + [_record(row) for row in batch.to_pylist()])
+            opening = []
+        # Spark writes a file for the first partition even if that has no rows.
+        if opening and partition == 0:
+            yield as_lines(opening)
 
     lines = records.select(*_FIELDS, *_CONTENT).mapInArrow(members, "line binary")
     lines.selectExpr("string(line)").write.text(path, compression="none", lineSep="\0")
@@ -158,11 +174,11 @@ def _record(row: dict) -> bytes:
     return _framed(fields, (row["http_head"] or b"") + (row["payload"] or b""))
 
 
-def _warcinfo(path: str, first: dict) -> bytes:
+def _warcinfo(name: str, date: str) -> bytes:
     fields = {
         "WARC-Type": "warcinfo",
-        "WARC-Record-ID": f"<{uuid.uuid5(uuid.NAMESPACE_URL, path + first['record_id']).urn}>",
-        "WARC-Date": first["date"],
+        "WARC-Record-ID": f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>",
+        "WARC-Date": date,
         "Content-Type": "application/warc-fields",
     }
     return _framed(fields, b"software: intentloop\r\nformat: WARC File Format 1.1\r\n")

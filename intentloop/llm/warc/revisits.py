@@ -4,12 +4,12 @@ Only headers are grouped by digest. A payload is shuffled at most once, by an id
 evenly, and a digest that a large share of the records have is salted.
 """
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intentloop.llm.warc.records import read_records, write_records
+from intentloop.llm.warc.records import read_records, warc_date, write_records
 from intentloop.operators.joins import attach, lookup
 from intentloop.scratch import materialize
 
@@ -25,7 +25,7 @@ def page_captures(pages: DataFrame, captured_at: datetime) -> DataFrame:
     return pages.select(
         F.col("page_id").cast("long"),
         F.col("url").cast("string"),
-        F.lit(f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}").alias("date"),
+        F.lit(warc_date(captured_at)).alias("date"),
         F.format_string(_HTML_HEAD, F.length(payload)).cast("binary").alias("http_head"),
         payload.alias("payload"),
     )

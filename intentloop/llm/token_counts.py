@@ -5,7 +5,6 @@ appended to, and a run that fails adds nothing.
 """
 
 import hashlib
-import json
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -17,11 +16,12 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from intentloop import files
-from intentloop.llm.arrays import small_batches
+from intentloop.llm.arrays import row_sums, small_batches
 from intentloop.llm.corpus import id_and_text
-from intentloop.llm.words import parts_between_words
+from intentloop.llm.parts import BATCH_BYTES, Parts, encoder_of
 from intentloop.operators.joins import lookup
 from intentloop.scratch import materialize
 from intentloop.sources.formats import no_rows
@@ -50,20 +50,23 @@ class Vocabulary:
         version = f"{library.__name__} {library.__version__}\n"
         return hashlib.sha256(version.encode() + self.content).hexdigest()
 
-    def counter(self) -> Callable[[str], int]:
-        """Counts a whole text's tokens, with none added and no truncation or padding."""
+    def counter(self) -> Callable[[pa.Array], np.ndarray]:
+        """Counts the tokens of whole texts, with none added and no truncation or padding."""
         if self.suffix == ".model":
             processor = sentencepiece.SentencePieceProcessor(model_proto=self.content)
-            return lambda text: len(processor.encode(text))
+            return lambda texts: np.array([len(processor.encode(text.as_py())) for text in texts])
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        parts = parts_between_words if _starts_anew_at_spaces(tokenizer) else lambda text: [text]
-        return lambda text: sum(
-            len(tokenizer.encode_batch_fast([part], add_special_tokens=False)[0])
-            for part in parts(text)
-        )
+        widths = _token_widths(tokenizer)
+
+        def count(texts: pa.Array) -> np.ndarray:
+            parts = Parts(texts, widths)
+            counts = parts.encoded(encoder_of(tokenizer)).value_lengths().to_numpy()
+            return row_sums(counts[parts.order], parts.offsets)
+
+        return count
 
 
 def count_tokens(
@@ -107,19 +110,24 @@ def _encoded(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def encode(batches):
         count = None
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, budget=BATCH_BYTES):
             count = count or Vocabulary(*shipped.value).counter()
-            counts = np.fromiter(map(count, batch["text"].to_pylist()), np.int64)
-            yield pa.record_batch({"digest": batch["digest"], "n_tokens": counts})
+            yield pa.record_batch({"digest": batch["digest"], "n_tokens": count(batch["text"])})
 
     return texts.mapInArrow(encode, _COUNTS)
 
 
-def _starts_anew_at_spaces(tokenizer: tokenizers.Tokenizer) -> bool:
-    """Whether cutting a text before a single space between two words leaves its tokens the same."""
-    if tokenizer.normalizer or not tokenizer.pre_tokenizer:
-        return False
-    splitter = json.loads(tokenizer.pre_tokenizer.__getstate__())
-    added = tokenizer.get_added_tokens_decoder().values()
-    takes_spaces = any(" " in token.content or token.rstrip for token in added)
-    return splitter["type"] == "ByteLevel" and splitter["use_regex"] and not takes_spaces
+def _token_widths(tokenizer: tokenizers.Tokenizer) -> np.ndarray | None:
+    """The bytes of text behind each id, if this is a byte-level tokenizer that splits at spaces."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder()
+    by_words = isinstance(splitter, ByteLevel) and splitter.use_regex
+    if tokenizer.normalizer or not by_words or splitter.add_prefix_space:
+        return None
+    ids = tokenizer.get_vocab()
+    takes_spaces = any(" " in one.content or one.lstrip or one.rstrip for one in added.values())
+    if takes_spaces or any(byte not in ids for byte in ByteLevel.alphabet()):
+        return None
+    widths = np.zeros(max(ids.values()) + 1, np.int64)
+    widths[list(ids.values())] = list(map(len, ids))
+    widths[list(added)] = [len(one.content.encode()) for one in added.values()]
+    return widths

@@ -1,8 +1,6 @@
 """Cutting a batch of texts into hashed words, without making a Python object per word."""
 
-import re
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,10 +16,6 @@ _LOWER_CASE = bytes(range(256)).lower()
 _WITHOUT_WHITE_SPACE = bytes(_SPACE if chr(b) in string.whitespace else b for b in _LOWER_CASE)
 _WITHOUT_PUNCTUATION = bytes(b if b > 127 or chr(b).isalnum() else _SPACE for b in _LOWER_CASE)
 
-# Tokenizers take a hundred times the memory of a text, so they get long ones in parts of this size.
-PART_CHARS = 1 << 17
-_BETWEEN_WORDS = re.compile(r"(?<=\w) (?=\w)")
-
 
 @dataclass(frozen=True)
 class Words:
@@ -59,15 +53,6 @@ def ngram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return scramble(combined)
 
 
-def parts_between_words(text: str) -> Iterator[str]:
-    """Parts that make up the text; all but the first begin with a single space between words."""
-    start = 0
-    while space := _BETWEEN_WORDS.search(text, start + PART_CHARS):
-        yield text[start : space.start()]
-        start = space.start()
-    yield text[start:]
-
-
 def _translated(data: np.ndarray, table: bytes) -> np.ndarray:
     """A writable copy, padded so that eight bytes can be read from any word."""
     return np.frombuffer(bytearray(data).translate(table) + b" " * 8, np.uint8)

@@ -10,6 +10,7 @@ import threading
 import typing
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,28 +20,37 @@ from intentloop.session import cluster_session
 
 logger = logging.getLogger(__name__)
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _PARSERS = {str: str, int: int, float: float, datetime: datetime.fromisoformat}
 _ROWS_TO_SHOW = 20
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job packages that take a session and return a DataFrame."""
+def jobs() -> Jobs:
+    """The jobs of all modules in the job packages."""
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(entry.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                hints = function.__annotations__
-                is_job = "spark" in hints and hints.get("return") is DataFrame
-                if is_job and function.__module__ == entry.name and not name.startswith("_"):
-                    found[name] = function
+            found |= jobs_of(importlib.import_module(entry.name))
+    return found
+
+
+def jobs_of(module: ModuleType) -> Jobs:
+    """A module's own public functions that take a session and return a DataFrame."""
+    found = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        hints = function.__annotations__
+        is_job = "spark" in hints and hints.get("return") is DataFrame
+        if is_job and function.__module__ == module.__name__ and not name.startswith("_"):
+            found[name] = function
     return found
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> int:
     """Run one job. The exit status is 1 if it stopped at a quality gate."""
-    options = vars(_parser().parse_args(arguments))
-    job, result_path = jobs()[options.pop("job")], options.pop("result")
+    offered = offered or jobs()
+    options = vars(_parser(offered).parse_args(arguments))
+    job, result_path = offered[options.pop("job")], options.pop("result")
     if options.pop("live", False):
         options["until"] = _terminated()
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -57,10 +67,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="intentloop", description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.split("\n")[0], description=description

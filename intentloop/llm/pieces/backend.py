@@ -60,7 +60,7 @@ def _unknown_id(model: PieceModel) -> int:
 
 
 def _names(model: PieceModel) -> list[str]:
-    """What each id is called. Normalised text has no spaces, so it never matches a name with one."""
+    """What each id is called. Normalised text has no spaces, so it matches no name with one."""
     hidden = {UNKNOWN: model.unknown_surface, CONTROL: " {}", UNUSED: " {}"}
     return [hidden.get(kind, "{}").replace("{}", text) for text, _, kind in model.pieces]
 

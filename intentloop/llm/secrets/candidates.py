@@ -22,7 +22,8 @@ _SHAPED = "|".join(_TOKEN_SHAPES)
 _LONG_WITH_A_DIGIT = r"(?=[A-Za-z_+/-]*+\d)[\w+/-]{20,}+"
 _PADDING = r"(?:==?+(?![\w\x22\x27]))?"
 _FREE_STANDING = rf"(?<![\w+/-])(?=[\w+/.-]{{20}})(?:{_SHAPED}|{_LONG_WITH_A_DIGIT}{_PADDING})"
-_ASSIGNED = rf"(?<=[=: \x22\x27])(?<=[=:] {{0,2}}[\x22\x27]?)(?!//)[^\s\x22\x27,;=:]{{6,}}+{_PADDING}"
+_AFTER_ASSIGNMENT = r"(?<=[=: \x22\x27])(?<=[=:] {0,2}[\x22\x27]?)"
+_ASSIGNED = rf"{_AFTER_ASSIGNMENT}(?!//)[^\s\x22\x27,;=:]{{6,}}+{_PADDING}"
 CANDIDATE = f"r'{_PRIVATE_KEY}|{_FREE_STANDING}|{_ASSIGNED}'"
 
 # Words that placeholders, identifiers and settings are made of, and random strings are not.
@@ -73,7 +74,9 @@ FEATURES = {
     "after_credential_word": _matches(
         "finding.before", rf"(?i)(?:{_CREDENTIAL_WORDS})(?: is)?\W{{0,6}}$|://\w+:$"
     ),
-    "after_digest_word": _matches("finding.before", rf"(?i)(?<![a-z])(?:{_DIGEST_WORDS})\W{{0,6}}$"),
+    "after_digest_word": _matches(
+        "finding.before", rf"(?i)(?<![a-z])(?:{_DIGEST_WORDS})\W{{0,6}}$"
+    ),
     "near_example_word": _matches(
         "concat_ws(' ', finding.before, finding.after)", rf"(?i)(?<![.@])(?:{_EXAMPLE_WORDS})"
     ),

@@ -1,4 +1,4 @@
-"""A random forest that tells secrets from false positives, fitted by Spark ML and applied as SQL."""
+"""A random forest that tells secrets from false positives, fitted by Spark ML, applied as SQL."""
 
 import re
 from collections.abc import Iterator

@@ -16,7 +16,9 @@ from intentloop.scratch import materialize
 # Below this size a revisit record would save next to nothing.
 MIN_REVISIT_BYTES = 1000
 
-_HTML_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTML_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def page_captures(pages: DataFrame, captured_at: datetime) -> DataFrame:
@@ -47,7 +49,8 @@ def deduplicate(captures: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> Data
         F.count("*").alias("copies"),
     )
     repeated = attach(headers, originals.where("copies > 1"), ["payload_digest"])
-    references = [F.col(f"original.{n}").alias(f"original_{n}") for n in ("record_id", "url", "date")]
+    quoted = ("record_id", "url", "date")
+    references = [F.col("original")[name].alias(f"original_{name}") for name in quoted]
     revisits = materialize(
         repeated.where("record_id != original.record_id").select(*headers.columns, *references)
     )
@@ -93,4 +96,5 @@ def rewrite_archives(
 def _record_id() -> Column:
     """A name-based UUID, so that a task that is run again writes the same ids."""
     name = F.md5(F.to_json(F.struct("page_id", "url", "date", "payload_digest")))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")

@@ -85,7 +85,8 @@ def test_the_sample_documents(spark, sample):
 def dense(terms, weights, vocabulary):
     matrix = np.zeros((len(terms), len(vocabulary)), np.float32)
     rows, places = np.nonzero(np.isin(terms, vocabulary))
-    np.add.at(matrix, (rows, np.searchsorted(vocabulary, terms[rows, places])), weights[rows, places])
+    columns = np.searchsorted(vocabulary, terms[rows, places])
+    np.add.at(matrix, (rows, columns), weights[rows, places])
     return matrix
 
 
@@ -95,7 +96,8 @@ def test_recall_against_exact_cosines(spark):
     texts = [inside(chance, edited(chance, item, 0.2)) for item in items[:200]]
     docs, words = documents(spark, texts).select("text"), folded_words(pa.array(items))
     idf = inverse_frequencies(docs)
-    index = build_index(words, passage_matrix(docs.limit(30), spark.sparkContext.broadcast(idf)), idf, 192)
+    background = passage_matrix(docs.limit(30), spark.sparkContext.broadcast(idf))
+    index = build_index(words, background, idf, 192)
 
     def unit_vectors(passages):
         terms = passages.terms()

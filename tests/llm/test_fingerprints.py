@@ -19,7 +19,8 @@ def test_spans_and_extensions_equal_brute_force(spark):
     chance = random.Random(1)
 
     def text():
-        return chance.choice([None, *["".join(chance.choices("aaaa😀\0", k=chance.randrange(14)))] * 9])
+        letters = chance.choices("aaaa😀\0", k=chance.randrange(14))
+        return "".join(letters) if chance.random() < 0.9 else None
 
     def number():
         return chance.choice([None, -1, *range(8), *range(4)])
@@ -46,7 +47,8 @@ def test_fingerprints_are_equal_exactly_for_equal_texts(spark):
     texts = [*ODD_TEXTS, "\0", "\0\0", thue_morse, thue_morse.translate({97: 98, 98: 97})] * 3
     rows = rows_of(documents(spark, texts).withColumn("print", fingerprint(F.col("text"))))
     found = {(row["text"] or "", row["print"]) for row in rows}
-    assert len(found) == len({text for text, _ in found}) == len({digits[8:24] for _, digits in found})
+    whole_hashes = {digits[8:24] for _, digits in found}
+    assert len(found) == len({text for text, _ in found}) == len(whole_hashes)
 
 
 def test_likeness_is_a_close_lower_bound_of_the_common_prefix(spark):

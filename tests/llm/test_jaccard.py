@@ -27,7 +27,7 @@ def brute_force(texts, width=5, percent=75):
     links = {
         (i, j): common
         for (i, one), (j, other) in combinations(enumerate(sets), 2)
-        if (common := len(one & other)) and 100 * common >= percent * (len(one) + len(other) - common)
+        if (common := len(one & other)) and 100 * common >= percent * len(one | other)
     }
     return sets, links, components(len(texts), links)
 

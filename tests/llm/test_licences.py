@@ -47,7 +47,7 @@ def test_unseen_notices_are_named_and_look_alikes_are_not(spark, scanner):
 
 
 def test_wrapped_and_several_notices_with_their_spans(spark, scanner):
-    header = textwrap.fill(notices.templates()["AGPL"][0], 70, initial_indent=" * ", subsequent_indent=" * ")
+    header = textwrap.indent(textwrap.fill(notices.templates()["AGPL"][0], 67), " * ")
     text = f"Ünïcode 😀.\n{header}\n\n{prose(random.Random(2), 250_000)}.\nReleased under MIT."
     [row] = scan(spark, scanner, [text])
     assert (row["licence"], row["families"]) == ("AGPL AND MIT", ["AGPL", "MIT"])

@@ -22,8 +22,8 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
 
 
 def test_long_words_differ_by_the_order_of_their_parts():
-    one, other = spaced_words(pa.array(["--------aaaaaaaabbbbbbbb --------bbbbbbbbaaaaaaaa"])).hashes
-    assert one != other
+    words = spaced_words(pa.array(["--------aaaaaaaabbbbbbbb --------bbbbbbbbaaaaaaaa"]))
+    assert words.hashes[0] != words.hashes[1]
 
 
 def test_bare_words_ignore_case_and_all_kinds_of_punctuation():

@@ -1,6 +1,12 @@
-"""Strict decoding of JSON and base64 payloads. Broken input gives null, never an error."""
+"""Strict decoding of JSON and base64 payloads. Broken input gives null, never an error.
+
+A parsed value is handed around as its *marked* text, which tells its type: a string is `|` and its
+content, a number or null is its spelling and `|`, and anything else is JSON with marked parts.
+Unlike a variant, that allows repeated keys, of which the last counts, and keeps numbers as written.
+"""
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +14,11 @@ from pyspark.sql import functions as F
 # Listed one by one: Java matches such a class from a bit set, many times faster than ranges.
 _BASE64_SYMBOLS = f"{string.ascii_letters}{string.digits}+/="
 
+_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+_TO_MARK = rf'"(?<!\\")({_CONTENT})"|(?=[-n\d])({_NUMBER}|null)(?!\s*+:)'
+_MARKED = rf'(")\|({_CONTENT}")|"([^"|]++)\|"'
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -15,60 +26,49 @@ _STRICT = {
 }
 
 
-def _parse_whole(text: Column, data_type: str) -> Column:
-    # Spark stops reading after the first JSON value, so two glued records would pass as one.
-    # Inside an envelope, the closing field is only reached if the text is exactly one value.
-    envelope = F.from_json(
-        F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}')),
-        f"found array<{data_type}>, closed boolean, broken string",
-        _STRICT,
-    )
-
-    def only_value(parsed: Column) -> Column:
-        intact = parsed["closed"] & parsed["broken"].isNull() & (F.size(parsed["found"]) == 1)
-        return F.when(intact, parsed["found"][0])
-
-    # Binding the envelope to a lambda variable parses it once for all of its uses.
-    return F.transform(F.array(envelope), only_value)[0]
+def parse_object(text: Column, *names: str) -> Column:
+    """The named values of a JSON object as a struct; null unless the text is exactly one object.
 
+    An absent value is null, which a JSON null is not. Names are case-sensitive.
+    """
+    whole = f"struct<{_declared(names)}, last: boolean>"
 
-def parse_object(text: Column, fields: str) -> Column:
-    """The declared `fields` of a JSON object as a struct; null unless the text is one object.
+    def only_object(values: Column) -> Column:
+        return F.when(values[1]["last"], _renamed(values[0].dropFields("last"), names))
 
-    A `string` field takes any value, as its JSON text if it is no string. A `variant` field keeps
-    the value's type and tells a JSON null from an absent field. Names are case-sensitive.
-    """
-    return _parse_whole(text, f"struct<{fields}>")
+    return _parse_whole(text, whole, '{"last":true}', only_object)
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value of any type."""
-    return _parse_whole(text, "variant").isNotNull()
+    return _parse_whole(text, "string", '"last"', lambda values: values[1]).eqNullSafe("last")
 
 
-def part(value: Column, path: str) -> Column:
-    """The variant at `path` within a variant; null if there is no such place."""
-    return F.try_variant_get(value, path, "variant")
+def members(value: Column, *names: str) -> Column:
+    """The named values within a value, as a struct; null if it is no object."""
+    return _renamed(F.from_json(_opening(value, "{"), f"struct<{_declared(names)}>"), names)
 
 
-def as_text(value: Column, path: str = "$") -> Column:
-    """A JSON string as it is, a JSON null as null, and any other value as its JSON text."""
-    return F.try_variant_get(value, path, "string")
+def elements(value: Column) -> Column:
+    """The values in a list; null if the value is no list."""
+    return F.from_json(_opening(value, "["), "array<string>")
 
 
-def only_string(value: Column) -> Column:
-    """A variant's string, or null if it holds another type."""
-    return F.when(F.schema_of_variant(value) == "STRING", as_text(value))
+def is_unset(value: Column) -> Column:
+    """Whether a value is absent, null or an empty object."""
+    return F.coalesce(value.isin("null|", "{}"), F.lit(True))
+
 
+def only_string(value: Column) -> Column:
+    """A value's string, or null if it has another type."""
+    return F.when(value.startswith("|"), F.substr(value, F.lit(2)))
 
-def first_as_written(first: Column, text: Column, field: str) -> Column:
-    """`as_text` for `first`, the first element of the list `field` in the JSON object `text`.
 
-    A variant sorts keys and turns 1.0 into 1, so the rare non-string is read from the text again.
-    """
-    is_value = first.isNotNull() & ~F.is_variant_null(first)
-    written = F.get_json_object(text, f"$.{field}[0]")
-    return F.coalesce(only_string(first), F.when(is_value, written))
+def as_text(value: Column) -> Column:
+    """A JSON string as it is, a JSON null as null, and any other value as its JSON text."""
+    is_marked_scalar, spelling = value.endswith("|"), F.substring_index(value, "|", 1)
+    other = F.when(is_marked_scalar, spelling).otherwise(F.regexp_replace(value, _MARKED, "$1$2$3"))
+    return F.coalesce(only_string(value), F.when(value != "null|", other))
 
 
 def decode_base64(data: Column) -> Column:
@@ -79,3 +79,36 @@ def decode_base64(data: Column) -> Column:
     symbols = F.regexp_replace(data, f"[^{_BASE64_SYMBOLS}]", "")
     decoded = F.try_to_binary(symbols, F.lit("base64")).cast("string")
     return F.when(F.octet_length(symbols) % 4 == 0, F.make_valid_utf8(decoded))
+
+
+def _parse_whole(
+    text: Column, data_type: str, last: str, pick: Callable[[Column], Column]
+) -> Column:
+    """`pick` from a list of the text's value and `last`, if that list has just these two.
+
+    Spark stops reading after the first value, so two glued records would pass as one. As `last` is
+    not marked, no text can imitate it, and it comes second only after exactly one value.
+    """
+    marked = F.regexp_replace(text, _TO_MARK, '"$2|$1"')
+    envelope = F.concat(F.lit('{"values":['), marked, F.lit(f",{last}]}}"))
+
+    def if_intact(parsed: Column) -> Column:
+        intact = parsed["broken"].isNull() & (F.size(parsed["values"]) == 2)
+        return F.when(intact, pick(parsed["values"]))
+
+    # Binding the envelope to a lambda variable parses it once for all of its uses.
+    parsed = F.from_json(envelope, f"values array<{data_type}>, broken string", _STRICT)
+    return F.transform(F.array(parsed), if_intact)[0]
+
+
+def _opening(value: Column, bracket: str) -> Column:
+    """The value if it opens with the bracket; written so that a costly value is computed once."""
+    return F.get(F.filter(F.array(value), lambda own: own.startswith(bracket)), 0)
+
+
+def _declared(names: tuple[str, ...]) -> str:
+    return ", ".join(f"`|{name}`: string" for name in names)
+
+
+def _renamed(parsed: Column, names: tuple[str, ...]) -> Column:
+    return parsed.cast(f"struct<{_declared(names).replace('|', '')}>")

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from intentloop.functions.payloads import (
     as_text,
     decode_base64,
-    first_as_written,
+    elements,
+    is_unset,
+    members,
     only_string,
     parse_object,
-    part,
 )
 from intentloop.functions.text import non_empty, strip
 from intentloop.functions.times import as_utc
@@ -19,11 +20,11 @@ from intentloop.operators.rows import computed_once
 from intentloop.operators.sizing import on_all_cores
 from intentloop.settings import UNKNOWN
 
+# The request's and the response's node, and the list that each one's payload holds.
+_NODES = {"endpointInput": "inputs", "endpointOutput": "predictions"}
+
 # The current layout nests the two nodes and the times; the older one has them at top level.
-_RECORD_FIELDS = (
-    "captureData variant, eventMetadata variant, "
-    "endpointInput variant, endpointOutput variant, eventTime string"
-)
+_RECORD_FIELDS = ("captureData", "eventMetadata", *_NODES, "eventTime")
 
 
 def lookback_cutoff(run_time: datetime, hours: int) -> datetime:
@@ -36,29 +37,30 @@ def decode_lines(lines: DataFrame, unknown_label: str = UNKNOWN) -> DataFrame:
 
     All lines stay. The decoded columns mean nothing where `is_record` is false.
     """
-    record = F.col("record")
-    elements = {
-        "first_of_inputs": _first_element(F.col("request"), "inputs"),
-        "first_of_predictions": _first_element(F.col("response"), "predictions"),
+    record, times = F.col("record"), F.col("times")
+    inner = {
+        "nested": members(record["captureData"], *_NODES),
+        "times": members(record["eventMetadata"], "inferenceTime", "eventTime"),
     }
     decoded = (
-        computed_once(on_all_cores(lines), record=parse_object(F.col("raw_line"), _RECORD_FIELDS))
-        .withColumns({"input": _node("endpointInput"), "output": _node("endpointOutput")})
-        .withColumns({"request": _payload(F.col("input")), "response": _payload(F.col("output"))})
-        .withColumns(elements)
+        computed_once(on_all_cores(lines), record=parse_object(F.col("raw_line"), *_RECORD_FIELDS))
+        .withColumns(inner)
+        .withColumns({name: _node(name) for name in _NODES})
+        .withColumns({field: _payload(F.col(name)) for name, field in _NODES.items()})
+        .withColumns({f"first_of_{field}": _first_element(field) for field in _NODES.values()})
     )
     event_time = F.coalesce(
-        non_empty(as_text(record["eventMetadata"], "$.inferenceTime")),
-        non_empty(as_text(record["eventMetadata"], "$.eventTime")),
-        record["eventTime"],
+        non_empty(as_text(times["inferenceTime"])),
+        non_empty(as_text(times["eventTime"])),
+        as_text(record["eventTime"]),
         F.lit(""),
     )
     return decoded.select(
         *lines.drop("raw_line").columns,
         record.isNotNull().alias("is_record"),
         event_time.alias("event_time"),
-        _content(F.col("request"), "inputs", "").alias("text"),
-        _content(F.col("response"), "predictions", unknown_label).alias("pred_label"),
+        _content("inputs", "").alias("text"),
+        _content("predictions", unknown_label).alias("pred_label"),
     ).withColumn("text_len", F.length("text"))
 
 
@@ -77,25 +79,22 @@ def current_records(
 
 def _node(name: str) -> Column:
     """The nested node of that name, or the top-level one if it is missing, null or empty."""
-    nested = part(F.col("record.captureData"), f"$.{name}")
-    entries = F.try_variant_get(nested, "$", "map<string,string>")
-    unset = nested.isNull() | F.is_variant_null(nested) | (F.size(entries) == 0)
-    return F.when(unset, F.col("record")[name]).otherwise(nested)
+    nested = F.col("nested")[name]
+    node = F.when(is_unset(nested), F.col("record")[name]).otherwise(nested)
+    return members(node, "data", "encoding")
 
 
 def _payload(node: Column) -> Column:
-    data = only_string(part(node, "$.data"))
-    is_base64 = as_text(node, "$.encoding").rlike(r"(?i)\Abase64\z")
+    data, is_base64 = only_string(node["data"]), as_text(node["encoding"]).rlike(r"(?i)\Abase64\z")
     return F.when(is_base64, decode_base64(data)).otherwise(data)
 
 
-def _first_element(payload: Column, field: str) -> Column:
-    return part(parse_object(payload, f"{field} variant")[field], "$[0]")
+def _first_element(field: str) -> Column:
+    return F.get(elements(parse_object(F.col(field), field)[field]), 0)
 
 
-def _content(payload: Column, field: str, default: str) -> Column:
+def _content(field: str, default: str) -> Column:
     """The list's first element if there is one, else the stripped payload, else the default."""
     first = F.col(f"first_of_{field}")
-    listed = first_as_written(first, payload, field)
-    found = F.when(first.isNull(), non_empty(strip(payload))).otherwise(listed)
+    found = F.when(first.isNull(), non_empty(strip(field))).otherwise(as_text(first))
     return F.coalesce(found, F.lit(default))

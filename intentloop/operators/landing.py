@@ -7,8 +7,8 @@ and otherwise says why the line belongs in quarantine.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from intentloop.functions.payloads import parse_object
-from intentloop.functions.records import or_unknown
+from intentloop.functions.payloads import as_text, parse_object
+from intentloop.functions.records import LABEL_COLUMNS, or_unknown
 from intentloop.functions.text import has_content, non_empty
 from intentloop.functions.times import parse_iso
 from intentloop.operators.rows import computed_once
@@ -20,39 +20,29 @@ LOG_ENDING = ".jsonl"
 
 LINE_COLUMNS = ("line_id", "file_path", "raw_line", "problem")
 
-_INFERENCE_FIELDS = (
-    "request_id string, timestamp string, model_name string, model_version string, "
-    "input_text string, predicted_category string"
-)
-_CORRECTION_FIELDS = (
-    "request_id string, text string, category string, corrected_category string, "
-    "model_version string, ingested_at string"
-)
+_SERVED_FIELDS = ("model_name", "model_version", "input_text", "predicted_category")
+_INFERENCE_FIELDS = ("request_id", "timestamp", *_SERVED_FIELDS)
+_CORRECTION_FIELDS = ("request_id", "text", *LABEL_COLUMNS, "model_version", "ingested_at")
 
 
 def parse_inference(lines: DataFrame) -> DataFrame:
     """The lines of the inference log files as typed predictions."""
-    record = F.col("record")
     return _parsed(lines, "inference", _INFERENCE_FIELDS).select(
-        "record.request_id",
-        parse_iso(record["timestamp"]).alias("logged_at"),
-        "record.model_name",
-        "record.model_version",
-        "record.input_text",
-        "record.predicted_category",
+        _field("request_id"),
+        parse_iso(_field("timestamp")).alias("logged_at"),
+        *map(_field, _SERVED_FIELDS),
         *LINE_COLUMNS,
     )
 
 
 def parse_corrections(lines: DataFrame) -> DataFrame:
     """The lines of the correction files, with either label field as `true_category`."""
-    record = F.col("record")
     typed = _parsed(lines, "corrections", _CORRECTION_FIELDS).select(
-        "record.request_id",
-        "record.text",
-        F.coalesce(record["corrected_category"], record["category"]).alias("true_category"),
-        or_unknown(record["model_version"]).alias("model_version"),
-        parse_iso(record["ingested_at"]).alias("ingested_at"),
+        _field("request_id"),
+        _field("text"),
+        F.coalesce(*map(_field, LABEL_COLUMNS)).alias("true_category"),
+        or_unknown(_field("model_version")).alias("model_version"),
+        parse_iso(_field("ingested_at")).alias("ingested_at"),
         *LINE_COLUMNS,
     )
     return requiring(typed, "true_category")
@@ -71,7 +61,7 @@ def good_records(parsed: DataFrame) -> DataFrame:
 
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file: what its path says, whether it is loaded, and what kinds of lines it holds."""
-    is_record = parse_object(F.col("raw_line"), "request_id string").isNotNull()
+    is_record = parse_object(F.col("raw_line"), "request_id").isNotNull()
     per_file = on_all_cores(lines).groupBy("file_path")
     counts = per_file.agg(
         F.count("*").alias("n_lines"),
@@ -93,12 +83,16 @@ def audit_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def _parsed(lines: DataFrame, kind: str, fields: str) -> DataFrame:
+def _parsed(lines: DataFrame, kind: str, fields: tuple[str, ...]) -> DataFrame:
     wanted = on_all_cores(lines.where(_is_log_file(kind) & has_content("raw_line")))
-    parsed = computed_once(wanted, record=parse_object(F.col("raw_line"), fields))
+    parsed = computed_once(wanted, record=parse_object(F.col("raw_line"), *fields))
     return parsed.withColumn("problem", F.when(F.isnull("record"), "not_an_object"))
 
 
+def _field(name: str) -> Column:
+    return as_text(F.col("record")[name]).alias(name)
+
+
 def _is_log_file(kind: str) -> Column:
     path = F.col("file_path")
     return path.startswith(f"{LOGS_FOLDER}/{kind}/") & path.endswith(LOG_ENDING)

@@ -6,18 +6,25 @@ Everything here works row by row, so it applies to tables and to streams alike.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from intentloop.functions.payloads import first_as_written, is_json, only_string, parse_object, part
+from intentloop.functions.payloads import (
+    as_text,
+    elements,
+    is_json,
+    members,
+    only_string,
+    parse_object,
+)
 from intentloop.operators.rows import computed_once
 from intentloop.operators.sizing import on_all_cores
 from intentloop.settings import UNKNOWN
 
 DETAIL_LENGTH = 300
-_REQUIRED_ITEM_FIELDS = ("request_id", "text", "category")
+_REQUIRED_FIELDS = ("request_id", "text", "category")
 
 
 def with_ticket_text(calls: DataFrame) -> DataFrame:
     """Add `input_text`, null unless the body is a JSON object with a string `text`."""
-    parsed = computed_once(on_all_cores(calls), ticket=parse_object(F.col("body"), "text variant"))
+    parsed = computed_once(on_all_cores(calls), ticket=parse_object(F.col("body"), "text"))
     return parsed.withColumn("input_text", only_string(F.col("ticket.text"))).drop("ticket")
 
 
@@ -26,14 +33,11 @@ def judge_calls(calls: DataFrame) -> DataFrame:
     reply = F.col("reply")
     parsed = computed_once(
         with_ticket_text(calls),
-        reply=parse_object(
-            F.col("response"), "predictions variant, category string, prediction string"
-        ),
-    )
-    listed = first_as_written(part(reply["predictions"], "$[0]"), F.col("response"), "predictions")
-    answered = parsed.withColumn(
-        "predicted_category", F.coalesce(listed, reply["category"], reply["prediction"])
+        reply=parse_object(F.col("response"), "predictions", "category", "prediction"),
     )
+    offered = F.get(elements(reply["predictions"]), 0), reply["category"], reply["prediction"]
+    answer = F.get(F.array_compact(F.transform(F.array(*offered), as_text)), 0)
+    answered = parsed.withColumn("predicted_category", answer)
     label = F.col("predicted_category")
     reason = (
         F.when(F.isnull("input_text"), "bad_request")
@@ -51,8 +55,9 @@ def judge_posts(posts: DataFrame) -> DataFrame:
 
     The status is 'malformed', 'empty', 'invalid_item' or 'accepted'.
     """
-    listed = parse_object(F.col("body"), "items variant")["items"]
-    items = F.transform(F.try_variant_get(listed, "$", "array<variant>"), _valid_item)
+    listed = elements(parse_object(F.col("body"), "items")["items"])
+    parsed = F.transform(listed, lambda item: members(item, *_REQUIRED_FIELDS, "model_version"))
+    items = F.transform(parsed, _valid_item)
     status = (
         F.when(F.isnull("items"), "malformed")
         .when(F.col("item_count") == 0, "empty")
@@ -83,8 +88,8 @@ def post_items(posts: DataFrame) -> DataFrame:
 
 
 def _valid_item(item: Column) -> Column:
-    version = part(item, "$.model_version")
-    fields = {name: only_string(part(item, f"$.{name}")) for name in _REQUIRED_ITEM_FIELDS}
+    version = item["model_version"]
+    fields = {name: only_string(item[name]) for name in _REQUIRED_FIELDS}
     fields["model_version"] = F.when(version.isNull(), UNKNOWN).otherwise(only_string(version))
     all_present = F.concat(*fields.values()).isNotNull()
     return F.when(all_present, F.struct(*[value.alias(name) for name, value in fields.items()]))

@@ -129,7 +129,12 @@ def test_only_exactly_one_json_object_is_parsed(spark):
         '{"A": "x"}': {"a": None},
         "{}": {"a": None},
     }
-    check(spark, lambda line: payloads.parse_object(line, "a string"), good | dict.fromkeys(broken))
+
+    def parsed(line):
+        record = payloads.parse_object(line, "a")
+        return record.withField("a", payloads.as_text(record["a"]))
+
+    check(spark, parsed, good | dict.fromkeys(broken))
     valid = {"null": True, "[1]": True, '"x"': True, "1 2": False, "": False, None: False}
     check(spark, payloads.is_json, valid)
 
@@ -147,7 +152,7 @@ def test_any_text_survives_json_and_base64(spark, texts):
     encoded = [base64.b64encode(json.dumps({"t": item}).encode()).decode() for item in texts]
 
     def decoded(data):
-        record = payloads.parse_object(payloads.decode_base64(data), "t variant")
+        record = payloads.parse_object(payloads.decode_base64(data), "t")
         return payloads.only_string(record["t"])
 
     assert evaluate(spark, decoded, encoded) == texts

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from intentloop.functions.text import terms
 from intentloop.model import kernels
-from intentloop.operators.sizing import on_all_cores
+from intentloop.operators.sizing import broadcast_budget, on_all_cores
 from intentloop.operators.vocabulary import frequent_terms, sorted_terms
 
 
@@ -60,6 +60,8 @@ class Vocabulary:
 
         A vector depends on its own text alone, so nothing is shuffled.
         """
+        if self.table.nbytes > broadcast_budget(examples.sparkSession):
+            raise ValueError(f"{len(self)} terms need more than spark.executor.memory allows")
         shared = examples.sparkSession.sparkContext.broadcast((self.terms, self.idf))
 
         def long_form(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

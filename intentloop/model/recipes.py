@@ -5,13 +5,17 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Recipe:
-    """How to train. `balanced` weights rows so that all classes count equally."""
+    """How to train. `balanced` weights rows so that all classes count equally.
+
+    The fit ends once its objective is provably within the share `tolerance` of the minimum.
+    """
 
     name: str
     max_features: int
     c: float
     max_iterations: int
     balanced: bool = False
+    tolerance: float = 1e-4
 
     def params(self) -> dict[str, object]:
         """The recipe as the parameters of a run."""

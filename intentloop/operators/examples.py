@@ -3,7 +3,7 @@
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intentloop.functions.records import true_label
@@ -32,6 +32,14 @@ def labelled(examples: DataFrame, split: str | None = None) -> DataFrame:
     return examples.where(F.col("category").isNotNull())
 
 
+def training_weight(examples: DataFrame) -> Column:
+    """An example's `sample_weight`; the normal weight where it or the whole column is missing."""
+    normal = F.lit(feedback.NORMAL_WEIGHT)
+    if "sample_weight" not in check_examples(examples).columns:
+        return normal
+    return F.coalesce(F.col("sample_weight").cast("double"), normal)
+
+
 def golden_examples(golden: DataFrame) -> DataFrame:
     """Hand-labelled rows as examples of normal weight."""
     return golden.withColumns(

@@ -1,6 +1,6 @@
 """Size checks that choose between a plan for small data and one for data of any size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from intentloop.scratch import materialize
 
@@ -23,6 +23,11 @@ def settled(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def broadcast_budget(spark: SparkSession) -> int:
+    """The bytes that a model may take in every task: a quarter of an executor's memory."""
+    return (spark._jsc.sc().executorMemory() << 20) // 4
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many tasks a shuffle feeds in this session."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from intentloop.functions.text import terms
 from intentloop.operators.sizing import on_all_cores, shuffle_partitions
 
-# Each task hands in its own most frequent terms for the final ranking, so there must be few.
-_MOST_RANKING_TASKS = 64
+# Each task hands in its own most frequent terms, and the final ranking takes so many in all.
+_MOST_FINALISTS = 10_000_000
 
 
 def sorted_terms(text: Column | str) -> Column:
@@ -30,8 +30,8 @@ def frequent_terms(documents: DataFrame, size: int) -> DataFrame:
         F.sum("copies").alias("term_count"),
         F.sum(F.when(is_first, F.col("copies"))).alias("doc_count"),
     )
-    if shuffle_partitions(documents) > _MOST_RANKING_TASKS:
-        counts = counts.repartition(_MOST_RANKING_TASKS, "term")
+    if shuffle_partitions(documents) * size > _MOST_FINALISTS:
+        counts = counts.repartition(max(_MOST_FINALISTS // size, 1), "term")
     return counts.orderBy(F.desc("term_count"), "term").limit(size)
 
 

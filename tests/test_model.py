@@ -1,9 +1,12 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from intentloop.model import training
 from intentloop.model.classifier import Classifier
 from intentloop.model.recipes import BALANCED, BASELINE, WIDE
+from intentloop.model.solver import minimize
 from intentloop.model.training import fit, fit_each
 from intentloop.plans.training.features import vocabulary_with_idf
 from intentloop.session import configured
@@ -52,7 +55,8 @@ def test_a_few_rows_are_learnt_with_and_without_weights(spark, columns):
     assert predictions(fit(tickets, WIDE), tickets) == [category for _, category, _ in TICKETS]
 
 
-def test_vocabulary_is_the_same_with_many_shuffle_partitions(spark, tiny):
+def test_vocabulary_is_the_same_with_many_shuffle_partitions(spark, tiny, monkeypatch):
+    monkeypatch.setattr("intentloop.operators.vocabulary._MOST_FINALISTS", 5000)
     with configured(spark, {"spark.sql.shuffle.partitions": "70"}):
         assert_as_defined(vocabulary_with_idf(spark, tiny), tiny, "vocabulary_with_idf")
 
@@ -82,15 +86,30 @@ def test_degenerate_examples_predict_the_most_common_class(spark, store, rows):
     assert predictions(model, examples(spark, [("one",), (None,), ("😐",)])) == ["b"] * 3
 
 
-def test_unusable_examples_are_refused(spark, monkeypatch):
+def test_unusable_examples_are_refused(spark):
     with pytest.raises(ValueError, match="no labelled examples"):
         fit(examples(spark, [("text", None)]), BASELINE)
-    monkeypatch.setattr(training, "MAX_COEFFICIENTS", 10)
-    with pytest.raises(ValueError, match="too many for 3 classes"):
-        fit(examples(spark, TICKETS), BASELINE)
-    monkeypatch.setattr(training, "MAX_CLASSES", 2)
-    with pytest.raises(ValueError, match="over 2 classes"):
-        fit(examples(spark, TICKETS), BASELINE)
+    for budget in (1500, 3100):
+        with pytest.raises(ValueError, match=f"exceeds {budget} bytes"):
+            fit(examples(spark, TICKETS), BASELINE, max_model_bytes=budget)
+    assert len(fit(examples(spark, TICKETS), BASELINE, max_model_bytes=4000).labels) == 3
+
+
+def test_an_earlier_model_only_shortens_the_way(spark, caplog):
+    exact = replace(WIDE, tolerance=1e-7)
+    earlier = fit(examples(spark, [*TICKETS[:3], ("other words", "gone", 1)]), exact)
+    cold, warm = (fit(examples(spark, TICKETS), exact, start) for start in (None, earlier))
+    assert warm.parameters[:-1] == pytest.approx(cold.parameters[:-1], abs=2e-3)
+    with caplog.at_level("INFO", "intentloop"):
+        fit(examples(spark, TICKETS), WIDE, cold)
+    assert "in 1 passes: converged" in caplog.text
+
+
+def test_a_fit_that_does_not_converge_says_so(spark, caplog):
+    fit(examples(spark, TICKETS), replace(WIDE, max_iterations=1, tolerance=1e-9))
+    assert "the iterations ran out" in caplog.text
+    misleading = minimize(lambda point: (1.0, point), np.ones((1, 1)), np.copy, 9, 0.001)
+    assert misleading[1:] == (0.5, "the line search failed")
 
 
 def test_gradients_from_many_tasks_add_up_to_the_same_model(spark, monkeypatch):

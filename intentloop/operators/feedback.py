@@ -14,6 +14,7 @@ from intentloop.functions.text import has_content
 from intentloop.functions.times import hours_between, utc_date
 from intentloop.operators.joins import lookup, match
 from intentloop.operators.ordering import first_per_group, last_per_key
+from intentloop.operators.sizing import settled
 from intentloop.operators.splitting import can_stratify
 
 # Training weights: a mistake of the served model counts double.
@@ -35,13 +36,31 @@ def pairs(log: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def counted_pairs(log: DataFrame, corrections: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Like `pairs`, but corrections that agree make one row that stands for `n_pairs` pairs.
+    """Like `pairs`, but equal rows of either side make one row that stands for `n_pairs` pairs.
 
-    This is the input for aggregates: an id that is frequent on both sides costs its log rows
-    times its distinct labels, not times its corrections.
+    This is the input for aggregates, so pass only the log columns that they need. An id that is
+    frequent on both sides then costs its distinct log rows times its distinct labels.
     """
-    agreeing = labels(corrections, keep).groupBy("request_id", "true_category", *keep)
-    return lookup(_with_id(log), agreeing.agg(F.count("*").alias("n_pairs")), ["request_id"])
+    known = labels(corrections, keep)
+    return paired_counts(counted_requests(log, known), counted_labels(known))
+
+
+def counted_requests(log: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The distinct log rows whose id has a correction, and as `n_requests` how often they occur."""
+    ids = _with_id(corrections).select("request_id").distinct()
+    corrected = lookup(_with_id(log), ids, ["request_id"], "left_semi")
+    return settled(corrected.groupBy(*log.columns).agg(F.count("*").alias("n_requests")))
+
+
+def counted_labels(labels: DataFrame) -> DataFrame:
+    """The distinct rows, and as `votes` how often they occur."""
+    return labels.groupBy(*labels.columns).agg(F.count("*").alias("votes"))
+
+
+def paired_counts(requests: DataFrame, labels: DataFrame) -> DataFrame:
+    """Join counted requests with counted labels; `n_pairs` is the product of their counts."""
+    paired = lookup(requests, labels, ["request_id"])
+    return paired.withColumn("n_pairs", F.expr("n_requests * votes")).drop("n_requests", "votes")
 
 
 def is_correct() -> Column:
@@ -92,20 +111,23 @@ def funnel(log: DataFrame, corrections: DataFrame) -> DataFrame:
 
     Combinations are counted by multiplying counts, not by producing them.
     """
-    votes = _with_id(corrections).groupBy("request_id", true_label(corrections).alias("label"))
-    requests = _with_id(log).select(
+    opinions = _with_id(corrections).select("request_id", true_label(corrections).alias("label"))
+    requests = log.select(
         "request_id", "predicted_category", has_content("input_text").alias("has_content")
     )
-    matched = lookup(requests, votes.agg(F.count("*").alias("votes")), ["request_id"])
+    matched = lookup(counted_requests(requests, opinions), counted_labels(opinions), ["request_id"])
+
+    def requests_if(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n_requests")).otherwise(0))
 
     complete = F.col("label").isNotNull() & F.col("has_content").isNotNull()
     kept = complete & F.col("has_content")
     per_label = matched.groupBy("request_id", "label", "votes").agg(
-        F.count("*").alias("requests"),
-        F.count_if(~complete).alias("incomplete"),
-        F.count_if(complete & ~F.col("has_content")).alias("blank"),
-        F.count_if(kept).alias("kept"),
-        F.count_if(kept & ~F.col("predicted_category").eqNullSafe(F.col("label"))).alias("wrong"),
+        F.sum("n_requests").alias("requests"),
+        requests_if(~complete).alias("incomplete"),
+        requests_if(complete & ~F.col("has_content")).alias("blank"),
+        requests_if(kept).alias("kept"),
+        requests_if(kept & ~F.col("predicted_category").eqNullSafe(F.col("label"))).alias("wrong"),
     )
     # An id's log rows appear under each of its labels but must be counted as matched only once.
     first_label = F.row_number().over(Window.partitionBy("request_id").orderBy("label")) == 1

@@ -8,15 +8,17 @@ The salt reads all of a row's columns, so select only those that are needed befo
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intentloop.operators.salting import every_lane, lanes_per_key, own_lane
-from intentloop.operators.sizing import is_small, settled, shuffle_partitions
+from intentloop.operators.sizing import estimated_bytes, is_small, settled, shuffle_partitions
 
 # Lanes are hashed to tasks, so it takes many of them to spread evenly.
 _LANES_PER_TASK = 64
+_BYTES_PER_ARRAY = 4 << 20
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -52,12 +54,14 @@ def match(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
 def report_grid(groups: DataFrame, entries: DataFrame) -> DataFrame:
     """The rows of a report that lists every entry under every group, zeros included.
 
-    Both inputs are aggregates and every row made here is a row of the report. The entries are
-    dealt into lanes, so neither side has to fit into one task.
+    Both inputs are aggregates. The entries travel as one array that each group unfolds, or, if
+    their size is too large for that, as several.
     """
-    lanes = F.lit(shuffle_partitions(groups))
-    groups = groups.withColumn("_lane", every_lane(lanes))
-    return groups.join(entries.withColumn("_lane", own_lane(entries, lanes)), "_lane").drop("_lane")
+    entries = settled(entries)
+    arrays, entry = 1 + estimated_bytes(entries) // _BYTES_PER_ARRAY, F.struct(*entries.columns)
+    parts = [entries.where(F.pmod(F.hash(entry), F.lit(arrays)) == n) for n in range(arrays)]
+    listed = [groups.withColumn("_all", part.agg(F.collect_list(entry)).scalar()) for part in parts]
+    return reduce(DataFrame.union, listed).select(*groups.columns, F.inline("_all"))
 
 
 def _lanes(rows: DataFrame, on: Sequence[str]) -> Column:

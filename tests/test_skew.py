@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from intentloop.operators import joins, ordering, salting
+from intentloop.operators import feedback, joins, ordering, salting
 from intentloop.operators.rows import repeated
 from intentloop.operators.splitting import split_distinct_texts, split_with_fallback
 from intentloop.session import configured
@@ -123,7 +123,8 @@ def test_split_falls_back_to_random_and_separates_copies(spark):
         return spark.range(rows).select(F.lit(name).alias("model"), category)
 
     examples = group("enough", 15, 3).union(group("short", 14, 3)).union(group("copies", 25_000, 1))
-    split = split_with_fallback(examples.union(group("single", 1, 1)), "model")
+    examples = examples.union(group("single", 1, 1))
+    split = split_with_fallback(examples, "model")
     outcome = Counter((row["model"], row["method"], row["split"]) for row in rows_of(split))
     assert outcome == {
         ("enough", "stratified", "test"): 3,
@@ -134,3 +135,18 @@ def test_split_falls_back_to_random_and_separates_copies(spark):
         ("copies", "stratified", "train"): 20_000,
         ("single", "random", "test"): 1,
     }
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"}):
+        assert_same_rows(rows_of(split_with_fallback(examples, "model")), rows_of(split))
+
+
+def test_an_id_that_is_hot_on_both_sides_is_joined_as_counts(spark):
+    log = spark.range(100_000).selectExpr("'hot' AS request_id", "'0' AS predicted_category")
+    corrections = spark.range(154).selectExpr("'hot' AS request_id", "string(id % 77) AS category")
+    pairs = rows_of(feedback.counted_pairs(log, corrections))
+    assert [row["n_pairs"] for row in pairs] == [200_000] * 77
+
+
+def test_a_report_grid_is_whole_however_many_arrays_it_takes(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_BYTES_PER_ARRAY", 500)
+    grid = joins.report_grid(spark.range(3).toDF("group"), spark.range(50).toDF("entry"))
+    assert sorted(grid.collect()) == [(group, entry) for group in range(3) for entry in range(50)]

@@ -81,6 +81,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless it exists."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        system.mkdirs(location)
+
+
 def temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder under `parent` that is removed when the application ends."""
     path = f"{parent}/{unique_name()}"

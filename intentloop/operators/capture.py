@@ -18,7 +18,7 @@ from intentloop.functions.text import non_empty, strip
 from intentloop.functions.times import as_utc
 from intentloop.operators.rows import computed_once
 from intentloop.operators.sizing import on_all_cores
-from intentloop.settings import UNKNOWN
+from intentloop.settings import UNKNOWN, run_time_or_now
 
 # The request's and the response's node, and the list that each one's payload holds.
 _NODES = {"endpointInput": "inputs", "endpointOutput": "predictions"}
@@ -27,9 +27,9 @@ _NODES = {"endpointInput": "inputs", "endpointOutput": "predictions"}
 _RECORD_FIELDS = ("captureData", "eventMetadata", *_NODES, "eventTime")
 
 
-def lookback_cutoff(run_time: datetime, hours: int) -> datetime:
+def lookback_cutoff(run_time: datetime | None, hours: int) -> datetime:
     """The oldest file time that a run still looks at."""
-    return as_utc(run_time) - timedelta(hours=hours)
+    return as_utc(run_time_or_now(run_time)) - timedelta(hours=hours)
 
 
 def decode_lines(lines: DataFrame, unknown_label: str = UNKNOWN) -> DataFrame:
@@ -70,7 +70,7 @@ def records(lines: DataFrame, unknown_label: str = UNKNOWN) -> DataFrame:
 
 
 def current_records(
-    lines: DataFrame, run_time: datetime, lookback_hours: int, unknown_label: str = UNKNOWN
+    lines: DataFrame, run_time: datetime | None, lookback_hours: int, unknown_label: str = UNKNOWN
 ) -> DataFrame:
     """The records of the files written within the lookback. Older lines are never parsed."""
     fresh = lines.where(F.col("modified_at") >= lookback_cutoff(run_time, lookback_hours))

@@ -1,11 +1,49 @@
-"""Finding the teams' data versions in a listing of the object store."""
+"""Finding data versions: a store's own, and the teams' in a listing of the object store."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from intentloop.operators import listings
+from intentloop.sources.datasets import SPLITS, DatasetStore
+from intentloop.sources.formats import local_rows
 from intentloop.sources.tables import read_table, read_tables
 
 
+def list_store_versions(spark: SparkSession, store: str) -> DataFrame:
+    """Every data version begun in a store, whether it is complete, and the rows it really holds.
+
+    The newest version has the greatest name and may be half-written. The latest is the one last
+    published. An incomplete version has no counts. Nothing in the store is changed.
+    """
+    datasets = DatasetStore(spark, store)
+    names, latest = datasets.begun(), datasets.find()
+    complete = {v.name: v for v in map(datasets.find, names) if v and datasets.is_complete(v)}
+    states = [
+        {
+            "data_version": name,
+            "is_complete": name in complete,
+            "is_newest": name == names[-1],
+            "is_latest": latest is not None and name == latest.name,
+        }
+        for name in names
+    ]
+    schema = "data_version string, is_complete boolean, is_newest boolean, is_latest boolean"
+    folders = [datasets.location(version, s) for version in complete.values() for s in SPLITS]
+    rows = spark.read.schema("source string").parquet(*folders, recursiveFileLookup=True)
+    steps = F.split(F.col("_metadata.file_path"), "/")
+    counted = {
+        "n_rows": F.lit(True),
+        "feedback_rows": F.col("source") == "feedback",
+        "test_rows": F.element_at(steps, -2) == "split=test",
+    }
+    counts = rows.groupBy(F.element_at(steps, -4).alias("data_version")).agg(
+        *[F.count_if(condition).alias(name) for name, condition in counted.items()]
+    )
+    listed = local_rows(spark, states, schema).join(counts, "data_version", "left")
+    none = F.when(F.col("is_complete"), 0)
+    return listed.withColumns({name: F.coalesce(name, none) for name in counted})
+
+
 def latest_data_version(
     spark: SparkSession, source: str, prefix: str = listings.VERSION_PREFIX
 ) -> DataFrame:

@@ -10,8 +10,8 @@ from intentloop.files import unique_name
 from intentloop.functions.text import text_length
 from intentloop.functions.times import instant, utc_date
 from intentloop.operators import landing
-from intentloop.scratch import store_or_new
-from intentloop.settings import RUN_TIME
+from intentloop.scratch import materialize, store_or_new
+from intentloop.settings import run_time_or_now
 from intentloop.sources.dated import DatedTable
 from intentloop.sources.tables import read_table
 
@@ -34,7 +34,7 @@ def audit_log_files(spark: SparkSession, source: str) -> DataFrame:
 
 
 def merge_landed_logs(
-    spark: SparkSession, source: str, store: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: str, store: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Add the landed predictions that the stored log lacks; return the counts per date and model.
 
@@ -51,7 +51,7 @@ def merge_landed_logs(
         before = log.read()
     parsed = landing.parse_inference(read_table(spark, source, "landing_lines", optional=True))
     incoming = _load(landing.requiring(parsed, "logged_at", "model_name"), store, "inference")
-    log.insert_missing(_dated(incoming), "logged_at", flushed_at=instant(run_time))
+    log.insert_missing(_dated(incoming), "logged_at", flushed_at=instant(run_time_or_now(run_time)))
 
     rows_before, rows_after = F.count_if(~F.col("is_after")), F.count_if("is_after")
     return (
@@ -67,9 +67,15 @@ def merge_landed_logs(
 
 
 def compact_inference_log(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Rewrite the log's small batches as few large files per request date; summarise each date."""
+    """Rewrite the log's small batches as few large files per request date; summarise each date.
+
+    What the store holds and the source lacks, such as merged records, is rewritten along with it.
+    """
     log = stored_log(spark, store_or_new(spark, store))
-    log.replace_dates(_dated(read_table(spark, source, "inference_log")))
+    rows = _dated(read_table(spark, source, "inference_log"))
+    if not log.is_empty():
+        rows = rows.union(materialize(log.read().select(*rows.columns).exceptAll(rows)))
+    log.replace_dates(rows)
     dates = log.read().groupBy("dt")
     return dates.agg(
         F.count("*").alias("n_rows"),

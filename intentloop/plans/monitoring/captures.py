@@ -10,7 +10,7 @@ from intentloop.functions.times import floor_hours, instant, utc_date
 from intentloop.operators import capture, drift, listings, quality
 from intentloop.operators.sizing import settled
 from intentloop.scratch import materialize, store_or_new
-from intentloop.settings import LOOKBACK_HOURS, RUN_TIME, SEED
+from intentloop.settings import LOOKBACK_HOURS, SEED
 from intentloop.sources.dated import DatedTable
 from intentloop.sources.tables import drift_reference, read_table
 
@@ -22,7 +22,7 @@ ENDPOINT = ["endpoint_name"]
 def recent_capture_objects(
     spark: SparkSession,
     source: str,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime | None = None,
     lookback_hours: int = LOOKBACK_HOURS,
 ) -> DataFrame:
     """The capture files changed within the lookback, oldest first, each with a file-safe name."""
@@ -40,20 +40,20 @@ def length_histogram(
     spark: SparkSession,
     source: str,
     reference: str | None = None,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime | None = None,
     lookback_hours: int = LOOKBACK_HOURS,
 ) -> DataFrame:
     """The distributions behind the drift tests: training and current lengths, per endpoint."""
     current = materialize(_current_lengths(spark, source, run_time, lookback_hours))
-    expected = drift.reference_histogram(drift_reference(spark, source, reference))
-    return drift.distributions(current, expected, ENDPOINT)
+    given = drift_reference(spark, source, reference)
+    return drift.distributions(current, drift.reference_histogram(given, True), ENDPOINT)
 
 
 def drift_test_suite(
     spark: SparkSession,
     source: str,
     reference: str | None = None,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime | None = None,
     lookback_hours: int = LOOKBACK_HOURS,
 ) -> DataFrame:
     """The monitor's drift tests for each endpoint; the size of the reference picks the method."""

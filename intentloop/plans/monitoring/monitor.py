@@ -6,6 +6,7 @@ its time and a unique suffix, so it only ever adds folders.
 
 from collections.abc import Sequence
 from datetime import datetime
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 from intentloop import files
 from intentloop.functions.times import as_utc, instant
 from intentloop.operators import capture, drift, quality
+from intentloop.parallel import side_by_side
 from intentloop.plans.monitoring.captures import ENDPOINT
 from intentloop.scratch import materialize, store_or_new
-from intentloop.settings import LOOKBACK_HOURS, RUN_TIME, UNKNOWN
-from intentloop.sources.formats import CSV_OPTIONS, JSON_OPTIONS, no_rows
-from intentloop.sources.tables import drift_reference, read_table
+from intentloop.settings import LOOKBACK_HOURS, UNKNOWN, run_time_or_now
+from intentloop.sources.formats import CSV_OPTIONS, JSON_OPTIONS
+from intentloop.sources.tables import capture_endpoints, drift_reference, read_table
 
 _OPTIONS = {"csv": CSV_OPTIONS, "json": JSON_OPTIONS, "parquet": {}}
 
@@ -28,7 +30,7 @@ def offline_monitor_report(
     store: str | None = None,
     reference: str | None = None,
     model_version: str = "latest",
-    run_time: datetime = RUN_TIME,
+    run_time: datetime | None = None,
     lookback_hours: int = LOOKBACK_HOURS,
     unknown_label: str = UNKNOWN,
 ) -> DataFrame:
@@ -37,28 +39,31 @@ def offline_monitor_report(
     Writes the decoded records (`snapshots`, CSV), the drift statistics and tests (`drift`, JSON),
     the metrics with a line for each predicted class (`metrics`, JSON) and `metric_points`.
     """
+    run_time = run_time_or_now(run_time)
     outputs = _Outputs(store_or_new(spark, store), model_version, run_time)
     expected = drift.reference_histogram(drift_reference(spark, source, reference))
     lines = read_table(spark, source, "capture_lines")
     current = capture.current_records(lines, run_time, lookback_hours, unknown_label)
     records = materialize(current.select(*ENDPOINT, "event_time", "text", "text_len", "pred_label"))
 
-    outputs.write("snapshots", "csv", records, omit=ENDPOINT)
-    tests = outputs.write("drift", "json", _drift_tests(records, expected))
-    endpoints = lines.select(*ENDPOINT).distinct()
-    measured = endpoints.join(_quality(records, unknown_label), ENDPOINT, "left").fillna(0, ["n"])
-    report = drift.with_test_counts(measured, tests, ENDPOINT).withColumns(
+    aggregates = [_tallies(records, unknown_label), _drift_tests(records, expected)]
+    tallies, tests = side_by_side(spark, materialize, aggregates)
+    measured = capture_endpoints(spark, source).join(_quality(tallies), ENDPOINT, "left")
+    report = drift.with_test_counts(measured.fillna(0, ["n"]), tests, ENDPOINT).withColumns(
         {
             "lookback_hours": F.lit(lookback_hours),
             "cutoff_utc": F.lit(capture.lookback_cutoff(run_time, lookback_hours)),
         }
     )
-    metrics = report.unionByName(_class_shares(records), allowMissingColumns=True)
-    metrics = outputs.write("metrics", "json", metrics)
-
-    is_share = F.col("share").isNotNull()
-    report = metrics.where(~is_share).select(*report.columns)
-    outputs.write_points(quality.metric_points(report, metrics.where(is_share)))
+    report, shares = materialize(report), _class_shares(tallies)
+    metrics = report.unionByName(shares, allowMissingColumns=True)
+    writes = [
+        lambda: outputs.write("snapshots", "csv", records, omit=ENDPOINT),
+        lambda: outputs.write("drift", "json", tests),
+        lambda: outputs.write("metrics", "json", metrics),
+        lambda: outputs.write_points(quality.metric_points(report, shares)),
+    ]
+    side_by_side(spark, call, writes)
     return report
 
 
@@ -68,28 +73,32 @@ def monitor_metric_points(
     store: str | None = None,
     reference: str | None = None,
     model_version: str = "latest",
-    run_time: datetime = RUN_TIME,
+    run_time: datetime | None = None,
     lookback_hours: int = LOOKBACK_HOURS,
 ) -> DataFrame:
     """Publish and return only the monitor's metric points, the long form that dashboards read."""
+    run_time = run_time_or_now(run_time)
     outputs = _Outputs(store_or_new(spark, store), model_version, run_time)
     expected = drift.reference_histogram(drift_reference(spark, source, reference))
     lines = read_table(spark, source, "capture_lines")
     current = capture.current_records(lines, run_time, lookback_hours)
     records = materialize(current.select(*ENDPOINT, "text_len", "pred_label"))
-    tests = _drift_tests(records, expected)
-    report = drift.with_test_counts(_quality(records, UNKNOWN), tests, ENDPOINT)
-    return outputs.write_points(quality.metric_points(report, _class_shares(records)))
+    tallies = _tallies(records, UNKNOWN)
+    report = drift.with_test_counts(_quality(tallies), _drift_tests(records, expected), ENDPOINT)
+    return outputs.write_points(materialize(quality.metric_points(report, _class_shares(tallies))))
+
+
+def _tallies(records: DataFrame, unknown_label: str) -> DataFrame:
+    per_label = records.groupBy(*ENDPOINT, "pred_label")
+    return per_label.agg(*quality.tallies(unknown_label=unknown_label))
 
 
-def _quality(records: DataFrame, unknown_label: str) -> DataFrame:
-    tallies = quality.tallies(unknown_label=unknown_label)
-    return quality.with_ratios(records.groupBy(*ENDPOINT).agg(*tallies))
+def _quality(tallies: DataFrame) -> DataFrame:
+    return quality.with_ratios(tallies.groupBy(*ENDPOINT).agg(*quality.summed_tallies()))
 
 
-def _class_shares(records: DataFrame) -> DataFrame:
-    counts = records.groupBy(*ENDPOINT, "pred_label").agg(F.count("*").alias("n"))
-    return quality.with_shares(counts, ENDPOINT)
+def _class_shares(tallies: DataFrame) -> DataFrame:
+    return quality.with_shares(tallies.select(*ENDPOINT, "pred_label", "n"), ENDPOINT)
 
 
 def _drift_tests(records: DataFrame, expected: DataFrame) -> DataFrame:
@@ -106,10 +115,8 @@ class _Outputs:
         self.run_time = run_time
         self.run = f"{as_utc(run_time):%Y%m%d-%H%M%S}-{files.unique_name()[:8]}"
 
-    def write(
-        self, name: str, file_format: str, rows: DataFrame, omit: Sequence[str] = ()
-    ) -> DataFrame:
-        """File the rows by endpoint, model version and run, and return them as written."""
+    def write(self, name: str, file_format: str, rows: DataFrame, omit: Sequence[str] = ()) -> None:
+        """File the rows by endpoint, model version and run."""
         path, options = f"{self.store}/monitoring/{name}", _OPTIONS[file_format]
         folders = {
             "endpoint": F.col("endpoint_name"),
@@ -118,13 +125,9 @@ class _Outputs:
         }
         filed = rows.withColumns(folders).drop(*omit)
         filed.write.save(path, file_format, "append", list(folders), **options)
-        spark, schema = rows.sparkSession, filed.drop(*folders).schema.toDDL()
-        own_folders = f"{path}/*/*/run={self.run}"
-        if not files.matching(spark, own_folders):
-            return no_rows(spark, schema)
-        return spark.read.load(own_folders, file_format, schema, **options)
 
     def write_points(self, points: DataFrame) -> DataFrame:
-        """Append the run's points to the table of metrics."""
+        """Append the run's points to the table of metrics, and return them with their time."""
         measured = points.withColumn("measured_at", instant(self.run_time))
-        return self.write("metric_points", "parquet", measured)
+        self.write("metric_points", "parquet", measured)
+        return measured

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from intentloop.functions.times import instant
 from intentloop.operators import promotion, registry
 from intentloop.scratch import materialize, store_or_new
-from intentloop.settings import QUALITY_GATE, RUN_TIME
+from intentloop.settings import QUALITY_GATE, run_time_or_now
 from intentloop.sources.batches import AppendTable
 from intentloop.sources.tables import read_tables, tracker_with_history
 
@@ -22,7 +22,7 @@ def register_passing_runs(
     source: str,
     store: str | None = None,
     min_f1: float = QUALITY_GATE,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Register the waiting runs that reach the weighted-F1 gate as challengers in Staging.
 
@@ -33,7 +33,8 @@ def register_passing_runs(
     runs = tracker.runs.read()
     judged = materialize(promotion.gate_runs(runs, tracker.versions.read(), min_f1))
     tracker.runs.write(judged.select(*runs.columns))
-    tracker.versions.write(promotion.as_challengers(judged.where("registered"), instant(run_time)))
+    created_at = instant(run_time_or_now(run_time))
+    tracker.versions.write(promotion.as_challengers(judged.where("registered"), created_at))
     stage = F.when(F.col("registered"), registry.STAGING).alias("stage")
     return judged.select("run_id", "model_name", "f1_weighted", "registered", "version", stage)
 
@@ -62,7 +63,7 @@ def deployment_plan(
     aliases: Sequence[str] = registry.CHAMPION_ALIASES,
     stages: Sequence[str] = registry.CHAMPION_STAGES,
     tag: str = registry.CHAMPION_TAG,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Record and return what to deploy: each champion with its run name and safe resource names.
 
@@ -70,7 +71,7 @@ def deployment_plan(
     """
     versions, runs = read_tables(spark, source, "model_versions", "tracking_runs")
     champions = registry.champions(versions, aliases, stages, tag)
-    plan = registry.deployments(champions, runs, instant(run_time))
+    plan = registry.deployments(champions, runs, instant(run_time_or_now(run_time)))
     path = f"{store_or_new(spark, store)}/tracking/deployments"
     recorded = AppendTable(spark, path, plan.schema.toDDL()).write(plan)
     if undecided := recorded.where(F.isnull("version")).count():

@@ -24,6 +24,11 @@ def store_or_new(spark: SparkSession, store: str | None) -> str:
     return store.rstrip("/") if store else f"{shared_folder(spark)}/stores/{files.unique_name()}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder in the shared one, which is removed when the application ends."""
+    return files.temporary_folder(spark, f"{shared_folder(spark)}/intermediate")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a table in the shared folder and read it back.
 
@@ -31,6 +36,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     removed when the application ends.
     """
     spark = rows.sparkSession
-    path = files.temporary_folder(spark, f"{shared_folder(spark)}/intermediate")
+    path = scratch_folder(spark)
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

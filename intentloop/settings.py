@@ -1,5 +1,6 @@
 """Defaults shared by the jobs."""
 
+import os
 from datetime import UTC, datetime
 
 # Seeds every split and sample, so that a rerun picks the same rows.
@@ -18,6 +19,12 @@ LOOKBACK_HOURS = 24
 # The experiment and registered model that training jobs write to.
 MODEL_NAME = "frontline"
 
-# The instant that time windows are measured from when a caller names none. No window reads the
-# clock, so results can be reproduced; the command line passes the current time.
-RUN_TIME = datetime(2025, 7, 1, tzinfo=UTC)
+
+def run_time_or_now(run_time: datetime | None) -> datetime:
+    """The instant that a job's time windows are measured from.
+
+    If the caller names none it is the present, or the ISO time in the environment variable
+    `INTENTLOOP_NOW`, by which a whole set of jobs can be replayed as of a past moment.
+    """
+    pinned = os.environ.get("INTENTLOOP_NOW")
+    return run_time or (datetime.fromisoformat(pinned) if pinned else datetime.now(UTC))

@@ -5,7 +5,7 @@ batch therefore appears whole or not at all, and a batch written again after a r
 Nothing is overwritten or removed. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -16,6 +16,9 @@ from intentloop import files
 from intentloop.operators.ordering import last_per_key
 from intentloop.sources.formats import no_rows
 
+# Folders lie on nested shelves of so many batches. Shelves that a fold has covered are not listed.
+_SHELF_SIZES = (1 << 16, 1 << 8)
+
 
 class _Folder(NamedTuple):
     first: int
@@ -29,21 +32,36 @@ class AppendTable:
     Every `fold_every` batches are folded into one folder, and so are that many folded folders.
     Readers thus open few folders and each row is rewritten only a few times. Batch 0, the place
     for a large initial load, is never rewritten.
+
+    With `filed_by`, each folder has a subfolder per value of those columns, sorted by `sorted_by`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, fold_every: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        fold_every: int = 16,
+        filed_by: Sequence[str] = (),
+        sorted_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.fold_every = fold_every
+        self.filed_by = filed_by
+        self.sorted_by = sorted_by
 
     def is_new(self) -> bool:
         """Whether no batch has been written yet."""
         return not self._folders()
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the batch of the given number."""
-        return self._read(self._folders(before))
+    def read(self, before: int | None = None, only: Iterable[tuple] | None = None) -> DataFrame:
+        """The table as it is now, or as it was before the batch of the given number.
+
+        `only` lists values of the `filed_by` columns; the files of other values are not touched.
+        """
+        return self._read(self._folders(before), only)
 
     def write(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Add a batch, by default under the next free number, and return it as written."""
@@ -56,31 +74,52 @@ class AppendTable:
         return rows
 
     def _write(self, rows: DataFrame, first: int, last: int) -> _Folder:
-        path = f"{self.path}/{first:010d}-{last:010d}-{files.unique_name()}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        shelves = "/".join(f"{last - last % size:010d}" for size in _SHELF_SIZES)
+        path = f"{self.path}/{shelves}/{first:010d}-{last:010d}-{files.unique_name()}"
+        if self.filed_by:
+            rows = rows.hint("rebalance", *self.filed_by)
+            rows = rows.sortWithinPartitions(*self.filed_by, *self.sorted_by)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(*self.filed_by).parquet(path)
         return _Folder(first, last, path)
 
-    def _read(self, folders: Sequence[_Folder]) -> DataFrame:
-        parts = [self.spark.read.schema(self.schema).parquet(folder.path) for folder in folders]
+    def _read(self, folders: Sequence[_Folder], only: Iterable[tuple] | None = None) -> DataFrame:
+        places = ["/".join(map("{}={}".format, self.filed_by, values)) for values in only or ()]
+        parts = []
+        for folder in folders:
+            paths = [folder.path]
+            if only is not None:
+                paths = [f"{folder.path}/{place}" for place in places]
+                paths = [path for path in paths if files.exists(self.spark, path)]
+            if paths:
+                reader = self.spark.read.schema(self.schema).option("basePath", folder.path)
+                parts.append(reader.parquet(*paths).withColumn("_batch", F.lit(folder.last)))
         if len(parts) <= 1:
-            return parts[0] if parts else no_rows(self.spark, self.schema)
-        numbered = [
-            part.withColumn("_batch", F.lit(folder.last)) for part, folder in zip(parts, folders)
-        ]
-        return self._combine(reduce(DataFrame.unionByName, numbered)).drop("_batch")
+            return parts[0].drop("_batch") if parts else no_rows(self.spark, self.schema)
+        return self._combine(reduce(DataFrame.unionByName, parts)).drop("_batch")
 
     def _folders(self, before: int | None = None) -> list[_Folder]:
         """The fewest complete folders that hold each batch once, newest first."""
-        found = []
-        for path in files.matching(self.spark, f"{self.path}/[0-9]*-*-*"):
-            first, last, _ = path.rpartition("/")[2].split("-")
-            found.append(_Folder(int(first), int(last), path))
         chosen = []
-        for folder in sorted(found, key=lambda folder: (-folder.last, folder.first)):
-            is_needed = before is None or folder.last < before
-            if is_needed and files.exists(self.spark, f"{folder.path}/_SUCCESS"):
-                chosen.append(folder)
-                before = folder.first
+
+        def is_needed(number: int) -> bool:
+            limit = chosen[-1].first if chosen else before
+            return limit is None or number < limit
+
+        def search(parent: str, depth: int) -> None:
+            paths = files.matching(self.spark, f"{parent}/[0-9]*")
+            names = [path.rpartition("/")[2].split("-") for path in paths]
+            if depth < len(_SHELF_SIZES):
+                for path, name in reversed(list(zip(paths, names))):
+                    if is_needed(int(name[0])):
+                        search(path, depth + 1)
+                return
+            found = [_Folder(int(name[0]), int(name[1]), path) for path, name in zip(paths, names)]
+            for folder in sorted(found, key=lambda folder: (-folder.last, folder.first)):
+                if is_needed(folder.last) and files.exists(self.spark, f"{folder.path}/_SUCCESS"):
+                    chosen.append(folder)
+
+        search(self.path, 0)
         return chosen
 
     def _fold_through(self, last: int) -> None:
@@ -109,9 +148,9 @@ class KeyedTable(AppendTable):
         schema: str,
         key: Sequence[str],
         order: Sequence[str] = (),
-        fold_every: int = 16,
+        **layout,
     ):
-        super().__init__(spark, path, schema, fold_every)
+        super().__init__(spark, path, schema, **layout)
         self.key = key
         self.order = order
 

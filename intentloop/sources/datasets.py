@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from intentloop import files
 from intentloop.functions.times import as_utc
 from intentloop.operators.listings import VERSION_PREFIX
+from intentloop.settings import run_time_or_now
 
 logger = logging.getLogger(__name__)
 
@@ -45,9 +46,10 @@ def version_name(run_time: datetime) -> str:
     return as_utc(run_time).strftime("%Y-%m-%d_%H-%M-%S")
 
 
-def keyed_version_name(run_time: datetime, suffix: str = "abc123") -> str:
-    """A version name that ends in a data key, by which the run that trained on it can be found."""
-    return f"{VERSION_PREFIX}{as_utc(run_time):%Y-%m-%d-%H-%M-%S}-{suffix}"
+def new_run_id(run_time: datetime | None) -> str:
+    """A new version name that sorts by time and ends in a data key, by which runs are found."""
+    moment = as_utc(run_time_or_now(run_time))
+    return f"{VERSION_PREFIX}{moment:%Y-%m-%d-%H-%M-%S}-{files.unique_name()[:6]}"
 
 
 class DatasetStore:
@@ -72,6 +74,21 @@ class DatasetStore:
             raise FileNotFoundError(f"no data version '{name or LATEST}' in {self.root}")
         return version
 
+    def begun(self) -> list[str]:
+        """The names of all versions that were ever being written, published or not, in order."""
+        folders = files.matching(self.spark, f"{self.root}/runs/*")
+        return [path.rpartition("/")[2] for path in folders]
+
+    def newest(self) -> str:
+        """The greatest of the names that were begun; it is an error if there is none."""
+        if not (names := self.begun()):
+            raise FileNotFoundError(f"no data version in {self.root}")
+        return names[-1]
+
+    def is_complete(self, version: DatasetVersion) -> bool:
+        """Whether both splits are still there."""
+        return all(files.holds_data(self.spark, self.location(version, split)) for split in SPLITS)
+
     def location(self, version: DatasetVersion, split: str) -> str:
         """The Parquet folder of one split."""
         return f"{self.root}/{version.folder}/split={split}"

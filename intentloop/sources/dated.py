@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intentloop import files
+from intentloop.operators.joins import lookup
 from intentloop.operators.salting import lanes_per_key, own_lane
-from intentloop.operators.sizing import estimated_bytes, is_small, shuffle_partitions
+from intentloop.operators.sizing import estimated_bytes, shuffle_partitions
 from intentloop.sources.formats import no_rows
 
 _SMALLEST_FILE_BYTES = 8 << 20
@@ -57,11 +58,18 @@ class DatedTable:
             tagged = tagged.unionByName(stored.withColumn("stored", F.lit(True)))
         distinct = tagged.groupBy(*rows.columns).agg(F.max("stored").alias("stored"))
         missing = distinct.where(~F.col("stored")).drop("stored").withColumns(stamps)
-        missing.hint("rebalance", "dt").write.partitionBy("dt").mode("append").parquet(self.path)
+        in_order = missing.hint("rebalance", "dt").sortWithinPartitions("dt", time)
+        in_order.write.partitionBy("dt").mode("append").parquet(self.path)
 
     def _contemporaries(self, rows: DataFrame, time: str) -> DataFrame:
-        """The stored rows of the same dates as `rows`; if those are few, of the same times."""
-        times = rows.select("dt", time)
-        dates = [row.dt for row in times.select("dt").distinct().collect()]
-        stored = self.read().where(F.col("dt").isin(dates))
-        return stored.join(times, time, "left_semi") if is_small(times) else stored
+        """The stored rows with the time of one of `rows`.
+
+        Of each of their dates, only the stretch between their first and last time is read.
+        """
+        micros = F.unix_micros(time)
+        stretches = [
+            f"dt = DATE '{dt}' AND {time} BETWEEN timestamp_micros({a}) AND timestamp_micros({b})"
+            for dt, a, b in rows.groupBy("dt").agg(F.min(micros), F.max(micros)).dropna().collect()
+        ]
+        stored = self.read().where(" OR ".join(stretches) or "false")
+        return lookup(stored, rows.select(time).distinct(), [time], "left_semi")

@@ -1,8 +1,9 @@
 """The JSON-lines logs that streams append to."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.types import StructType
 
 from intentloop import files
 from intentloop.sources.formats import JSON_OPTIONS, no_rows
@@ -29,8 +30,19 @@ class Journal:
 
     def read(self, schema: str, status: str = "accepted") -> DataFrame:
         """The columns of `schema` for the accepted rows, or for the rejected ones."""
-        nothing = no_rows(self.spark, schema)
         if not files.holds_data(self.spark, self.path):
-            return nothing
-        reader = self.spark.read.schema(f"{schema}, status string").options(**JSON_OPTIONS)
-        return reader.json(self.path).where(F.col("status") == status).select(*nothing.columns)
+            return no_rows(self.spark, schema)
+        return self._opened(self.spark.read, schema, status)
+
+    def follow(self, schema: str, **options: object) -> DataFrame:
+        """The accepted rows, present and future, as a stream. The folder is made if need be."""
+        files.make_folder(self.spark, self.path)
+        return self._opened(self.spark.readStream.options(**options), schema, "accepted")
+
+    def _opened(self, reader: DataFrameReader | DataStreamReader, schema: str, status: str):
+        fields = StructType.fromDDL(schema)
+        # The folder columns come last, in their order, also while there are no folders yet.
+        stored = StructType([field for field in fields if field.name != "dt"])
+        stored = stored.add("status", "string").add("dt", "date")
+        rows = reader.schema(stored).options(**JSON_OPTIONS).json(self.path)
+        return rows.where(F.col("status") == status).select(*fields.names)

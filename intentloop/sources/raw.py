@@ -13,101 +13,133 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intentloop import files, schemas
+from intentloop.functions.times import utc_date
 from intentloop.operators import landing
 from intentloop.operators.listings import CAPTURE_FOLDER
 from intentloop.sources import journal
-from intentloop.sources.formats import no_rows, read_label_list
+from intentloop.sources.formats import local_rows, no_rows, read_label_list
 from intentloop.sources.golden import GOLDEN_FOLDER, read_golden
 
 LABEL_LIST = "data/raw/labels.json"
 CONSOLE_FOLDER = "data/console"
 
-
-def derive_table(spark: SparkSession, store: str, name: str) -> DataFrame | None:
-    """The table of that name, or None if the store has no files to derive it from."""
-    reader, *places = _READERS.get(name, (None,))
-    if any(files.exists(spark, f"{store}/{place}") for place in places):
-        return reader(spark, store)
-    return None
-
-
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file below a folder. A filter on `modified_at` skips whole files."""
-    if not files.exists(spark, folder):
-        return no_rows(spark, "object_uri string, modified_at timestamp, raw_line string")
-    return spark.read.text(folder, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("object_uri"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("raw_line"),
-    )
+# The places of which at least one must exist for each table, and the tables that can be followed.
+_PLACES = {
+    "golden_texts": [GOLDEN_FOLDER],
+    "intent_labels": [LABEL_LIST],
+    "landing_lines": [landing.LOGS_FOLDER],
+    "inference_log": [landing.LOGS_FOLDER, journal.FOLDER],
+    "corrections": [landing.LOGS_FOLDER, journal.FOLDER],
+    "capture_lines": [CAPTURE_FOLDER],
+    "console_lines": [CONSOLE_FOLDER],
+    "store_objects": ["data"],
+}
+_GROWING = ("inference_log", "corrections", "capture_lines")
+_LINES = "line_id bigint, object_uri string, modified_at timestamp, raw_line string"
+
+
+class RawFiles:
+    """A store's raw files, as they are now or, given `stream_options`, as they arrive.
+
+    A stream cannot start on a folder that is missing, so following files makes their folders.
+    """
+
+    def __init__(self, spark: SparkSession, store: str, stream_options: dict | None = None):
+        self.spark = spark
+        self.store = store
+        self.stream_options = stream_options
+
+    def table(self, name: str) -> DataFrame | None:
+        """The table of that name, or None if the store has no files to derive it from."""
+        if self.stream_options is not None and name not in _GROWING:
+            return None
+        places = [f"{self.store}/{place}" for place in _PLACES.get(name, ())]
+        if any(files.exists(self.spark, place) for place in places):
+            return getattr(self, f"_{name}")()
+        return None
+
+    def parsed_log(self, kind: str) -> DataFrame:
+        """The lines of the 'inference' or 'corrections' files, each with its `problem`, if any."""
+        lines = self._landing_lines(kind)
+        if kind == "inference":
+            return landing.requiring(landing.parse_inference(lines), "logged_at", "model_name")
+        # Streams go by time, whereas a training set can do without it.
+        required = ["ingested_at"] if lines.isStreaming else []
+        return landing.requiring(landing.parse_corrections(lines), *required)
+
+    def endpoints(self) -> DataFrame:
+        """The endpoints that have a capture folder; no file is listed or opened for this."""
+        folders = files.matching(self.spark, f"{self.store}/{CAPTURE_FOLDER}/[!_.]*")
+        names = [{"endpoint_name": path.rpartition("/")[2]} for path in folders]
+        return local_rows(self.spark, names, "endpoint_name string")
+
+    def _lines(self, place: str) -> DataFrame:
+        """Every line of every file below a folder. A filter on `modified_at` skips whole files."""
+        folder = f"{self.store}/{place}"
+        if self.stream_options is not None:
+            files.make_folder(self.spark, folder)
+            reader, number = self.spark.readStream.options(**self.stream_options), F.lit(None)
+        elif files.exists(self.spark, folder):
+            reader, number = self.spark.read, F.monotonically_increasing_id()
+        else:
+            return no_rows(self.spark, _LINES)
+        return reader.text(folder, recursiveFileLookup=True).select(
+            number.cast("bigint").alias("line_id"),
+            F.col("_metadata.file_path").alias("object_uri"),
+            F.col("_metadata.file_modification_time").alias("modified_at"),
+            F.col("value").alias("raw_line"),
+        )
+
+    def _journal(self, name: str, schema: str) -> DataFrame:
+        log = journal.Journal(self.spark, self.store, name)
+        if self.stream_options is None:
+            return log.read(schema)
+        return log.follow(schema, **self.stream_options)
+
+    def _golden_texts(self) -> DataFrame:
+        return read_golden(self.spark, self.store)
+
+    def _intent_labels(self) -> DataFrame:
+        return read_label_list(self.spark, f"{self.store}/{LABEL_LIST}")
+
+    def _landing_lines(self, kind: str = "") -> DataFrame:
+        lines = self._lines(f"{landing.LOGS_FOLDER}/{kind}")
+        path = F.concat(F.lit(f"{landing.LOGS_FOLDER}/"), _below(landing.LOGS_FOLDER))
+        return lines.select("line_id", path.alias("file_path"), "raw_line")
+
+    def _inference_log(self) -> DataFrame:
+        log = landing.good_records(self.parsed_log("inference"))
+        log = log.withColumn("dt", utc_date("logged_at"))
+        for name in (journal.PREDICTIONS, journal.SCORED_TICKETS):
+            log = log.unionByName(self._journal(name, f"{schemas.PREDICTION}, dt date"))
+        return log.withColumn("flushed_at", F.col("logged_at"))
+
+    def _corrections(self) -> DataFrame:
+        parsed = self.parsed_log("corrections")
+        landed = landing.good_records(parsed).withColumnRenamed("true_category", "category")
+        unlabelled = parsed.where(F.col("problem") == "no_true_category")
+        if not parsed.isStreaming and landed.isEmpty() and not unlabelled.isEmpty():
+            raise ValueError("the corrections have neither corrected_category nor category")
+        streamed = self._journal(journal.CORRECTIONS, schemas.TABLES["corrections"])
+        return streamed.unionByName(landed, allowMissingColumns=True)
+
+    def _capture_lines(self) -> DataFrame:
+        folder = F.substring_index(_below(CAPTURE_FOLDER), "/", 1)
+        endpoint = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+        return self._lines(CAPTURE_FOLDER).withColumn("endpoint_name", endpoint)
+
+    def _console_lines(self) -> DataFrame:
+        job = F.substring_index("object_uri", "/", -1).alias("job_name")
+        return self._lines(CONSOLE_FOLDER).select("line_id", job, "raw_line")
+
+    def _store_objects(self) -> DataFrame:
+        listing = self.spark.read.load(f"{self.store}/data", "binaryFile", recursiveFileLookup=True)
+        return listing.select(
+            F.regexp_replace("path", "^s3[an]:", "s3:").alias("object_uri"),
+            F.col("modificationTime").alias("modified_at"),
+            F.col("length").alias("size_bytes"),
+        )
 
 
 def _below(folder: str) -> Column:
     return F.substring_index("object_uri", f"/{folder}/", -1)
-
-
-def _line_id() -> Column:
-    return F.monotonically_increasing_id().alias("line_id")
-
-
-def _intent_labels(spark: SparkSession, store: str) -> DataFrame:
-    return read_label_list(spark, f"{store}/{LABEL_LIST}")
-
-
-def _landing_lines(spark: SparkSession, store: str, kind: str = "") -> DataFrame:
-    lines = _lines(spark, f"{store}/{landing.LOGS_FOLDER}/{kind}")
-    path = F.concat(F.lit(f"{landing.LOGS_FOLDER}/"), _below(landing.LOGS_FOLDER))
-    return lines.select(_line_id(), path.alias("file_path"), "raw_line")
-
-
-def _inference_log(spark: SparkSession, store: str) -> DataFrame:
-    parsed = landing.parse_inference(_landing_lines(spark, store, "inference"))
-    log = landing.good_records(landing.requiring(parsed, "logged_at", "model_name"))
-    for name in (journal.PREDICTIONS, journal.SCORED_TICKETS):
-        log = log.unionByName(journal.Journal(spark, store, name).read(schemas.PREDICTION))
-    return log.withColumn("flushed_at", F.col("logged_at"))
-
-
-def _corrections(spark: SparkSession, store: str) -> DataFrame:
-    parsed = landing.parse_corrections(_landing_lines(spark, store, "corrections"))
-    landed = landing.good_records(parsed).withColumnRenamed("true_category", "category")
-    if landed.isEmpty() and not parsed.where(F.col("problem") == "no_true_category").isEmpty():
-        raise ValueError("the corrections have neither corrected_category nor category")
-    streamed = journal.Journal(spark, store, journal.CORRECTIONS)
-    return streamed.read(schemas.TABLES["corrections"]).unionByName(
-        landed, allowMissingColumns=True
-    )
-
-
-def _capture_lines(spark: SparkSession, store: str) -> DataFrame:
-    # A running number would stop filters on the file time from reaching the file listing.
-    line_id = F.xxhash64("object_uri", "raw_line").alias("line_id")
-    endpoint = F.substring_index(_below(CAPTURE_FOLDER), "/", 1).alias("endpoint_name")
-    return _lines(spark, f"{store}/{CAPTURE_FOLDER}").select(line_id, endpoint, "*")
-
-
-def _console_lines(spark: SparkSession, store: str) -> DataFrame:
-    job = F.substring_index("object_uri", "/", -1).alias("job_name")
-    return _lines(spark, f"{store}/{CONSOLE_FOLDER}").select(_line_id(), job, "raw_line")
-
-
-def _store_objects(spark: SparkSession, store: str) -> DataFrame:
-    listing = spark.read.load(f"{store}/data", format="binaryFile", recursiveFileLookup=True)
-    return listing.select(
-        F.regexp_replace("path", "^s3[an]:", "s3:").alias("object_uri"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-    )
-
-
-# Each table's reader, and the places of which at least one must exist.
-_READERS = {
-    "golden_texts": (read_golden, GOLDEN_FOLDER),
-    "intent_labels": (_intent_labels, LABEL_LIST),
-    "landing_lines": (_landing_lines, landing.LOGS_FOLDER),
-    "inference_log": (_inference_log, landing.LOGS_FOLDER, journal.FOLDER),
-    "corrections": (_corrections, landing.LOGS_FOLDER, journal.FOLDER),
-    "capture_lines": (_capture_lines, CAPTURE_FOLDER),
-    "console_lines": (_console_lines, CONSOLE_FOLDER),
-    "store_objects": (_store_objects, "data"),
-}

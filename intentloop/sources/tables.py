@@ -13,8 +13,8 @@ from intentloop import files, schemas
 from intentloop.functions.records import true_label
 from intentloop.operators.examples import labelled
 from intentloop.operators.sizing import on_all_cores
-from intentloop.sources import raw
 from intentloop.sources.formats import no_rows, read_data_file
+from intentloop.sources.raw import RawFiles
 from intentloop.sources.tracking import Tracker
 
 logger = logging.getLogger(__name__)
@@ -24,11 +24,14 @@ _BYTES_PER_BATCH = 1 << 40
 
 
 def read_table(spark: SparkSession, source: str, name: str, optional: bool = False) -> DataFrame:
-    """A table with its declared schema. A missing one is an error, or empty if `optional`."""
+    """A table with its declared schema. A missing one is an error, or empty if `optional`.
+
+    A log that is stored by date also has the column `dt`, a filter on which skips whole folders.
+    """
     path = f"{source}/{name}.parquet"
     if files.exists(spark, path):
         return spark.read.schema(schemas.TABLES[name]).parquet(path)
-    if (derived := raw.derive_table(spark, source, name)) is not None:
+    if (derived := RawFiles(spark, source).table(name)) is not None:
         return derived
     tracker = Tracker(spark, source)
     tracked = {"tracking_runs": tracker.runs, "model_versions": tracker.versions}
@@ -57,6 +60,13 @@ def drift_reference(spark: SparkSession, source: str, path: str | None = None) -
     return read_table(spark, source, "golden_texts").where(F.col("split") == "train")
 
 
+def capture_endpoints(spark: SparkSession, source: str) -> DataFrame:
+    """Every `endpoint_name` that has captured traffic, found without reading the traffic."""
+    if not files.exists(spark, f"{source}/capture_lines.parquet"):
+        return RawFiles(spark, source).endpoints()
+    return read_table(spark, source, "capture_lines").select("endpoint_name").distinct()
+
+
 def log_and_corrections(spark: SparkSession, source: str) -> list[DataFrame]:
     """The two tables that feedback is made of."""
     return read_tables(spark, source, "inference_log", "corrections")
@@ -74,10 +84,12 @@ def read_optional_feedback(spark: SparkSession, source: str) -> list[DataFrame]:
 
 
 def stream_table(spark: SparkSession, source: str, name: str, **options: object) -> DataFrame:
-    """A Parquet table as a stream of its files, present and future, with its declared schema."""
+    """A table as a stream of its files, present and future, with its declared schema."""
     path = f"{source}/{name}.parquet"
     if not files.exists(spark, path):
-        raise FileNotFoundError(f"{source} has no table {name}")
+        if (followed := RawFiles(spark, source, options).table(name)) is None:
+            raise FileNotFoundError(f"{source} has no table {name}")
+        return followed
     if files.is_file(spark, path):
         # The file source refuses a single file, but takes a pattern that matches only that file.
         path = f"{source}/{{{name}.parquet}}"

@@ -1,6 +1,7 @@
 """Streams that keep tables current as corrections arrive."""
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,11 +12,13 @@ from intentloop.functions.times import utc_date
 from intentloop.operators import feedback
 from intentloop.operators.examples import labelled
 from intentloop.operators.ordering import last_per_key
-from intentloop.scratch import store_or_new
-from intentloop.sources.batches import KeyedTable
+from intentloop.operators.sizing import estimated_bytes
+from intentloop.scratch import scratch_folder, store_or_new
+from intentloop.sources.batches import AppendTable, KeyedTable
 from intentloop.sources.tables import read_table, stream_table
 from intentloop.streaming.runner import run
 
+_BYTES_PER_BUCKET = 32 << 20
 _SERVED_VERSION = ["model_name", "model_version"]
 _SERVED_DAY = [*_SERVED_VERSION, "dt"]
 _ACCURACY = (
@@ -33,24 +36,23 @@ def stream_live_accuracy(
     """Keep each model version's daily and running accuracy current as corrections arrive.
 
     Corrections are matched with the stored inference log and count on the day they were ingested.
+    The log is read once per start, into counts that are filed by a hash of the request id, and a
+    batch opens only the files of its own ids.
     """
     store = store_or_new(spark, store)
     report = KeyedTable(spark, f"{store}/monitoring/live_accuracy", _ACCURACY, _SERVED_DAY)
+    answers = cache(lambda: _AnswersById(read_table(spark, source, "inference_log")))
 
     def add_pairs(batch: DataFrame, number: int) -> None:
-        log = read_table(spark, source, "inference_log").select(
-            "request_id",
-            "model_name",
-            or_unknown("model_version").alias("model_version"),
-            "predicted_category",
-        )
-        pairs = feedback.counted_pairs(log, batch, ["dt"])
-        report.write(_updated_accuracy(report.read(before=number), pairs), number)
+        votes = feedback.counted_labels(batch).persist()
+        try:
+            pairs = feedback.paired_counts(answers().of(votes), votes)
+            report.write(_updated_accuracy(report.read(before=number), pairs), number)
+        finally:
+            votes.unpersist()
 
     corrections = stream_table(spark, source, "corrections")
-    labels = corrections.select(
-        "request_id", true_label(corrections).alias("category"), utc_date("ingested_at").alias("dt")
-    )
+    labels = feedback.labels(corrections.withColumn("dt", utc_date("ingested_at")), ["dt"])
     run(spark, labels.writeStream.foreachBatch(add_pairs), store, "live_accuracy", until)
     return report.read()
 
@@ -95,6 +97,30 @@ def stream_training_set_upsert(
     return table.read()
 
 
+class _AnswersById:
+    """How often each model version gave each answer to each request id."""
+
+    def __init__(self, log: DataFrame):
+        version = or_unknown("model_version").alias("model_version")
+        served = log.select("request_id", "model_name", version, "predicted_category")
+        buckets = 1 + estimated_bytes(served) // _BYTES_PER_BUCKET
+        self.bucket = F.pmod(F.hash("request_id"), F.lit(buckets))
+        counts = served.dropna(subset="request_id").groupBy(*served.columns).count()
+        counts = counts.withColumnRenamed("count", "n_requests").withColumn("bucket", self.bucket)
+        self.table = AppendTable(
+            log.sparkSession,
+            scratch_folder(log.sparkSession),
+            counts.schema.toDDL(),
+            filed_by=["bucket"],
+            sorted_by=["request_id"],
+        )
+        self.table.write(counts)
+
+    def of(self, ids: DataFrame) -> DataFrame:
+        """The counts in the files that can hold a `request_id` of the rows."""
+        return self.table.read(only=ids.select(self.bucket).distinct().collect()).drop("bucket")
+
+
 def _updated_accuracy(report: DataFrame, new_pairs: DataFrame) -> DataFrame:
     """The report rows that new pairs change: their own days, and the version's later ones."""
     added = new_pairs.select(

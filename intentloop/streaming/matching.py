@@ -1,40 +1,45 @@
 """Matching the streams of predictions and corrections into weighted training examples."""
 
+import math
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intentloop.functions.times import add_hours, utc_date, week_start
+from intentloop.functions.times import add_hours, hours_between, utc_date, week_start
 from intentloop.operators import feedback
 from intentloop.operators.joins import match
 from intentloop.operators.salting import every_lane, own_lane
+from intentloop.parallel import side_by_side
 from intentloop.scratch import store_or_new
 from intentloop.sources.batches import AppendTable
 from intentloop.sources.tables import stream_table
-from intentloop.streaming.runner import run
+from intentloop.streaming.runner import STATE_ON_DISK, run
 
 # A correction belongs to a request from one hour before it, to allow for clock skew, until seven
 # days after it.
 EARLIEST_CORRECTION_HOURS = -1
 LATEST_CORRECTION_HOURS = 7 * 24
 
+# How long after a request its log row may be flushed and still count as timely.
+MAX_LATE_HOURS = 24
+
 # What some clients send in place of a request id of their own.
 PLACEHOLDER_IDS = ("00000000-0000-0000-0000-000000000000",)
 
 _LANES_PER_BUSY_ID = 256
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    )
-}
 _EXAMPLE = (
     "request_id string, logged_at timestamp, ingested_at timestamp, text string, category string, "
-    "is_misclassified boolean, sample_weight double"
+    "is_misclassified boolean, sample_weight double, model_name string"
 )
 
 
+def feedback_table(spark: SparkSession, store: str) -> AppendTable:
+    """The examples that `stream_feedback_join` has appended, each with its `model_name`."""
+    return AppendTable(spark, f"{store}/data/feedback/examples", _EXAMPLE)
+
+
 def stream_feedback_join(
     spark: SparkSession,
     source: str,
@@ -44,82 +49,113 @@ def stream_feedback_join(
     """Match predictions with corrections however late either arrives; return the examples.
 
     No match may be lost to arrival order, so a stream-stream join could never expire its state.
-    Arrivals are kept in a table instead, and each batch is joined with the dates of that table
-    within its reach. A match is emitted by the batch that brings the later of its two rows.
+    Arrivals are kept in a table instead, by side and date and sorted by id, and a batch opens only
+    the dates that its own rows can reach. It emits the matches of which it brings the later row.
     """
     store = store_or_new(spark, store)
-    requests, labels = _requests_and_labels(spark, source)
-    both = requests.unionByName(labels, allowMissingColumns=True)
-    both = both.withColumn("dt", utc_date(F.coalesce("logged_at", "ingested_at")))
-    arrivals = AppendTable(spark, f"{store}/data/feedback/arrivals", both.schema.toDDL())
-    examples = AppendTable(spark, f"{store}/data/feedback/examples", _EXAMPLE)
+    requests = _requests(stream_table(spark, source, "inference_log"))
+    labels = _labels(spark, source)
+    both = requests.unionByName(labels, allowMissingColumns=True).withColumns(
+        {
+            "side": F.when(F.isnull("true_category"), "request").otherwise("label"),
+            "dt": utc_date(F.coalesce("logged_at", "ingested_at")),
+        }
+    )
+    layout = {"filed_by": ["side", "dt"], "sorted_by": ["request_id"]}
+    arrivals = AppendTable(spark, f"{store}/data/feedback/arrivals", both.schema.toDDL(), **layout)
+    examples = feedback_table(spark, store)
 
     def matches(with_requests: DataFrame, with_labels: DataFrame) -> DataFrame:
         return _match_by_week(
-            with_requests.where(F.col("logged_at").isNotNull()).select(*requests.columns),
-            with_labels.where(F.col("ingested_at").isNotNull()).select(*labels.columns),
+            with_requests.where(F.col("side") == "request").select(*requests.columns),
+            with_labels.where(F.col("side") == "label").select(*labels.columns),
         )
 
     def add_matches(batch: DataFrame, number: int) -> None:
-        new = arrivals.write(batch, number)
+        new = arrivals.write(batch.dropna(subset="dt"), number)
         found = matches(new, new)
         if number > 0:
-            earlier = _within_reach(arrivals.read(before=number), new)
+            earlier = arrivals.read(before=number, only=_within_reach(new))
             found = found.union(matches(new, earlier)).union(matches(earlier, new))
         examples.write(found, number)
 
     run(spark, both.writeStream.foreachBatch(add_matches), store, "feedback", until)
-    return examples.read()
+    return examples.read().drop("model_name")
 
 
 def stream_timely_feedback(
     spark: SparkSession,
     source: str,
     store: str,
-    max_late_days: int = 8,
+    max_late_hours: int = MAX_LATE_HOURS,
+    max_disorder_hours: int = 1,
     busy_ids: Sequence[str] = PLACEHOLDER_IDS,
     until: Callable[[], bool] | None = None,
 ) -> DataFrame:
-    """Match predictions with corrections that arrive in time; return the examples.
+    """Match the predictions that were flushed in time; return the matches and the late requests.
 
     This is the cheaper choice for running live, as a batch looks up only its own ids in the state
-    of a stream-stream join. The price is that a row over `max_late_days` late may find no match.
+    of a stream-stream join, which forgets what can no longer match. A request whose flush is over
+    `max_late_hours` from its time is set aside. Files must land in the order of `flushed_at` and
+    `ingested_at`, give or take `max_disorder_hours`; a row further behind may find no match.
     The state of `busy_ids` is spread over many tasks; keep that list the same across restarts.
     """
-    requests, labels = _requests_and_labels(spark, source)
+    log = stream_table(spark, source, "inference_log")
+    is_timely = F.abs(hours_between("logged_at", "flushed_at")) <= max_late_hours
+    late = log.where(~is_timely).selectExpr("request_id", "logged_at", "input_text AS text")
+    requests = _requests(log.where(is_timely), "flushed_at")
     lanes = F.when(F.col("request_id").isin(*busy_ids), _LANES_PER_BUSY_ID).otherwise(1)
     requests = requests.withColumn("lane", own_lane(requests, lanes))
-    labels = labels.withColumn("lane", every_lane(lanes))
+    labels = _labels(spark, source).withColumn("lane", every_lane(lanes))
     # Spark derives the expiry of state from intervals only. They follow the session's daylight
     # saving, so they are an hour wider than the exact test that comes after.
     near = F.col("ingested_at").between(
-        F.col("logged_at") + timedelta(hours=EARLIEST_CORRECTION_HOURS - 1),
-        F.col("logged_at") + timedelta(hours=LATEST_CORRECTION_HOURS + 1),
-    )
-    lateness = f"{max_late_days} days"
-    joined = requests.withWatermark("logged_at", lateness).join(
-        labels.withWatermark("ingested_at", lateness), ["request_id", "lane"]
+        F.col("flushed_at") + timedelta(hours=EARLIEST_CORRECTION_HOURS - max_late_hours - 1),
+        F.col("flushed_at") + timedelta(hours=LATEST_CORRECTION_HOURS + max_late_hours + 1),
     )
-    path = f"{store}/data/feedback/timely_examples"
-    writer = _as_examples(joined.where(near)).writeStream.format("parquet").option("path", path)
-    run(spark, writer, store, "timely_feedback", until, _STATE_ON_DISK)
-    return spark.read.schema(_EXAMPLE).parquet(path)
+    requests = _waiting(requests, "flushed_at", max_disorder_hours)
+    labels = _waiting(labels, "ingested_at", max_disorder_hours)
+    joined = requests.join(labels, ["request_id", "lane"])
+    streams = {"matched": _as_examples(joined.where(near)), "late": late}
 
+    def appended(status: str) -> DataFrame:
+        path = f"{store}/data/feedback/timely/{status}"
+        writer = streams[status].writeStream.format("parquet").option("path", path)
+        run(spark, writer, store, f"timely_feedback_{status}", until, STATE_ON_DISK)
+        return spark.read.schema(_EXAMPLE).parquet(path).select(F.lit(status).alias("status"), "*")
 
-def _requests_and_labels(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
-    requests = feedback.usable(stream_table(spark, source, "inference_log")).select(
-        "request_id", "logged_at", "input_text", "predicted_category"
-    )
-    return requests, feedback.labels(stream_table(spark, source, "corrections"), ["ingested_at"])
+    matched, set_aside = side_by_side(spark, appended, list(streams))
+    return matched.union(set_aside).drop("model_name")
+
+
+def _requests(log: DataFrame, *more: str) -> DataFrame:
+    columns = "request_id", "logged_at", "model_name", "input_text", "predicted_category"
+    return feedback.usable(log).select(*columns, *more)
+
+
+def _labels(spark: SparkSession, source: str) -> DataFrame:
+    return feedback.labels(stream_table(spark, source, "corrections"), ["ingested_at"])
+
+
+def _waiting(rows: DataFrame, arrival: str, hours: int) -> DataFrame:
+    """A side of the stream-stream join, with its watermark.
+
+    Left to the optimizer, whether these columns may be null would depend on a batch having rows,
+    and a restart at an empty batch would refuse the stored state.
+    """
+    zeros = {"lane": F.lit(0), arrival: F.timestamp_seconds(F.lit(0))}
+    filled = rows.withColumns({name: F.coalesce(name, zero) for name, zero in zeros.items()})
+    return filled.withWatermark(arrival, f"{hours} hours")
 
 
-def _within_reach(earlier: DataFrame, new: DataFrame) -> DataFrame:
-    """The earlier arrivals close enough in time to match a new one; other files are skipped."""
-    first, last = new.agg(F.min("dt"), F.max("dt")).first()
-    if first is None:
-        return new
-    reach = timedelta(days=1, hours=LATEST_CORRECTION_HOURS)
-    return earlier.where(F.col("dt").between(first - reach, last + reach))
+def _within_reach(new: DataFrame) -> set[tuple[str, date]]:
+    """The sides and dates that can hold a match for one of the new arrivals."""
+    delays = range(EARLIEST_CORRECTION_HOURS // 24, math.ceil(LATEST_CORRECTION_HOURS / 24) + 1)
+    return {
+        ("label", dt + timedelta(days)) if side == "request" else ("request", dt - timedelta(days))
+        for side, dt in new.select("side", "dt").distinct().collect()
+        for days in delays
+    }
 
 
 def _request_times() -> list[Column]:
@@ -146,4 +182,5 @@ def _as_examples(same_id: DataFrame) -> DataFrame:
         F.col("true_category").alias("category"),
         "is_misclassified",
         "sample_weight",
+        "model_name",
     )

@@ -1,32 +1,29 @@
 """Streams that keep monitoring tables current.
 
-Each holds only counts as state, never rows, so the state grows with time and not with traffic.
-That makes it affordable to count every late row, which is the default. With `max_late_days`, a
-watermark expires the state of older periods, and rows that arrive later than that may be ignored.
+Each holds only counts as state, never rows, and keeps them on disk. That makes it affordable to
+count every late row, which is the default. With `max_late_days`, a watermark expires the state of
+older periods, and rows that arrive later than that may be ignored.
 """
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intentloop.functions.records import or_unknown
 from intentloop.functions.text import text_length
-from intentloop.functions.times import add_hours, floor_hours, parse_iso, utc_date
+from intentloop.functions.times import add_hours, floor_hours, parse_iso, utc_date, week_start
 from intentloop.operators import capture, drift, quality
-from intentloop.operators.sizing import shuffle_partitions
 from intentloop.scratch import materialize, store_or_new
 from intentloop.settings import LOOKBACK_HOURS
 from intentloop.sources.batches import KeyedTable
 from intentloop.sources.formats import no_rows
 from intentloop.sources.tables import drift_reference, stream_payloads, stream_table
-from intentloop.streaming.runner import run
+from intentloop.streaming.runner import STATE_ON_DISK, run
 
 DRIFT_WINDOW_HOURS = 6
 
-# Every state partition writes files for every batch, and counts need only a few.
-_MOST_STATE_PARTITIONS = 16
-
 
 def stream_quality_windows(
     spark: SparkSession,
@@ -40,13 +37,7 @@ def stream_quality_windows(
     A row is tallied once, in its hour. Only the hourly tallies are spread over the windows.
     """
     hour, window = ["model_name", "hour"], ["model_name", "window_start"]
-    log = stream_table(spark, source, "inference_log").withColumns(
-        {
-            "hour": floor_hours("logged_at"),
-            "text_len": text_length("input_text"),
-            "pred_label": or_unknown("predicted_category"),
-        }
-    )
+    log = _measured_log(spark, source).withColumn("hour", floor_hours("logged_at"))
 
     def in_windows(hours: DataFrame) -> DataFrame:
         ages = F.explode(F.sequence(F.lit(0), F.lit(LOOKBACK_HOURS - 1)))
@@ -61,6 +52,25 @@ def stream_quality_windows(
     return _keep_current("quality_windows", counts, hour, ratios, window, store, until)
 
 
+def stream_daily_traffic(
+    spark: SparkSession,
+    source: str,
+    store: str | None = None,
+    max_late_days: int | None = None,
+    until: Callable[[], bool] | None = None,
+) -> DataFrame:
+    """Keep each model's label-free quality current per UTC day of its requests."""
+    day, report_key = ["model_name", "day_start"], ["model_name", "dt"]
+    log = _measured_log(spark, source).withColumn("day_start", floor_hours("logged_at", 24))
+
+    def ratios(_: DataFrame, changed: DataFrame) -> DataFrame:
+        dated = quality.with_ratios(changed).withColumn("dt", utc_date("day_start"))
+        return dated.select(*report_key, "n", *quality.RATIOS)
+
+    counts = _expiring(log, "day_start", max_late_days).groupBy(*day).agg(*quality.tallies())
+    return _keep_current("daily_traffic", counts, day, ratios, report_key, store, until)
+
+
 def stream_capture_class_share(
     spark: SparkSession,
     source: str,
@@ -118,6 +128,12 @@ def stream_length_drift(
     return _keep_current("length_drift", counts, key, distances, window, store, until)
 
 
+def _measured_log(spark: SparkSession, source: str) -> DataFrame:
+    return stream_table(spark, source, "inference_log").withColumns(
+        {"text_len": text_length("input_text"), "pred_label": or_unknown("predicted_category")}
+    )
+
+
 def _expiring(rows: DataFrame, period_start: str, max_late_days: int | None) -> DataFrame:
     if max_late_days is None:
         return rows
@@ -136,23 +152,29 @@ def _keep_current(
 ) -> DataFrame:
     """Run a streaming aggregation into a table of counts and a report derived from it.
 
-    `derive` gets all counts and the changed ones, and gives the report rows to refresh. Both writes
+    The second column of `counts_key` is the start of a period. `derive` gets the counts within a
+    day of a changed one, and the changed ones, and gives the report rows to refresh. Both writes
     carry the batch's number, so a batch that is run again after a failure counts once.
     """
-    spark = counts.sparkSession
+    spark, period = counts.sparkSession, counts_key[1]
     store = store_or_new(spark, store)
     folder = f"{store}/monitoring/{name}"
-    stored = KeyedTable(spark, f"{folder}/counts", counts.schema.toDDL(), counts_key)
-    nothing = no_rows(spark, stored.schema)
+    counts = counts.withColumn("week", week_start(period))
+    schema, key = counts.schema.toDDL(), [*counts_key, "week"]
+    stored = KeyedTable(spark, f"{folder}/counts", schema, key, filed_by=["week"])
+    nothing = no_rows(spark, schema).drop("week")
     report_schema = derive(nothing, nothing).schema.toDDL()
     report = KeyedTable(spark, f"{folder}/report", report_schema, report_key)
 
     def update(batch: DataFrame, number: int) -> None:
-        changed = stored.write(batch, number)
-        report.write(derive(stored.read(), changed), number)
+        near = changed = stored.write(batch, number).drop("week")
+        if number > 0:
+            touched = changed.select(utc_date(period)).distinct().dropna().collect()
+            days = {day + timedelta(step) for (day,) in touched for step in (-1, 0, 1)}
+            weeks = {(day - timedelta(day.weekday()),) for day in days}
+            near = stored.read(only=weeks).where(utc_date(period).isin(days)).drop("week")
+        report.write(derive(near, changed), number)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(update)
-    # A stream keeps the number of state partitions that it first started with.
-    partitions = min(shuffle_partitions(counts), _MOST_STATE_PARTITIONS)
-    run(spark, writer, store, name, until, {"spark.sql.shuffle.partitions": str(partitions)})
+    run(spark, writer, store, name, until, STATE_ON_DISK)
     return report.read()

@@ -13,6 +13,14 @@ logger = logging.getLogger(__name__)
 
 FLUSH_INTERVAL = "60 seconds"
 
+# Settings for a stream whose state may outgrow the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _STARTING = threading.Lock()
 
 

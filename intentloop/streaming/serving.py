@@ -12,7 +12,7 @@ from intentloop.model.recipes import BALANCED, BASELINE
 from intentloop.operators import requests
 from intentloop.plans.training.trainers import register_golden_model
 from intentloop.scratch import store_or_new
-from intentloop.settings import MODEL_NAME, RUN_TIME
+from intentloop.settings import MODEL_NAME, run_time_or_now
 from intentloop.sources import journal
 from intentloop.sources.tables import read_table, stream_payloads
 from intentloop.sources.tracking import Tracker
@@ -67,13 +67,14 @@ def stream_score_tickets(spark: SparkSession, source: str, store: str | None = N
 
 
 def stream_model_rollout(
-    spark: SparkSession, source: str, switch_time: datetime = RUN_TIME - timedelta(days=1)
+    spark: SparkSession, source: str, switch_time: datetime | None = None
 ) -> DataFrame:
     """Rehearse a rollout on recorded calls, in a new store, and return who scored what.
 
-    The baseline model serves the calls before `switch_time`. Then the class-balanced model is
-    registered, the remaining calls arrive and the stream restarts from its checkpoint.
+    The baseline model serves the calls before `switch_time`, by default a day ago. Then the
+    class-balanced model is registered, the other calls arrive and the stream restarts.
     """
+    switch_time = switch_time or run_time_or_now(None) - timedelta(days=1)
     store = store_or_new(spark, None)
     tracker, inbox = Tracker(spark, store), f"{store}/inbox"
     calls = read_table(spark, source, "predict_calls")

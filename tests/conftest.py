@@ -33,6 +33,13 @@ SKEWED = {
 }
 
 
+@pytest.fixture(scope="session", autouse=True)
+def the_end_of_the_sample_tables_is_now():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv("INTENTLOOP_NOW", "2025-07-01T00:00:00Z")
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     shared = str(tmp_path_factory.mktemp("shared"))

@@ -154,6 +154,17 @@ def test_compaction_can_be_repeated(spark, source, store):
     assert len(list(Path(store).glob("tables/inference_log.parquet/dt=2025-06-30/*.parquet"))) == 1
 
 
+def test_merging_and_compacting_in_turn_lose_and_double_nothing(spark, rough, store):
+    merged = sum(row["rows_after"] for row in defined_rows(rough, "merge_landed_logs"))
+    landed.merge_landed_logs(spark, rough, store)
+    expected = rows_of(landed.stored_log(spark, store).read())
+    assert len(expected) == merged > read_table(spark, rough, "inference_log").count()
+    compact = landed.compact_inference_log
+    for job in (compact, landed.merge_landed_logs, compact):
+        job(spark, rough, store)
+        assert_same_rows(rows_of(landed.stored_log(spark, store).read()), expected)
+
+
 def test_a_time_window_skips_the_older_dates_of_a_compacted_log(spark, source, store):
     land(source, "inference_log", [{"logged_at": time} for time in (NOON, at("2025-01-01"))])
     landed.compact_inference_log(spark, str(source), store)

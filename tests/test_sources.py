@@ -159,7 +159,8 @@ def test_raw_files_have_the_declared_schemas(spark, raw_store):
         table = read_table(
             spark, raw_store, name, optional=name in ("tracking_runs", "model_versions")
         )
-        assert sorted(table.dtypes) == sorted(no_rows(spark, schemas.TABLES[name]).dtypes)
+        declared = schemas.TABLES[name] + ", dt date" * (name == "inference_log")
+        assert sorted(table.dtypes) == sorted(no_rows(spark, declared).dtypes)
     assert read_table(spark, raw_store, "intent_labels").collect() == [("a",), ("B?",)]
     with pytest.raises(FileNotFoundError):
         read_table(spark, raw_store, "predict_calls")

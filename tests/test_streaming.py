@@ -10,11 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from intentloop.model.classifier import Classifier
+from intentloop.model.recipes import BALANCED, BASELINE
 from intentloop.plans.datasets.builds import build_training_set
 from intentloop.sources import journal
 from intentloop.sources.tracking import Tracker
 from intentloop.streaming import corrections, intake, matching, monitoring, serving
-from tests.support import assert_as_defined, at, defined_rows, land, rows_of
+from tests.exact_model import ExactModel, scores
+from tests.support import assert_as_defined, at, defined_rows, land, rows_of, run_sql
 
 NOON = at("2025-06-30 12:00")
 
@@ -39,9 +41,10 @@ def in_instalments(spark, job, rough, source, store, streamed, at_rest=()):
         result = job(spark, str(source), store)
         if part == 1:
             # As after a crash between writing a batch and recording it as done.
-            [commit] = Path(store).glob("checkpoints/*/commits/1")
-            commit.unlink()
-            commit.with_name(".1.crc").unlink(missing_ok=True)
+            for commits in Path(store).glob("checkpoints/*/commits"):
+                commit = max(commits.glob("[0-9]"))
+                commit.unlink()
+                commit.with_name(f".{commit.name}.crc").unlink(missing_ok=True)
     return result
 
 
@@ -54,6 +57,7 @@ def in_instalments(spark, job, rough, source, store, streamed, at_rest=()):
         (corrections.stream_live_accuracy, ["corrections"], ["inference_log"]),
         (corrections.stream_training_set_upsert, ["corrections"], ["golden_texts"]),
         (monitoring.stream_quality_windows, ["inference_log"], []),
+        (monitoring.stream_daily_traffic, ["inference_log"], []),
         (monitoring.stream_capture_class_share, ["capture_lines"], []),
         (monitoring.stream_length_drift, ["capture_lines"], ["golden_texts"]),
     ],
@@ -121,21 +125,33 @@ def test_streamed_logs_become_training_data(spark, source):
 
 
 def test_the_stateful_join_loses_nothing_that_arrives_in_time(spark, rough, source, store):
-    job = partial(matching.stream_timely_feedback, max_late_days=365, busy_ids=["shared-id"])
+    job = partial(matching.stream_timely_feedback, max_disorder_hours=9000, busy_ids=["shared-id"])
     result = in_instalments(spark, job, rough, source, store, ["inference_log", "corrections"])
-    assert_as_defined(result, rough, "stream_feedback_join")
+    assert_as_defined(result, rough, "timely_and_late_feedback")
+    assert result.select("status").distinct().count() == 2
 
 
 def test_the_stateful_join_forgets_old_requests(spark, source, store):
     for day in ("2025-03-01", "2025-06-01"):
-        request, time = {"request_id": day}, at(day)
-        land(source, "inference_log", [request | {"input_text": "help", "logged_at": time}])
-        land(source, "corrections", [request | {"category": "a", "ingested_at": time}])
+        request, times = {"request_id": day}, {"logged_at": at(day), "flushed_at": at(day)}
+        land(source, "inference_log", [request | times | {"input_text": "help"}])
+        land(source, "corrections", [request | {"category": "a", "ingested_at": at(day)}])
     assert matching.stream_timely_feedback(spark, str(source), store).count() == 2
-    state = spark.read.load(f"{store}/checkpoints/timely_feedback", "statestore", joinSide="left")
+    checkpoint = f"{store}/checkpoints/timely_feedback_matched"
+    state = spark.read.load(checkpoint, "statestore", joinSide="left")
     assert state.select("value.request_id").collect() == [("2025-06-01",)]
 
 
+def test_a_request_is_late_after_exactly_the_limit(spark, source, store):
+    request = {"request_id": "r", "input_text": "help", "logged_at": at("2025-06-02")}
+    flushes = ["2025-06-03", "2025-06-03 00:00:00.000001", "2025-05-31"]
+    land(source, "inference_log", [request | {"flushed_at": at(time)} for time in flushes])
+    label = {"request_id": "r", "category": "a", "ingested_at": at("2025-06-01 23:00")}
+    land(source, "corrections", [label])
+    rows = matching.stream_timely_feedback(spark, str(source), store).select("status", "category")
+    assert sorted(rows.collect()) == [("late", None), ("late", None), ("matched", "a")]
+
+
 @pytest.mark.parametrize("job", [matching.stream_feedback_join, matching.stream_timely_feedback])
 def test_a_correction_matches_within_its_time_range_only(spark, source, store, job):
     times = {
@@ -145,7 +161,7 @@ def test_a_correction_matches_within_its_time_range_only(spark, source, store, j
         "too late": "2025-06-09 00:30:00.000001",
     }
     request = {"request_id": "r", "input_text": "help", "logged_at": at("2025-06-02 00:30")}
-    land(source, "inference_log", [request])
+    land(source, "inference_log", [request | {"flushed_at": request["logged_at"]}])
     labels = [
         {"request_id": "r", "category": name, "ingested_at": at(t)} for name, t in times.items()
     ]
@@ -206,3 +222,9 @@ def test_a_rollout_scores_each_call_once_with_the_version_of_its_time(spark, tin
         (received[row["call_id"]] < at("2025-06-30"), row["model_version"]) for row in rows_of(log)
     }
     assert served == {(True, "1"), (False, "2")}
+    train = run_sql(tiny, "FROM golden_texts WHERE split = 'train' AND category IS NOT NULL")
+    for version, recipe, other in (("1", BASELINE, BALANCED), ("2", BALANCED, BASELINE)):
+        rows = rows_of(log.where(f"model_version = '{version}'"))
+        texts, answers = ([row[n] for row in rows] for n in ("input_text", "predicted_category"))
+        assert scores(ExactModel(train, recipe).predict(texts), answers)["accuracy"] >= 0.95
+        assert scores(ExactModel(train, other).predict(texts), answers)["accuracy"] < 0.9

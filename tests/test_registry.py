@@ -58,7 +58,7 @@ def test_deployments_are_named_safely_and_recorded(spark, sample, store, caplog)
     assert_as_defined(plan.drop("resource_name"), sample, "champion_run_names")
     expected = "concat('^', rtrim('-', safe_run), '-v', version, '-[0-9a-f]{8}$')"
     assert plan.where(f"resource_name not rlike {expected} or length(resource_name) > 63").isEmpty()
-    recorded = spark.read.parquet(f"{store}/tracking/deployments/*")
+    recorded = spark.read.parquet(f"{store}/tracking/deployments", recursiveFileLookup=True)
     assert recorded.where("deployed_at is not null").count() > plan.count()
     assert "have no champion" in caplog.text
 

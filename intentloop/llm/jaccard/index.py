@@ -30,12 +30,13 @@ from intentloop.scratch import materialize
 Postings = tuple[np.ndarray, np.ndarray]
 
 # What a task sorts at once, and among how many others it may divide that.
-POSTINGS_PER_TASK = 1 << 21
+POSTINGS_PER_TASK = 1 << 20
 FAN_OUT = 4096
 
-# A shingle seen eight times in one document out of 128 has a list of about a thousand or more.
-SAMPLE_ONE_IN = 128
+# A shingle is frequent if it occurs so often in a sample, which thins out for a very large corpus.
 FREQUENT_IN_SAMPLE = 8
+SAMPLE_ONE_IN = 128
+_MOST_SAMPLED = 1_000_000
 _MOST_FREQUENT = 1 << 18
 
 _PACKED = "bucket int, shingles binary, ids binary"
@@ -95,12 +96,13 @@ def _frequent_shingles(texts: DataFrame, width: int) -> pa.StructArray:
             ids = np.repeat(batch["doc_id"].to_numpy(), np.diff(offsets))
             yield pa.record_batch({"list_id": shingles, "doc_id": ids})
 
-    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_ONE_IN)) == 0)
+    one_in = max(SAMPLE_ONE_IN, texts.count() // _MOST_SAMPLED)
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
     counted = (
         sample.mapInArrow(postings, "list_id long, doc_id long")
         .groupBy("list_id")
-        .agg((F.count("*") * SAMPLE_ONE_IN).alias("length"), F.min("doc_id").alias("anchor"))
-        .where(F.col("length") >= FREQUENT_IN_SAMPLE * SAMPLE_ONE_IN)
+        .agg((F.count("*") * one_in).alias("length"), F.min("doc_id").alias("anchor"))
+        .where(F.col("length") >= FREQUENT_IN_SAMPLE * one_in)
         .select("length", "list_id", "anchor", F.lit(1).cast("long").alias("weight"))
     )
     longest = counted.orderBy(F.desc("length"), "list_id").limit(_MOST_FREQUENT).toArrow()

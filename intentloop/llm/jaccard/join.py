@@ -32,12 +32,16 @@ from intentloop.scratch import materialize
 WIDTH = 5
 PERCENT = 75
 
-# The list entries that a block holds on average; a document counts as some entries itself.
-BLOCK_ENTRIES = 200_000
+# A block holds a task's share of all list entries, within these bounds. A document itself counts
+# as some entries.
+BLOCK_ENTRIES = (10_000, 200_000)
 _ENTRIES_PER_DOCUMENT = 100
 
-# One in so many of an anchor's first block also joins its other blocks, to tie them together.
-_SCOUT_ONE_IN = 16
+# An anchor's most typical document, its smallest and so many others join all of its blocks.
+_SCOUTS = 4
+
+# Sets whose sizes differ by less than this factor are in one band.
+_BAND_FACTOR = 1.03
 
 
 def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -45,7 +49,7 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
 
     Documents already known to be connected are not compared, so a large group of near copies costs
     in proportion to its size. Blocks are first searched by themselves; then every document outside
-    its anchor's main component is searched for in all of that anchor's blocks.
+    its anchor's main component is searched for among all there whose size allows a link.
     """
     return _groups(one_row_per_id(docs.select("doc_id", "text")), width, percent)
 
@@ -68,7 +72,7 @@ def similar_pairs(
     copies grow with the square of their number, so prefer `similar_groups` where groups will do.
     """
     members, sets = _candidate_sets(one_row_per_id(docs.select("doc_id", "text")), width, percent)
-    placed = _placed(sets, _anchors(sets))
+    placed = _placed(sets, _anchors(sets, _block_count(sets)))
     home = _block_among("blocks")
     answering = _in_role(placed, home, every_lane(home + 1), asks=False)
     later = F.explode(F.sequence(home, F.col("blocks") - 1))
@@ -99,12 +103,13 @@ def link_counts(pairs: DataFrame, members: DataFrame) -> DataFrame:
 
 def _groups(named: DataFrame, width: int, percent: int) -> DataFrame:
     members, sets = _candidate_sets(named, width, percent)
-    anchors = _anchors(sets)
+    anchors = _anchors(sets, block_count := _block_count(sets))
     roots = smallest_reachable(_merges(_within_blocks(_placed(sets, anchors)), percent))
     if not (split := anchors.where("blocks > 1")).isEmpty():
         known = roots.select(F.col("node").alias("doc_id"), "root")
         labelled = sets.join(known, "doc_id", "left").withColumn("label", F.nvl("root", "doc_id"))
-        cells = _across_blocks(materialize(_placed(labelled, materialize(split))))
+        placed = materialize(_placed(labelled, materialize(split)).drop("blocks"))
+        cells = _across_blocks(placed, block_count, percent)
         if not (further := materialize(_merges(cells, percent))).isEmpty():
             roots = smallest_reachable(roots.unionByName(further))
     rooted = lookup(
@@ -144,6 +149,7 @@ def _candidate_sets(named: DataFrame, width: int, percent: int) -> tuple[DataFra
         "n_shingles",
         "doc_id AS label",
         f"shared * {100 + percent} DIV {percent} - n_shingles AS largest_partner",
+        "aggregate(lists, 0L, (sum, one) -> sum + one.length * one.weight) / n_shingles AS company",
         "lists.list_id AS list_ids",
         "lists.weight AS weights",
         f"array_distinct(slice(lists.anchor, 1, {rarest})) AS anchors",
@@ -156,22 +162,27 @@ def _by_anchor(sets: DataFrame) -> DataFrame:
     return sets.withColumn("anchor", F.explode("anchors")).drop("anchors")
 
 
-def _block_count() -> Column:
-    return F.least(F.ceil(F.sum("entries") / BLOCK_ENTRIES), F.count("*")).cast("int")
+def _block_count(sets: DataFrame) -> Column:
+    """An aggregate for the number of blocks that a group of the sets needs."""
+    entries = sets.agg(F.sum(F.size("anchors").cast("long") * F.col("entries"))).first()[0] or 0
+    per_block = int(np.clip(entries // shuffle_partitions(sets), *BLOCK_ENTRIES))
+    return F.least(F.ceil(F.sum("entries") / per_block), F.ceil(F.count("*") / _SCOUTS)).cast("int")
 
 
 def _block_among(count: str) -> Column:
     return F.pmod(F.xxhash64("doc_id", "anchor"), F.col(count)).cast("int")
 
 
-def _anchors(sets: DataFrame) -> DataFrame:
-    """The anchors that have several documents, with their number of blocks and smallest set."""
-    anchors = _by_anchor(sets).groupBy("anchor").agg(
+def _anchors(sets: DataFrame, block_count: Column) -> DataFrame:
+    """The anchors that have several documents, with their number of blocks and two scouts."""
+    groups = _by_anchor(sets).groupBy("anchor")
+    anchors = groups.agg(
         F.count("*").alias("documents"),
-        _block_count().alias("blocks"),
+        block_count.alias("blocks"),
         F.min(F.struct("n_shingles", "doc_id")).alias("smallest"),
+        F.max(F.struct("company", "doc_id"))["doc_id"].alias("typical"),
     )
-    return materialize(anchors.where("documents > 1").drop("documents"))
+    return materialize(anchors.where("documents > 1"))
 
 
 def _placed(sets: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -190,26 +201,39 @@ def _in_role(
 
 
 def _within_blocks(placed: DataFrame) -> DataFrame:
-    draw = F.pmod(F.xxhash64("doc_id", "anchor"), F.col("blocks").cast("long") * _SCOUT_ONE_IN)
-    is_scout = (draw == 0) | (F.col("doc_id") == F.col("smallest.doc_id"))
+    """Cells of one block each, tied together by the scouts."""
+    draw = F.pmod(F.xxhash64("anchor", "doc_id"), "documents")
+    is_scout = (draw < _SCOUTS) | F.expr("doc_id IN (smallest.doc_id, typical)")
     everywhere, home = F.sequence(F.lit(0), F.col("blocks") - 1), F.array(_block_among("blocks"))
     return _in_role(placed, F.explode(F.when(is_scout, everywhere).otherwise(home)), F.lit(0))
 
 
-def _across_blocks(placed: DataFrame) -> DataFrame:
-    """Cells in which the documents outside an anchor's main component meet all of its blocks."""
-    components = placed.groupBy("anchor", "label").agg(F.sum("entries").alias("entries"))
-    outside = F.sum("entries") - F.max("entries")
-    open_anchors = components.groupBy("anchor").agg(
-        F.max(F.struct("entries", "label"))["label"].alias("main"),
-        F.ceil(outside / BLOCK_ENTRIES).cast("int").alias("parties"),
-    )
-    rows = attach(placed, open_anchors.where("parties > 0"), ["anchor"])
-    answering = _in_role(rows, _block_among("blocks"), every_lane(F.col("parties")), asks=False)
-    outsiders = rows.where("label != main")
-    return answering.unionByName(
-        _in_role(outsiders, every_lane(F.col("blocks")), _block_among("parties"), answers=False)
-    )
+def _across_blocks(placed: DataFrame, block_count: Column, percent: int) -> DataFrame:
+    """Cells in which the documents outside an anchor's main component meet all of a fitting size.
+
+    Each band of sizes becomes an anchor of its own, with its own blocks and parties.
+    """
+
+    def band(size: Column) -> Column:
+        return F.floor(F.log(_BAND_FACTOR, F.greatest(size, F.lit(1))))
+
+    def in_bands(rows: DataFrame, bands: Column) -> DataFrame:
+        return rows.withColumn("band", bands).withColumn("anchor", F.xxhash64("anchor", "band"))
+
+    size, largest = F.col("n_shingles"), F.col("largest_partner")
+    components = placed.groupBy("anchor", "label").count().groupBy("anchor")
+    mains = components.agg(F.max(F.struct("count", "label"))["label"].alias("main"))
+    outsiders = materialize(attach(placed, mains, ["anchor"]).where("label != main"))
+    asking = in_bands(outsiders, F.explode(F.sequence(band(size * percent / 100), band(largest))))
+    answering = in_bands(placed, band(size))
+    blocks = answering.groupBy("anchor").agg(block_count.alias("blocks"), F.min(size).alias("low"))
+    asking = materialize(attach(asking, blocks, ["anchor"]).where(largest >= F.col("low")))
+    parties = materialize(asking.groupBy("anchor", "blocks").agg(block_count.alias("parties")))
+    asking = lookup(asking.drop("blocks"), parties, ["anchor"])
+    answering = lookup(answering, parties, ["anchor"])
+    hosts = _in_role(answering, _block_among("blocks"), every_lane(F.col("parties")), asks=False)
+    guests = _in_role(asking, every_lane(F.col("blocks")), _block_among("parties"), answers=False)
+    return hosts.union(guests)
 
 
 def _merges(cells: DataFrame, percent: int) -> DataFrame:

@@ -61,7 +61,7 @@ def in_small_pieces(monkeypatch, as_on_a_cluster):
     sizes = {"SAMPLE_ONE_IN": 3, "FREQUENT_IN_SAMPLE": 25, "POSTINGS_PER_TASK": 6000, "FAN_OUT": 3}
     for name, value in sizes.items():
         monkeypatch.setattr(index, name, value)
-    monkeypatch.setattr(join, "BLOCK_ENTRIES", 1500)
+    monkeypatch.setattr(join, "BLOCK_ENTRIES", (1500, 1500))
 
 
 def assert_groups(spark, texts, **settings):
@@ -79,6 +79,26 @@ def test_groups_are_the_same_when_everything_is_split(spark, crowded, in_small_p
     assert_groups(spark, crowded)
 
 
+def test_a_large_group_of_near_copies_costs_in_proportion(spark, monkeypatch):
+    # Most copies link with the original only, some with nothing, and one short text with some.
+    chance, sent, search = random.Random(6), [], join._per_cell
+    words = [f"w{number}" for number in range(104)]
+    texts = [" ".join(words), " ".join(words[:80])]
+    for number in range(3000):
+        changed = chance.sample(range(5, 100, 5), 2 if number % 3 else 4)
+        texts.append(" ".join(f"x{number}" if i in changed else w for i, w in enumerate(words)))
+
+    def counted(cells, *arguments):
+        sent.append(cells.count())
+        return search(cells, *arguments)
+
+    monkeypatch.setattr(join, "_per_cell", counted)
+    monkeypatch.setattr(join, "BLOCK_ENTRIES", (10_000, 10_000))
+    groups = join.similar_groups(documents(spark, texts))
+    assert groups.where("component_id = 0").count() == 2002
+    assert sum(sent) < 6 * len(texts)
+
+
 def test_other_widths_and_thresholds(spark, crowded):
     assert_groups(spark, crowded, width=3, percent=90)
 

@@ -8,7 +8,7 @@ Everything here is a column expression that works row by row, on whole texts of
 Positions count code points from 0, and a null text is an empty one.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from intentloop.llm.arrays import byte_lengths, offsets_of, owners, ranges, slic
 
 # Two primes below 2^31, each with the base of its polynomial.
 _FIELDS = ((2_147_483_647, 1_583_458_089), (2_147_483_629, 1_223_106_847))
+_CHUNK = 1 << 16
 
 # The prefix lengths whose hashes a fingerprint holds: 1 to 7, then four per doubling.
 _RUNGS = [1, 2, 3] + [quarter << shift for shift in range(29) for quarter in (4, 5, 6, 7)]
@@ -27,44 +28,61 @@ _HEAD_DIGITS, _RUNG_DIGITS = 24, 8
 
 
 class _Powers:
-    """The powers of both bases, kept for a task and extended as longer texts come."""
+    """The powers of a base, from a table for within a chunk and one for whole chunks."""
 
-    def __init__(self):
-        self.tables = [np.ones(1, np.int64) for _ in _FIELDS]
+    def __init__(self, base: int, prime: int):
+        self.prime = prime
+        self.within, self.across = self._table(base), self._table(pow(base, _CHUNK, prime))
 
-    def up_to(self, exponent: int) -> list[np.ndarray]:
-        while (known := len(self.tables[0])) <= exponent:
-            more = min(known, exponent + 1 - known)
-            self.tables = [
-                np.concatenate([table, table[:more] * pow(base, known, prime) % prime])
-                for table, (prime, base) in zip(self.tables, _FIELDS)
-            ]
-        return self.tables
+    def at(self, exponents: np.ndarray) -> np.ndarray:
+        return self.within[exponents % _CHUNK] * self.across[exponents // _CHUNK] % self.prime
+
+    def _table(self, base: int) -> np.ndarray:
+        table = np.ones(1, np.int64)
+        while len(table) < _CHUNK:
+            table = np.concatenate([table, table * pow(base, len(table), self.prime) % self.prime])
+        return table
+
+
+class _Polynomial:
+    """Hashes a sequence c as the sum of c[i] * base^i modulo a prime."""
+
+    def __init__(self, prime: int, base: int):
+        self.prime = prime
+        self.powers, self.inverses = _Powers(base, prime), _Powers(pow(base, -1, prime), prime)
+
+    def prefixes(self, points: np.ndarray) -> np.ndarray:
+        """The hash of every prefix, built chunk by chunk so that it takes four bytes a point."""
+        hashes = np.zeros(len(points) + 1, np.int32)
+        for number, start in enumerate(range(0, len(points), _CHUNK)):
+            chunk = points[start : start + _CHUNK] + 1
+            sums = self._reduced(np.cumsum(self._reduced(chunk * self.powers.within[: len(chunk)])))
+            shifted = sums * self.powers.across[number] + hashes[start]
+            hashes[start + 1 : start + 1 + _CHUNK] = self._reduced(shifted)
+        return hashes
+
+    def span(self, prefixes: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
+        return (prefixes[first + length] - prefixes[first]) * self.inverses.at(first) % self.prime
+
+    def _reduced(self, values: np.ndarray) -> np.ndarray:
+        """NumPy divides by a constant several times faster than it takes a remainder."""
+        return values - values // self.prime * self.prime
 
 
 class PrefixHashes:
     """The modular prefix arrays of a batch of texts, laid end to end."""
 
-    def __init__(self, texts: pa.Array, powers: _Powers):
-        points = np.frombuffer(str(utf8(texts)[0], "utf-8").encode("utf-32-le"), "<i4") + 1
+    def __init__(self, texts: pa.Array, polynomials: list[_Polynomial]):
+        points = np.frombuffer(str(utf8(texts)[0], "utf-8").encode("utf-32-le"), "<i4")
         self.lengths = pc.utf8_length(texts).fill_null(0).to_numpy().astype(np.int64)
         self.starts = offsets_of(self.lengths)[:-1]
-        self.size, self.powers, self.prefixes = len(points), powers.up_to(len(points)), []
-        for table, (prime, _) in zip(self.powers, _FIELDS):
-            prefix = np.zeros(self.size + 1, np.int64)
-            np.multiply(points, table[: self.size], out=prefix[1:])
-            prefix -= prefix // prime * prime
-            self.prefixes.append(np.cumsum(prefix, out=prefix))
-        self.inverses = [pow(base, -self.size, prime) for prime, base in _FIELDS]
+        self.arrays = [(polynomial, polynomial.prefixes(points)) for polynomial in polynomials]
 
     def span(self, start, length, rows=slice(None)) -> np.ndarray:
         """The 62-bit hash of one span in each of the rows; it does not depend on the position."""
-        first, combined = self.starts[rows] + start, 0
-        for field, (prime, _) in enumerate(_FIELDS):
-            shifted = (self.prefixes[field][first + length] - self.prefixes[field][first]) % prime
-            shift_back = self.powers[field][self.size - first] * self.inverses[field] % prime
-            combined = combined << 31 | shifted * shift_back % prime
-        return combined
+        first = self.starts[rows] + start
+        high, low = (polynomial.span(array, first, length) for polynomial, array in self.arrays)
+        return high << 31 | low
 
 
 def fingerprint(text: Column) -> Column:
@@ -142,14 +160,13 @@ def _from_prefix_hashes(
     """Call `compute` on the prefix hashes of the texts and on the numbers, a slice at a time."""
     n_texts = len(texts)
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        powers = _Powers()
-        for columns in batches:
-            columns = columns if isinstance(columns, tuple) else (columns,)
-            for rows in slices(sum(map(byte_lengths, columns[:n_texts])), 1 << 18):
-                hashes = [PrefixHashes(column[rows], powers) for column in columns[:n_texts]]
-                values = [column[rows].fill_null(-1).to_numpy() for column in columns[n_texts:]]
-                yield compute(*hashes, *values)
+    def apply(*columns: pa.Array) -> pa.Array:
+        polynomials, results = [_Polynomial(*field) for field in _FIELDS], []
+        for rows in slices(sum(map(byte_lengths, columns[:n_texts]))):
+            hashes = [PrefixHashes(column[rows], polynomials) for column in columns[:n_texts]]
+            values = [column[rows].fill_null(-1).to_numpy() for column in columns[n_texts:]]
+            results.append(compute(*hashes, *values))
+        return pa.concat_arrays(results)
 
     arguments = [text.cast("string") for text in texts] + [n.cast("long") for n in numbers]
     return F.arrow_udf(apply, kind)(*arguments)

@@ -6,7 +6,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from intentloop.functions.records import random_draw
 from intentloop.operators.sizing import on_all_cores
+from intentloop.scratch import materialize
 from intentloop.settings import SEED
 
 
@@ -43,29 +45,28 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return named.groupBy("doc_id").agg(kept.alias("row")).select("row.*")
 
 
-def sample_texts(docs: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
-    """A seeded sample of whole texts with distinct ids, within both bounds, for fitting a model."""
-    sizes = id_and_text(docs).select("doc_id", F.octet_length("text").alias("size"))
-    return texts_of(docs, draw_ids(sizes, max_documents, max_bytes))
+def sample_texts(
+    docs: DataFrame, max_documents: int, max_bytes: int, eligible: DataFrame | None = None
+) -> DataFrame:
+    """A seeded sample of whole texts within both bounds, for fitting a model.
 
-
-def draw_ids(sizes: DataFrame, max_documents: int, max_bytes: int) -> list[int]:
-    """Draw from rows of `doc_id` and `size`, passing over any that would exceed `max_bytes`."""
-    order = F.xxhash64("doc_id", F.lit(SEED)), F.desc("size")
-    drawn = sizes.select("doc_id", "size").dropna().orderBy(*order).limit(max_documents)
-    largest, chosen = {}, []
-    for doc_id, size in drawn.collect():
-        largest.setdefault(doc_id, size)
-    for doc_id, size in largest.items():
+    It is drawn from the distinct ids, or those of them in `eligible`. An id's text is its greatest,
+    and one that would exceed `max_bytes` is passed over.
+    """
+    texts, draw = id_and_text(docs), random_draw(SEED, "doc_id")
+    ids = texts.select("doc_id").dropna()
+    if eligible is not None:
+        ids = ids.join(eligible.select("doc_id"), "doc_id", "left_semi")
+    # Only a few times as many ids as needed reach the final ranking, however many tasks there are.
+    share = 4 * max_documents / max(ids.agg(F.approx_count_distinct("doc_id")).first()[0], 1)
+    lowest = ids.where(draw / 2.0**64 + 0.5 <= share).distinct().orderBy(draw).limit(max_documents)
+    drawn = among(texts, [row.doc_id for row in lowest.collect()])
+    drawn, chosen = materialize(drawn.groupBy("doc_id").agg(F.max("text").alias("text"))), []
+    for _, doc_id, size in sorted(drawn.select(draw, "doc_id", F.octet_length("text")).collect()):
         if size <= max_bytes:
             max_bytes -= size
             chosen.append(doc_id)
-    return chosen
-
-
-def texts_of(docs: DataFrame, ids: list[int]) -> DataFrame:
-    """One text, the greatest, for each of a bounded list of ids."""
-    return among(id_and_text(docs), ids).groupBy("doc_id").agg(F.max("text").alias("text"))
+    return among(drawn, chosen)
 
 
 def among(rows: DataFrame, ids: list[int]) -> DataFrame:

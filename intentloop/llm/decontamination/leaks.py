@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from intentloop.llm.arrays import byte_lengths, slices
-from intentloop.llm.corpus import id_and_text, sample_texts, texts_on_all_cores
+from intentloop.llm.corpus import sample_texts, texts_on_all_cores
 from intentloop.llm.decontamination.evidence import weigh
 from intentloop.llm.decontamination.latent import LatentIndex, build_index, passage_matrix
 from intentloop.llm.decontamination.passages import (
@@ -75,8 +75,8 @@ def leaks_in(
     """
     context = docs.sparkSession.sparkContext
     idf = context.broadcast(inverse_frequencies(texts_on_all_cores(docs)))
-    sample = sample_texts(id_and_text(docs), fit_documents, fit_bytes)
-    background = materialize(passage_matrix(sample.repartition(context.defaultParallelism), idf))
+    sample = sample_texts(docs, fit_documents, fit_bytes)
+    background = materialize(passage_matrix(sample, idf))
     blocks = []
     for items in _blocks(benchmark, block_bytes):
         words, answers = (folded_words(items[name].combine_chunks()) for name in ("text", "answer"))
@@ -111,7 +111,9 @@ def _by_text(words: Words) -> list[np.ndarray]:
     return np.split(words.hashes, words.offsets[1:-1])
 
 
-def _leaks(texts: pa.Array, blocks: list[Broadcast], idf: np.ndarray, min_cosine: float) -> pa.Array:
+def _leaks(
+    texts: pa.Array, blocks: list[Broadcast], idf: np.ndarray, min_cosine: float
+) -> pa.Array:
     words = folded_words(texts)
     passages, documents = Passages.cut(words.hashes, words.offsets), _by_text(words)
     found = [{} for _ in documents]

@@ -4,13 +4,13 @@ A text is cut into halves of `HALF` words, and every two neighbouring halves are
 frequency in a passage is the number of its halves that hold the term.
 """
 
-import operator
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from intentloop.llm.arrays import offsets_of, ranges, small_batches
@@ -21,6 +21,9 @@ HALF = 16
 # Words are hashed into so many terms, which fixes the size of all statistics. Term 0 is no word.
 TERMS = 1 << 20
 
+_SEGMENT_BYTES = 1 << 17
+_TASKS_PER_LANE = 1024
+
 
 def folded_words(texts: pa.Array) -> Words:
     """Words without regard to case, punctuation or spacing."""
@@ -90,12 +93,25 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
 def sum_over_tasks(
     rows: DataFrame, partial: Callable[[Iterable[pa.RecordBatch]], np.ndarray], zero: np.ndarray
 ) -> np.ndarray:
-    """Add up in a tree the array, shaped like `zero`, that each task makes of its batches."""
-    kind, shape = zero.dtype, zero.shape
-
-    def packed(batches):
-        yield pa.record_batch({"sum": [partial(batches).tobytes()]})
+    """Add up the array, shaped like `zero`, that each task makes of its batches.
 
-    sums = rows.mapInArrow(packed, "sum binary").rdd
-    arrays = sums.map(lambda row: np.frombuffer(row.sum, kind).reshape(shape))
-    return zero + arrays.treeAggregate(0, operator.add, operator.add, depth=3)
+    The arrays are summed segment by segment in two levels, so only the total leaves the cluster.
+    """
+    kind, size = zero.dtype, _SEGMENT_BYTES // zero.itemsize
+
+    def segments(batches):
+        flat, lane = partial(batches).ravel(), TaskContext.get().partitionId() // _TASKS_PER_LANE
+        starts = range(0, len(flat), size)
+        sums = [flat[start : start + size].tobytes() for start in starts]
+        yield pa.record_batch({"start": starts, "lane": [lane] * len(sums), "sum": sums})
+
+    def added(group: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(part.as_buffer(), kind) for part in group["sum"])
+        return group[:1].set_column(2, "sum", [[total.tobytes()]])
+
+    schema = "start long, lane long, sum binary"
+    lanes = rows.mapInArrow(segments, schema).groupBy("start", "lane").applyInArrow(added, schema)
+    total = zero.flatten()
+    for start, _, part in lanes.groupBy("start").applyInArrow(added, schema).collect():
+        total[start : start + size] += np.frombuffer(part, kind)
+    return total.reshape(zero.shape)

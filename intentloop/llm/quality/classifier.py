@@ -13,7 +13,7 @@ from intentloop.llm.arrays import (
     slices,
     small_batches,
 )
-from intentloop.llm.corpus import among, draw_ids, id_and_text, texts_of
+from intentloop.llm.corpus import among, sample_texts
 from intentloop.llm.quality.network import AttentionNetwork, fit_network
 from intentloop.llm.quality.passages import N_FEATURES, cut_passages, describe
 from intentloop.settings import SEED
@@ -43,20 +43,20 @@ def fit_quality(
     """
     usable = labels.where(F.col(label).cast("int").isin(0, 1) & ~is_held_out(F.col("doc_id")))
     targets = usable.groupBy("doc_id").agg(F.avg(F.col(label).cast("int")).alias("target"))
-    sizes = id_and_text(docs).select("doc_id", F.octet_length("text").alias("size"))
-    ids = draw_ids(sizes.join(usable, "doc_id", "left_semi"), max_documents, max_bytes)
+    texts = sample_texts(docs, max_documents, max_bytes, eligible=usable)
 
     def described(batches):
         for batch in small_batches(batches):
             passages, bags = cut_passages(batch["text"])
-            features = describe(passages).astype(np.float32).ravel()
-            columns = [batch["doc_id"], as_lists(features, bags * N_FEATURES)]
-            yield pa.record_batch(columns, ["doc_id", "features"])
-
-    sample = texts_of(docs, ids).mapInArrow(described, "doc_id long, features array<float>")
-    features, offsets = flattened(sample.toArrow().sort_by("doc_id")["features"].combine_chunks())
-    known = among(targets, ids).toArrow().sort_by("doc_id")["target"].to_numpy()
-    return fit_network(features.reshape(-1, N_FEATURES), offsets // N_FEATURES, known, SEED)
+            features = as_lists(describe(passages).view(np.int8).ravel(), bags * N_FEATURES)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "features": features})
+
+    sample = texts.mapInArrow(described, "doc_id long, features array<byte>")
+    sample = sample.toArrow().sort_by("doc_id")
+    known = among(targets, sample["doc_id"].to_pylist()).toArrow().sort_by("doc_id")
+    features, offsets = flattened(sample["features"].combine_chunks())
+    features = features.view(np.uint8).reshape(-1, N_FEATURES)
+    return fit_network(features, offsets // N_FEATURES, known["target"].to_numpy(), SEED)
 
 
 def judge_quality(text: Column, network: AttentionNetwork) -> Column:

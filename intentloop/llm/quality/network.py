@@ -16,7 +16,7 @@ _HIDDEN, _GATES = 24, 12
 _STEPS, _BAGS_PER_STEP, _RATE, _DECAY = 600, 64, 0.01, 1e-3
 
 # Added to each feature's spread, so that one that hardly occurs in training cannot dominate later.
-_LEAST_SPREAD = 0.1
+_LEAST_SPREAD = 25
 
 
 class Pooling(NamedTuple):
@@ -82,13 +82,13 @@ class AttentionNetwork:
 def fit_network(
     features: np.ndarray, bags: np.ndarray, labels: np.ndarray, seed: int
 ) -> AttentionNetwork:
-    """Learn all layers from the bags' labels. Without any bag, every score is one half."""
+    """Learn from byte features and the bags' labels. Without any bag, every score is one half."""
     chance = np.random.default_rng(seed)
     weights = _initial_weights(features.shape[1], chance)
     if not len(labels):
         return AttentionNetwork(weights, np.zeros(1), np.ones(1))
-    centre, spread = features.mean(axis=0), features.std(axis=0) + _LEAST_SPREAD
-    sizes = np.diff(bags)
+    spread = np.array([column.std() for column in features.T]) + _LEAST_SPREAD
+    centre, sizes = features.mean(axis=0), np.diff(bags)
 
     def gradient(current: Weights) -> Weights:
         drawn = chance.integers(len(labels), size=_BAGS_PER_STEP)

@@ -37,11 +37,12 @@ def cut_passages(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def describe(passages: pa.Array) -> np.ndarray:
     """Per passage: its shares of character classes, word lengths and hashed words, and more.
 
-    The rest is how many of its words and word triples are distinct, and how long it is.
+    The rest is how many of its words and word triples are repeats, and how long it is. Every
+    feature is a byte, so that a training sample stays smaller than its texts.
     """
     count, words = len(passages), spaced_words(passages)
     data, offsets = utf8(passages)
-    passage = owners(words.offsets)
+    passage, lengths = owners(words.offsets), np.minimum(words.ends - words.starts, _WORD_LENGTHS)
 
     def shares(rows: np.ndarray, kinds: np.ndarray, width: int) -> np.ndarray:
         counts = np.bincount(rows * width + kinds, minlength=count * width).reshape(count, width)
@@ -55,13 +56,14 @@ def describe(passages: pa.Array) -> np.ndarray:
         repeats = np.bincount(keys[runs[:-1]] >> 32, np.diff(runs) - 1, count)
         return repeats / np.maximum(np.diff(words.offsets), 1)
 
-    return np.column_stack(
+    features = np.column_stack(
         [
             shares(owners(offsets), _BYTE_CLASS[data], _CLASSES),
-            shares(passage, np.minimum(words.ends - words.starts, _WORD_LENGTHS) - 1, _WORD_LENGTHS),
+            shares(passage, lengths - 1, _WORD_LENGTHS),
             shares(passage, words.hashes % _WORD_BUCKETS, _WORD_BUCKETS),
             repeated(1),
             repeated(3),
             np.diff(offsets) / PASSAGE_BYTES,
         ]
     )
+    return (255 * features).round().astype(np.uint8)

@@ -40,7 +40,8 @@ def corpus():
 
 @pytest.fixture(scope="module")
 def network(spark, corpus):
-    return fit_quality(documents(spark, corpus), labels(spark, [(i, 1 - i % 2) for i in range(300)]))
+    known = labels(spark, [(i, 1 - i % 2) for i in range(300)])
+    return fit_quality(documents(spark, corpus), known)
 
 
 def test_attention_learns_to_find_the_passage_that_matters(spark, corpus, network):
@@ -70,7 +71,7 @@ def test_odd_texts_are_scored_and_long_ones_to_their_end(spark, network):
 
 def test_filtering_keeps_rows_as_they_are(spark, corpus, network):
     docs = documents(spark, [corpus[0], corpus[0], corpus[1], corpus[2]], [1, 1, 2, None])
-    assert drop_low_quality(docs, network).collect() == docs.where("doc_id <=> 2 IS FALSE").collect()
+    assert drop_low_quality(docs, network).collect() == docs.where("NOT doc_id <=> 2").collect()
     assert drop_low_quality(documents(spark, []), network).isEmpty()
 
 
@@ -90,7 +91,8 @@ def test_held_out_accuracy_on_the_sample_documents(spark, sample):
 
 def test_the_gradient_is_that_of_the_loss():
     chance = np.random.default_rng(0)
-    features, bags, targets = chance.normal(size=(9, 5)), np.array([0, 1, 4, 9]), np.array([1, 0, 1])
+    features = chance.integers(256, size=(9, 5))
+    bags, targets = np.array([0, 1, 4, 9]), np.array([1, 0, 1])
     fitted = fit_network(features, bags, targets, 0)
     weights = {name: chance.normal(0, 0.5, w.shape) for name, w in fitted.weights.items()}
 
@@ -101,4 +103,5 @@ def test_the_gradient_is_that_of_the_loss():
 
     for name, slope in replace(fitted, weights=weights).gradient(features, bags, targets).items():
         step = chance.normal(0, 1e-6, slope.shape)
-        assert (loss(name, step) - loss(name, -step)) / 2 == pytest.approx((slope * step).sum(), 1e-4)
+        change = (loss(name, step) - loss(name, -step)) / 2
+        assert change == pytest.approx((slope * step).sum(), 1e-4)

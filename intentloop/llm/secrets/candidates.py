@@ -70,6 +70,7 @@ FEATURES = {
         f"1 - length(regexp_replace(lower({_VALUE}), '{_DICTIONARY}', '')) / {_LENGTH}"
     ),
     "known_shape": _matches(_VALUE, f"^(?:{_PRIVATE_KEY}|{_SHAPED})"),
+    "holds_example_word": _matches(_VALUE, f"(?i){_EXAMPLE_WORDS}"),
     "is_code": _matches(_VALUE, r"^[$%]?[{<(]|^\$[A-Z_]++$|^[A-Za-z_.]++[(\[]"),
     "after_credential_word": _matches(
         "finding.before", rf"(?i)(?:{_CREDENTIAL_WORDS})(?: is)?\W{{0,6}}$|://\w+:$"

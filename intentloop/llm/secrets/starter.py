@@ -29,6 +29,7 @@ _RANDOM = [
     _Shape(_LETTERS_AND_DIGITS, 12, 48),
     _Shape(string.ascii_uppercase + string.digits, 16, 40),
     _Shape(_BASE64, 20, 86, "%s=="),
+    _Shape(string.digits + "a", 12, 32),
 ]
 _PASSWORDS = [
     _Shape(_LETTERS_AND_DIGITS + "!#*@^", 8, 16),
@@ -38,6 +39,8 @@ _PASSWORDS = [
 _TOKENS = [
     _Shape(string.ascii_uppercase + "234567", 16, 16, "AKIA%s"),
     _Shape(string.ascii_uppercase + string.digits, 16, 16, "ASIA%s"),
+    _Shape(string.ascii_uppercase, 16, 16, "AKIA%s"),
+    _Shape(string.ascii_letters, 20, 26, "glpat-%s"),
     _Shape(_LETTERS_AND_DIGITS, 36, 36, "ghp_%s"),
     _Shape(_LETTERS_AND_DIGITS, 24, 32, "sk_live_%s"),
     _Shape(_LETTERS_AND_DIGITS + "-", 24, 50, "xoxb-%s"),

@@ -9,7 +9,7 @@ import signal
 import threading
 import typing
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -89,9 +89,7 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     if parameter.name == "until":
         command.add_argument("--live", action="store_true", help="keep running until terminated")
     elif parameter.name == "run_time":
-        command.add_argument(
-            flag, type=_PARSERS[kind], default=datetime.now(UTC), help="default: now"
-        )
+        command.add_argument(flag, type=_PARSERS[kind], help="default: now")
     elif kind in _PARSERS and parameter.default is parameter.empty:
         command.add_argument(parameter.name, type=_PARSERS[kind])
     elif kind in _PARSERS:

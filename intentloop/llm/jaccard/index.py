@@ -6,6 +6,7 @@ those of a single document need no list, so most documents end up with few lists
 
 import math
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,7 @@ FREQUENT_IN_SAMPLE = 8
 SAMPLE_ONE_IN = 128
 _MOST_SAMPLED = 1_000_000
 _MOST_FREQUENT = 1 << 18
+_MOST_REMEMBERED = 1 << 17
 
 _PACKED = "bucket int, shingles binary, ids binary"
 _LISTS = "array<struct<length long, list_id long, anchor long, weight long>>"
@@ -110,20 +112,40 @@ def _frequent_shingles(texts: DataFrame, width: int) -> pa.StructArray:
     return pa.StructArray.from_arrays(columns, longest.column_names)
 
 
-def _digests(shingles: np.ndarray, offsets: np.ndarray) -> list[bytes]:
-    """128 bits that tell each set from all others."""
-    halves = [row_sums(shingles, offsets), row_sums(scramble(shingles), offsets)]
-    return [digest.tobytes() for digest in np.column_stack(halves)]
+class _Sets(NamedTuple):
+    """A batch's ids, set sizes and 128-bit set digests, and the shingles that need indexing."""
+
+    ids: np.ndarray
+    sizes: np.ndarray
+    digests: list[bytes]
+    shingles: np.ndarray
+    offsets: np.ndarray
+
+
+def _sets(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[_Sets]:
+    """A document needs no shingles if its task has seen the same set under a smaller id."""
+    smallest = {}
+    for batch in small_batches(batches):
+        shingles, offsets = shingle_sets(batch["text"], width)
+        ids, sizes = batch["doc_id"].to_numpy(), np.diff(offsets)
+        halves = [row_sums(shingles, offsets), row_sums(scramble(shingles), offsets)]
+        digests = [digest.tobytes() for digest in np.column_stack(halves)]
+        if len(smallest) > _MOST_REMEMBERED:
+            smallest.clear()
+        for digest, doc_id in zip(digests, ids.tolist()):
+            smallest[digest] = min(smallest.get(digest, doc_id), doc_id)
+        needed = ids == [smallest[digest] for digest in digests]
+        kept = shingles[np.repeat(needed, sizes)]
+        yield _Sets(ids, sizes, digests, kept, offsets_of(sizes * needed))
 
 
 def _profiles(texts: DataFrame, width: int, frequent: Broadcast) -> DataFrame:
     def profile(batches):
         known = HashLookup(frequent.value.field("list_id").to_numpy())
-        for batch in small_batches(batches):
-            shingles, offsets = shingle_sets(batch["text"], width)
-            present, entries = known.find(shingles)
-            lists = as_lists(frequent.value.take(entries), np.searchsorted(present, offsets))
-            columns = [batch["doc_id"], np.diff(offsets), _digests(shingles, offsets), lists]
+        for sets in _sets(batches, width):
+            present, entries = known.find(sets.shingles)
+            lists = as_lists(frequent.value.take(entries), np.searchsorted(present, sets.offsets))
+            columns = [sets.ids, sets.sizes, sets.digests, lists]
             yield pa.record_batch(columns, ["doc_id", "n_shingles", "digest", "frequent"])
 
     schema = f"doc_id long, n_shingles long, digest binary, frequent {_LISTS}"
@@ -138,17 +160,11 @@ def _shared_lists(texts: DataFrame, width: int, frequent: Broadcast, buckets: in
     """
 
     def postings(batches) -> Iterator[Postings]:
-        known, smallest = HashLookup(frequent.value.field("list_id").to_numpy()), {}
-        for batch in small_batches(batches):
-            shingles, offsets = shingle_sets(batch["text"], width)
-            ids, digests = batch["doc_id"].to_numpy(), _digests(shingles, offsets)
-            if len(smallest) > POSTINGS_PER_TASK // 16:
-                smallest.clear()
-            for digest, doc_id in zip(digests, ids.tolist()):
-                smallest[digest] = min(smallest.get(digest, doc_id), doc_id)
-            wanted = np.repeat(ids == [smallest[digest] for digest in digests], np.diff(offsets))
-            wanted[known.find(shingles)[0]] = False
-            yield shingles[wanted], np.repeat(ids, np.diff(offsets))[wanted]
+        known = HashLookup(frequent.value.field("list_id").to_numpy())
+        for sets in _sets(batches, width):
+            ids, rare = np.repeat(sets.ids, np.diff(sets.offsets)), np.ones(sets.offsets[-1], bool)
+            rare[known.find(sets.shingles)[0]] = False
+            yield sets.shingles[rare], ids[rare]
 
     def dealt(count: int) -> DataFrame:
         if count <= FAN_OUT:

@@ -32,9 +32,10 @@ from intentloop.scratch import materialize
 WIDTH = 5
 PERCENT = 75
 
-# A block holds a task's share of all list entries, within these bounds. A document itself counts
-# as some entries.
-BLOCK_ENTRIES = (10_000, 200_000)
+# The fewest and most list entries of a block; a document itself counts as some. Blocks are hashed
+# to tasks, so within these bounds each task gets several, which evens them out.
+BLOCK_ENTRIES = (4_000, 200_000)
+_BLOCKS_PER_TASK = 4
 _ENTRIES_PER_DOCUMENT = 100
 
 # An anchor's most typical document, its smallest and so many others join all of its blocks.
@@ -165,7 +166,7 @@ def _by_anchor(sets: DataFrame) -> DataFrame:
 def _block_count(sets: DataFrame) -> Column:
     """An aggregate for the number of blocks that a group of the sets needs."""
     entries = sets.agg(F.sum(F.size("anchors").cast("long") * F.col("entries"))).first()[0] or 0
-    per_block = int(np.clip(entries // shuffle_partitions(sets), *BLOCK_ENTRIES))
+    per_block = int(np.clip(entries / shuffle_partitions(sets) / _BLOCKS_PER_TASK, *BLOCK_ENTRIES))
     return F.least(F.ceil(F.sum("entries") / per_block), F.ceil(F.count("*") / _SCOUTS)).cast("int")
 
 

@@ -30,6 +30,7 @@ def small_batches(
     for batch in batches:
         for rows in slices(byte_lengths(batch[by]), budget):
             yield batch[rows]
+    pa.default_memory_pool().release_unused()
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:

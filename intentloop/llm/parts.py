@@ -14,8 +14,9 @@ from intentloop.llm.arrays import as_lists, as_texts, byte_lengths, offsets_of,
 
 Encoder = Callable[[list[str]], list[list[int]]]
 
-# Enough text for most of its words to be repeats.
-BATCH_BYTES = 6 << 20
+# Enough text for most of its words to be repeats. A worker keeps the memory that it once needed.
+BATCH_BYTES = 2 << 20
+_BYTES_PER_CALL = 1 << 17
 
 # A call costs as much as several words do, so parts are encoded in runs and taken apart again.
 _PARTS_PER_RUN = 64
@@ -42,7 +43,8 @@ class Parts:
         joins = np.isin(bounds, _spaces_between_words(data, bounds[[0, -1]]), kind="table")
         joins[:: 1 if self.widths is None else _PARTS_PER_RUN] = False
         runs = as_texts(data, bounds[~joins]).view(pa.large_string())
-        done = [pa.array(encode(runs[at].to_pylist()), _IDS) for at in slices(byte_lengths(runs))]
+        calls = slices(byte_lengths(runs), _BYTES_PER_CALL)
+        done = [pa.array(encode(runs[call].to_pylist()), _IDS) for call in calls]
         ids = pa.concat_arrays([pa.array([], _IDS), *done])
         if self.widths is None:
             return ids

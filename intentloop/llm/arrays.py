@@ -3,6 +3,8 @@
 Such rows are held as one flat array and `offsets`, where row i spans offsets[i]:offsets[i + 1].
 """
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,7 +32,14 @@ def small_batches(
     for batch in batches:
         for rows in slices(byte_lengths(batch[by]), budget):
             yield batch[rows]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, since this process lives on to do other work."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:

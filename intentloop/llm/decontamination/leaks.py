@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from intentloop.llm.arrays import byte_lengths, slices
+from intentloop.llm.arrays import byte_lengths, release_memory, slices
 from intentloop.llm.corpus import sample_texts, texts_on_all_cores
 from intentloop.llm.decontamination.evidence import weigh
 from intentloop.llm.decontamination.latent import LatentIndex, build_index, passage_matrix
@@ -84,6 +84,7 @@ def leaks_in(
             index = vars(build_index(words, background, idf.value, rank))
             listed = list(zip(items["item_id"].to_pylist(), _by_text(words), _by_text(answers)))
             blocks.append(context.broadcast((index, listed)))
+    release_memory()
 
     def search(texts: pa.Array) -> pa.Array:
         parts = (texts[rows] for rows in slices(byte_lengths(texts)))

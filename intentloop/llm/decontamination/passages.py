@@ -84,10 +84,10 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
         return counts
 
     counts = sum_over_tasks(texts.select("text"), count, np.zeros(TERMS, np.int64))
-    halves = counts.sum() / HALF
-    idf = 1 + np.log((1.001 * halves + 1) / (counts + halves / 1000 + 1))
+    halves = int(counts.sum()) / HALF
+    idf = 1 + np.log((1.001 * halves + 1) / (counts.astype(np.float32) + (halves / 1000 + 1)))
     idf[0] = 0
-    return idf.astype(np.float32)
+    return idf
 
 
 def sum_over_tasks(

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from intentloop.llm.arrays import as_lists, flattened, row_sums, slices, small_batches
+from intentloop.llm.arrays import (
+    as_lists,
+    flattened,
+    release_memory,
+    row_sums,
+    slices,
+    small_batches,
+)
 from intentloop.llm.corpus import texts_on_all_cores
 from intentloop.llm.parts import BATCH_BYTES, Encoder, Parts, encoder_of
 from intentloop.llm.pieces.backend import MARKER, build_tokenizer, piece_widths, silent_ids
@@ -29,9 +36,12 @@ class PieceCodec:
 
     def __init__(self, spark: SparkSession, path: str | Path, threads: int = 2):
         content = Path(path).read_bytes()
-        self.model, self.threads = PieceModel.parse(content), threads
+        model, self.threads = PieceModel.parse(content), threads
+        self.size, self.widths = len(model.pieces), piece_widths(model)
+        self.silent = silent_ids(model)
         self.original = spark.sparkContext.broadcast(content)
-        self.rebuilt = spark.sparkContext.broadcast(build_tokenizer(self.model).to_str())
+        self.rebuilt = spark.sparkContext.broadcast(build_tokenizer(model).to_str())
+        release_memory()
 
     def encode(self, docs: DataFrame, verify: bool = True) -> DataFrame:
         """Per row: `doc_id`, the `ids` of its whole text with none added, and `n_tokens`.
@@ -41,17 +51,15 @@ class PieceCodec:
         normalises the text or the text holds the metaspace itself. Without `verify` both are null.
         A null or empty text has no ids, and `doc_id` may be null or repeat.
         """
-        original, rebuilt, threads = self.original, self.rebuilt, self.threads
-        widths = piece_widths(self.model)
 
         def encode(batches):
             ours = library = None
             for batch in small_batches(batches, budget=BATCH_BYTES):
                 if ours is None:
-                    ours = encoder_of(_loaded(rebuilt.value, threads))
-                    library = SentencePieceProcessor(model_proto=original.value, num_threads=1)
+                    ours = encoder_of(_loaded(self.rebuilt.value, self.threads))
+                    library = SentencePieceProcessor(model_proto=self.original.value, num_threads=1)
                 texts = batch["text"].cast(pa.string())
-                ids, parity = _encoded(texts, widths, ours, library.encode if verify else None)
+                ids, parity = _encoded(texts, self.widths, ours, library.encode if verify else None)
                 round_trip = _round_trips(ids, texts, library) if verify else parity
                 counts = ids.value_lengths().cast(pa.int64())
                 names = ["doc_id", "ids", "n_tokens", "parity", "round_trip"]
@@ -62,16 +70,14 @@ class PieceCodec:
 
     def decode(self, ids: Column) -> Column:
         """The text of an array of ids; null if the array is null or holds a null or foreign id."""
-        rebuilt, threads = self.rebuilt, self.threads
-        size, silent = len(self.model.pieces), silent_ids(self.model)
 
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokenizer = _loaded(rebuilt.value, threads)
+            tokenizer = _loaded(self.rebuilt.value, self.threads)
             for batch in batches:
                 for rows in slices(4 * batch.value_lengths().fill_null(0).to_numpy().astype(int)):
                     values, offsets = flattened(batch[rows], missing=-1)
-                    foreign = (values < 0) | (values >= size)
-                    kept = np.flatnonzero(~foreign & ~np.isin(values, silent))
+                    foreign = (values < 0) | (values >= self.size)
+                    kept = np.flatnonzero(~foreign & ~np.isin(values, self.silent))
                     lists = as_lists(values[kept], np.searchsorted(kept, offsets)).to_pylist()
                     texts = pa.array(tokenizer.decode_batch(lists), pa.string())
                     usable = pc.and_(batch[rows].is_valid(), row_sums(foreign, offsets) == 0)

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intentloop.llm.arrays import (
-    as_lists,
+    as_texts,
     byte_lengths,
-    flattened,
+    offsets_of,
     owners,
+    release_memory,
     slices,
     small_batches,
 )
@@ -43,20 +44,9 @@ def fit_quality(
     """
     usable = labels.where(F.col(label).cast("int").isin(0, 1) & ~is_held_out(F.col("doc_id")))
     targets = usable.groupBy("doc_id").agg(F.avg(F.col(label).cast("int")).alias("target"))
-    texts = sample_texts(docs, max_documents, max_bytes, eligible=usable)
-
-    def described(batches):
-        for batch in small_batches(batches):
-            passages, bags = cut_passages(batch["text"])
-            features = as_lists(describe(passages).view(np.int8).ravel(), bags * N_FEATURES)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "features": features})
-
-    sample = texts.mapInArrow(described, "doc_id long, features array<byte>")
-    sample = sample.toArrow().sort_by("doc_id")
-    known = among(targets, sample["doc_id"].to_pylist()).toArrow().sort_by("doc_id")
-    features, offsets = flattened(sample["features"].combine_chunks())
-    features = features.view(np.uint8).reshape(-1, N_FEATURES)
-    return fit_network(features, offsets // N_FEATURES, known["target"].to_numpy(), SEED)
+    network = _fitted(sample_texts(docs, max_documents, max_bytes, eligible=usable), targets)
+    release_memory()
+    return network
 
 
 def judge_quality(text: Column, network: AttentionNetwork) -> Column:
@@ -80,6 +70,20 @@ def drop_low_quality(
     return docs.where(judge_quality(F.col("text"), network)["score"] >= accepted)
 
 
+def _fitted(texts: DataFrame, targets: DataFrame) -> AttentionNetwork:
+    def described(batches):
+        for batch in small_batches(batches):
+            passages, bags = cut_passages(batch["text"])
+            features = as_texts(describe(passages).ravel(), bags * N_FEATURES).cast(pa.binary())
+            yield pa.record_batch({"doc_id": batch["doc_id"], "features": features})
+
+    sample = dict(sorted(texts.mapInArrow(described, "doc_id long, features binary").collect()))
+    known = np.array([target for _, target in sorted(among(targets, list(sample)).collect())])
+    features = np.frombuffer(b"".join(sample.values()), np.uint8).reshape(-1, N_FEATURES)
+    bags = offsets_of([len(bag) // N_FEATURES for bag in sample.values()])
+    return fit_network(features, bags, known, SEED)
+
+
 def _verdicts(texts: pa.Array, network: AttentionNetwork) -> pa.StructArray:
     passages, bags = cut_passages(texts)
     encoded = [network.encode(describe(passages[rows])) for rows in slices(byte_lengths(passages))]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intentloop.llm.secrets.candidates import features_of, let
+from intentloop.scratch import materialize
 from intentloop.settings import SEED
 
 _NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
@@ -50,13 +51,10 @@ def fit_forest(
     labelled = findings.select(*columns).dropna(subset=["value", "is_secret"])
     drawn = labelled.orderBy(F.xxhash64(*columns)).limit(max_findings)
     examples = with_features(drawn).select("features", F.expr("double(is_secret) AS label"))
-    try:
-        if not examples.persist().count():
-            raise ValueError("there are no labelled findings to learn from")
-        settings = {"numTrees": trees, "maxDepth": depth, "featureSubsetStrategy": "0.5"}
-        return RandomForestClassifier(**settings, minInstancesPerNode=3, seed=SEED).fit(examples)
-    finally:
-        examples.unpersist()
+    if (examples := materialize(examples)).isEmpty():
+        raise ValueError("there are no labelled findings to learn from")
+    settings = {"numTrees": trees, "maxDepth": depth, "featureSubsetStrategy": "0.5"}
+    return RandomForestClassifier(**settings, minInstancesPerNode=3, seed=SEED).fit(examples)
 
 
 def _subtree(nodes: Iterator[re.Match]) -> str:

@@ -41,7 +41,7 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     named = docs.where(F.col("doc_id").isNotNull())
     if named.groupBy("doc_id").count().where("count > 1").agg(F.count("*")).first()[0] == 0:
         return named
-    kept = F.max_by(F.struct(*(named[f"`{name}`"] for name in docs.columns)), F.struct("text"))
+    kept = F.max_by(F.struct("*"), F.struct("text"))
     return named.groupBy("doc_id").agg(kept.alias("row")).select("row.*")
 
 

@@ -51,15 +51,16 @@ class PieceCodec:
         normalises the text or the text holds the metaspace itself. Without `verify` both are null.
         A null or empty text has no ids, and `doc_id` may be null or repeat.
         """
+        original, rebuilt, threads, widths = self.original, self.rebuilt, self.threads, self.widths
 
         def encode(batches):
             ours = library = None
             for batch in small_batches(batches, budget=BATCH_BYTES):
                 if ours is None:
-                    ours = encoder_of(_loaded(self.rebuilt.value, self.threads))
-                    library = SentencePieceProcessor(model_proto=self.original.value, num_threads=1)
+                    ours = encoder_of(_loaded(rebuilt.value, threads))
+                    library = SentencePieceProcessor(model_proto=original.value, num_threads=1)
                 texts = batch["text"].cast(pa.string())
-                ids, parity = _encoded(texts, self.widths, ours, library.encode if verify else None)
+                ids, parity = _encoded(texts, widths, ours, library.encode if verify else None)
                 round_trip = _round_trips(ids, texts, library) if verify else parity
                 counts = ids.value_lengths().cast(pa.int64())
                 names = ["doc_id", "ids", "n_tokens", "parity", "round_trip"]
@@ -70,14 +71,15 @@ class PieceCodec:
 
     def decode(self, ids: Column) -> Column:
         """The text of an array of ids; null if the array is null or holds a null or foreign id."""
+        rebuilt, threads, size, silent = self.rebuilt, self.threads, self.size, self.silent
 
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokenizer = _loaded(self.rebuilt.value, self.threads)
+            tokenizer = _loaded(rebuilt.value, threads)
             for batch in batches:
                 for rows in slices(4 * batch.value_lengths().fill_null(0).to_numpy().astype(int)):
                     values, offsets = flattened(batch[rows], missing=-1)
-                    foreign = (values < 0) | (values >= self.size)
-                    kept = np.flatnonzero(~foreign & ~np.isin(values, self.silent))
+                    foreign = (values < 0) | (values >= size)
+                    kept = np.flatnonzero(~foreign & ~np.isin(values, silent))
                     lists = as_lists(values[kept], np.searchsorted(kept, offsets)).to_pylist()
                     texts = pa.array(tokenizer.decode_batch(lists), pa.string())
                     usable = pc.and_(batch[rows].is_valid(), row_sums(foreign, offsets) == 0)

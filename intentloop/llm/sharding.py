@@ -31,9 +31,8 @@ def assign_shards(
     if shards < 1:
         raise ValueError("there must be at least one shard")
     bands = _BANDS_PER_TASK * shuffle_partitions(rows)
-    kept = [rows[f"`{name}`"] for name in rows.columns if name.lower() not in ("shard", "slot")]
     drawn = rows.select(
-        F.struct(*kept).alias("row"),
+        F.struct("*").dropFields("shard", "slot").alias("row"),
         F.to_json(F.array(stratum)).alias("stratum"),
         F.col(key).alias("key"),
         _uniform(F.col(key), seed).alias("fraction"),

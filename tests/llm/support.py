@@ -11,6 +11,7 @@ from intentloop.sources.formats import local_rows
 CLASHING = """
 anchor band block count digest finding findings found fraction gaps hits i ids key label lists n
 n_tokens node payload rank results root row score size stratum total value verdict x _lane
+a.b odd`name
 """.split()
 
 ODD_TEXTS = [None, "", " \t\r\n", "a", "Ünï çødé 😀 漢字  end", "nul\x00 inside", "x" * 5000]

@@ -28,12 +28,13 @@ class Vocabulary:
         """The `size` most frequent terms in the column `text`."""
         columns = {"terms": sorted_terms("text"), "copies": F.lit(1)}
         documents = on_all_cores(examples).withColumns(columns)
-        return cls.of_documents(documents, examples.count(), size)
+        return cls.of_documents(documents, size)
 
     @classmethod
-    def of_documents(cls, documents: DataFrame, n_documents: int, size: int) -> "Vocabulary":
+    def of_documents(cls, documents: DataFrame, size: int) -> "Vocabulary":
         """`fit` for texts that are already split into sorted `terms` and counted in `copies`."""
         table = frequent_terms(documents, size).toArrow().combine_chunks()
+        n_documents, table = sum(table["doc_count"][:1].to_pylist()), table[1:]
         idf = np.log((1 + n_documents) / (1 + table["doc_count"].to_numpy())) + 1
         ranks = pa.array(np.arange(1, len(table) + 1), pa.int32())
         return cls(table.add_column(1, "term_rank", ranks).append_column("idf", pa.array(idf)))

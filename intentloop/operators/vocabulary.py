@@ -20,10 +20,12 @@ def sorted_terms(text: Column | str) -> Column:
 def frequent_terms(documents: DataFrame, size: int) -> DataFrame:
     """The `size` most frequent terms in order, with `term_count` and `doc_count`.
 
+    Before them comes the empty term, which every document holds once, and which so counts them.
     `documents` has `terms`, from `sorted_terms`, and the number of its `copies`. A document counts
     for a term where that term first appears in it, so both counts come from one aggregation that
     shuffles each term once per task. Ties go to the smaller term.
     """
+    documents = documents.withColumn("terms", F.array_prepend("terms", ""))
     occurrences = documents.select("terms", "copies", F.posexplode("terms").alias("index", "term"))
     is_first = ~F.get("terms", F.col("index") - 1).eqNullSafe(F.col("term"))
     counts = occurrences.groupBy("term").agg(
@@ -32,7 +34,7 @@ def frequent_terms(documents: DataFrame, size: int) -> DataFrame:
     )
     if shuffle_partitions(documents) * size > _MOST_FINALISTS:
         counts = counts.repartition(max(_MOST_FINALISTS // size, 1), "term")
-    return counts.orderBy(F.desc("term_count"), "term").limit(size)
+    return counts.orderBy(F.col("term") != "", F.desc("term_count"), "term").limit(size + 1)
 
 
 def coverage(

@@ -64,11 +64,15 @@ class AppendTable:
         return self._read(self._folders(before), only)
 
     def write(self, rows: DataFrame, number: int | None = None) -> DataFrame:
-        """Add a batch, by default under the next free number, and return it as written."""
+        """`add` a batch and return it as written."""
+        return self._read([self.add(rows, number)])
+
+    def add(self, rows: DataFrame, number: int | None = None) -> _Folder:
+        """Add a batch, by default under the next free number."""
         if number is None:
             number = max((folder.last for folder in self._folders()), default=-1) + 1
         self._fold_through(number - 1)
-        return self._read([self._write(rows, number, number)])
+        return self._write(rows, number, number)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -84,19 +88,32 @@ class AppendTable:
         return _Folder(first, last, path)
 
     def _read(self, folders: Sequence[_Folder], only: Iterable[tuple] | None = None) -> DataFrame:
-        places = ["/".join(map("{}={}".format, self.filed_by, values)) for values in only or ()]
-        parts = []
+        if self.filed_by:
+            scans = self._scans_of_subfolders(folders, only)
+        else:
+            paths = [folder.path for folder in folders]
+            scans = [self.spark.read.schema(self.schema).parquet(*paths)] if paths else []
+        if not scans:
+            return no_rows(self.spark, self.schema)
+        if len(folders) == 1:
+            return scans[0]
+        number = F.regexp_extract("_metadata.file_path", r"/\d{10}-(\d{10})-\w{32}/", 1)
+        numbered = [scan.withColumn("_batch", number) for scan in scans]
+        return self._combine(reduce(DataFrame.unionByName, numbered)).drop("_batch")
+
+    def _scans_of_subfolders(
+        self, folders: Sequence[_Folder], only: Iterable[tuple] | None
+    ) -> list[DataFrame]:
+        """One scan per folder, as Spark finds the subfolders' columns under a single root only."""
+        wanted = [()] if only is None else only
+        places = ["".join(map("/{}={}".format, self.filed_by, values)) for values in wanted]
+        scans = []
         for folder in folders:
-            paths = [folder.path]
-            if only is not None:
-                paths = [f"{folder.path}/{place}" for place in places]
-                paths = [path for path in paths if files.exists(self.spark, path)]
-            if paths:
+            paths = [folder.path + place for place in places]
+            if paths := [path for path in paths if files.exists(self.spark, path)]:
                 reader = self.spark.read.schema(self.schema).option("basePath", folder.path)
-                parts.append(reader.parquet(*paths).withColumn("_batch", F.lit(folder.last)))
-        if len(parts) <= 1:
-            return parts[0].drop("_batch") if parts else no_rows(self.spark, self.schema)
-        return self._combine(reduce(DataFrame.unionByName, parts)).drop("_batch")
+                scans.append(reader.parquet(*paths))
+        return scans
 
     def _folders(self, before: int | None = None) -> list[_Folder]:
         """The fewest complete folders that hold each batch once, newest first."""

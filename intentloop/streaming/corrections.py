@@ -114,7 +114,7 @@ class _AnswersById:
             filed_by=["bucket"],
             sorted_by=["request_id"],
         )
-        self.table.write(counts)
+        self.table.add(counts)
 
     def of(self, ids: DataFrame) -> DataFrame:
         """The counts in the files that can hold a `request_id` of the rows."""

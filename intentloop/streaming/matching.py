@@ -71,15 +71,21 @@ def stream_feedback_join(
             with_labels.where(F.col("side") == "label").select(*labels.columns),
         )
 
-    def add_matches(batch: DataFrame, number: int) -> None:
-        new = arrivals.write(batch.dropna(subset="dt"), number)
+    def add_matches(new: DataFrame, number: int) -> None:
         found = matches(new, new)
         if number > 0:
             earlier = arrivals.read(before=number, only=_within_reach(new))
             found = found.union(matches(new, earlier)).union(matches(earlier, new))
-        examples.write(found, number)
+        examples.add(found, number)
 
-    run(spark, both.writeStream.foreachBatch(add_matches), store, "feedback", until)
+    def take_in(batch: DataFrame, number: int) -> None:
+        new = batch.dropna(subset="dt").persist()
+        try:
+            side_by_side(spark, lambda step: step(new, number), [arrivals.add, add_matches])
+        finally:
+            new.unpersist()
+
+    run(spark, both.writeStream.foreachBatch(take_in), store, "feedback", until)
     return examples.read().drop("model_name")
 
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 class Recipe:
     """How to train. `balanced` weights rows so that all classes count equally.
 
-    The fit ends once its objective is provably within the share `tolerance` of the minimum.
+    The fit ends once the gradient puts the objective within the share `tolerance` of its minimum.
     """
 
     name: str

@@ -3,7 +3,7 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intentloop.functions.records import random_draw
@@ -28,6 +28,11 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text.alias("text"))
 
 
+def text_digest() -> Column:
+    """The SHA-256 of `text`, which stands for it in joins."""
+    return F.unhex(F.sha2(F.col("text").cast("string"), 256))
+
+
 def texts_on_all_cores(docs: DataFrame) -> DataFrame:
     """`id_and_text` ahead of costly work; only input of fewer files than cores is shuffled."""
     return on_all_cores(id_and_text(docs), docs)

@@ -1,7 +1,6 @@
 """Searching a whole corpus for benchmark items. No text is shuffled to do so."""
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from intentloop.llm.arrays import byte_lengths, release_memory, slices
-from intentloop.llm.corpus import sample_texts, texts_on_all_cores
+from intentloop.llm.corpus import sample_texts, text_digest, texts_on_all_cores
 from intentloop.llm.decontamination.evidence import weigh
 from intentloop.llm.decontamination.latent import LatentIndex, build_index, passage_matrix
 from intentloop.llm.decontamination.passages import (
@@ -21,7 +20,8 @@ from intentloop.llm.decontamination.passages import (
     inverse_frequencies,
 )
 from intentloop.llm.words import Words
-from intentloop.scratch import materialize
+from intentloop.operators.joins import attach, lookup
+from intentloop.scratch import materialize, scratch_folder
 
 _LEAKS = pa.list_(
     pa.struct(
@@ -38,74 +38,120 @@ _LEAKS = pa.list_(
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """A row for each document and item that it gives away: `doc_id` and the fields of `leaks_in`.
+    """A row for each document and item that it gives away; `LeakSearch` has fields and settings.
 
     Rows are judged by their text alone, so null and repeated ids come out as they went in.
     """
-    leaks = leaks_in(docs, benchmark, **settings)
-    return texts_on_all_cores(docs).select("doc_id", F.inline(leaks))
+    search = LeakSearch(docs, benchmark, **settings)
+    if search.takes_one_pass:
+        return search.texts.select("doc_id", F.inline(search.leaks_of_text()))
+    digests = materialize(search.texts.select("doc_id", text_digest().alias("digest")))
+    return lookup(digests, search.leaks_by_digest(), ["digest"]).drop("digest")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """The rows, unchanged, that give no item away."""
-    return docs.where(F.size(leaks_in(docs, benchmark, **settings)) == 0)
+    """The rows, unchanged, that give no item away.
+
+    They are shuffled only if several passes find more leaking texts than Spark will broadcast.
+    """
+    search = LeakSearch(docs, benchmark, **settings)
+    if search.takes_one_pass:
+        return docs.where(F.size(search.leaks_of_text()) == 0)
+    rows = docs.select(F.struct("*").alias("row"), text_digest().alias("digest"))
+    leaking = search.leaks_by_digest().select("digest").distinct()
+    return attach(rows, leaking, ["digest"], "left_anti").select("row.*")
 
 
-def leaks_in(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    rank: int = 192,
-    min_cosine: float = 0.3,
-    fit_documents: int = 200,
-    fit_bytes: int = 1 << 19,
-    block_bytes: int = 1 << 20,
-) -> Column:
-    """Fit the search to a corpus; the result is an expression that lists the leaks of a `text`.
+class LeakSearch:
+    """The search for a benchmark's items, fitted to a corpus.
 
     The benchmark has `item_id`, `text` and optionally `answer`. Each leak has the `item_id`, its
     `kind` (copy, excerpt or paraphrase), the `cosine` that brought it up, `lcs_share`, `has_answer`
     and `near_word`, where the passage begins. Of several for an item the fullest is listed.
 
     Term statistics and the search cover every passage of every text, however long. The SVD sees the
-    benchmark and a sample of at most `fit_documents` texts and `fit_bytes`. The benchmark travels
-    to the tasks in blocks of about `block_bytes`, each with an index of its own.
+    benchmark and a sample of at most `fit_documents` texts and `fit_bytes`.
+
+    The benchmark is cut into blocks of about `block_bytes`, each with an index of `rank` floats per
+    distinct word and per passage. No process holds more than `blocks_per_pass` of them: a larger
+    benchmark takes several passes over the corpus, with the same result.
 
     Null and empty texts have no leaks, nor has any text against an empty benchmark. Items of under
     eight words are never reported, and items that share an id, or have none, are reported as one.
     """
-    context = docs.sparkSession.sparkContext
-    idf = context.broadcast(inverse_frequencies(texts_on_all_cores(docs)))
-    sample = sample_texts(docs, fit_documents, fit_bytes)
-    background = materialize(passage_matrix(sample, idf))
-    blocks = []
-    for items in _blocks(benchmark, block_bytes):
-        words, answers = (folded_words(items[name].combine_chunks()) for name in ("text", "answer"))
-        if len(words.hashes):
-            index = vars(build_index(words, background, idf.value, rank))
-            listed = list(zip(items["item_id"].to_pylist(), _by_text(words), _by_text(answers)))
-            blocks.append(context.broadcast((index, listed)))
-    release_memory()
-
-    def search(texts: pa.Array) -> pa.Array:
-        parts = (texts[rows] for rows in slices(byte_lengths(texts)))
-        return pa.concat_arrays([_leaks(part, blocks, idf.value, min_cosine) for part in parts])
-
-    return F.arrow_udf(search, from_arrow_type(_LEAKS))(F.col("text").cast("string"))
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+
+    def __init__(
+        self,
+        docs: DataFrame,
+        benchmark: DataFrame,
+        rank: int = 192,
+        min_cosine: float = 0.3,
+        fit_documents: int = 200,
+        fit_bytes: int = 1 << 19,
+        block_bytes: int = 1 << 20,
+        blocks_per_pass: int = 4,
+    ):
+        self.context, self.texts = docs.sparkSession.sparkContext, texts_on_all_cores(docs)
+        self.rank, self.min_cosine, self.blocks_per_pass = rank, min_cosine, blocks_per_pass
+        self.idf = self.context.broadcast(inverse_frequencies(self.texts))
+        sample = sample_texts(docs, fit_documents, fit_bytes)
+        self.background = materialize(passage_matrix(sample, self.idf))
+        self.items = _items(benchmark)
+        size = self.items.agg(F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")))).first()[0]
+        self.blocks = math.ceil((size or 0) / block_bytes)
+        self.takes_one_pass = self.blocks <= blocks_per_pass
+
+    def leaks_of_text(self) -> Column:
+        """An expression that lists the leaks of a `text`, for a benchmark that takes one pass."""
+        if not self.takes_one_pass:
+            raise ValueError("the benchmark is too large for one pass; use leaks_by_digest")
+        return self._searching(self._shipped(0))
+
+    def leaks_by_digest(self) -> DataFrame:
+        """The leaks of each distinct text under its `digest`, for a benchmark of any size."""
+        spark, folder = self.texts.sparkSession, scratch_folder(self.texts.sparkSession)
+        for first in range(0, max(self.blocks, 1), self.blocks_per_pass):
+            blocks = self._shipped(first)
+            leak = F.explode(self._searching(blocks)).alias("leak")
+            found = self.texts.select(text_digest().alias("digest"), leak)
+            found.write.parquet(f"{folder}/first_block={first}")
+            for block in blocks:
+                block.destroy()
+        fullest = F.max_by("leak", F.struct("leak.lcs_share", -F.col("first_block")))
+        per_item = spark.read.parquet(folder).groupBy("digest", "leak.item_id")
+        return materialize(per_item.agg(fullest.alias("leak")).select("digest", "leak.*"))
+
+    def _shipped(self, first: int) -> list[Broadcast]:
+        """The index and the words of each block of the pass that begins with this one."""
+        blocks, block_of = [], F.pmod(F.xxhash64("text"), F.lit(self.blocks))
+        for block in range(first, min(first + self.blocks_per_pass, self.blocks)):
+            rows = self.items.where(block_of == block).distinct().toArrow()
+            rows = rows.sort_by([(name, "ascending") for name in rows.column_names])
+            words, answers = (folded_words(rows[n].combine_chunks()) for n in ("text", "answer"))
+            if len(words.hashes):
+                index = vars(build_index(words, self.background, self.idf.value, self.rank))
+                listed = list(zip(rows["item_id"].to_pylist(), _by_text(words), _by_text(answers)))
+                blocks.append(self.context.broadcast((index, listed)))
+        release_memory()
+        return blocks
+
+    def _searching(self, blocks: list[Broadcast]) -> Column:
+        idf, min_cosine = self.idf, self.min_cosine
+
+        def search(texts: pa.Array) -> pa.Array:
+            parts = (texts[rows] for rows in slices(byte_lengths(texts)))
+            return pa.concat_arrays([_leaks(part, blocks, idf.value, min_cosine) for part in parts])
+
+        return F.arrow_udf(search, from_arrow_type(_LEAKS))(F.col("text").cast("string"))
+
+
+def _items(benchmark: DataFrame) -> DataFrame:
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
-    items = benchmark.select(
+    return benchmark.select(
         F.col("item_id").cast("long"),
         F.col("text").cast("string"),
         answer.cast("string").alias("answer"),
     )
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")))).first()[0] or 0
-    count = math.ceil(size / block_bytes)
-    for block in range(count):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(count)) == block).distinct().toArrow()
-        if len(rows):
-            yield rows.sort_by([(name, "ascending") for name in rows.column_names])
 
 
 def _by_text(words: Words) -> list[np.ndarray]:

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 
 from intentloop.llm.decontamination.evidence import lcs_length
 from intentloop.llm.decontamination.latent import build_index, passage_matrix, randomised_svd
-from intentloop.llm.decontamination.leaks import drop_contaminated, find_leaks
+from intentloop.llm.decontamination.leaks import LeakSearch, drop_contaminated, find_leaks
 from intentloop.llm.decontamination.passages import Passages, folded_words, inverse_frequencies
 from intentloop.llm.queries import benchmark_leaks
 from intentloop.sources.formats import local_rows
@@ -65,6 +66,34 @@ def test_odd_rows_a_very_common_item_and_a_benchmark_in_blocks(spark):
     assert kept.collect() == docs.limit(len(clean)).collect()
 
 
+def test_a_benchmark_in_several_passes_gives_the_same_result(spark, as_on_a_cluster, monkeypatch):
+    chance = random.Random(7)
+    items = [prose(chance, 40) for _ in range(12)]
+    rows = [{"item_id": [None, 1, 2, 3][n % 4], "text": text} for n, text in enumerate(items)]
+    table = local_rows(spark, rows, "item_id long, text string")
+    clean = [*ODD_TEXTS, *[prose(chance, 100)] * 20]
+    leaking = [inside(chance, edited(chance, item, 0.1)) for item in items] + [" ".join(items)] * 9
+    docs = documents(spark, clean + leaking, [None, 1, 1] * 16)
+    at_once = find_leaks(docs, table, block_bytes=1000).collect()
+
+    held, ship = [], LeakSearch._shipped
+    monkeypatch.setattr(LeakSearch, "_shipped", lambda *call: held.append(ship(*call)) or held[-1])
+    passes = {"block_bytes": 1000, "blocks_per_pass": 2}
+    assert Counter(find_leaks(docs, table, **passes).collect()) == Counter(at_once)
+    assert len(at_once) == 12 + 9 * 4
+    assert [len(blocks) for blocks in held] == [2, 1]
+    kept = drop_contaminated(docs, table, **passes)
+    assert kept.dtypes == docs.dtypes
+    assert Counter(kept.collect()) == Counter(docs.limit(len(clean)).collect())
+
+
+def test_more_blocks_than_items(spark):
+    text = prose(random.Random(8), 30)
+    docs, items = documents(spark, [text, None]), benchmark(spark, [text])
+    found = find_leaks(docs, items, block_bytes=len(text) // 2, blocks_per_pass=1)
+    assert found.select("doc_id", "item_id").collect() == [(0, 0)]
+
+
 def test_empty_tables(spark):
     text = prose(random.Random(4), 30)
     assert find_leaks(documents(spark, []), benchmark(spark, [text])).isEmpty()

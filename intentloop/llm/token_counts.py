@@ -20,13 +20,14 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from intentloop import files
 from intentloop.llm.arrays import row_sums, small_batches
-from intentloop.llm.corpus import id_and_text
+from intentloop.llm.corpus import id_and_text, text_digest
 from intentloop.llm.parts import BATCH_BYTES, Parts, encoder_of
 from intentloop.operators.joins import lookup
 from intentloop.scratch import materialize
 from intentloop.sources.formats import no_rows
 
 _COUNTS = "digest binary, n_tokens long"
+_ID_RANGES = 32
 
 
 @dataclass(frozen=True)
@@ -81,23 +82,37 @@ def count_tokens(
     default nothing else is changed, since case and white space change a byte-level count. Only
     distinct texts that the cache lacks are encoded, and they are appended to it before this
     returns. Every input row gives one output row, also if its id is null or repeated.
+
+    All texts are read once for their digests. The misses are then fetched by ranges of ids, so of
+    a corpus that has grown by new ids only the new part is read again and shuffled.
     """
     spark, folder = docs.sparkSession, f"{cache}/tokenizer={vocabulary.digest()}"
     texts = id_and_text(id_and_text(docs).withColumn("text", normalise(F.col("text"))))
-    texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    texts = texts.withColumn("digest", text_digest())
     size = F.octet_length("text").cast("long").alias("n_bytes")
     wanted = materialize(texts.select("doc_id", size, "digest"))
-    distinct = wanted.select("digest").distinct()
+    distinct = wanted.groupBy("digest").agg(F.max("doc_id").alias("doc_id"))
     misses = materialize(distinct.join(_stored(spark, folder), "digest", "left_anti"))
     if not misses.isEmpty():
         # Copies merge before the shuffle, and Spark filters by the misses first when they are few.
-        once = texts.groupBy("digest").agg(F.first("text").alias("text"))
+        once = texts.where(_id_ranges(misses)).groupBy("digest").agg(F.first("text").alias("text"))
         fresh = _encoded(once.join(misses, "digest", "left_semi"), vocabulary)
         fresh.write.mode("append").parquet(folder)
     counted = lookup(wanted, _stored(spark, folder), ["digest"], "left")
     return counted.select("doc_id", "n_bytes", "n_tokens")
 
 
+def _id_ranges(rows: DataFrame) -> str:
+    """A condition of about `_ID_RANGES` ranges that hold the rows' ids; scans can skip by it."""
+    ends = F.min("doc_id"), F.max("doc_id")
+    lowest, highest = (end or 0 for end in rows.agg(*ends).first())
+    stretch = F.expr(f"doc_id DIV {(highest - lowest) // _ID_RANGES + 1}L")
+    return " OR ".join(
+        "doc_id IS NULL" if low is None else f"(doc_id >= {low}L AND doc_id <= {high}L)"
+        for _, low, high in rows.groupBy(stretch).agg(*ends).collect()
+    )
+
+
 def _stored(spark: SparkSession, folder: str) -> DataFrame:
     """The cached counts, each once even if two runs have appended it."""
     if not files.holds_data(spark, folder):

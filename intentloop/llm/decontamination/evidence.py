@@ -1,6 +1,8 @@
 """Deciding from the words themselves whether a stretch of a document gives an item away."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +23,9 @@ PARAPHRASE_SHARE = 0.35
 VOCABULARY_SHARE = 0.8
 VOCABULARY_SHARE_WITH_ANSWER = 0.5
 
+# Clauses may have changed places, so order is also judged within stretches of so many words.
+CLAUSE_WORDS = 6
+
 # Where an item has no answer of its own, its last words are taken as what is to be completed.
 CLOSING_WORDS = 3
 
@@ -49,32 +54,49 @@ def weigh(
     item: np.ndarray, answer: np.ndarray, region: np.ndarray, idf: np.ndarray
 ) -> Evidence | None:
     """What shows that the words of `region` hold the item; None if they do not."""
-    common = _tightest_lcs(item.tolist(), region.tolist())
-    if len(item) < MIN_ITEM_WORDS or common < min(MIN_COMMON_WORDS, len(item)):
+    words, least = region.tolist(), min(MIN_COMMON_WORDS, len(item))
+    if len(item) < MIN_ITEM_WORDS or sum(map(set(words).__contains__, item.tolist())) < least:
         return None
+
+    def reaches(count: int, share: float) -> bool:
+        return count >= least and count / len(item) >= share
+
+    common = _tightest_lcs(item.tolist(), words)
     share = common / len(item)
     answer = answer if len(answer) else item[-CLOSING_WORDS:]
     has_answer = _share_a_run(answer, region, len(answer))
-    if share >= COPY_SHARE:
+    if reaches(common, COPY_SHARE):
         return Evidence(share, "copy", has_answer)
     if _share_a_run(item, region, EXCERPT_WORDS):
         return Evidence(share, "excerpt", has_answer)
     distinct = np.unique(item)
     vocabulary = np.average(np.isin(distinct, region), weights=idf[term_of(distinct)])
-    needed = VOCABULARY_SHARE_WITH_ANSWER if has_answer else VOCABULARY_SHARE
-    if share >= PARAPHRASE_SHARE and vocabulary >= needed:
+    if vocabulary < (VOCABULARY_SHARE_WITH_ANSWER if has_answer else VOCABULARY_SHARE):
+        return None
+    if reaches(common, PARAPHRASE_SHARE) or reaches(_lcs_by_clause(item, words), COPY_SHARE):
         return Evidence(share, "paraphrase", has_answer)
     return None
 
 
 def _tightest_lcs(item: list[int], region: list[int]) -> int:
     """The best LCS within windows half as long again as the item, so stray words add little."""
-    if (anywhere := lcs_length(item, region)) < MIN_ITEM_WORDS:
-        return anywhere
     width, step = len(item) * 3 // 2, len(item) // 4
     starts = range(0, max(len(region) - width, 0) + step, step)
     return max(lcs_length(item, region[start : start + width]) for start in starts)
 
 
+def _lcs_by_clause(item: np.ndarray, region: list[int]) -> int:
+    """The sum of the best LCS of each stretch of the item, wherever in the region it stands."""
+    places, total = defaultdict(list), 0
+    for place, pair in enumerate(pairwise(region)):
+        places[pair].append(place)
+    for clause in map(np.ndarray.tolist, np.array_split(item, len(item) // CLAUSE_WORDS)):
+        # A stretch is looked for only around the places where two of its words are neighbours.
+        starts = {at - n for n, pair in enumerate(pairwise(clause)) for at in places.get(pair, ())}
+        windows = (region[max(start - 2, 0) : start + len(clause) + 2] for start in starts)
+        total += max((lcs_length(clause, window) for window in windows), default=0)
+    return total
+
+
 def _share_a_run(one: np.ndarray, other: np.ndarray, words: int) -> bool:
     return bool(np.isin(ngram_hashes(one, words), ngram_hashes(other, words)).any())

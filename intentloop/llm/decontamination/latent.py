@@ -30,6 +30,9 @@ _ROWS_PER_TASK, _ROWS_AT_ONCE = 2048, 256
 # An item too short to fill a passage is a candidate at this share of the cosine of a true copy.
 _SHARE_OF_A_COPY = 0.6
 
+# Every word stands in two passages, which alone can give a direction this singular value.
+_ORDINARY_STRENGTH = 2**0.5
+
 
 @dataclass(frozen=True)
 class LatentIndex:
@@ -71,17 +74,27 @@ def passage_matrix(texts: DataFrame, idf: Broadcast) -> DataFrame:
     return texts.mapInArrow(rows, _MATRIX)
 
 
+def cut_probes(items: Words) -> tuple[Passages, np.ndarray, np.ndarray]:
+    """Passages of equal length that cover each item, with their item and their first word in it.
+
+    They overlap by half, so that an excerpt is not lost by falling between two of them.
+    """
+    counts = np.diff(items.offsets)
+    halves = 2 * -(-counts // (2 * HALF))
+    n_probes = np.maximum(halves - 1, 0)
+    item, number = owners(offsets_of(n_probes)), ranges(0, n_probes)
+    start, stop = (half * counts[item] // halves[item] for half in (number, number + 2))
+    words = items.hashes[ranges(items.offsets[item] + start, stop - start)]
+    return Passages.cut(words, offsets_of(stop - start)), item, start
+
+
 def build_index(items: Words, background: DataFrame, idf: np.ndarray, rank: int) -> LatentIndex:
     """Index the items, in a space fitted to their passages and a `passage_matrix` of the corpus.
 
     Both weigh the same in all. Strong directions, such as the common words of a language, are
     damped by their singular values. A probe is scaled so that it has a cosine of 1 with itself.
     """
-    counts = np.diff(items.offsets)
-    parts = -(-counts // (2 * HALF))
-    item = owners(offsets_of(parts))
-    start = ranges(0, parts) * counts[item] // parts[item]
-    probes = Passages.cut(items.hashes, np.append(items.offsets[item] + start, len(items.hashes)))
+    probes, item, start = cut_probes(items)
     terms, norms = probes.terms(), probes.norms(idf)
     vocabulary = np.union1d(terms, [0])
 
@@ -92,7 +105,8 @@ def build_index(items: Words, background: DataFrame, idf: np.ndarray, rank: int)
     matrix = own.union(scaled).repartition(-(-(len(terms) + others) // _ROWS_PER_TASK))
     singular, basis = randomised_svd(matrix, vocabulary, rank)
 
-    term_vectors = (idf[vocabulary, None] * basis / np.hypot(singular, 1)).astype(np.float32, "C")
+    damped = basis / np.maximum(singular, _ORDINARY_STRENGTH)
+    term_vectors = (idf[vocabulary, None] * damped).astype(np.float32, "C")
     latent = sum(term_vectors[column] for column in _columns(vocabulary)[terms].T) / norms[:, None]
     latent /= np.maximum((latent**2).sum(axis=1, keepdims=True), 1e-12)
     return LatentIndex(vocabulary, term_vectors, latent, norms, item, start)

@@ -4,6 +4,7 @@ A text is cut into halves of `HALF` words, and every two neighbouring halves are
 frequency in a passage is the number of its halves that hold the term.
 """
 
+import unicodedata
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -21,12 +22,25 @@ HALF = 16
 # Words are hashed into so many terms, which fixes the size of all statistics. Term 0 is no word.
 TERMS = 1 << 20
 
+# A text of only ASCII, accented Latin letters, dashes and quotation marks is in normal form.
+_BEYOND_PLAIN_LATIN = r"[^\x00-\x7F\xC0-\x{131}\x{2012}-\x{2015}\x{2018}-\x{201F}]"
+_UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
+
 _SEGMENT_BYTES = 1 << 17
 _TASKS_PER_LANE = 1024
 
 
 def folded_words(texts: pa.Array) -> Words:
-    """Words without regard to case, punctuation or spacing."""
+    """Words without regard to case, punctuation, spacing, Unicode form or invisible characters.
+
+    In Chinese and Japanese, which are written without spaces, every character is a word.
+    """
+    unusual = pc.match_substring_regex(texts, _BEYOND_PLAIN_LATIN).fill_null(False)
+    if unusual.true_count:
+        visible = pc.replace_substring_regex(texts.filter(unusual), r"\p{Cf}", "").to_pylist()
+        normal = pa.array([unicodedata.normalize("NFKC", text) for text in visible], texts.type)
+        spaced = pc.replace_substring_regex(normal, _UNSPACED_SCRIPTS, r" \0 ")
+        texts = pc.replace_with_mask(texts, unusual, spaced)
     return bare_words(pc.utf8_lower(texts))
 
 

@@ -1,4 +1,5 @@
 import random
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -7,8 +8,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from intentloop.llm.corpus import read_corpus_table
 from intentloop.llm.decontamination.evidence import lcs_length
-from intentloop.llm.decontamination.latent import build_index, passage_matrix, randomised_svd
+from intentloop.llm.decontamination.latent import (
+    build_index,
+    cut_probes,
+    passage_matrix,
+    randomised_svd,
+)
 from intentloop.llm.decontamination.leaks import LeakSearch, drop_contaminated, find_leaks
 from intentloop.llm.decontamination.passages import Passages, folded_words, inverse_frequencies
 from intentloop.llm.queries import benchmark_leaks
@@ -55,6 +62,34 @@ def test_paraphrases_and_excerpts(spark):
     ]
 
 
+def test_clauses_in_another_order_leak_but_reversed_words_do_not(spark):
+    chance = random.Random(9)
+    items = [[prose(chance, chance.randrange(7, 14)) for _ in range(4)] for _ in range(40)]
+    moved = [" ".join(reversed(clauses)) for clauses in items]
+    backwards = [" ".join(reversed(" ".join(clauses).split())) for clauses in items]
+    docs = documents(spark, [inside(chance, text) for text in moved + backwards])
+    found = find_leaks(docs, benchmark(spark, [" ".join(clauses) for clauses in items]))
+    assert sorted(found.select("doc_id", "item_id").collect()) == [(n, n) for n in range(40)]
+
+
+def test_other_unicode_forms_and_scripts_without_spaces(spark):
+    chance = random.Random(10)
+    latin = prose(chance, 30).replace("a", "ä")
+    han, *others = ("".join(chr(0x4E00 + chance.randrange(3000)) for _ in range(40)) for _ in "abc")
+    texts = [
+        unicodedata.normalize("NFD", latin),
+        "\N{SOFT HYPHEN}".join(latin),
+        "\N{ZERO WIDTH JOINER}".join(latin),
+        latin.translate({code: code + 0xFEE0 for code in range(0x21, 0x7F)}),
+        han.join(others),
+        "".join(others),
+    ]
+    docs = documents(spark, [None, *(inside(chance, text) for text in texts)])
+    found = find_leaks(docs, benchmark(spark, [latin, han])).sort("doc_id")
+    expected = [(1, 0, 1), (2, 0, 1), (3, 0, 1), (4, 0, 1), (5, 1, 1)]
+    assert found.select("doc_id", "item_id", "lcs_share").collect() == expected
+
+
 def test_odd_rows_a_very_common_item_and_a_benchmark_in_blocks(spark):
     chance = random.Random(3)
     items = [prose(chance, 9), prose(chance, 15), prose(chance, 2000), "too short", None, ""]
@@ -119,28 +154,41 @@ def dense(terms, weights, vocabulary):
     return matrix
 
 
+def close_and_retrieved(texts, items, background, idf):
+    """The pairs of passage and probe whose exact cosine reaches 0.3, and those of the index."""
+    words, corpus = folded_words(items), folded_words(texts)
+    index = build_index(words, background, idf, 192)
+    passages = Passages.cut(corpus.hashes, corpus.offsets)
+
+    def unit_vectors(rows):
+        terms = rows.terms()
+        return dense(terms, idf[terms] / rows.norms(idf)[:, None], index.vocabulary)
+
+    cosines = unit_vectors(passages) @ unit_vectors(cut_probes(words)[0]).T
+    close = set(map(tuple, np.argwhere(cosines >= 0.3).tolist()))
+    return close, {(passage, probe) for passage, probe, _ in index.candidates(passages, idf, 0.3)}
+
+
 def test_recall_against_exact_cosines(spark):
     chance = random.Random(5)
     items = [prose(chance, chance.randrange(15, 33)) for _ in range(500)]
     texts = [inside(chance, edited(chance, item, 0.2)) for item in items[:200]]
-    docs, words = documents(spark, texts).select("text"), folded_words(pa.array(items))
+    docs = documents(spark, texts).select("text")
     idf = inverse_frequencies(docs)
     background = passage_matrix(docs.limit(30), spark.sparkContext.broadcast(idf))
-    index = build_index(words, background, idf, 192)
-
-    def unit_vectors(passages):
-        terms = passages.terms()
-        return dense(terms, idf[terms] / passages.norms(idf)[:, None], index.vocabulary)
-
-    corpus = folded_words(pa.array(texts))
-    passages = Passages.cut(corpus.hashes, corpus.offsets)
-    cosines = unit_vectors(passages) @ unit_vectors(Passages.cut(words.hashes, words.offsets)).T
-    close = set(map(tuple, np.argwhere(cosines >= 0.3).tolist()))
-    found = {(passage, probe) for passage, probe, _ in index.candidates(passages, idf, 0.3)}
+    close, found = close_and_retrieved(pa.array(texts), pa.array(items), background, idf)
     assert len(found & close) >= 0.9 * len(close) > 200
     assert len(found) < 3 * len(close)
 
 
+def test_recall_on_the_sample_documents(spark, sample):
+    tables = [read_corpus_table(spark, sample, name) for name in ("documents", "benchmark")]
+    search = LeakSearch(*tables)
+    texts, items = (table.toArrow()["text"].combine_chunks() for table in tables)
+    close, found = close_and_retrieved(texts, items, search.background, search.idf.value)
+    assert len(found & close) >= 0.9 * len(close) > 20
+
+
 def test_the_randomised_svd_finds_the_leading_directions(spark):
     chance, vocabulary = np.random.default_rng(6), np.arange(121)
     terms = chance.integers(1, 121, (5, 32))[chance.integers(5, size=400)]

@@ -10,10 +10,15 @@ CONTEXT_CHARS = 48
 _TOKEN_SHAPES = [
     r"A[KS]IA[0-9A-Z]{16}\b",
     r"gh[pousr]_\w{30,}+",
+    r"github_pat_\w{40,}+",
     r"glpat-[\w-]{20,}+",
     r"xox[abprs]-[\w-]{15,}+",
     r"AIza[\w-]{35}",
     r"[rs]k_live_\w{16,}+",
+    r"sk-(?=[A-Za-z_-]*+\d)[\w-]{32,}+",
+    r"npm_[A-Za-z0-9]{36}\b",
+    r"hf_[A-Za-z0-9]{34}\b",
+    r"SG\.[\w-]{22}\.[\w-]{43}",
     r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+",
 ]
 _PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY[\s\S]{0,16384}?-----END [A-Z ]{0,50}-----"
@@ -22,9 +27,18 @@ _SHAPED = "|".join(_TOKEN_SHAPES)
 _LONG_WITH_A_DIGIT = r"(?=[A-Za-z_+/-]*+\d)[\w+/-]{20,}+"
 _PADDING = r"(?:==?+(?![\w\x22\x27]))?"
 _FREE_STANDING = rf"(?<![\w+/-])(?=[\w+/.-]{{20}})(?:{_SHAPED}|{_LONG_WITH_A_DIGIT}{_PADDING})"
-_AFTER_ASSIGNMENT = r"(?<=[=: \x22\x27])(?<=[=:] {0,2}[\x22\x27]?)"
-_ASSIGNED = rf"{_AFTER_ASSIGNMENT}(?!//)[^\s\x22\x27,;=:]{{6,}}+{_PADDING}"
-CANDIDATE = f"r'{_PRIVATE_KEY}|{_FREE_STANDING}|{_ASSIGNED}'"
+
+# Each long look backwards stands behind a short one, which turns nearly all of a text away.
+_AFTER_ASSIGNMENT = r"(?<=(?:[=:]|=>)[ \t]?[\x22\x27]?)"
+_AFTER_ALIGNMENT = r"(?<=[ \t]{2}[\x22\x27]?)(?<=[=:>][ \t]{2,24}[\x22\x27]?)"
+_AFTER_ANNOUNCEMENT = r"(?<=is )(?<=(?i:password|passphrase) is )"
+_AFTER_OPTION = r"(?<=(?:rd|en|et|ey) )(?<=--(?:password|token|secret|api-key) )"
+_LEAD = "|".join([_AFTER_ASSIGNMENT, _AFTER_ALIGNMENT, _AFTER_ANNOUNCEMENT, _AFTER_OPTION])
+_BARE_VALUE = rf"(?!//|>)[^\s\x22\x27,;=:]{{6,}}+{_PADDING}"
+_ASSIGNED = rf"(?<=[=:> \t\x22\x27])(?=\S{{6}})(?:{_LEAD}){_BARE_VALUE}"
+_IN_ADDRESS = r"(?<=:)(?<=://[\w.%+-]{1,40}:)[^\s/\x22\x27]{6,128}(?=@)"
+_IN_ELEMENT = r"(?<=>)(?<=(?i:password|secret|token|key)>)[^\s<>]{6,}+(?=</)"
+CANDIDATE = f"r'{_PRIVATE_KEY}|{_IN_ADDRESS}|{_IN_ELEMENT}|{_FREE_STANDING}|{_ASSIGNED}'"
 
 # Words that placeholders, identifiers and settings are made of, and random strings are not.
 DICTIONARY = """
@@ -39,13 +53,20 @@ server service session set settings some source store string system temp test te
 token true type undefined unknown update user value variable version with word your
 """.split()
 
-_CREDENTIAL_WORDS = r"pass(?:word|wd|phrase)?|pwd|secret|token|key|credentials?|auth|bearer|basic"
-_DIGEST_WORDS = r"sha\d*|md5|hash|digest|checksum|commit|revision|etag|integrity|uuid|id"
+_KEY = r"(?<![a-z])key|(?-i:Key)|(?:api|access|secret|private)key"
+_OTHER_KEY = r"(?:public|primary|foreign|partition|sort|cache)[ _-]?key"
+_CREDENTIAL_WORDS = (
+    rf"pass(?:word|wd|phrase)?|pwd|secret|token|credentials?|auth|bearer|basic|{_KEY}"
+)
+_DIGEST_WORDS = (
+    rf"sha\d*|md5|hash|digest|checksum|commit|revision|etag|integrity|uuid|id|{_OTHER_KEY}"
+)
 _EXAMPLE_WORDS = r"example|sample|dummy|fake|placeholder|e\.g\."
 _EXAMPLE_FOLDERS = r"tests?|specs?|fixtures?|mocks?|examples?|samples?|docs?|readme"
 _SETTINGS_FILES = r"env|ini|cfg|conf|config|properties|ya?ml|toml|tfvars|pem|settings|credentials"
 
 _VALUE, _LENGTH = "finding.value", "greatest(length(finding.value), 1)"
+_BEFORE = r"regexp_replace(finding.before, r'[ \t]+', ' ')"
 _DICTIONARY = "|".join(sorted(DICTIONARY, key=len, reverse=True))
 
 
@@ -73,11 +94,11 @@ FEATURES = {
     "holds_example_word": _matches(_VALUE, f"(?i){_EXAMPLE_WORDS}"),
     "is_code": _matches(_VALUE, r"^[$%]?[{<(]|^\$[A-Z_]++$|^[A-Za-z_.]++[(\[]"),
     "after_credential_word": _matches(
-        "finding.before", rf"(?i)(?:{_CREDENTIAL_WORDS})(?: is)?\W{{0,6}}$|://\w+:$"
-    ),
-    "after_digest_word": _matches(
-        "finding.before", rf"(?i)(?<![a-z])(?:{_DIGEST_WORDS})\W{{0,6}}$"
+        _BEFORE, rf"(?i)(?:{_CREDENTIAL_WORDS})(?:_[a-z]+| is)?\W{{0,6}}$|://[\w.%+-]+:$"
     ),
+    "after_longer_name": _matches(_BEFORE, rf"(?i)(?:{_CREDENTIAL_WORDS})_(?!key\W)[a-z]+\W+$"),
+    "in_sentence": _matches(_BEFORE, r"(?i)[a-z] [a-z]+(?::| is) $"),
+    "after_digest_word": _matches(_BEFORE, rf"(?i)(?<![a-z])(?:{_DIGEST_WORDS})\W{{0,6}}$"),
     "near_example_word": _matches(
         "concat_ws(' ', finding.before, finding.after)", rf"(?i)(?<![.@])(?:{_EXAMPLE_WORDS})"
     ),

@@ -43,6 +43,9 @@ _TOKENS = [
     _Shape(string.ascii_letters, 20, 26, "glpat-%s"),
     _Shape(_LETTERS_AND_DIGITS, 36, 36, "ghp_%s"),
     _Shape(_LETTERS_AND_DIGITS, 24, 32, "sk_live_%s"),
+    _Shape(_LETTERS_AND_DIGITS, 40, 100, "sk-%s7"),
+    _Shape(string.ascii_letters, 34, 34, "hf_%s"),
+    _Shape("0123456789abcdef", 32, 48, "sk-%s7"),
     _Shape(_LETTERS_AND_DIGITS + "-", 24, 50, "xoxb-%s"),
     _Shape(_BASE64, 64, 300, "-----BEGIN PRIVATE KEY-----\n%s\n-----END PRIVATE KEY-----"),
 ]
@@ -66,6 +69,7 @@ _PLACEHOLDERS = [
 _ORDINARY = [
     _Shape(_SYLLABLES, 3, 12),
     _Shape(string.digits, 6, 24),
+    _Shape([f"-{number:02}" for number in range(1, 13)], 2, 2, "2024%sT10"),
     _Shape([f"{word}/" for word in DICTIONARY], 3, 6, "%s2024"),
     _Shape([word.title() for word in DICTIONARY], 3, 6, "%sV2"),
 ]
@@ -73,6 +77,9 @@ _ORDINARY = [
 _CREDENTIAL_LEADS = ["password=", "DB_PASSWORD: ", 'token = "', "api_key='", '"client_secret": "']
 _CREDENTIAL_LEADS += ["export ACCESS_TOKEN=", "Authorization: Bearer ", "postgres://app:"]
 _DIGEST_LEADS = ["commit ", "sha256: ", "checksum=", 'etag: "', "request_id=", '"hash": "']
+_DIGEST_LEADS += ["public_key=", "cache_key: ", "token_id=", "password_hash: "]
+_LONGER_NAMES = ["SECRET_KEY_BASE=", "PASSWORD_PROD=", "token_value: ", 'auth_setting = "']
+_SENTENCE_LEADS = ["my password is ", "Here is the key: ", "and our secret: "]
 _PLAIN_LEADS = ["", "and then ", "see the\n", "name=", "title: ", 'colour = "']
 _ANY_LEADS = _CREDENTIAL_LEADS + _DIGEST_LEADS + _PLAIN_LEADS * 2
 _TRAILS = ["", "\n", '" and so on', " in the end", ";", " # for example"]
@@ -83,13 +90,15 @@ _ANY_PATHS = _LIVE_PATHS + _EXAMPLE_PATHS
 
 # Whether values of these shapes are secrets after these leads and under these paths.
 _CASES = [
-    (True, _RANDOM, _CREDENTIAL_LEADS, _ANY_PATHS),
-    (True, _PASSWORDS, _CREDENTIAL_LEADS, _LIVE_PATHS),
+    (True, _RANDOM, _CREDENTIAL_LEADS + _LONGER_NAMES + _SENTENCE_LEADS, _ANY_PATHS),
+    (True, _PASSWORDS, _CREDENTIAL_LEADS + _SENTENCE_LEADS, _LIVE_PATHS),
     (True, _TOKENS, _ANY_LEADS, _ANY_PATHS),
+    (True, _TOKENS, _PLAIN_LEADS + _SENTENCE_LEADS, _ANY_PATHS),
     (False, _RANDOM, _DIGEST_LEADS + _PLAIN_LEADS, _ANY_PATHS),
     (False, _PASSWORDS[1:], _CREDENTIAL_LEADS, _EXAMPLE_PATHS),
     (False, _BLANKED_TOKENS, _ANY_LEADS, _ANY_PATHS),
     (False, _PLACEHOLDERS, _CREDENTIAL_LEADS, _ANY_PATHS),
+    (False, _ORDINARY + _PLACEHOLDERS[:3], _LONGER_NAMES + _SENTENCE_LEADS, _ANY_PATHS),
     (False, _ORDINARY + _PASSWORDS, _PLAIN_LEADS, _ANY_PATHS),
 ]
 

@@ -50,6 +50,11 @@ def lcs_length(pattern: Sequence[int], words: Sequence[int]) -> int:
     return len(pattern) - unmatched.bit_count()
 
 
+def telling_run(item: np.ndarray) -> int:
+    """How many of the item's words in a row must always be weighed; 0 if it cannot leak."""
+    return min(len(item), EXCERPT_WORDS) if len(item) >= MIN_ITEM_WORDS else 0
+
+
 def weigh(
     item: np.ndarray, answer: np.ndarray, region: np.ndarray, idf: np.ndarray
 ) -> Evidence | None:

@@ -46,9 +46,16 @@ class LatentIndex:
     probe_start: np.ndarray
 
     def candidates(
-        self, passages: Passages, idf: np.ndarray, min_cosine: float
+        self,
+        passages: Passages,
+        idf: np.ndarray,
+        min_cosine: float,
+        certain: dict[int, list[np.ndarray]] | None = None,
     ) -> Iterator[tuple[int, int, float]]:
-        """Every passage and probe that are close, with their cosine as estimated at low rank."""
+        """Every passage and probe that are close, with their cosine as estimated at low rank.
+
+        The probes that `certain` lists for a passage count as close whatever their cosine.
+        """
         rows, norms = _columns(self.vocabulary)[passages.halves], passages.norms(idf)
         for at in range(0, len(norms), _ROWS_AT_ONCE):
             first, length = (a[at : at + _ROWS_AT_ONCE] for a in (passages.first, norms))
@@ -59,6 +66,9 @@ class LatentIndex:
             products = (halves[:-1] + halves[1:])[first - first[0]] @ self.probes.T
             close = products >= min_cosine * length[:, None]
             close |= products >= _SHARE_OF_A_COPY * self.probe_norms
+            for row in range(len(close)) if certain else ():
+                for probes in certain.get(at + row, ()):
+                    close[row, probes] = True
             for row, probe in zip(*np.divmod(np.flatnonzero(close), len(self.probes))):
                 yield at + int(row), int(probe), min(float(products[row, probe] / length[row]), 1.0)
 

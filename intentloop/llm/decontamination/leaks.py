@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from intentloop.llm.arrays import byte_lengths, release_memory, slices
 from intentloop.llm.corpus import sample_texts, text_digest, texts_on_all_cores
-from intentloop.llm.decontamination.evidence import weigh
+from intentloop.llm.decontamination.evidence import telling_run, weigh
 from intentloop.llm.decontamination.latent import LatentIndex, build_index, passage_matrix
 from intentloop.llm.decontamination.passages import (
     HALF,
@@ -19,6 +19,7 @@ from intentloop.llm.decontamination.passages import (
     folded_words,
     inverse_frequencies,
 )
+from intentloop.llm.decontamination.verbatim import RunIndex
 from intentloop.llm.words import Words
 from intentloop.operators.joins import attach, lookup
 from intentloop.scratch import materialize, scratch_folder
@@ -66,11 +67,12 @@ class LeakSearch:
     """The search for a benchmark's items, fitted to a corpus.
 
     The benchmark has `item_id`, `text` and optionally `answer`. Each leak has the `item_id`, its
-    `kind` (copy, excerpt or paraphrase), the `cosine` that brought it up, `lcs_share`, `has_answer`
+    `kind` (copy, excerpt or paraphrase), its passage's estimated `cosine`, `lcs_share`, `has_answer`
     and `near_word`, where the passage begins. Of several for an item the fullest is listed.
 
     Term statistics and the search cover every passage of every text, however long. The SVD sees the
-    benchmark and a sample of at most `fit_documents` texts and `fit_bytes`.
+    benchmark and a sample of at most `fit_documents` texts and `fit_bytes`. Whole items and runs of
+    13 words are also looked up exactly, so they are found whatever their cosine.
 
     The benchmark is cut into blocks of about `block_bytes`, each with an index of `rank` floats per
     distinct word and per passage. No process holds more than `blocks_per_pass` of them: a larger
@@ -129,9 +131,11 @@ class LeakSearch:
             rows = rows.sort_by([(name, "ascending") for name in rows.column_names])
             words, answers = (folded_words(rows[n].combine_chunks()) for n in ("text", "answer"))
             if len(words.hashes):
-                index = vars(build_index(words, self.background, self.idf.value, self.rank))
+                index = build_index(words, self.background, self.idf.value, self.rank)
                 listed = list(zip(rows["item_id"].to_pylist(), _by_text(words), _by_text(answers)))
-                blocks.append(self.context.broadcast((index, listed)))
+                widths = np.array([telling_run(item) for _, item, _ in listed])
+                runs = RunIndex.of(words, widths, index)
+                blocks.append(self.context.broadcast((vars(index), listed, runs.by_width)))
         release_memory()
         return blocks
 
@@ -166,7 +170,8 @@ def _leaks(
     found = [{} for _ in documents]
     for block in blocks:
         index, items = LatentIndex(**block.value[0]), block.value[1]
-        for passage, probe, cosine in index.candidates(passages, idf, min_cosine):
+        verbatim = RunIndex(block.value[2]).matches(words, passages)
+        for passage, probe, cosine in index.candidates(passages, idf, min_cosine, verbatim):
             item_id, item, answer = items[index.probe_item[probe]]
             text, at = passages.text[passage], int(passages.start[passage])
             best = found[text].get(item_id, {}).get("lcs_share", 0)

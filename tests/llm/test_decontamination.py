@@ -62,6 +62,28 @@ def test_paraphrases_and_excerpts(spark):
     ]
 
 
+def test_an_excerpt_in_a_third_of_the_documents_is_found_in_each(spark):
+    chance = random.Random(11)
+    items = [prose(chance, 64) for _ in range(200)]
+    words = items[0].split()
+    quotes = [" ".join(["quote", *words[9:stop], "unquote"]) for stop in (22, 21, 9)]
+    texts = [inside(chance, quote) for quote in quotes for _ in range(300)]
+    # The end of one text and the beginning of the next are no run.
+    texts += [" ".join(words[9:16]), None, " ".join(words[16:22])]
+    found = find_leaks(documents(spark, texts), benchmark(spark, items))
+    assert sorted(found.select("doc_id", "item_id").collect()) == [(n, 0) for n in range(300)]
+
+
+def test_every_excerpt_of_a_full_block_is_found(spark):
+    chance = random.Random(12)
+    items = [prose(chance, 64) for _ in range(3000)]
+    starts = [chance.randrange(52) for _ in range(600)]
+    texts = [inside(chance, " ".join(item.split()[n : n + 13])) for item, n in zip(items, starts)]
+    assert 0.95 < sum(map(len, items)) / 2**20 < 1
+    found = find_leaks(documents(spark, texts), benchmark(spark, items))
+    assert sorted(found.select("doc_id", "item_id").collect()) == [(n, n) for n in range(600)]
+
+
 def test_clauses_in_another_order_leak_but_reversed_words_do_not(spark):
     chance = random.Random(9)
     items = [[prose(chance, chance.randrange(7, 14)) for _ in range(4)] for _ in range(40)]

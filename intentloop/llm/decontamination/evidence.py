@@ -10,7 +10,7 @@ import numpy as np
 from intentloop.llm.decontamination.passages import term_of
 from intentloop.llm.words import ngram_hashes
 
-# Fewer words in common happen by chance, unless they are all of an item.
+# Fewer words in common happen by chance, unless they are all of an item, or of it and its answer.
 MIN_ITEM_WORDS = 8
 MIN_COMMON_WORDS = 10
 
@@ -50,17 +50,20 @@ def lcs_length(pattern: Sequence[int], words: Sequence[int]) -> int:
     return len(pattern) - unmatched.bit_count()
 
 
-def telling_run(item: np.ndarray) -> int:
+def telling_run(item: np.ndarray, answer: np.ndarray) -> int:
     """How many of the item's words in a row must always be weighed; 0 if it cannot leak."""
-    return min(len(item), EXCERPT_WORDS) if len(item) >= MIN_ITEM_WORDS else 0
+    return min(len(item), EXCERPT_WORDS) if len(item) + len(answer) >= MIN_ITEM_WORDS else 0
 
 
 def weigh(
     item: np.ndarray, answer: np.ndarray, region: np.ndarray, idf: np.ndarray
 ) -> Evidence | None:
     """What shows that the words of `region` hold the item; None if they do not."""
+    if len(item) < MIN_ITEM_WORDS:
+        is_copy = telling_run(item, answer) and _both_verbatim(item, answer, region)
+        return Evidence(1.0, "copy", True) if is_copy else None
     words, least = region.tolist(), min(MIN_COMMON_WORDS, len(item))
-    if len(item) < MIN_ITEM_WORDS or sum(map(set(words).__contains__, item.tolist())) < least:
+    if sum(map(set(words).__contains__, item.tolist())) < least:
         return None
 
     def reaches(count: int, share: float) -> bool:
@@ -103,5 +106,15 @@ def _lcs_by_clause(item: np.ndarray, region: list[int]) -> int:
     return total
 
 
+def _both_verbatim(item: np.ndarray, answer: np.ndarray, region: np.ndarray) -> bool:
+    """Whether the region holds the item, and the answer other than as a part of the item."""
+    asked, answered = (
+        np.flatnonzero(ngram_hashes(region, len(part)) == ngram_hashes(part, len(part)))
+        for part in (item, answer)
+    )
+    within = asked[:, None] + np.arange(len(item) - len(answer) + 1)
+    return len(asked) > 0 and not np.isin(answered, within).all()
+
+
 def _share_a_run(one: np.ndarray, other: np.ndarray, words: int) -> bool:
     return bool(np.isin(ngram_hashes(one, words), ngram_hashes(other, words)).any())

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from intentloop.llm.arrays import byte_lengths, release_memory, slices
 from intentloop.llm.corpus import sample_texts, text_digest, texts_on_all_cores
-from intentloop.llm.decontamination.evidence import telling_run, weigh
+from intentloop.llm.decontamination.evidence import MIN_ITEM_WORDS, telling_run, weigh
 from intentloop.llm.decontamination.latent import LatentIndex, build_index, passage_matrix
 from intentloop.llm.decontamination.passages import (
     HALF,
@@ -78,8 +78,9 @@ class LeakSearch:
     distinct word and per passage. No process holds more than `blocks_per_pass` of them: a larger
     benchmark takes several passes over the corpus, with the same result.
 
-    Null and empty texts have no leaks, nor has any text against an empty benchmark. Items of under
-    eight words are never reported, and items that share an id, or have none, are reported as one.
+    Null and empty texts have no leaks, nor has any text against an empty benchmark. An item of
+    under eight words leaks where a text holds both it and its answer verbatim, if they have eight
+    words together. Items that share an id, or have none, are reported as one.
     """
 
     def __init__(
@@ -133,7 +134,7 @@ class LeakSearch:
             if len(words.hashes):
                 index = build_index(words, self.background, self.idf.value, self.rank)
                 listed = list(zip(rows["item_id"].to_pylist(), _by_text(words), _by_text(answers)))
-                widths = np.array([telling_run(item) for _, item, _ in listed])
+                widths = np.array([telling_run(item, answer) for _, item, answer in listed])
                 runs = RunIndex.of(words, widths, index)
                 blocks.append(self.context.broadcast((vars(index), listed, runs.by_width)))
         release_memory()
@@ -170,7 +171,7 @@ def _leaks(
     found = [{} for _ in documents]
     for block in blocks:
         index, items = LatentIndex(**block.value[0]), block.value[1]
-        verbatim = RunIndex(block.value[2]).matches(words, passages)
+        verbatim, weighed = RunIndex(block.value[2]).matches(words, passages), set()
         for passage, probe, cosine in index.candidates(passages, idf, min_cosine, verbatim):
             item_id, item, answer = items[index.probe_item[probe]]
             text, at = passages.text[passage], int(passages.start[passage])
@@ -179,7 +180,15 @@ def _leaks(
                 continue
             start, slack = at - index.probe_start[probe], 2 * HALF + len(item) // 4
             stop = start + len(item) + len(answer) + slack
-            evidence = weigh(item, answer, documents[text][max(start - slack, 0) : stop], idf)
+            region = documents[text][max(start - slack, 0) : stop]
+            if len(item) < MIN_ITEM_WORDS:
+                # Its answer may stand anywhere, so the whole text is weighed, and only once.
+                is_here = any(probe in probes for probes in verbatim.get(passage, ()))
+                if not is_here or (text, probe) in weighed:
+                    continue
+                weighed.add((text, probe))
+                region = documents[text]
+            evidence = weigh(item, answer, region, idf)
             if evidence and evidence.lcs_share > best:
                 place = {"item_id": item_id, "cosine": round(cosine, 3), "near_word": at}
                 found[text][item_id] = evidence._asdict() | place

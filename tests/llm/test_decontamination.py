@@ -84,6 +84,23 @@ def test_every_excerpt_of_a_full_block_is_found(spark):
     assert sorted(found.select("doc_id", "item_id").collect()) == [(n, n) for n in range(600)]
 
 
+def test_a_short_item_leaks_together_with_its_answer(spark):
+    # The questions and answers are made up for the test.
+    chance = random.Random(13)
+    questions = ["Which lake feeds the Varn?", "Is the Varn red or deep blue?", "Why?", None]
+    answers = ["Upper Lake Oru", "deep blue", "Because", prose(chance, 9)]
+    pairs = [f"{question} {answer}" for question, answer in zip(questions, answers)]
+    texts = [*pairs[:2], f"{answers[0]} {prose(chance, 900)} {questions[0]}"]
+    texts += [*pairs[2:], *questions[:2], answers[0], f"Which lake feeds a Varn? {answers[0]}"]
+    docs = documents(spark, [inside(chance, text) for text in texts])
+    found = find_leaks(docs, benchmark(spark, questions, answers))
+    assert sorted(found.select("doc_id", "item_id", "kind", "has_answer").collect()) == [
+        (0, 0, "copy", True),
+        (1, 1, "copy", True),
+        (2, 0, "copy", True),
+    ]
+
+
 def test_clauses_in_another_order_leak_but_reversed_words_do_not(spark):
     chance = random.Random(9)
     items = [[prose(chance, chance.randrange(7, 14)) for _ in range(4)] for _ in range(40)]

@@ -16,7 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from intentloop.llm.arrays import byte_lengths, offsets_of, owners, ranges, slices, utf8
+from intentloop.llm.arrays import (
+    byte_lengths,
+    offsets_of,
+    owners,
+    ranges,
+    run_offsets,
+    scramble,
+    slices,
+    utf8,
+)
 
 # Two primes below 2^31, each with the base of its polynomial.
 _FIELDS = ((2_147_483_647, 1_583_458_089), (2_147_483_629, 1_223_106_847))
@@ -26,6 +35,12 @@ _CHUNK = 1 << 16
 _RUNGS = [1, 2, 3] + [quarter << shift for shift in range(29) for quarter in (4, 5, 6, 7)]
 _HEAD_DIGITS, _RUNG_DIGITS = 24, 8
 
+# About one window in so many begins a block. Its hash decides, so an edit moves no distant cut.
+_WINDOW, _WINDOWS_PER_CUT = 8, 24
+
+# A block is written as two digits of its length and eight of its hash.
+_LONGEST_BLOCK, _BLOCK_DIGITS = 255, 10
+
 
 class _Powers:
     """The powers of a base, from a table for within a chunk and one for whole chunks."""
@@ -64,6 +79,13 @@ class _Polynomial:
     def span(self, prefixes: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
         return (prefixes[first + length] - prefixes[first]) * self.inverses.at(first) % self.prime
 
+    def windows(self, prefixes: np.ndarray, start: int, width: int) -> np.ndarray:
+        """The hash of every span of this width that begins in the chunk at `start`."""
+        chunk = prefixes[start : start + _CHUNK + width].astype(np.int64)
+        sums = chunk[width:] - chunk[:-width]
+        within = self._reduced(sums * self.inverses.within[: len(sums)])
+        return self._reduced(within * self.inverses.across[start // _CHUNK])
+
     def _reduced(self, values: np.ndarray) -> np.ndarray:
         """NumPy divides by a constant several times faster than it takes a remainder."""
         return values - values // self.prime * self.prime
@@ -84,9 +106,32 @@ class PrefixHashes:
         high, low = (polynomial.span(array, first, length) for polynomial, array in self.arrays)
         return high << 31 | low
 
+    def blocks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start, length and row of content-defined blocks that cover all texts."""
+        (polynomial, array), total = self.arrays[0], int(self.lengths.sum())
+        marks = [np.zeros(0, np.int64)]
+        for start in range(0, total - _WINDOW + 1, _CHUNK):
+            hashes = polynomial.windows(array, start, _WINDOW)
+            marks.append(start + np.flatnonzero(hashes < polynomial.prime // _WINDOWS_PER_CUT))
+        marks = np.concatenate(marks)
+        marks = marks[marks + _WINDOW <= (self.starts + self.lengths)[self._rows_at(marks)]]
+        marks = np.sort(np.concatenate([self.starts, marks]))
+        # A mark close behind another is no cut, as very short blocks are shared by chance.
+        cuts = np.sort(np.concatenate([self.starts, marks[1:][np.diff(marks) >= _WINDOW], [total]]))
+        counts = -(-np.diff(cuts) // _LONGEST_BLOCK)
+        firsts = np.repeat(cuts[:-1], counts) + ranges(0, counts) * _LONGEST_BLOCK
+        rows = self._rows_at(firsts)
+        return firsts - self.starts[rows], np.diff(firsts, append=total), rows
+
+    def _rows_at(self, positions: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.starts, positions, "right") - 1
+
 
 def fingerprint(text: Column) -> Column:
-    """Hex digits of the text's length, its hash, and the hashes of ever longer prefixes."""
+    """Hex digits of the text's length, its hash, the hashes of ever longer prefixes, and blocks.
+
+    The blocks cover the whole text, at about one digit for every three code points.
+    """
 
     def digits(texts: PrefixHashes) -> pa.Array:
         counts = np.searchsorted(_RUNGS, texts.lengths, "right")
@@ -94,26 +139,39 @@ def fingerprint(text: Column) -> Column:
         rungs = texts.span(0, np.array(_RUNGS)[ranges(0, counts)], owners(offsets))
         ladder, cuts = rungs.astype(">u4").tobytes().hex(), (offsets * _RUNG_DIGITS).tolist()
         rows = zip(texts.lengths.tolist(), texts.span(0, texts.lengths).tolist(), cuts, cuts[1:])
-        return pa.array([f"{n:08x}{whole:016x}{ladder[a:b]}" for n, whole, a, b in rows])
+        heads = (f"{n:08x}{whole:016x}{ladder[a:b]}" for n, whole, a, b in rows)
+        return pa.array([head + blocks for head, blocks in zip(heads, _block_digits(texts))])
 
     return _from_prefix_hashes(digits, "string", [text], [])
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """From two fingerprints alone, the share of the longer text that both provably begin with.
+    """From two fingerprints alone, the share of the longer text that both provably hold.
 
-    It is 1 for equal texts, and otherwise at least four fifths of the true share. Null gives null.
+    Common blocks count wherever they stand, so an edit costs only the blocks around it. It is 1
+    only for equal texts, and at least four fifths of a common beginning's share. Null gives null.
     """
     rungs = F.expr(f"array(0, {', '.join(map(str, _RUNGS))})")
+    lengths = _number(left, 8), _number(right, 8)
+    shorter, longer = F.least(*lengths), F.greatest(*lengths)
+
+    def blocks(side: Column) -> Column:
+        length = _number(side, 8).cast("int")
+        passed = F.array_position(F.sort_array(F.array_append(rungs, length + 1)), length + 1) - 2
+        digits = F.substr(side, passed.cast("int") * _RUNG_DIGITS + _HEAD_DIGITS + 1)
+        return F.regexp_extract_all(digits, F.lit(f".{{{_BLOCK_DIGITS}}}"), 0)
 
     def climb(reached: Column, step: Column) -> Column:
         at = (reached + step - 1) * _RUNG_DIGITS + _HEAD_DIGITS + 1
         ours, theirs = (side.substr(at, F.lit(_RUNG_DIGITS)) for side in (left, right))
-        return F.when((ours == theirs) & (ours != ""), reached + step).otherwise(reached)
+        is_common = (F.get(rungs, reached + step) <= shorter) & (ours == theirs)
+        return F.when(is_common, reached + step).otherwise(reached)
 
     steps = F.lit([1 << bit for bit in reversed(range(len(_RUNGS).bit_length()))])
-    longer = F.conv(F.greatest(left.substr(1, 8), right.substr(1, 8)), 16, 10).cast("long")
-    share = F.try_divide(rungs[F.aggregate(steps, F.lit(0), climb)], longer)
+    beginning = rungs[F.aggregate(steps, F.lit(0), climb)]
+    common = F.array_intersect(blocks(left), blocks(right))
+    shared = F.aggregate(common, F.lit(0).cast("long"), lambda n, block: n + _number(block, 2))
+    share = F.try_divide(F.least(F.greatest(beginning, shared), longer - 1), longer)
     return F.when(left == right, 1.0).when(left != right, share)
 
 
@@ -148,6 +206,22 @@ def common_extension(
     return _from_prefix_hashes(extend, "long", [left, right], [left_start, right_start])
 
 
+def _block_digits(texts: PrefixHashes) -> list[str]:
+    """Each text's blocks. Repeats are numbered, so one counts as often as both texts hold it."""
+    start, length, rows = texts.blocks()
+    hashes = scramble(texts.span(start, length, rows))
+    order = np.argsort(hashes, kind="stable")
+    hashes[order] += ranges(0, np.diff(run_offsets((hashes + rows)[order])))
+    packed = (length << 32 | hashes & 0xFFFFFFFF).astype(">u8").view(np.uint8).reshape(-1, 8)
+    digits = packed[:, -_BLOCK_DIGITS // 2 :].tobytes().hex()
+    cuts = (np.searchsorted(rows, np.arange(len(texts.lengths) + 1)) * _BLOCK_DIGITS).tolist()
+    return [digits[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
+def _number(digits: Column, count: int) -> Column:
+    return F.conv(digits.substr(1, count), 16, 10).cast("long")
+
+
 def _room(ours: PrefixHashes, theirs: PrefixHashes, here, there) -> np.ndarray:
     """The longest span that fits into both texts; negative if a start lies outside."""
     room = np.minimum(ours.lengths - here, theirs.lengths - there)

@@ -64,5 +64,30 @@ def test_likeness_is_a_close_lower_bound_of_the_common_prefix(spark):
         assert (row["near"] == 1) == (sides[0] == sides[1])
 
 
+def test_likeness_counts_what_is_common_wherever_the_edits_are(spark):
+    chance = random.Random(3)
+    text = prose(chance, 30_000)
+    scattered = " ".join(word if n % 50 else "😀" for n, word in enumerate(text.split()))
+    cases = [
+        ("#" + text, 0.99, 1),
+        (f"## {text[9:-9]} ##", 0.99, 1),
+        (text[70_000:] + text[:70_000], 0.99, 1),
+        (scattered, 0.7, 0.99),
+        ("#" + text * 2, 0.49, 0.5),
+        (prose(chance, 30_000), 0, 0.01),
+    ]
+    prints = {"ours": fingerprint(F.col("left")), "theirs": fingerprint(F.col("right"))}
+    rows = pairs(spark, [(text, case[0], n) for n, case in enumerate(cases)]).withColumns(prints)
+    for number, near in rows.select("here", likeness(F.col("ours"), F.col("theirs"))).collect():
+        assert cases[number][1] <= near < cases[number][2]
+
+
+def test_a_fingerprint_does_not_depend_on_neighbouring_rows(spark):
+    chance = random.Random(4)
+    texts = chance.choices([prose(chance, n) for n in range(100)], k=3000)
+    prints = documents(spark, texts).select(fingerprint(F.col("text")))
+    assert prints.distinct().count() == len(set(texts))
+
+
 def test_an_empty_table(spark):
     assert rows_of(documents(spark, []).select(fingerprint(F.col("text")))) == []

@@ -47,21 +47,27 @@ class PieceCodec:
         """Per row: `doc_id`, the `ids` of its whole text with none added, and `n_tokens`.
 
         `parity` says whether the sentencepiece library gives the same ids for every part of the
-        text. `round_trip` says whether it decodes them to the text, as it does unless the model
-        normalises the text or the text holds the metaspace itself. Without `verify` both are null.
+        text. `round_trip` says whether the rebuilt tokenizer decodes them to the text, as it does
+        unless the model normalises the text or the text holds the metaspace itself. Without
+        `verify` both are null.
         A null or empty text has no ids, and `doc_id` may be null or repeat.
         """
         original, rebuilt, threads, widths = self.original, self.rebuilt, self.threads, self.widths
+        size, silent = self.size, self.silent
 
         def encode(batches):
-            ours = library = None
+            tokenizer = ours = library = None
             for batch in small_batches(batches, budget=BATCH_BYTES):
                 if ours is None:
-                    ours = encoder_of(_loaded(rebuilt.value, threads))
+                    tokenizer = _loaded(rebuilt.value, threads)
+                    ours = encoder_of(tokenizer)
                     library = SentencePieceProcessor(model_proto=original.value, num_threads=1)
                 texts = batch["text"].cast(pa.string())
                 ids, parity = _encoded(texts, widths, ours, library.encode if verify else None)
-                round_trip = _round_trips(ids, texts, library) if verify else parity
+                round_trip = parity
+                if verify:
+                    decoded = pa.concat_arrays(list(_decoded(ids, tokenizer, size, silent)))
+                    round_trip = pc.equal(decoded, texts)
                 counts = ids.value_lengths().cast(pa.int64())
                 names = ["doc_id", "ids", "n_tokens", "parity", "round_trip"]
                 yield pa.record_batch([batch["doc_id"], ids, counts, parity, round_trip], names)
@@ -76,14 +82,7 @@ class PieceCodec:
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokenizer = _loaded(rebuilt.value, threads)
             for batch in batches:
-                for rows in slices(4 * batch.value_lengths().fill_null(0).to_numpy().astype(int)):
-                    values, offsets = flattened(batch[rows], missing=-1)
-                    foreign = (values < 0) | (values >= size)
-                    kept = np.flatnonzero(~foreign & ~np.isin(values, silent))
-                    lists = as_lists(values[kept], np.searchsorted(kept, offsets)).to_pylist()
-                    texts = pa.array(tokenizer.decode_batch(lists), pa.string())
-                    usable = pc.and_(batch[rows].is_valid(), row_sums(foreign, offsets) == 0)
-                    yield pc.if_else(usable, texts, None)
+                yield from _decoded(batch, tokenizer, size, silent)
 
         return F.arrow_udf(decode, "string")(ids)
 
@@ -117,7 +116,15 @@ def _encoded(
     return parts.joined(ids), pa.array(row_sums(differs[parts.order], parts.offsets) == 0)
 
 
-def _round_trips(ids: pa.Array, texts: pa.Array, library: SentencePieceProcessor) -> list[bool]:
-    values, offsets = flattened(ids)
-    lists = (own.tolist() for own in np.split(values, offsets[1:-1]))
-    return [(library.decode(own) or "") == text.as_py() for own, text in zip(lists, texts)]
+def _decoded(
+    ids: pa.Array, tokenizer: Tokenizer, size: int, silent: list[int]
+) -> Iterator[pa.Array]:
+    """The texts of the lists of ids, a slice at a time."""
+    for rows in slices(4 * ids.value_lengths().fill_null(0).to_numpy().astype(int)):
+        values, offsets = flattened(ids[rows], missing=-1)
+        foreign = (values < 0) | (values >= size)
+        kept = np.flatnonzero(~foreign & ~np.isin(values, silent))
+        lists = np.split(values[kept], np.searchsorted(kept, offsets[1:-1]))
+        texts = pa.array(tokenizer.decode_batch([own.tolist() for own in lists]), pa.string())
+        usable = pc.and_(ids[rows].is_valid(), row_sums(foreign, offsets) == 0)
+        yield pc.if_else(usable, texts, None)

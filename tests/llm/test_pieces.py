@@ -107,6 +107,15 @@ def test_verification_notices_differences(spark, codec):
     assert checked.select("parity", "round_trip").collect() == [(False, True), (True, True)]
 
 
+def test_the_round_trip_notices_a_faulty_rebuilt_decoder(spark):
+    wrong = PieceCodec(spark, tokenizer_path(PIECE_MODEL))
+    definition = json.loads(wrong.rebuilt.value)
+    definition["decoder"]["decoders"].remove({"type": "ByteFallback"})
+    wrong.rebuilt = spark.sparkContext.broadcast(json.dumps(definition))
+    checked = wrong.encode(documents(spark, ["one line", "two\nlines"])).sort("doc_id")
+    assert checked.select("parity", "round_trip").collect() == [(True, True), (True, False)]
+
+
 def test_decoding_control_foreign_and_null_ids(spark, codec):
     lists = [[1, 264, 2], [], None, [264, None], [-1], [32_000]]
     rows = local_rows(spark, [{"ids": ids} for ids in lists], "ids array<int>")

@@ -19,7 +19,7 @@ from intentloop.llm.quality.classifier import (
 from intentloop.llm.secrets.forest import Forest, fit_forest
 from intentloop.llm.secrets.scan import find_secrets
 from intentloop.llm.secrets.starter import starter_findings
-from intentloop.llm.sharding import assign_shards
+from intentloop.llm.sharding import shard_texts
 from intentloop.llm.token_counts import Vocabulary, count_tokens
 from intentloop.llm.warc.records import read_records, write_records
 from intentloop.llm.warc.revisits import deduplicate, page_captures, resolve_revisits
@@ -71,20 +71,26 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def shard_documents(spark: SparkSession, source: str, shards: int = SHARDS) -> DataFrame:
-    """Each document's place in shards of equal row counts and equal mixture of sources.
+def shard_documents(
+    spark: SparkSession, source: str, shards: int = SHARDS, store: str | None = None
+) -> DataFrame:
+    """Write the documents to `<store>/shards`, read them back and report each one's place.
 
+    The shards have equal row counts and an equal mixture of sources. Their folder must be new.
     `size` counts the text's bytes and one separator, and `text_crc32` lets a reader check the
     text; a null text has no bytes. `grown_shard` is null, as one more shard deals all rows anew.
     """
+    folder = f"{store_or_new(spark, store)}/shards"
+    written = shard_texts(_documents(spark, source), shards, folder)
     content = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    manifest = _documents(spark, source).select(
+    manifest = written.select(
         "doc_id",
-        "source",
+        "shard",
+        "slot",
         (F.length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
     )
-    return assign_shards(manifest, shards).selectExpr(
+    return manifest.selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
 

@@ -17,6 +17,9 @@ from intentloop.settings import SEED
 _BANDS_PER_TASK = 16
 _DRAWS = 1 << 52
 
+# A text looks for its file among about so many, however large the corpus is.
+_FILES_PER_BAND = 16
+
 
 def assign_shards(
     rows: DataFrame, shards: int, stratum: str = "source", key: str = "doc_id", seed: int = SEED
@@ -52,8 +55,54 @@ def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -
 
     The path must be new. A column named `part` is replaced.
     """
-    parts = assigned.withColumn("part", F.expr(f"slot DIV {rows_per_file}"))
-    ordered = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
+    _write_parts(_with_part(assigned, rows_per_file).repartition("shard", "part"), path)
+
+
+def shard_texts(
+    docs: DataFrame, shards: int, path: str, rows_per_file: int = 100_000, seed: int = SEED
+) -> DataFrame:
+    """`assign_shards` and `write_shards` for `doc_id`, `source` and `text`; the rows read back.
+
+    Places are dealt without the texts. A file holds one stretch of each source's seeded order, so
+    the stretches' first rows tell a text its file, where it meets its place after one shuffle.
+    If rows share an id and a source, one more shuffle puts them in the order of their texts.
+    So many sources and files that Spark does not broadcast their stretches also cost one more.
+    """
+    names = ["doc_id", "source"]
+    texts = docs.select(*names, "text")
+    total, distinct = texts.agg(F.count("*"), F.count_distinct(F.struct(*names))).first()
+    repeats, bands = total > distinct, (total // rows_per_file + shards) // _FILES_PER_BAND + 1
+
+    def with_turn(rows: DataFrame, *ties: str) -> DataFrame:
+        copy = F.row_number().over(Window.partitionBy(names).orderBy(*ties))
+        draw = _uniform(F.col("doc_id"), seed)
+        turn = F.struct(draw.alias("draw"), "doc_id", (copy if repeats else F.lit(1)).alias("copy"))
+        band = F.to_json(F.struct("source", F.floor(draw * bands).alias("number")))
+        return rows.withColumns({"turn": turn, "band": band})
+
+    assigned = assign_shards(texts.select(names), shards, seed=seed)
+    places = materialize(with_turn(_with_part(assigned, rows_per_file), "shard", "slot"))
+    firsts = places.groupBy("band", "shard", "part").agg(F.min("turn").alias("turn"))
+    files = F.collect_list(F.struct("shard", "part", "turn")).alias("files")
+    routes = materialize(firsts.groupBy("band").agg(files))
+    file = F.array_max(F.filter("files", lambda first: first["turn"] <= F.col("turn")))
+    routed = with_turn(texts, "text").join(routes, "band").withColumn("file", file)
+    routed = routed.select(*texts.columns, "turn", "file.shard", "file.part")
+
+    both = routed.unionByName(places.drop("band"), allowMissingColumns=True)
+    slot = F.max("slot").over(Window.partitionBy("shard", "part", "source", "turn"))
+    met = both.repartition("shard", "part").withColumn("place", slot).where("slot IS NULL")
+    placed = met.select(*texts.columns, F.col("place").alias("slot"), "shard", "part")
+    _write_parts(placed, path)
+    return docs.sparkSession.read.schema(placed.schema).parquet(path)
+
+
+def _with_part(assigned: DataFrame, rows_per_file: int) -> DataFrame:
+    return assigned.withColumn("part", F.expr(f"slot DIV {rows_per_file}"))
+
+
+def _write_parts(parts: DataFrame, path: str) -> None:
+    ordered = parts.sortWithinPartitions("shard", "part", "slot")
     ordered.write.partitionBy("shard", "part").parquet(path)
 
 

@@ -6,7 +6,7 @@ A finding is a `value` with the text `before` and `after` it and the `path` of i
 # Characters on either side of a value in which its neighbouring words are looked for.
 CONTEXT_CHARS = 48
 
-# The published shapes of widely used access tokens, and of a private key in PEM form.
+# The published shapes of widely used access tokens.
 _TOKEN_SHAPES = [
     r"A[KS]IA[0-9A-Z]{16}\b",
     r"gh[pousr]_\w{30,}+",
@@ -21,9 +21,22 @@ _TOKEN_SHAPES = [
     r"SG\.[\w-]{22}\.[\w-]{43}",
     r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+",
 ]
-_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY[\s\S]{0,16384}?-----END [A-Z ]{0,50}-----"
 _SHAPED = "|".join(_TOKEN_SHAPES)
 
+# A private key of any length reaches to its END line, unless another block begins first.
+_UP_TO_END = r"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]{0,50}-----"
+
+# One that is cut off has its header and base64 lines, which may be quoted, escaped or commented.
+_BREAK = r"(?:[\s\x22\x27,>#*]|\\++[rn]?|(?:\+|//)(?=[\s\x22\x27]))*+"
+_HEADER_LINE = r"[A-Za-z][A-Za-z-]*+: (?:[^\r\n\\-]|-(?!----))*+"
+_BASE64 = r"(?:[A-Za-z0-9+/=]|\\/)"
+_SHORT_LAST_LINE = rf"(?:\r?\n|(?:\\++[rn])++)[ \t>#]*+{_BASE64}++(?=[\r\n\\\x22\x27]|\.\.\.|\z)"
+_CUT_OFF = (
+    rf"[A-Z ]*+-----(?:{_BREAK}{_HEADER_LINE})*+"
+    rf"(?:{_BREAK}{_BASE64}{{16,}}+)++(?:{_SHORT_LAST_LINE})?"
+)
+_PRIVATE_KEY = rf"-----BEGIN [A-Z ]{{0,30}}PRIVATE KEY(?:{_UP_TO_END}|{_CUT_OFF})"
+
 _LONG_WITH_A_DIGIT = r"(?=[A-Za-z_+/-]*+\d)[\w+/-]{20,}+"
 _PADDING = r"(?:==?+(?![\w\x22\x27]))?"
 _FREE_STANDING = rf"(?<![\w+/-])(?=[\w+/.-]{{20}})(?:{_SHAPED}|{_LONG_WITH_A_DIGIT}{_PADDING})"

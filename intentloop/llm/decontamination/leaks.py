@@ -67,7 +67,7 @@ class LeakSearch:
     """The search for a benchmark's items, fitted to a corpus.
 
     The benchmark has `item_id`, `text` and optionally `answer`. Each leak has the `item_id`, its
-    `kind` (copy, excerpt or paraphrase), its passage's estimated `cosine`, `lcs_share`, `has_answer`
+    `kind` (copy, excerpt or paraphrase), the passage's `cosine`, `lcs_share`, `has_answer`
     and `near_word`, where the passage begins. Of several for an item the fullest is listed.
 
     Term statistics and the search cover every passage of every text, however long. The SVD sees the

@@ -2,7 +2,8 @@
 
 from pyspark import cloudpickle
 
-from intentloop.model import kernels
+from intentloop.model import kernels, shards
 
 # Executors then need only NumPy and Arrow, not a copy of this library.
 cloudpickle.register_pickle_by_value(kernels)
+cloudpickle.register_pickle_by_value(shards)

@@ -1,4 +1,4 @@
-"""Mini-batch gradient descent for the small models that are fitted on bounded samples."""
+"""Mini-batch gradient descent for small models, on as many rows as one process holds."""
 
 from collections.abc import Callable
 

@@ -4,7 +4,8 @@ A passage x is encoded as h = tanh(xE). Its attention is the softmax, within its
 (tanh(hV) * sigmoid(hU)) . w, and the document is scored from the attention-weighted sum of the h.
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +38,16 @@ class AttentionNetwork:
     centre: np.ndarray
     spread: np.ndarray
 
+    def flat_weights(self) -> np.ndarray:
+        """All weights in one vector."""
+        return np.concatenate([weight.ravel() for weight in self.weights.values()])
+
+    def with_flat_weights(self, flat: np.ndarray) -> "AttentionNetwork":
+        """The reverse of `flat_weights`."""
+        parts = np.split(flat, np.cumsum([weight.size for weight in self.weights.values()]))
+        named = zip(self.weights.items(), parts)
+        return replace(self, weights={name: new.reshape(old.shape) for (name, old), new in named})
+
     def encode(self, features: np.ndarray) -> np.ndarray:
         """The representation of each passage."""
         standard = (features - self.centre) / self.spread
@@ -80,22 +91,48 @@ class AttentionNetwork:
 
 
 def fit_network(
-    features: np.ndarray, bags: np.ndarray, labels: np.ndarray, seed: int
+    features: np.ndarray,
+    bags: np.ndarray,
+    labels: np.ndarray,
+    seed: int | np.random.Generator,
+    start: AttentionNetwork | None = None,
+    pace: float = 1.0,
 ) -> AttentionNetwork:
-    """Learn from byte features and the bags' labels. Without any bag, every score is one half."""
-    chance = np.random.default_rng(seed)
-    weights = _initial_weights(features.shape[1], chance)
+    """Learn from byte features and the bags' labels; every bag is drawn at least once.
+
+    It goes on from `start`, if given. A `pace` under 1 refines that network: the steps are fewer
+    and smaller, and the penalty pulls towards it. Without any bag or start, every score is a half.
+    """
+    chance, sizes = np.random.default_rng(seed), np.diff(bags)
+    start = start or untrained_network(feature_sums(features), chance)
     if not len(labels):
-        return AttentionNetwork(weights, np.zeros(1), np.ones(1))
-    spread = np.array([column.std() for column in features.T]) + _LEAST_SPREAD
-    centre, sizes = features.mean(axis=0), np.diff(bags)
+        return start
+    order = chance.integers(len(labels), size=round(pace * _STEPS) * _BAGS_PER_STEP)
+    missed = np.setdiff1d(np.arange(len(labels)), order)
+    order = np.insert(order, chance.integers(len(order), size=len(missed)), missed)
+    steps = math.ceil(len(order) / _BAGS_PER_STEP)
+    batches, pull = iter(np.array_split(order, steps)), _DECAY if pace < 1 else 0
 
     def gradient(current: Weights) -> Weights:
-        drawn = chance.integers(len(labels), size=_BAGS_PER_STEP)
+        drawn = next(batches)
         batch = features[ranges(bags[drawn], sizes[drawn])], offsets_of(sizes[drawn]), labels[drawn]
-        return AttentionNetwork(current, centre, spread).gradient(*batch)
+        slopes = replace(start, weights=current).gradient(*batch)
+        return {name: slope - pull * start.weights[name] for name, slope in slopes.items()}
+
+    return replace(start, weights=adam(start.weights, gradient, steps, pace * _RATE, _DECAY))
+
+
+def feature_sums(features: np.ndarray) -> np.ndarray:
+    """A row per feature: its count, its sum and its sum of squares. These add up over parts."""
+    columns = (column.astype(np.int64) for column in features.T)
+    return np.array([(len(column), column.sum(), column @ column) for column in columns], float)
+
 
-    return AttentionNetwork(adam(weights, gradient, _STEPS, _RATE, _DECAY), centre, spread)
+def untrained_network(sums: np.ndarray, chance: np.random.Generator) -> AttentionNetwork:
+    """A network that scores one half, for features with these `feature_sums`."""
+    centre, mean_square = sums[:, 1:].T / np.maximum(sums[:, 0], 1)
+    spread = np.sqrt(np.maximum(mean_square - centre**2, 0)) + _LEAST_SPREAD
+    return AttentionNetwork(_initial_weights(len(sums), chance), centre, spread)
 
 
 def _initial_weights(n_features: int, chance: np.random.Generator) -> Weights:

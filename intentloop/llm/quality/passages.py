@@ -38,7 +38,7 @@ def describe(passages: pa.Array) -> np.ndarray:
     """Per passage: its shares of character classes, word lengths and hashed words, and more.
 
     The rest is how many of its words and word triples are repeats, and how long it is. Every
-    feature is a byte, so that a training sample stays smaller than its texts.
+    feature is a byte, so that the training data stay smaller than their texts.
     """
     count, words = len(passages), spaced_words(passages)
     data, offsets = utf8(passages)

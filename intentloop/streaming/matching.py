@@ -72,10 +72,12 @@ def stream_feedback_join(
         )
 
     def add_matches(new: DataFrame, number: int) -> None:
-        found = matches(new, new)
-        if number > 0:
+        if number == 0:
+            found = matches(new, new)
+        else:
             earlier = arrivals.read(before=number, only=_within_reach(new))
-            found = found.union(matches(new, earlier)).union(matches(earlier, new))
+            # Requests carry the texts, so each of them goes through one join only.
+            found = matches(new, new.unionByName(earlier)).union(matches(earlier, new))
         examples.add(found, number)
 
     def take_in(batch: DataFrame, number: int) -> None:

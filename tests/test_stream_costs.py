@@ -61,6 +61,31 @@ def test_the_feedback_join_also_after_a_fold_and_with_very_late_rows(
     assert_as_defined(examples, source, "stream_feedback_join")
 
 
+def test_a_later_batch_joins_its_requests_only_once(
+    spark, source, store, as_on_a_cluster, monkeypatch
+):
+    plans, add = [], AppendTable.add
+
+    def recording(table, rows, number):
+        if table.path.endswith("examples"):
+            plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return add(table, rows, number)
+
+    monkeypatch.setattr(AppendTable, "add", recording)
+    asked, told = request(0, "r"), correction(1, "r")
+    odd_requests = [{"request_id": None}, {"input_text": None}, {"input_text": " "}]
+    odd_labels = [{"request_id": None}, {"category": None}, {"ingested_at": None}]
+    requests = [asked | odd for odd in [{}, {}, {"logged_at": None}, *odd_requests]]
+    labels = [told | odd for odd in [{}, {}, *odd_labels]]
+    for log, corrected in [(requests, labels), (requests, labels), ([], [])]:
+        land(source, "inference_log", log)
+        land(source, "corrections", corrected)
+        examples = matching.stream_feedback_join(spark, str(source), store)
+    assert examples.count() == 16
+    assert_as_defined(examples, source, "stream_feedback_join")
+    assert [plan.count("Join Inner") for plan in plans[:2]] == [1, 2]
+
+
 def test_dropping_replays(spark, source, store, as_on_a_cluster):
     land(source, "inference_log", [request(day) for day in range(0, 100, 10)])
     intake.stream_drop_replays(spark, str(source), store)

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,18 +73,21 @@ def stream_feedback_join(
         )
 
     def add_matches(new: DataFrame, number: int) -> None:
-        if number == 0:
-            found = matches(new, new)
-        else:
+        pairings = [(new, new)]
+        if number > 0:
             earlier = arrivals.read(before=number, only=_within_reach(new))
             # Requests carry the texts, so each of them goes through one join only.
-            found = matches(new, new.unionByName(earlier)).union(matches(earlier, new))
-        examples.add(found, number)
+            pairings = [(new, new.unionByName(earlier)), (earlier, new)]
+        found = side_by_side(spark, lambda sides: matches(*sides), pairings)
+        examples.add(reduce(DataFrame.union, found), number)
 
     def take_in(batch: DataFrame, number: int) -> None:
         new = batch.dropna(subset="dt").persist()
         try:
-            side_by_side(spark, lambda step: step(new, number), [arrivals.add, add_matches])
+            # This write fills the cache, so it runs alone: jobs that start together on an empty
+            # cache each read the source if their tasks land on different executors.
+            arrivals.add(new, number)
+            add_matches(new, number)
         finally:
             new.unpersist()
 

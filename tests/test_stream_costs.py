@@ -86,6 +86,25 @@ def test_a_later_batch_joins_its_requests_only_once(
     assert [plan.count("Join Inner") for plan in plans[:2]] == [1, 2]
 
 
+def test_a_batch_is_cached_whole_before_it_is_matched(
+    spark, rough, store, as_on_a_cluster, monkeypatch
+):
+    context, others = spark._jsc.sc(), set(spark._jsc.getPersistentRDDs())
+    uncached, match = [], matching.match
+
+    def recording(*arguments):
+        context.listenerBus().waitUntilEmpty()
+        caches = [cache for cache in context.getRDDStorageInfo() if cache.id() not in others]
+        uncached.append([cache.numPartitions() - cache.numCachedPartitions() for cache in caches])
+        return match(*arguments)
+
+    monkeypatch.setattr(matching, "match", recording)
+    examples = matching.stream_feedback_join(spark, rough, store)
+    assert_as_defined(examples, rough, "stream_feedback_join")
+    assert uncached == [[0]]
+    assert set(spark._jsc.getPersistentRDDs()) <= others
+
+
 def test_dropping_replays(spark, source, store, as_on_a_cluster):
     land(source, "inference_log", [request(day) for day in range(0, 100, 10)])
     intake.stream_drop_replays(spark, str(source), store)

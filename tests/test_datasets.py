@@ -3,6 +3,7 @@ from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from intentloop.definitions import sql_definition
@@ -99,6 +100,65 @@ def test_daily_refresh_gives_up_after_one_retry(spark, source, store, caplog):
     assert DatasetStore(spark, store).find() is None
 
 
+def logged(text, category="a"):
+    times = {"logged_at": at("2025-06-30"), "flushed_at": at("2025-06-30")}
+    return times | {"input_text": text, "predicted_category": category}
+
+
+def refresh_with_a_stop(spark, source, store, meanwhile):
+    """The rows of each attempt of a run that is stopped once, just before it publishes."""
+    datasets, attempts = DatasetStore(spark, store), []
+
+    def stop_once(version):
+        attempts.append(rows_of(datasets.read(version)))
+        if len(attempts) == 1:
+            meanwhile()
+            raise InterruptedError
+
+    daily.refresh_dataset(spark, str(source), store, retry_delay=0, before_publish=stop_once)
+    assert_same_rows(rows_of(datasets.read(datasets.resolve())), attempts[-1])
+    return attempts
+
+
+def test_a_retry_does_not_read_an_unchanged_log_again(spark, source, store, as_on_a_cluster):
+    odd = [logged(None), logged(""), logged("unlabelled", None), logged("shared"), logged("shared")]
+    land(source, "golden_texts", GOLDEN)
+    land(source, "inference_log", [*odd, *(logged(f"text {n}") for n in range(9))])
+    [log] = source.glob("inference_log.parquet/*")
+
+    def make_unreadable():
+        # Damage made up for the test: reading the file again would fail.
+        log.write_bytes(bytes(log.stat().st_size))
+
+    first, second = refresh_with_a_stop(spark, source, store, make_unreadable)
+    assert len(first) == 11
+    assert_same_rows(second, first)
+
+
+@pytest.mark.parametrize("name, kept", [("part-0.parquet", []), ("part-1.parquet", ["early"])])
+def test_a_retry_sees_a_log_that_has_changed(spark, source, store, name, kept):
+    land(source, "inference_log", [logged("early")])
+    land(source / "pending", "inference_log", [logged("landed between the attempts")])
+
+    def change_log():
+        pending = pq.read_table(source / "pending/inference_log.parquet")
+        pq.write_table(pending, source / "inference_log.parquet" / name)
+
+    _, second = refresh_with_a_stop(spark, source, store, change_log)
+    assert {row["text"] for row in second} == {"landed between the attempts", *kept}
+
+
+def test_a_retry_starts_afresh_if_the_rows_could_not_be_written(spark, source, store, monkeypatch):
+    split, conditions = daily.split_distinct_texts, ["true", "CAST(text AS int) > 0"]
+    monkeypatch.setattr(
+        daily, "split_distinct_texts", lambda rows: split(rows).where(conditions.pop())
+    )
+    land(source, "inference_log", [logged("help")])
+    summary = daily.refresh_dataset(spark, str(source), store, retry_delay=0)
+    assert [row.n_rows for row in summary.collect()] == [1]
+    assert not conditions
+
+
 def test_build_adds_split_and_weighted_feedback(spark, rough, store, as_on_a_cluster):
     built = builds.build_training_set(spark, rough, store, data_version="v1", run_id="run-1")
     assert_as_defined(built.drop("split"), rough, "golden_and_feedback_examples")
